@@ -62,6 +62,10 @@ DUMP_AUDIT = Table(
 # Summaries
 
 SUMMARY = Table("profit_mv", SUMMARY_COLUMNS, _BY_REGION, sort_by=("system_id", "type_id"))
+
+# The tables that a refresh exists to fill.
+MAIN_TABLES = (*STATIC_TABLES, ORDERS, SUMMARY)
+
 NAMED_SUMMARY = Table(
     "summary_report",
     {**SUMMARY_COLUMNS, "region_name": "STRING", "system_name": "STRING", "type_name": "STRING"},
@@ -69,7 +73,9 @@ NAMED_SUMMARY = Table(
 )
 DAILY_SUMMARY = Table("daily_summary", {"dump_day": "DATE", **SUMMARY_COLUMNS}, _BY_DUMP_DAY, tuple(MARKET))
 DAILY_REJECTS = Table("daily_rejects", {**DUMP_REJECT_COLUMNS, **pick(DUMP_LINE_COLUMNS, "dump_day")}, _BY_DUMP_DAY)
-SIDE_TOTALS = Table("side_totals", {**pick(ORDER_COLUMNS, *MARKET, "bid"), **TOTALS_COLUMNS}, _BY_SYSTEM)
+SIDE_TOTALS = Table(
+    "side_totals", {**pick(ORDER_COLUMNS, *MARKET, "bid"), **TOTALS_COLUMNS}, by_hash("region_id", buckets=8)
+)
 
 # Tables built from the report feed
 
@@ -135,6 +141,6 @@ CROSSED_QUOTES = Table(
 COVERAGE_SPANS = Table(
     "coverage_spans",
     {"system_id": "BIGINT", "span_start": "TIMESTAMP_NTZ", "span_end": "TIMESTAMP_NTZ", "report_count": "BIGINT"},
-    _BY_SYSTEM,
+    by_hash("system_id", buckets=8),
     sort_by=("system_id", "span_start"),
 )

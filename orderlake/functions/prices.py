@@ -1,8 +1,5 @@
 """Sides, values and averages of orders."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,42 +8,47 @@ from orderlake.schemas import BUY, SELL
 
 def is_sell() -> Column:
     """Whether a row is a sell order."""
-    return F.col("bid") == SELL
+    return F.expr(f"bid = {SELL}")
 
 
 def is_buy() -> Column:
     """Whether a row is a buy order."""
-    return F.col("bid") == BUY
+    return F.expr(f"bid = {BUY}")
 
 
 def has_side() -> Column:
     """Whether a row is on either side. Feeds also carry other bid values."""
-    return F.col("bid").isin(SELL, BUY)
+    return F.expr(f"bid IN ({SELL}, {BUY})")
 
 
 def is_offer(volume: str = "volume") -> Column:
     """Whether a row could be traded with: it has a side, a positive price and units left."""
-    return has_side() & (F.col("price") > 0) & (F.col(volume) > 0)
+    return has_side() & F.expr(f"price > 0 AND {volume} > 0")
+
+
+def is_sound_report() -> Column:
+    """Whether a report is of an offer, or of one that has just been filled."""
+    return has_side() & F.expr("price > 0 AND vol_remain >= 0")
 
 
 def known(*names: str) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def best_first(price: str = "price") -> Column:
     """A price negated on the buy side, so that the lowest value is the best offer on both sides."""
-    return F.when(is_buy(), -F.col(price)).otherwise(F.col(price))
+    return F.expr(f"if(bid = {BUY}, -{price}, {price})")
 
 
 def best_price(price: str = "price") -> Column:
     """Aggregate, in a grouping by side: the lowest sell price or the highest buy price."""
-    return F.when(is_buy(), F.max(price)).otherwise(F.min(price))
+    return F.expr(f"if(bid = {BUY}, max({price}), min({price}))")
 
 
 def value_of(volume: str = "volume", price: str = "price") -> Column:
     """Price times volume, exact for decimal prices."""
-    return F.col(price) * F.col(volume)
+    return F.expr(f"{price} * {volume}")
 
 
 def unit_price(value: Column, volume: Column) -> Column:

@@ -1,15 +1,25 @@
-"""Fields and numbers in lines of comma-separated text."""
+"""Fields and numbers in lines of comma-separated text.
+
+Fields are separated by the commas outside double quotes. A field enclosed in double quotes loses that
+pair, and a doubled quote inside it stands for one. All patterns use possessive quantifiers, which keep
+matching linear in time and flat in stack depth however long a line is.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlake.schemas import PRICE
 
-# Possessive quantifiers keep matching linear in time and flat in stack depth, however long the line is.
+# Fields that need no unescaping, and numbers that need no rounding or range check.
+PLAIN_TEXT = r'[^",]*+'
+PLAIN_INT = r"[0-9]{1,9}+"
+PLAIN_PRICE = r"[0-9]{1,16}+(?:\.[0-9]{1,2}+)?+"
+
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
+_BALANCED_REST = r'(?:,(?:[^"]*+"[^"]*+")*+[^"]*+)?+\z'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_PLAIN_INT = r"\A[0-9]{1,9}\z"
-_PLAIN_PRICE = r"\A[0-9]{1,16}\.[0-9]{2}\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -23,31 +33,40 @@ def has_open_quote(line: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
-def split_fields(line: Column) -> Column:
-    """The array of a line's fields, still quoted. Only commas outside double quotes separate them."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+def starts_plainly(line: Column, patterns: Sequence[str]) -> Column:
+    """Whether a line has no open quote and its first fields, bare or quoted, match the plain patterns."""
+    return line.rlike(r"\A" + ",".join(f'(?:"{field}"|{field})' for field in patterns) + _BALANCED_REST)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text: enclosing quotes go, a doubled quote inside them is one, and empty is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+def plain_fields(line: Column, count: int) -> Column:
+    """The first fields of a line that ``starts_plainly``. Several times faster than ``leading_fields``."""
+    return F.split(F.replace(F.substring_index(line, ",", count), F.lit('"')), ",")
+
+
+def leading_fields(line: Column, count: int) -> Column:
+    """The first fields, as far as there are any, of a line that has no open quote."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.transform(F.slice(quoted, 1, count), _unquote)
 
 
 def is_number(text: Column) -> Column:
     """Whether text is a decimal number, with an optional sign, exponent and padding."""
-    return text.rlike(_NUMBER).eqNullSafe(True)
+    return text.rlike(_NUMBER)
 
 
 def to_int(text: Column) -> Column:
     """A number as a 32-bit integer, halves going away from zero. Null if it is none or does not fit."""
-    in_any_notation = _to_decimal(text, "DECIMAL(18,0)").try_cast("INT")
-    return F.when(text.rlike(_PLAIN_INT), text.try_cast("INT")).otherwise(in_any_notation)
+    return _to_decimal(text, "DECIMAL(18,0)").try_cast("INT")
 
 
 def to_price(text: Column) -> Column:
     """A number as a price in whole cents, halves going away from zero. Null if it is none or does not fit."""
-    return F.when(text.rlike(_PLAIN_PRICE), text.try_cast(PRICE)).otherwise(_to_decimal(text, PRICE))
+    return _to_decimal(text, PRICE)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def _to_decimal(text: Column, decimal_type: str) -> Column:

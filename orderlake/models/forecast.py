@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.prices import is_offer, is_sell, known
 from orderlake.functions.times import day_of
 from orderlake.operators.joins import null_safe_join
-from orderlake.operators.ordered import lower_medians
+from orderlake.operators.ordered import crowded_groups, lower_medians
 from orderlake.sources.scratch import materialize
 
 # The candidates for the two learned settings: the weight that a price keeps per day, and the line's share.
@@ -32,9 +32,10 @@ JUMP = math.log(4.5)
 def daily_prices(reports: DataFrame) -> DataFrame:
     """Per item and ``price_day``, the median ``price`` of its distinct sell reports, and their number."""
     sells = reports.where(is_sell() & is_offer("vol_remain") & known("type_id", "reported_at"))
-    distinct = sells.select("report_id", "type_id", day_of(F.col("reported_at")).alias("price_day"), "price")
-    medians = lower_medians(distinct.distinct(), ["type_id", "price_day"], "price", "price")
-    return medians.withColumnRenamed("total_rows", "reports")
+    dated = sells.select("report_id", "type_id", day_of(F.col("reported_at")).alias("price_day"), "price")
+    item_day = ["type_id", "price_day"]
+    medians = lower_medians(dated.distinct(), item_day, "price", crowded_groups(dated, item_day))
+    return medians.withColumnsRenamed({"total_rows": "reports", "median": "price"})
 
 
 def backtest(prices: DataFrame, days: int = 7) -> DataFrame:
@@ -110,6 +111,6 @@ def _anchor(history: Column) -> Column:
         return 2 * reports_in(F.filter(history, lambda point: point["level"] <= level)) >= reports_in(history)
 
     levels = history["level"]
-    last, before_last = F.element_at(levels, -1), F.try_element_at(levels, F.lit(-2))
+    last, before_last = F.try_element_at(levels, F.lit(-1)), F.try_element_at(levels, F.lit(-2))
     median = F.array_min(F.filter(levels, reaches_half))
     return F.when((F.abs(last - before_last) > JUMP) & (F.abs(last - median) > JUMP), median).otherwise(last)

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.prices import is_buy, is_sell, known
+from orderlake.functions.prices import is_buy, is_sell, is_sound_report, known
 from orderlake.functions.times import day_of
 from orderlake.operators.dedup import latest_per_key
-from orderlake.operators.history import SIGHTING, is_sound
+from orderlake.operators.history import SIGHTING
 from orderlake.schemas import MARKET
 from orderlake.sources.scratch import Stage, materialize, staging
 
@@ -63,7 +63,7 @@ def findings(reports: DataFrame, thresholds: Thresholds = Thresholds()) -> DataF
 
 def _daily_states(reports: DataFrame) -> DataFrame:
     """Each order's last report of each day, with the units ``taken`` from it since its day before."""
-    usable = reports.where(is_sound() & known("order_id", "reported_at", *MARKET))
+    usable = reports.where(is_sound_report() & known("order_id", "reported_at", *MARKET))
     dated = usable.select(*SIGHTING, *_SIDE, day_of(F.col("reported_at")).alias("report_day"))
     states = latest_per_key(dated, ["order_id", "report_day"], ["reported_at", "report_id"])
     drop = F.lag("vol_remain").over(Window.partitionBy("order_id").orderBy("report_day")) - F.col("vol_remain")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import times
-from orderlake.functions.prices import is_buy, known
-from orderlake.operators.history import is_sound
+from orderlake.functions.prices import is_buy, is_sound_report, known
 from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import ITEM_SIDE, MARKET, REGIONAL_SIDE
 from orderlake.sources.scratch import materialize
@@ -23,7 +22,7 @@ _DETAILS = [*MARKET, "bid", "price", "vol_remain", "vol_entered", "min_volume",
 
 def first_reports(reports: DataFrame) -> DataFrame:
     """Each order's first report, with whether it ``traded`` afterwards: null if it was never seen again."""
-    usable = reports.where(is_sound() & known("order_id", "type_id", "reported_at"))
+    usable = reports.where(is_sound_report() & known("order_id", "type_id", "reported_at"))
     first = F.min(F.struct("reported_at", "report_id", *_DETAILS)).alias("first")
     firsts = materialize(usable.groupBy("order_id").agg(first).select("order_id", "first.*"))
     starts = firsts.selectExpr("order_id", "reported_at AS first_seen", "vol_remain AS first_volume")

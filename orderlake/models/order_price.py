@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.ordered import lower_medians
+from orderlake.operators.ordered import crowded_groups, lower_medians
 from orderlake.schemas import ITEM_SIDE, MARKET, REGIONAL_BOOK
 from orderlake.sources.scratch import materialize, staging
 
@@ -42,7 +42,7 @@ def fit_prices(offers: DataFrame, prior_orders: float = 2.0, outlier_ratio: floa
 
     Every effect is averaged as if ``prior_orders`` further orders had shown none.
     """
-    medians = lower_medians(offers, ["type_id"], "price", "median")
+    medians = lower_medians(offers, ["type_id"], "price", crowded_groups(offers, ["type_id"]))
     items = materialize(medians.select("type_id", F.log("median").alias("base")))
     premiums = offers.join(items, "type_id").withColumn("premium", F.log("price") - F.col("base"))
     plausible = premiums.where(F.abs("premium") <= math.log(outlier_ratio))

@@ -5,8 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.prices import best_first, best_price, is_offer, known, unit_price, value_of
-from orderlake.operators.ordered import running_totals, weighted_percentiles
+from orderlake.functions.prices import (
+    best_first,
+    best_price,
+    is_buy,
+    is_offer,
+    is_sell,
+    known,
+    unit_price,
+    value_of,
+)
+from orderlake.operators.ordered import crowded_groups, running_totals, weighted_percentiles
 from orderlake.schemas import ITEM_SIDE, MARKET, MONEY, PRICE, REGIONAL_SIDE
 from orderlake.sources.scratch import materialize
 
@@ -30,14 +39,27 @@ def best_quotes(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sides.agg(best_price().alias("price"), F.min_by("volume", best_first()).alias("volume"))
 
 
+def spreads(orders: DataFrame) -> DataFrame:
+    """Per two-sided market, the ``spread`` between its best prices, also as a ``margin`` of the sell price.
+
+    A negative spread marks a crossed book, in which a buyer already outbids a seller.
+    """
+    best = offers(orders).groupBy(MARKET)
+    best = best.agg(
+        F.max(F.when(is_buy(), F.col("price"))).alias("best_buy"),
+        F.min(F.when(is_sell(), F.col("price"))).alias("best_sell"),
+    )
+    spread = (F.col("best_sell") - F.col("best_buy")).cast(PRICE)
+    margin = spread.cast("DOUBLE") / F.col("best_sell")
+    return best.where(known("best_buy", "best_sell")).withColumns({"spread": spread, "margin": margin})
+
+
 def depth(orders: DataFrame) -> DataFrame:
     """Each market's price levels, best first, with the volume and value available up to each level."""
     side = [*MARKET, "bid"]
-    # Counting a level through its order count keeps both passes over the levels alike, so they share a scan.
-    levels = price_levels(orders, side).withColumns(
-        {"levels": F.least("order_count", F.lit(1)), "value": value_of().cast(MONEY)}
-    )
-    return running_totals(levels, side, best_first(), ["levels", "volume", "value"]).select(
+    levels = price_levels(orders, side).withColumns({"levels": F.lit(1), "value": value_of().cast(MONEY)})
+    crowded = crowded_groups(orders, side)
+    return running_totals(levels, side, best_first(), ["levels", "volume", "value"], crowded).select(
         *side,
         F.col("cum_levels").cast("INT").alias("level_no"),
         "price",
@@ -51,8 +73,7 @@ def depth(orders: DataFrame) -> DataFrame:
 def fill_costs(orders: DataFrame, quantities: Sequence[int] = (10, 1_000, 100_000)) -> DataFrame:
     """What it comes to if each quantity is taken at once, best price first, from a regional book side."""
     levels = price_levels(orders, REGIONAL_SIDE).drop("order_count")
-    within_reach = F.col("volume_before_band") < max(quantities)
-    running = running_totals(levels, REGIONAL_SIDE, best_first(), ["volume"], only_bands=within_reach)
+    running = running_totals(levels, REGIONAL_SIDE, best_first(), ["volume"], crowded_groups(orders, REGIONAL_SIDE))
     still_wanted = F.col("quantity") - (F.col("cum_volume") - F.col("volume"))
     taken = (
         running.withColumn("quantity", F.explode(F.lit(sorted(set(quantities))).cast("ARRAY<BIGINT>")))
@@ -71,7 +92,7 @@ def fill_costs(orders: DataFrame, quantities: Sequence[int] = (10, 1_000, 100_00
 def volume_percentiles(orders: DataFrame, percents: Mapping[str, int] = PRICE_BAND_PERCENTS) -> DataFrame:
     """Per item and side, the prices at or below which each percent of the volume is on offer."""
     levels = price_levels(orders, ITEM_SIDE).drop("order_count")
-    return weighted_percentiles(levels, ITEM_SIDE, "price", "volume", percents)
+    return weighted_percentiles(levels, ITEM_SIDE, "price", "volume", percents, crowded_groups(orders, ITEM_SIDE))
 
 
 def outlying_prices(orders: DataFrame, deviations: int = 10, min_orders: int = 5) -> DataFrame:
@@ -81,13 +102,14 @@ def outlying_prices(orders: DataFrame, deviations: int = 10, min_orders: int = 5
     """
     distance = F.abs(F.col("price") - F.col("median_price")).cast(PRICE)
     levels = materialize(price_levels(orders, ITEM_SIDE).drop("volume"))
-    medians = weighted_percentiles(levels, ITEM_SIDE, "price", "order_count", {"median_price": 50})
+    crowded = crowded_groups(levels, ITEM_SIDE)
+    medians = weighted_percentiles(levels, ITEM_SIDE, "price", "order_count", {"median_price": 50}, crowded)
     medians = materialize(medians.where(F.col("total_order_count") >= min_orders))
 
     centred = [*ITEM_SIDE, "median_price"]
     distances = levels.join(medians, ITEM_SIDE).groupBy(*centred, distance.alias("distance"))
     distances = distances.agg(F.sum("order_count").alias("order_count"))
-    spreads = weighted_percentiles(distances, centred, "distance", "order_count", {"median_deviation": 50})
+    spreads = weighted_percentiles(distances, centred, "distance", "order_count", {"median_deviation": 50}, crowded)
     return (
         offers(orders)
         .join(materialize(spreads.where("median_deviation > 0")), ITEM_SIDE)

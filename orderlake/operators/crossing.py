@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import is_buy, is_sell
-from orderlake.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
+from orderlake.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div, time_slot
 from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import REGIONAL_BOOK
 
@@ -25,13 +25,36 @@ _LEVEL = [*REGIONAL_BOOK, "price", "reported_at"]
 _WALK = [*REGIONAL_BOOK, "slot", "direction"]
 
 
+def crossing_candidates(quotes: DataFrame, within_seconds: int, is_new: Column) -> DataFrame:
+    """The distinct quotes that ``crossed_quotes`` needs for the sells whose matches a new quote may change.
+
+    A cheap screen: each quote is compared with the best opposite price in its time slot and the two beside it.
+    """
+    cell, price = [*REGIONAL_BOOK, "slot"], F.col("price")
+    slotted = quotes.withColumns(
+        {
+            "slot": time_slot(F.col("reported_at"), within_seconds),
+            "highest_buy": F.when(is_buy(), price),
+            "lowest_sell": F.when(is_sell(), price),
+            "has_news": is_new,
+        }
+    )
+    extremes = [F.max("highest_buy").alias("highest_buy"), F.min("lowest_sell").alias("lowest_sell")]
+    extremes.append(F.bool_or("has_news").alias("has_news"))
+    cells = slotted.groupBy(cell).agg(*extremes).withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+    crossed = cells.groupBy(cell).agg(*extremes).where("lowest_sell < highest_buy")
+    is_candidate = F.when(is_buy(), F.expr("price > lowest_sell")).otherwise(F.expr("price < highest_buy AND has_news"))
+    return null_safe_join(slotted.select(*QUOTE, "slot"), crossed, cell).where(is_candidate).select(QUOTE).distinct()
+
+
 def crossed_quotes(quotes: DataFrame, within_seconds: int) -> DataFrame:
     """Each sell among distinct quotes that has dearer buys in its regional book within the given time.
 
     ``match_count`` counts those buys, ``best_buy`` is their highest price and ``buy_report_id`` the lowest
     report id at that price.
     """
-    levels = quotes.groupBy(*_LEVEL, "bid").agg(F.count("*").alias("reports"), F.min("report_id").alias("first_id"))
+    levels = quotes.groupBy(*_LEVEL, "bid")
+    levels = levels.agg(F.count("*").alias("reports"), F.min("report_id").alias("first_id"))
     groups = _outbidding_groups(_walks(levels, within_seconds * MICROS_PER_SECOND))
     passed = (
         Window.partitionBy(*_WALK, "bit", "higher_bits")
@@ -63,16 +86,10 @@ def _walks(levels: DataFrame, reach: int) -> DataFrame:
 
 
 def _outbidding_groups(walks: DataFrame) -> DataFrame:
-    """Copy each level that can match at all into its groups: buys for their one bits, sells for their zeros."""
-    walk, price = Window.partitionBy(_WALK), F.col("price")
-    highest_buy, lowest_sell = F.max(F.when(is_buy(), price)), F.min(F.when(is_sell(), price))
-    can_match = F.when(is_buy(), price > lowest_sell.over(walk)).otherwise(price < highest_buy.over(walk))
-    ranked = (
-        walks.withColumn("can_match", can_match)
-        .where("can_match")
-        .withColumn("rank", F.dense_rank().over(walk.orderBy("price")) - 1)
-        .withColumn("rank_bits", F.length(F.bin(F.max("rank").over(walk))))
-    )
+    """Copy each level into its groups: a buy for each one bit of its rank, a sell for each zero."""
+    walk = Window.partitionBy(_WALK)
+    ranked = walks.withColumn("rank", F.dense_rank().over(walk.orderBy("price")) - 1)
+    ranked = ranked.withColumn("rank_bits", F.length(F.bin(F.max("rank").over(walk))))
     return (
         ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("rank_bits") - 1)))
         .where((F.getbit("rank", "bit") == 1) == is_buy())

@@ -1,6 +1,6 @@
 """Removing repeated orders, and measuring what that does.
 
-Everything here is an aggregation, so copies are combined before the shuffle however many there are.
+Deduplication is an aggregation, so copies are combined before the shuffle however many there are.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import known
+from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import CONTENT, REPORT_CONTENT
 
 
@@ -37,6 +38,12 @@ def single_contents(orders: DataFrame) -> DataFrame:
     return content_groups(orders).where("copies = 1").drop("copies")
 
 
+def surviving_ids(orders: DataFrame) -> DataFrame:
+    """Each order's ``id`` with the ``kept_id`` under which its content survives deduplication."""
+    kept = deduplicate(orders).withColumnRenamed("id", "kept_id")
+    return null_safe_join(orders, kept, CONTENT).select("id", "kept_id")
+
+
 def audit_by_system(orders: DataFrame) -> DataFrame:
     """Per system, how many rows deduplication is given, keeps and removes."""
     rows_in, rows_kept = F.sum("copies"), F.count("*")

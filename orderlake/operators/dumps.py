@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import text
-from orderlake.schemas import CONTENT, DUMP_REJECT_COLUMNS
+from orderlake.schemas import CONTENT, CONTENT_COLUMNS, DUMP_REJECT_COLUMNS
 
 # A dump's fields by position. Any further fields are ignored.
 DUMP_FIELDS = [
@@ -22,6 +22,13 @@ DUMP_FIELDS = [
     "vol_remain",
 ]
 
+_STORED_AS = ["volume" if name == "vol_remain" else name for name in DUMP_FIELDS]
+_PLAIN = [
+    text.PLAIN_PRICE if name == "price" else text.PLAIN_INT if name in CONTENT else text.PLAIN_TEXT
+    for name in _STORED_AS
+]
+_UNUSABLE = "?"
+
 
 def is_header() -> Column:
     """Whether a line is the first of its file, which is skipped whatever it says."""
@@ -34,30 +41,35 @@ def is_data() -> Column:
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
-    """The nine fields of each data line as unchecked text. A line with an open quote has none."""
-    line = F.col("line")
-    fields = F.when(~text.has_open_quote(line), text.split_fields(line))
-    split = lines.where(is_data()).select("line_id", fields.alias("fields"))
-    return split.select("line_id", *(_field(name).alias(name) for name in DUMP_FIELDS))
+    """The nine fields of each data line as unchecked text, null if empty. An open quote leaves none."""
+    line, count = F.col("line"), len(DUMP_FIELDS)
+    fields = F.when(text.starts_plainly(line, [text.PLAIN_TEXT] * count), text.plain_fields(line, count))
+    fields = fields.when(~text.has_open_quote(line), text.leading_fields(line, count))
+    named = (f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(DUMP_FIELDS))
+    return lines.where(is_data()).select("line_id", fields.alias("fields")).selectExpr("line_id", *named)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's typed content, or else the ``reason`` it cannot load and the ``field_name`` at fault."""
-    texts = {name: f"{name}_text" for name in CONTENT}
-    typed = (
-        lines.withColumn("fields", text.split_fields(F.col("line")))
-        .withColumns({texts[name]: _field("vol_remain" if name == "volume" else name) for name in CONTENT})
-        .withColumns({name: _typed(name, F.col(texts[name])) for name in CONTENT})
+    """Add each line's typed content, or else the ``reason`` it cannot load and the ``field_name`` at fault.
+
+    One pattern tells that a line holds only plain numbers, as nearly all do, and those are simply split and
+    cast. Only the other lines are taken apart with care, their numbers rewritten plainly or marked unusable.
+    """
+    line, fields, count = F.col("line"), F.col("fields"), len(DUMP_FIELDS)
+    is_plain = fields.isNull()
+    numbers = F.when(is_plain, text.plain_fields(line, count)).otherwise(F.transform(fields, _plain_number))
+    parsed = (
+        lines.withColumn("fields", F.when(~text.starts_plainly(line, _PLAIN), text.leading_fields(line, count)))
+        .withColumn("numbers", numbers)
+        .withColumn("fault", F.when(~is_plain, _fault(line, fields, F.col("numbers"))))
+    )
+    values = ", ".join(
+        f"if(fault IS NULL, CAST(numbers[{_STORED_AS.index(name)}] AS {data_type}), NULL) AS {name}"
+        for name, data_type in CONTENT_COLUMNS.items()
     )
-    fault = F.when(text.has_open_quote(F.col("line")), _fault(F.lit("open_quote")))
-    fault = fault.when(F.size("fields") < len(DUMP_FIELDS), _fault(F.lit("too_few_fields")))
-    for name in CONTENT:
-        reason = F.when(text.is_number(F.col(texts[name])), "out_of_range").otherwise("not_a_number")
-        fault = fault.when(F.col(name).isNull(), _fault(reason, name))
     # Filters do not move through a generator. Without it, a filter on the outcome would be pushed down
     # with the whole parser copied into each of its terms.
-    outcome = F.inline(F.array(F.struct(*CONTENT, "fault.reason", "fault.field_name")))
-    return typed.withColumn("fault", fault).select(*lines.columns, outcome)
+    return parsed.selectExpr(*lines.columns, f"inline(array(struct({values}, fault.reason, fault.field_name)))")
 
 
 def drop_accepted_text(parsed: DataFrame) -> DataFrame:
@@ -86,15 +98,22 @@ def load_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    return text.unquote(F.get("fields", DUMP_FIELDS.index(name)))
+def _plain_number(field: Column, index: Column) -> Column:
+    is_checked = index.isin([_STORED_AS.index(name) for name in CONTENT])
+    price, integer = text.to_price(field).cast("STRING"), text.to_int(field).cast("STRING")
+    number = F.when(field.rlike(rf"\A{text.PLAIN_INT}\z"), field)
+    number = number.when(index == _STORED_AS.index("price"), price).otherwise(integer)
+    return F.when(is_checked, F.coalesce(number, F.lit(_UNUSABLE)))
 
 
-def _typed(name: str, field: Column) -> Column:
-    if name == "price":
-        return text.to_price(field)
-    return text.to_int(field).cast("BIGINT" if name.endswith("_id") else "INT")
+def _fault(line: Column, fields: Column, numbers: Column) -> Column:
+    def fault(reason: Column, field_name: Column | None = None) -> Column:
+        return F.struct(reason.alias("reason"), F.lit(field_name).cast("STRING").alias("field_name"))
 
-
-def _fault(reason: Column, field_name: str | None = None) -> Column:
-    return F.struct(reason.alias("reason"), F.lit(field_name).cast("STRING").alias("field_name"))
+    position = F.array_position(numbers, _UNUSABLE).cast("INT")
+    reason = F.when(text.is_number(F.element_at(fields, position)), "out_of_range").otherwise("not_a_number")
+    return (
+        F.when(text.has_open_quote(line), fault(F.lit("open_quote")))
+        .when(F.size(fields) < len(DUMP_FIELDS), fault(F.lit("too_few_fields")))
+        .when(position > 0, fault(reason, F.element_at(F.lit(_STORED_AS), position)))
+    )

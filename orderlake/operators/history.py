@@ -7,13 +7,21 @@ plain window is used only where a group has one row per day or hour, so that the
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import times
-from orderlake.functions.prices import best_first, best_price, has_side, is_offer, known, unit_price, value_of
+from orderlake.functions.prices import (
+    best_first,
+    best_price,
+    is_offer,
+    is_sound_report,
+    known,
+    unit_price,
+    value_of,
+)
 from orderlake.operators.dedup import latest_per_key
-from orderlake.operators.ordered import with_previous
+from orderlake.operators.ordered import crowded_groups, with_number_and_end, with_previous
 from orderlake.schemas import REGIONAL_SIDE
 
 SIGHTING = ["order_id", "reported_at", "report_id", "price", "vol_remain"]
@@ -34,28 +42,11 @@ def sightings(reports: DataFrame) -> DataFrame:
 
 def order_versions(reports: DataFrame) -> DataFrame:
     """Each order's periods of constant price and remaining volume, numbered from 1."""
-    values = ["price", "vol_remain"]
-    seen = with_previous(sightings(reports.select(SIGHTING)), ["order_id"], "reported_at", values)
+    values, crowded = ["price", "vol_remain"], crowded_groups(reports, ["order_id"])
+    seen = with_previous(sightings(reports.select(SIGHTING)), ["order_id"], "reported_at", values, crowded)
     changes = seen.where(~F.col("previous").eqNullSafe(F.struct(*values)))
-    starts = changes.select("order_id", *values, F.col("reported_at").alias("valid_from"))
-
-    # Versions are numbered within each hour; an order's hours then exchange their counts and first starts.
-    hour = ["order_id", "hour"]
-    starts = starts.withColumn("hour", times.time_slot(F.col("valid_from"), times.HOUR_SECONDS))
-    hours = starts.groupBy(hour).agg(F.count("*").alias("versions"), F.min("valid_from").alias("first_start"))
-    by_hour = Window.partitionBy("order_id").orderBy("hour")
-    hours = hours.select(
-        *hour,
-        (F.sum("versions").over(by_hour) - F.col("versions")).alias("earlier_versions"),
-        F.lead("first_start").over(by_hour).alias("next_start"),
-    )
-    in_hour = Window.partitionBy(hour).orderBy("valid_from")
-    return starts.join(hours, hour).select(
-        "order_id",
-        (F.col("earlier_versions") + F.row_number().over(in_hour)).cast("INT").alias("version_no"),
-        *values,
-        "valid_from",
-        F.coalesce(F.lead("valid_from").over(in_hour), "next_start").alias("valid_to"),
+    return with_number_and_end(changes, ["order_id"], "reported_at", crowded).selectExpr(
+        "order_id", "CAST(number AS INT) AS version_no", *values, "reported_at AS valid_from", "end AS valid_to"
     )
 
 
@@ -110,8 +101,9 @@ def candles(reports: DataFrame) -> DataFrame:
 
 def daily_turnover(reports: DataFrame) -> DataFrame:
     """Daily trade per regional book side, read from drops in orders' remaining volume at the earlier price."""
-    usable = reports.where(is_sound() & known("region_id", "type_id")).select(*SIGHTING, *REGIONAL_SIDE)
-    seen = with_previous(sightings(usable), ["order_id"], "reported_at", ["price", "vol_remain"])
+    usable = reports.where(is_sound_report() & known("region_id", "type_id")).select(*SIGHTING, *REGIONAL_SIDE)
+    crowded = crowded_groups(reports, ["order_id"])
+    seen = with_previous(sightings(usable), ["order_id"], "reported_at", ["price", "vol_remain"], crowded)
     trades = seen.withColumn("units", F.col("previous.vol_remain") - F.col("vol_remain")).where("units > 0")
     units, turnover = F.sum("units"), F.sum(value_of("units", "previous.price"))
     return trades.groupBy(times.day_of(F.col("reported_at")).alias("trade_day"), *REGIONAL_SIDE).agg(
@@ -131,7 +123,7 @@ def undercuts(reports: DataFrame) -> DataFrame:
     leaders = leaders.select(*book, "reported_at", "leader.order_id", "leader.price")
     compared = ["order_id", "price", "reported_at"]
     return (
-        with_previous(leaders, book, "reported_at", compared)
+        with_previous(leaders, book, "reported_at", compared, crowded_groups(reports, book))
         .where(F.col("order_id") != F.col("previous.order_id"))
         .where(best_first() < best_first("previous.price"))
         .select(*leaders.columns, *(F.col(f"previous.{name}").alias(f"prev_{name}") for name in compared))
@@ -141,23 +133,23 @@ def undercuts(reports: DataFrame) -> DataFrame:
 def lifecycles(reports: DataFrame, run_length: int = 4096) -> DataFrame:
     """Each order's life in one row: when it was seen, how often it was repriced and how it ended.
 
-    An order's reports are summed up in runs of at most ``run_length``, the runs are joined into hours and
-    the hours into a life, so that no task ever holds all reports of an order.
+    The reports of a crowded order are summed up in runs of at most ``run_length``, the runs are joined into
+    hours and the hours into a life, so that no task gets all of them.
     """
     usable = reports.where(known("order_id", "reported_at", "price", "vol_remain"))
     report = F.struct("reported_at", "report_id", "price", "vol_remain", times.expiry_micros().alias("expiry"))
-    run_no = times.floor_div(F.col("report_id"), run_length)
-    runs = usable.groupBy("order_id", "reported_at", run_no).agg(F.sort_array(F.collect_set(report)).alias("run"))
-    repriced = F.filter("run.price", lambda price, index: price != F.get("run", index - 1)["price"])
-    runs = runs.select(
-        "order_id",
-        times.time_slot(F.col("reported_at"), times.HOUR_SECONDS).alias("hour"),
-        F.size("run").alias("report_count"),
-        F.element_at("run", 1).alias("first"),
-        F.element_at("run", -1).alias("last"),
-        F.size(repriced).alias("price_changes"),
+    runs = usable.select("order_id", report.alias("report")).distinct().selectExpr(
+        "order_id", "1 AS report_count", "report AS first", "report AS last", "0 AS price_changes"
     )
-    lives = _join_runs(_join_runs(runs, ["order_id", "hour"]), ["order_id"])
+    crowded = crowded_groups(reports, ["order_id"])
+    pieces = {
+        "hour": times.time_slot(F.col("first.reported_at"), times.HOUR_SECONDS),
+        "run": F.struct("first.reported_at", times.floor_div(F.col("first.report_id"), run_length)),
+    }
+    split = runs.where(crowded).withColumns(pieces)
+    for keys in (["order_id", "hour", "run"], ["order_id", "hour"], ["order_id"]):
+        split = _join_runs(split, keys)
+    lives = _join_runs(runs.where(~crowded), ["order_id"]).unionByName(split)
 
     feed_end = usable.agg(times.epoch_micros(F.max("reported_at"))).scalar()
     filled = F.col("first.vol_remain").cast("BIGINT") - F.col("last.vol_remain")
@@ -202,11 +194,6 @@ def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def is_sound() -> Column:
-    """Whether a report has a side, a positive price and a remaining volume that is not negative."""
-    return has_side() & (F.col("price") > 0) & (F.col("vol_remain") >= 0)
-
-
 def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("first.reported_at", "first.report_id")
     linked = runs.withColumn("changes_at_start", F.lag("last.price").over(in_order) != F.col("first.price"))

@@ -21,5 +21,5 @@ def null_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     shuffle. Null-safe keys hash differently, so here they always do.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())

@@ -1,13 +1,12 @@
 """Comparing and merging two loads of orders. Each load numbers its own rows, so only content can match."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import best_price, known
 from orderlake.operators.books import offers
 from orderlake.schemas import CONTENT, MARKET
 
-_ID_LANES = 2**16
 _LARGEST_ID = 2**63 - 1
 
 
@@ -25,12 +24,12 @@ def match_contents(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 def merge_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The matched contents with an ``id`` and a ``merge_action``. Stored orders keep their ids."""
-    matched = match_contents(stored, staged)
-    is_stored = known("stored_id")
-    kept = matched.where(is_stored).withColumn("id", F.col("stored_id"))
-    added = matched.where(~is_stored).withColumn("id", _unused_id(stored))
-    action = F.when(~is_stored, "inserted").when(known("staged_id"), "matched").otherwise("retained")
-    return kept.unionByName(added).select("id", *matched.columns, action.alias("merge_action"))
+    # Sorting within partitions gives a row the same number if its task has to run again.
+    matched = match_contents(stored, staged).sortWithinPartitions("staged_id")
+    numbered = matched.withColumn("number", F.monotonically_increasing_id() + 1)
+    order_id = F.coalesce("stored_id", _unused_id(stored, F.col("number")))
+    action = F.when(~known("stored_id"), "inserted").when(known("staged_id"), "matched").otherwise("retained")
+    return numbered.select(order_id.alias("id"), *matched.columns, action.alias("merge_action"))
 
 
 def compare_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -51,14 +50,7 @@ def compare_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return sides.where("added > 0 OR removed > 0")
 
 
-def _unused_id(stored: DataFrame) -> Column:
-    """Ids just beyond the stored ones, or just below them if there is no room above.
-
-    New rows are hashed into lanes that each count on their own. That needs no global sort, wastes few
-    ids, and gives a row the same id if its task has to run again.
-    """
+def _unused_id(stored: DataFrame, number: Column) -> Column:
+    """An id that many above the stored ones, or below them if room above is running out."""
     low, high = (bound or 0 for bound in stored.agg(F.min("id"), F.max("id")).first())
-    lane = F.pmod(F.xxhash64("staged_id"), F.lit(_ID_LANES))
-    earlier_in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("staged_id")).cast("BIGINT") - 1
-    step = earlier_in_lane * _ID_LANES + lane + 1
-    return high + step if high < _LARGEST_ID // 2 or high < -low else low - step
+    return high + number if high < max(_LARGEST_ID // 2, -low) else low - number

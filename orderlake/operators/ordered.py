@@ -1,12 +1,11 @@
 """Window operations for groups that may be too large for one task.
 
-A window partitioned by a key sorts each whole group in one task. These operators cut every group into
-consecutive pieces, work on the pieces in parallel, and pass only a row or two per piece between them.
+A window partitioned by a key sorts each whole group in one task. That is the cheapest way for ordinary
+groups, and they get it here. *Crowded* groups are instead cut into consecutive pieces that are worked on in
+parallel and pass only a row or two each between them. Both ways give exactly the same result.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,92 +13,135 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import HOUR_SECONDS, floor_div, time_slot
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def crowded_groups(rows: DataFrame, keys: Sequence[str], sample_fraction: float = 0.01) -> Column:
+    """A condition on the keys that holds for the groups with over half of one shuffle partition's rows.
+
+    Group sizes are estimated from a sample of the key columns, so pass rows that are cheap to scan. The
+    estimate only decides how a group is processed: no row is left out, and a wrong guess costs only time.
+    """
+    most_groups = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = f"xxhash64({', '.join(keys)})"
+    sizes = rows.select(*keys).sample(sample_fraction, seed=0).selectExpr(f"{group} AS group").rollup("group").count()
+    largest = dict(sizes.where("count >= 20").orderBy(F.desc("count")).take(most_groups + 1))
+    total = largest.pop(None, 0)
+    crowded = [f"{key}L" for key, size in largest.items() if size * most_groups > total]
+    # A constant lets the optimiser remove the plan for crowded groups altogether.
+    return F.expr(f"{group} IN ({', '.join(crowded)})") if crowded else F.lit(False)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], crowded: Column
+) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` of the group's row before in time, null for the first.
 
-    A group must have at most one row per time. Each hour of a group is handled on its own, and only the
-    first and last rows of the hours meet in one task.
+    A group must have at most one row per time. Each hour of a crowded group is handled on its own, and only
+    the first and last rows of its hours meet in one task.
     """
     lagged = F.lag(F.struct(*values))
-    in_hour = Window.partitionBy(*keys, "hour_slot").orderBy(time)
-    hours = rows.withColumn("hour_slot", time_slot(F.col(time), HOUR_SECONDS)).select(
+    in_group = lagged.over(Window.partitionBy(*keys).orderBy(time))
+    ordinary = rows.where(~crowded).withColumn("previous", in_group)
+
+    in_hour = Window.partitionBy(*keys, "hour").orderBy(time)
+    hours = rows.where(crowded).withColumn("hour", time_slot(F.col(time), HOUR_SECONDS))
+    hours = hours.select(
         *rows.columns, lagged.over(in_hour).alias("previous"), F.lead(time).over(in_hour).alias("next_time")
     )
-    opens_hour, closes_hour = F.col("previous").isNull(), F.col("next_time").isNull()
-    openers = (
-        hours.where(opens_hour | closes_hour)
-        .withColumn("carried", lagged.over(Window.partitionBy(*keys).orderBy(time)))
-        .where(opens_hour)
-        .select(*rows.columns, F.col("carried").alias("previous"))
+    within_hours = hours.where("previous IS NOT NULL").drop("next_time")
+    across_hours = (
+        hours.where("previous IS NULL OR next_time IS NULL")
+        .withColumn("carried", in_group)
+        .where("previous IS NULL")
+        .selectExpr(*rows.columns, "carried AS previous")
     )
-    return hours.where(~opens_hour).drop("next_time").unionByName(openers)
+    return ordinary.unionByName(within_hours).unionByName(across_hours)
+
+
+def with_number_and_end(rows: DataFrame, keys: Sequence[str], time: str, crowded: Column) -> DataFrame:
+    """Add each row's ``number`` in its group, from 1 in time order, and ``end``, the time of the next row.
+
+    A group must have at most one row per time. The hours of a crowded group are numbered on their own, and
+    exchange only their row counts and first times.
+    """
+    in_group = Window.partitionBy(*keys).orderBy(time)
+    ordinary = rows.where(~crowded).withColumns(
+        {"number": F.row_number().over(in_group), "end": F.lead(time).over(in_group)}
+    )
+
+    hour = [*keys, "hour"]
+    by_hour, in_hour = Window.partitionBy(*keys).orderBy("hour"), Window.partitionBy(hour).orderBy(time)
+    hourly = rows.where(crowded).withColumn("hour", time_slot(F.col(time), HOUR_SECONDS))
+    hours = hourly.groupBy(hour).agg(F.count("*").alias("rows"), F.min(time).alias("first_time"))
+    hours = hours.select(
+        *hour,
+        (F.sum("rows").over(by_hour) - F.col("rows")).alias("earlier_rows"),
+        F.lead("first_time").over(by_hour).alias("next_hour_time"),
+    )
+    split = hourly.join(hours, hour).select(
+        *rows.columns,
+        (F.col("earlier_rows") + F.row_number().over(in_hour)).alias("number"),
+        F.coalesce(F.lead(time).over(in_hour), "next_hour_time").alias("end"),
+    )
+    return ordinary.unionByName(split)
 
 
 def running_totals(
-    levels: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    measures: Sequence[str],
-    only_bands: Column | None = None,
+    levels: DataFrame, keys: Sequence[str], position: Column, measures: Sequence[str], crowded: Column
 ) -> DataFrame:
     """For each measure ``m``, add ``cum_m``, its sum up to this position, and ``group_m``, its group total.
 
-    ``levels`` must have one row per key and numeric position, none of them null. Positions are banded by
-    their square root, so both the rows of a band and the bands of a group number about the square root of
-    the range of positions, whatever the amount of data.
-
-    ``only_bands`` skips the rows of bands that the caller will not need. It is a condition on ``group_m``
-    and on ``m_before_band`` and ``m_after_band``, the running totals at a band's two ends.
+    ``levels`` must have one row per key and numeric position, none of them null. A crowded group is cut into
+    bands by the square root of the position, so that both the rows of a band and the bands of a group number
+    about the square root of the range of positions, whatever the amount of data.
     """
+    ordinary = _summed_within(levels.where(~crowded), keys, position, measures)
+
     band = F.floor(F.signum(position) * F.sqrt(F.abs(position.cast("DOUBLE"))))
-    # A band that cannot be null adds no filter to one side of the join, so both sides share one scan.
-    banded = levels.withColumn("band", F.coalesce(band, F.lit(0)))
-    group = Window.partitionBy(*keys)
-    bands_so_far = group.orderBy("band")
-    rows_so_far = (
-        Window.partitionBy(*keys, "band").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    banded, piece = levels.where(crowded).withColumn("band", band), [*keys, "band"]
+    bands = banded.groupBy(piece).agg(*(F.sum(name).alias(name) for name in measures))
+    offsets = _summed_within(bands, keys, F.col("band"), measures).selectExpr(
+        *piece,
+        *(f"cum_{name} - {name} AS earlier_{name}" for name in measures),
+        *(f"group_{name} AS whole_{name}" for name in measures),
+    )
+    split = _summed_within(banded.join(offsets, piece), piece, position, measures).selectExpr(
+        *levels.columns,
+        *(f"earlier_{name} + cum_{name} AS cum_{name}" for name in measures),
+        *(f"whole_{name} AS group_{name}" for name in measures),
     )
-    offsets, results = [], []
-    for name in measures:
-        total = F.sum(name)
-        offsets += [
-            (total.over(bands_so_far) - F.col(name)).alias(f"{name}_before_band"),
-            total.over(bands_so_far).alias(f"{name}_after_band"),
-            total.over(group).alias(f"group_{name}"),
-        ]
-        running = F.col(f"{name}_before_band") + total.over(rows_so_far)
-        results += [running.alias(f"cum_{name}"), f"group_{name}"]
-    bands = banded.groupBy(*keys, "band").agg(*(F.sum(name).alias(name) for name in measures))
-    bands = bands.select(*keys, "band", *offsets)
-    if only_bands is not None:
-        bands = bands.where(only_bands)
-    return banded.join(bands, [*keys, "band"]).select(*levels.columns, *results)
+    return ordinary.unionByName(split)
 
 
 def weighted_percentiles(
-    levels: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
+    levels: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int], crowded: Column
 ) -> DataFrame:
     """Per group, ``total_<weight>`` and the lowest value at which each named percent of it is reached.
 
     The result is exact and not interpolated; with row counts as weights, 50 percent is the lower median.
-    ``levels`` is as for ``running_totals``, and only the bands that hold a percentile are sorted.
+    ``levels`` is as for ``running_totals``.
     """
     total = F.col(f"group_{weight}")
-    needed = {name: _percent_of(total, percent) for name, percent in percents.items()}
-    before, after = F.col(f"{weight}_before_band"), F.col(f"{weight}_after_band")
-    holds_one = reduce(or_, ((before < amount) & (amount <= after) for amount in needed.values()))
-    running = running_totals(levels, keys, F.col(value), [weight], only_bands=holds_one)
     percentiles = [
-        F.min(F.when(F.col(f"cum_{weight}") >= amount, F.col(value))).alias(name)
-        for name, amount in needed.items()
+        F.min(F.when(F.col(f"cum_{weight}") >= _percent_of(total, percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
     ]
+    running = running_totals(levels, keys, F.col(value), [weight], crowded)
     return running.groupBy(*keys).agg(F.max(total).alias(f"total_{weight}"), *percentiles)
 
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, ``total_rows`` and, under ``name``, the exact median of a column without nulls."""
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, crowded: Column) -> DataFrame:
+    """Per group, ``total_rows`` and the exact ``median`` of a column without nulls."""
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
-    return weighted_percentiles(levels, keys, value, "rows", {name: 50})
+    return weighted_percentiles(levels, keys, value, "rows", {"median": 50}, crowded)
+
+
+def _summed_within(rows: DataFrame, keys: Sequence[str], position: Column, measures: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("position")
+    frames = {
+        "cum": in_order.rowsBetween(Window.unboundedPreceding, 0),
+        "group": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = {f"{prefix}_{name}": F.sum(name).over(frame) for prefix, frame in frames.items() for name in measures}
+    return rows.withColumn("position", position).withColumns(sums).drop("position")
 
 
 def _percent_of(total: Column, percent: int) -> Column:

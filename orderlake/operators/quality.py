@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from orderlake.functions.prices import known
 from orderlake.functions.times import HOUR_SECONDS, seconds_between
 from orderlake.operators.dedup import deduplicate
-from orderlake.operators.ordered import weighted_percentiles
+from orderlake.operators.ordered import crowded_groups, weighted_percentiles
 from orderlake.schemas import MARKET
 from orderlake.sources.scratch import materialize
 
@@ -40,13 +40,6 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values that break a primary key, each with its ``problem`` and its ``row_count``."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    problem = F.when(~known(*key), "null_key").when(F.col("row_count") > 1, "duplicate_key")
-    return counts.withColumn("problem", problem).where(known("problem"))
-
-
 def static_data_conflicts(
     orders: DataFrame, regions: DataFrame, systems: DataFrame, types: DataFrame
 ) -> DataFrame:
@@ -99,7 +92,8 @@ def delivery_lags(reports: DataFrame, late_after_seconds: int = HOUR_SECONDS) ->
         F.sum(F.when(lag < 0, count).otherwise(0)).alias("early_count"),
         F.max(lag).alias("max_lag"),
     )
-    medians = weighted_percentiles(lags.where(known("lag")), ["reporter_id"], "lag", "reports", {"median_lag": 50})
+    timed, crowded = lags.where(known("lag")), crowded_groups(lags, ["reporter_id"])
+    medians = weighted_percentiles(timed, ["reporter_id"], "lag", "reports", {"median_lag": 50}, crowded)
     return uploaders.join(medians, "reporter_id", "left").select(
         "reporter_id", "deliveries", "report_count", "late_count", "early_count", "median_lag", "max_lag"
     )

@@ -39,6 +39,11 @@ def daily_order_sketches(reports: DataFrame, precision: int = 14) -> DataFrame:
     return days.agg(F.hll_sketch_agg("order_id", precision).alias("sketch"))
 
 
+def merge_order_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per region and day from any number of them."""
+    return sketches.groupBy("region_id", "report_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def rolling_order_counts(sketches: DataFrame) -> DataFrame:
     """From daily sketches, the distinct orders of each region on a day and in the week that ends with it."""
     counted_in = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))

@@ -10,7 +10,7 @@ from orderlake.functions.prices import best_first, is_buy, is_sell, value_of
 from orderlake.functions.times import floor_div
 from orderlake.operators.books import best_quotes, offers, price_levels
 from orderlake.operators.joins import null_safe_join
-from orderlake.operators.ordered import running_totals
+from orderlake.operators.ordered import crowded_groups, running_totals
 from orderlake.schemas import MARKET, MONEY, PRICE, REGIONAL_BOOK, REGIONAL_SIDE
 from orderlake.sources.scratch import materialize
 
@@ -113,7 +113,8 @@ def matched_depth(orders: DataFrame) -> DataFrame:
         F.sum(F.when(is_sell(), volume).otherwise(0)).alias("supply"),
         F.sum(F.when(is_buy(), volume).otherwise(0)).alias("demand"),
     )
-    running = running_totals(levels, REGIONAL_BOOK, F.col("price"), ["supply", "demand"])
+    crowded = crowded_groups(orders, REGIONAL_BOOK)
+    running = running_totals(levels, REGIONAL_BOOK, F.col("price"), ["supply", "demand"], crowded)
     cheaper_supply = F.col("cum_supply") - F.col("supply")
     dearer_demand = F.col("group_demand") - F.col("cum_demand")
     traded = running.withColumns(

@@ -1,12 +1,11 @@
 """Jobs that fold batches of order reports into stored tables, in whatever order the batches come."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.operators import history
 from orderlake.operators.joins import null_safe_join
-from orderlake.operators.sketches import daily_order_sketches
+from orderlake.operators.sketches import daily_order_sketches, merge_order_sketches
 from orderlake.sources.warehouse import Transaction
 
 
@@ -29,8 +28,4 @@ def update_order_versions(transaction: Transaction, reports: DataFrame) -> None:
 
 def update_order_sketches(transaction: Transaction, reports: DataFrame) -> None:
     """Add reports to the daily sketches of active orders. Adding a report twice changes nothing."""
-    sketches = daily_order_sketches(reports)
-    if transaction.exists(catalog.ORDER_SKETCHES):
-        both = sketches.unionByName(transaction.read(catalog.ORDER_SKETCHES))
-        sketches = both.groupBy("region_id", "report_day").agg(F.hll_union_agg("sketch").alias("sketch"))
-    transaction.replace(catalog.ORDER_SKETCHES, sketches)
+    transaction.combine(catalog.ORDER_SKETCHES, daily_order_sketches(reports), merge_order_sketches)

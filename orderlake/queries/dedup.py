@@ -25,6 +25,24 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_GROUPS_SQL = f"SELECT id AS kept_id, {sql.CONTENT}, copies FROM ({sql.CONTENT_GROUPS}) WHERE copies > 1"
 
 
+def singleton_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged orders whose content was staged only once."""
+    return dedup.single_contents(read_input(spark, data_dir, "orders_raw"))
+
+
+SINGLETON_GROUPS_SQL = f"SELECT id, {sql.CONTENT} FROM ({sql.CONTENT_GROUPS}) WHERE copies = 1"
+
+
+def survivor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staged order, the id of the copy that deduplication keeps, to repoint anything that cites it."""
+    return dedup.surviving_ids(read_input(spark, data_dir, "orders_raw"))
+
+
+SURVIVOR_IDS_SQL = f"""
+SELECT id, max(id) OVER (PARTITION BY {sql.CONTENT}) AS kept_id FROM orders_raw WHERE system_id IS NOT NULL
+"""
+
+
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, the rows staged, kept and removed."""
     return dedup.audit_by_system(read_input(spark, data_dir, "orders_raw"))

@@ -16,10 +16,8 @@ SELECT 'regions' AS table_name, region_id AS id, NULL::BIGINT AS region_id, regi
 UNION ALL SELECT 'systems', system_id, region_id, system_name FROM upstream_systems
 UNION ALL SELECT 'types', type_id, NULL, type_name FROM upstream_types WHERE market_group_id IS NOT NULL
 """
-_VALID = """
-try_cast(id AS INT) IS NOT NULL AND try_cast(coalesce(region_id, 0) AS INT) IS NOT NULL
-AND length(coalesce(name, '')) <= if(table_name = 'types', 128, 64)
-"""
+_IDS_FIT = "try_cast(id AS INT) IS NOT NULL AND try_cast(coalesce(region_id, 0) AS INT) IS NOT NULL"
+_VALID = f"{_IDS_FIT} AND length(coalesce(name, '')) <= if(table_name = 'types', 128, 64)"
 _PRINTABLE = r"NOT regexp_matches(name, '[\r\n]') AND (table_name != 'systems' OR region_id IS NOT NULL)"
 
 
@@ -44,6 +42,24 @@ FROM ({sql.CHECKED_SCRIPTS}) WHERE problem IS NOT NULL
 """
 
 
+def extract_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upstream regions, systems and marketable items, narrowed to the columns of the static tables."""
+    return static_data.upstream_rows(*read_upstream(spark, data_dir))
+
+
+EXTRACT_DIMENSIONS_SQL = _UPSTREAM_ROWS
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upstream rows that the static tables would refuse, to be put right before a release is loaded."""
+    return static_data.check_rows(extract_dimensions(spark, data_dir)).where("problem IS NOT NULL")
+
+
+CHECK_CONSTRAINTS_SQL = f"""
+SELECT *, if({_IDS_FIT}, 'name_too_long', 'out_of_range') AS problem FROM ({_UPSTREAM_ROWS}) WHERE NOT ({_VALID})
+"""
+
+
 def static_script_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the INSERT scripts exported from the upstream tables, read back from their files."""
     written = static.scan_scripts(spark, _exported(spark, data_dir))
@@ -72,7 +88,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The static rows, and what happened to each, after the upstream release is upserted over the scripts."""
     warehouse = _loaded(spark, restore_scripts(read_input(spark, data_dir, "script_lines")))
     with warehouse.transaction() as transaction:
-        static.upsert_release(transaction, static_data.upstream_rows(*read_upstream(spark, data_dir)))
+        static.upsert_release(transaction, extract_dimensions(spark, data_dir))
     return warehouse.read(catalog.STATIC_CHANGES)
 
 
@@ -88,7 +104,7 @@ FROM ({sql.LOADED_SCRIPTS}) older FULL JOIN (FROM ({_UPSTREAM_ROWS}) WHERE {_VAL
 
 def _exported(spark: SparkSession, data_dir: str) -> dict[str, str]:
     folder = scratch_folder(spark, "export")
-    static.export_scripts(static_data.upstream_rows(*read_upstream(spark, data_dir)), folder)
+    static.export_scripts(extract_dimensions(spark, data_dir), folder)
     return static.exported_scripts(spark, folder)
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import catalog
-from orderlake.operators import legacy, summary
+from orderlake.functions.prices import is_buy, is_sell
+from orderlake.operators import books, legacy, summary
 from orderlake.operators.dedup import deduplicate
+from orderlake.plans.views import covered_systems
 from orderlake.queries import shared_sql as sql
 from orderlake.sources.dataset import read_input, read_upstream
 from orderlake.sources.warehouse import Warehouse
@@ -44,6 +46,45 @@ def side_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 SIDE_SUMMARY_SQL = sql.side_totals_of("FROM stored_orders")
 
 
+def sell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sell side of each market of the stored orders. Buy orders are skipped as the table is scanned."""
+    return side_summary(spark, data_dir).where(is_sell()).drop("bid")
+
+
+SELL_SUMMARY_SQL = f"SELECT * EXCLUDE bid FROM ({SIDE_SUMMARY_SQL}) WHERE bid = 0"
+
+
+def buy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buy side of each market of the stored orders. Sell orders are skipped as the table is scanned."""
+    return side_summary(spark, data_dir).where(is_buy()).drop("bid")
+
+
+BUY_SUMMARY_SQL = f"SELECT * EXCLUDE bid FROM ({SIDE_SUMMARY_SQL}) WHERE bid = 1"
+
+
+def active_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The systems that the staged load covers, which are those that a partial refresh would replace."""
+    return covered_systems(read_input(spark, data_dir, "orders_raw"))
+
+
+ACTIVE_SYSTEMS_SQL = "SELECT DISTINCT system_id FROM orders_raw WHERE system_id IS NOT NULL"
+
+
+def market_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between the best sell and buy price of each two-sided market: a local trader's margin."""
+    return books.spreads(read_input(spark, data_dir, "stored_orders"))
+
+
+MARKET_SPREADS_SQL = f"""
+SELECT *, (best_sell - best_buy)::DECIMAL(18,2) AS spread, spread::DOUBLE / best_sell::DOUBLE AS margin
+FROM (
+    SELECT region_id, system_id, type_id, max(price) FILTER (bid = 1) AS best_buy,
+           min(price) FILTER (bid = 0) AS best_sell
+    FROM ({sql.OFFERS}) GROUP BY ALL
+) WHERE spread IS NOT NULL
+"""
+
+
 def named_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of the summary with region, system and item names."""
     markets = summary.market_summary(read_input(spark, data_dir, "stored_orders"))

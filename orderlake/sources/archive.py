@@ -1,7 +1,6 @@
 """Restoring text files from tables of archived lines, so that they can be loaded again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlake.operators.dumps import DUMP_FIELDS, is_header
 from orderlake.operators.static_data import NAME_LIMITS
@@ -24,7 +23,5 @@ def restore_scripts(script_lines: DataFrame) -> dict[str, str]:
     """Write archived script lines, in order, as three scripts in scratch space, and return their paths."""
     folder = scratch_folder(script_lines.sparkSession, "scripts")
     paths = {name: f"{folder}/{name}" for name in NAME_LIMITS}
-    for name, path in paths.items():
-        script = script_lines.where(F.col("script_name") == name)
-        text_files.write_lines(script, path, order_by=["line_no", "line_id"])
+    text_files.write_scripts(script_lines, paths, order_by=["line_no", "line_id"])
     return paths

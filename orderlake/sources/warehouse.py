@@ -6,17 +6,16 @@ reader that started before a commit keeps its old files. One job writes to a war
 """
 
 import json
-from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import ddl
 from orderlake.sources.files import Files
+from orderlake.sources.parallel import for_each
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.tables import Table
 
@@ -58,6 +57,11 @@ class Snapshot:
         """All rows of the partitions in which ``keys`` can be. A table not yet built counts as empty."""
         return self._scan(table, self._folders_holding(table, keys)).select(*table.columns)
 
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Let Spark SQL read, by name, those of the tables that exist."""
+        for table in filter(self.exists, tables):
+            self.read(table).createOrReplaceTempView(table.name)
+
     def superseded_folders(self) -> list[str]:
         """Folders that this snapshot does not use, for a retention policy to expire."""
         return [
@@ -109,9 +113,7 @@ class Transaction(Snapshot):
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Replace several independent tables, running their Spark jobs side by side."""
-        replace = inheritable_thread_target(self.spark)(self.replace)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(replace, tables.keys(), tables.values()))
+        for_each(self.spark, self.replace, tables.keys(), tables.values())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if need be. Earlier files stay as they are."""
@@ -129,6 +131,11 @@ class Transaction(Snapshot):
             rows = table.conform(kept).unionByName(table.conform(rows))
         self._swap(table, touched, rows)
 
+    def combine(self, table: Table, rows: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that new rows fall in by ``merged`` of their stored rows and the new ones."""
+        touched = self._folders_holding(table, rows)
+        self._swap(table, touched, merged(rows.unionByName(self._scan(table, touched).select(rows.columns))))
+
     def commit(self) -> None:
         """Publish the changes. Fails if another job has committed since this one began."""
         version = self.version + 1

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.functions.prices import is_buy, is_offer, is_sell, known
-from orderlake.functions.times import time_slot
+from orderlake.functions.times import day_of
 from orderlake.operators import crossing
 from orderlake.operators.books import offers
-from orderlake.operators.joins import null_safe_join
 from orderlake.operators.trades import best_systems
 from orderlake.schemas import REGIONAL_BOOK
 from orderlake.sources.scratch import materialize, staging
@@ -39,27 +38,26 @@ def bargain_alerts(stored_orders: DataFrame) -> StreamJob:
 def crossed_quotes(within_seconds: int = 600) -> StreamJob:
     """From order reports, keep for each sell report the dearer buy reports seen at about the same time.
 
-    A new quote can change the matches of sells in its own time slot and the two next to it, and those sells
-    can match buys one slot further. Each batch works out just these sells again, from just those quotes.
+    Each batch works out again the matches of just the sells near a new quote, from the stored quotes of the
+    days concerned. Those quotes are the only state that the job needs.
     """
-    cell = [*REGIONAL_BOOK, "slot"]
-
-    def with_slot(quotes: DataFrame) -> DataFrame:
-        return quotes.withColumn("slot", time_slot(F.col("reported_at"), within_seconds))
+    reach = F.lit(timedelta(seconds=3 * within_seconds))
 
     def changes(reports: DataFrame) -> DataFrame:
-        return first_sightings(reports.where(is_offer("vol_remain") & known(*crossing.QUOTE)), crossing.QUOTE)
+        return reports.where(is_offer("vol_remain") & known(*crossing.QUOTE)).select(crossing.QUOTE)
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
-        transaction.append(catalog.QUOTES, new)
-        shift = F.col("step") * F.lit(timedelta(seconds=within_seconds))
-        around = new.withColumn("step", F.explode(F.lit([-2, -1, 0, 1, 2])))
-        around = around.withColumn("reported_at", F.col("reported_at") + shift)
-        cells = with_slot(around).groupBy(cell).agg((F.min(F.abs("step")) <= 1).alias("affected"))
-        stored = with_slot(transaction.read_partitions(catalog.QUOTES, around))
+        # A sell in the slot beside a new quote is up to two slots from it, and its buys one slot further.
+        time = F.col("reported_at")
+        spans = new.select(day_of(time - reach).alias("first"), day_of(time + reach).alias("last")).distinct()
+        days = spans.selectExpr("explode(sequence(first, last)) AS reported_at")
+        earlier = transaction.read_partitions(catalog.QUOTES, days).withColumn("is_new", F.lit(False))
+        quotes = earlier.unionByName(new.withColumn("is_new", F.lit(True)))
         with staging(transaction.spark) as stage:
-            nearby = stage(null_safe_join(stored, cells, cell).where(is_buy() | F.col("affected")).select(crossing.QUOTE))
-            matches = stage(crossing.crossed_quotes(nearby, within_seconds))
-            transaction.merge(catalog.CROSSED_QUOTES, matches, replacing=matches.select("report_id", "reported_at"))
+            candidates = stage(crossing.crossing_candidates(quotes, within_seconds, F.col("is_new")))
+            matches = stage(crossing.crossed_quotes(candidates, within_seconds))
+            revised = matches.select("report_id", "reported_at")
+            transaction.merge(catalog.CROSSED_QUOTES, matches, replacing=revised)
+        transaction.append(catalog.QUOTES, new)
 
     return StreamJob("crossed_quotes", [catalog.QUOTES, catalog.CROSSED_QUOTES], changes, apply)

@@ -1,11 +1,9 @@
 """Streaming jobs that keep summaries current.
 
 The stream's state only tells new rows from repeats. Each batch of new rows is totalled and combined with
-the stored rows that it affects, so nothing is ever summarised twice.
+the stored partitions that it falls in, so nothing is ever summarised twice.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,8 @@ from orderlake import catalog
 from orderlake.functions.prices import has_side, is_offer, known
 from orderlake.functions.times import HOUR_SECONDS, hour_start
 from orderlake.operators import history, summary
+from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import CONTENT, MARKET, REGIONAL_SIDE
-from orderlake.sources.scratch import staging
-from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
 
@@ -26,12 +23,15 @@ def market_summary() -> StreamJob:
     def changes(orders: DataFrame) -> DataFrame:
         return first_sightings(orders.where(known(*MARKET) & has_side()), CONTENT)
 
+    def add_up(sides: DataFrame) -> DataFrame:
+        return summary.combine_totals(sides, [*MARKET, "bid"])
+
     def apply(transaction: Transaction, new: DataFrame) -> None:
-        stored = _affected(transaction, catalog.SIDE_TOTALS, new, MARKET)
-        with staging(transaction.spark) as stage:
-            sides = stage(summary.combine_totals(stored.unionByName(summary.side_totals(new)), [*MARKET, "bid"]))
-            transaction.merge(catalog.SIDE_TOTALS, sides, replacing=sides.select(MARKET))
-            transaction.merge(catalog.SUMMARY, summary.summary_of_sides(sides), replacing=sides.select(MARKET))
+        transaction.combine(catalog.SIDE_TOTALS, summary.side_totals(new), add_up)
+        regions = new.select("region_id").distinct()
+        sides = transaction.read_partitions(catalog.SIDE_TOTALS, regions)
+        changed = null_safe_join(sides, regions, ["region_id"], "left_semi")
+        transaction.merge(catalog.SUMMARY, summary.summary_of_sides(changed), replacing=regions)
 
     return StreamJob("market_summary", [catalog.SUMMARY, catalog.SIDE_TOTALS], changes, apply)
 
@@ -46,9 +46,9 @@ def hourly_prices() -> StreamJob:
         return first_sightings(hourly, ["report_id", *key, "price", "volume"])
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
-        stored = _affected(transaction, table, new, key).drop("avg_price")
-        hours = summary.combine_totals(stored.unionByName(summary.totals(new, key)), key)
-        transaction.merge(table, summary.with_average(hours), replacing=new.select(key).distinct())
+        transaction.combine(
+            table, summary.totals(new, key), lambda hours: summary.with_average(summary.combine_totals(hours, key))
+        )
 
     return StreamJob("hourly_prices", [table], changes, apply)
 
@@ -62,13 +62,7 @@ def coverage_spans(gap_seconds: int = HOUR_SECONDS) -> StreamJob:
         return first_sightings(reports.where(known(*sighting)), sighting)
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
-        stored = _affected(transaction, table, new, ["system_id"])
-        spans = history.join_spans(stored.unionByName(history.coverage_fragments(new, gap_seconds)), gap_seconds)
-        transaction.merge(table, spans, replacing=new.select("system_id").distinct())
+        fragments = history.coverage_fragments(new, gap_seconds)
+        transaction.combine(table, fragments, lambda spans: history.join_spans(spans, gap_seconds))
 
     return StreamJob("coverage_spans", [table], changes, apply)
-
-
-def _affected(transaction: Transaction, table: Table, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    keys = new.select(*key)
-    return transaction.read_partitions(table, keys).join(keys.distinct(), list(key), "left_semi")
