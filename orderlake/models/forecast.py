@@ -31,10 +31,11 @@ JUMP = math.log(4.5)
 
 def daily_prices(reports: DataFrame) -> DataFrame:
     """Per item and ``price_day``, the median ``price`` of its distinct sell reports, and their number."""
-    sells = reports.where(is_sell() & is_offer("vol_remain") & known("type_id", "reported_at"))
-    dated = sells.select("report_id", "type_id", day_of(F.col("reported_at")).alias("price_day"), "price")
     item_day = ["type_id", "price_day"]
-    medians = lower_medians(dated.distinct(), item_day, "price", crowded_groups(dated, item_day))
+    dated = reports.withColumn("price_day", day_of(F.col("reported_at")))
+    sells = dated.where(is_sell() & is_offer("vol_remain") & known(*item_day))
+    distinct = sells.select("report_id", *item_day, "price").distinct()
+    medians = lower_medians(distinct, item_day, "price", crowded_groups(dated, item_day))
     return medians.withColumnsRenamed({"total_rows": "reports", "median": "price"})
 
 

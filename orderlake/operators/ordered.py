@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import HOUR_SECONDS, floor_div, time_slot
 
+# A group smaller than this is never worth splitting.
+SMALLEST_CROWD = 1_000
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], sample_fraction: float = 0.01) -> Column:
+# How many rows of a just crowded group the size estimate should see; 200 give an error of about 7 percent.
+_SAMPLED_PER_CROWD = 200
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition on the keys that holds for the groups with over half of one shuffle partition's rows.
 
     Group sizes are estimated from a sample of the key columns, so pass rows that are cheap to scan. The
     estimate only decides how a group is processed: no row is left out, and a wrong guess costs only time.
     """
-    most_groups = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_crowds = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowd_size = max(rows.count() / most_crowds, SMALLEST_CROWD)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.select(*keys).sample(sample_fraction, seed=0).selectExpr(f"{group} AS group").rollup("group").count()
-    largest = dict(sizes.where("count >= 20").orderBy(F.desc("count")).take(most_groups + 1))
-    total = largest.pop(None, 0)
-    crowded = [f"{key}L" for key, size in largest.items() if size * most_groups > total]
+    sample = rows.select(*keys).sample(_SAMPLED_PER_CROWD / crowd_size, seed=0)
+    sizes = sample.groupBy(F.expr(group).alias("group")).count().where(F.col("count") > _SAMPLED_PER_CROWD)
+    crowds = [f"{row.group}L" for row in sizes.orderBy(F.desc("count")).take(most_crowds)]
     # A constant lets the optimiser remove the plan for crowded groups altogether.
-    return F.expr(f"{group} IN ({', '.join(crowded)})") if crowded else F.lit(False)
+    return F.expr(f"{group} IN ({', '.join(crowds)})") if crowds else F.lit(False)
 
 
 def with_previous(

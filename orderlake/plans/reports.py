@@ -6,6 +6,7 @@ from orderlake import catalog
 from orderlake.operators import history
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.sketches import daily_order_sketches, merge_order_sketches
+from orderlake.sources.scratch import staging
 from orderlake.sources.warehouse import Transaction
 
 
@@ -21,9 +22,10 @@ def update_order_versions(transaction: Transaction, reports: DataFrame) -> None:
 
     orders = reports.select("order_id").distinct()
     known_reports = transaction.read(catalog.ORDER_SIGHTINGS)
-    if not is_first_load:
-        known_reports = null_safe_join(known_reports, orders, ["order_id"], "left_semi")
-    transaction.merge(catalog.ORDER_VERSIONS, history.order_versions(known_reports), replacing=orders)
+    with staging(transaction.spark) as stage:
+        if not is_first_load:
+            known_reports = stage(null_safe_join(known_reports, orders, ["order_id"], "left_semi"))
+        transaction.merge(catalog.ORDER_VERSIONS, history.order_versions(known_reports), replacing=orders)
 
 
 def update_order_sketches(transaction: Transaction, reports: DataFrame) -> None:

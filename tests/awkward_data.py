@@ -31,7 +31,7 @@ ODD_NUMBERS = [
 ]
 ODD_NAMES = [
     *[None, "", " padded ", "NULL", "412E3", "00412", "O'Hare", "back\\slash\\", "\\'", 'a "b", c'],
-    *["two\nlines", "return\r", "line separator", "é", "é", "x'),(7,'y", "$1"],
+    *["two\nlines", "return\r", "line\u2028separator", "\u00e9", "e\u0301", "x'),(7,'y", "$1"],
     *["𝒳" * 64, "y" * 65, "'" * 64, "z" * 128, "z" * 129],
 ]
 ODD_IDS = [-5, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1]
