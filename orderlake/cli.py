@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     # The pattern matches a file such as regions.sql as well as an exported folder named regions.
     scripts = {table.name: f"{options.scripts}/{table.name}{{.sql,}}" for table in catalog.STATIC_TABLES}
-    refresh.run(spark, options.words, refresh.Locations(options.warehouse, options.dumps, scripts))
+    refresh.run(spark, options.words, refresh.Locations(options.warehouse, options.dumps, scripts, options.orders))
 
     snapshot = Warehouse(spark, options.warehouse).snapshot()
     if options.jdbc_url:
@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", help="folder that holds the tables")
     parser.add_argument("--dumps", default="dump.csv", help="file, folder or pattern (default: %(default)s)")
     parser.add_argument("--scripts", default=".", help="folder with regions.sql, systems.sql and types.sql")
+    parser.add_argument("--orders", help="table name or Parquet path for views to read instead of the warehouse")
     parser.add_argument("--sql", help="then run this query over the tables and show its first rows")
     parser.add_argument("--output", help="write the whole result of --sql to this new Parquet folder instead")
     parser.add_argument("--jdbc-url", help="then copy the tables to this database and index them")

@@ -1,16 +1,26 @@
-"""A fair price per item and side, by sigma clipping on the logarithm of the price."""
+"""A fair price per item and side, by sigma clipping on the logarithm of the price.
 
+The offers that remain of a group always form one range of prices, which each pass narrows. A group with few
+enough price levels makes all its passes in one task. A larger one takes an aggregation for each pass.
+Logarithms are taken relative to a *pivot* price near the middle, where their squares lose no precision.
+"""
+
+import math
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import unit_price, value_of
 from orderlake.operators.books import price_levels
 from orderlake.operators.iteration import iterate
-from orderlake.operators.joins import null_safe_join
-from orderlake.schemas import ITEM_SIDE
-from orderlake.sources.scratch import materialize, staging
+from orderlake.operators.joins import broadcast_within, null_safe_join
+from orderlake.schemas import ITEM_SIDE, PRICE, ddl
+from orderlake.sources.scratch import Stage, materialize, staging
+
+_RANGE_COLUMNS = {"type_id": "BIGINT", "bid": "INT", "min_price": PRICE, "max_price": PRICE, "removals": "INT"}
 
 _PASSES_BETWEEN_CHECKS = 4
 
@@ -18,67 +28,78 @@ _PASSES_BETWEEN_CHECKS = 4
 _TOLERANCE = 1 + 1e-12
 
 
-def clipped_prices(orders: DataFrame, deviations: float = 2.7) -> DataFrame:
-    """Per item and side, what is left after offers far from the mean are removed until none is.
-
-    The offers that remain always form one price range, so the state of a group is a single row. Each pass
-    aggregates the price levels within that range, and groups that have settled drop out of the loop.
-    """
+def clipped_prices(orders: DataFrame, deviations: float = 2.7, levels_per_task: int = 250_000) -> DataFrame:
+    """Per item and side, what is left after offers far from the mean are removed until none is."""
+    reach = deviations * _TOLERANCE
+    levels = materialize(price_levels(orders, ITEM_SIDE).withColumn("float_price", F.col("price").cast("DOUBLE")))
     with staging(orders.sparkSession) as stage:
-        levels = stage(price_levels(orders, ITEM_SIDE))
-        # Logarithms are taken relative to a price near the middle, where their squares lose no precision.
-        active = levels.groupBy(ITEM_SIDE).agg(
-            F.sum("order_count").alias("first_count"),
-            F.percentile_approx(F.col("price").cast("DOUBLE"), 0.5, 100).alias("pivot"),
-        )
-        active = active.withColumns(
-            {
-                "kept_count": F.col("first_count"),
-                "rounds": F.lit(0),
-                "mean": F.lit(0.0),
-                "limit": F.lit(float("inf")),
-            }
-        )
-        settled = []
-        while not settled or not active.isEmpty():
-            groups = iterate(
-                active,
-                lambda groups: _clip(levels, groups, deviations),
-                passes=_PASSES_BETWEEN_CHECKS,
-                stage=stage,
-                stage_every=_PASSES_BETWEEN_CHECKS,
-            )
-            settled.append(groups.where("settled"))
-            active = groups.where("NOT settled")
-        results = ["kept_count", "rounds", "min_price", "max_price", "fair_price"]
-        finished = reduce(DataFrame.unionByName, settled)
-        return materialize(finished.selectExpr(*ITEM_SIDE, "first_count AS order_count", *results))
-
-
-def _clip(levels: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
-    """Remove the levels beyond each group's limit, and work out the next limit from the rest."""
-
-    def log_of(price: str):
-        return F.log(F.col(price) / F.col("pivot"))
-
-    def within_limit(price: str):
-        return F.abs(log_of(price) - F.col("mean")) <= F.col("limit")
-
-    remaining = null_safe_join(levels, groups, ITEM_SIDE).where(within_limit("price"))
-    if "min_price" in groups.columns:
-        remaining = remaining.where("price BETWEEN min_price AND max_price")
-
-    count, log = F.sum("order_count"), log_of("price")
-    mean = F.sum(F.col("order_count") * log) / count
-    variance = F.sum(F.col("order_count") * log * log) / count - mean * mean
-    varies = (F.min("price") < F.max("price")) & (variance > 0)
-    clipped = remaining.groupBy(*ITEM_SIDE, "first_count", "pivot").agg(
-        count.alias("kept_count"),
-        (F.max("rounds") + (count < F.max("kept_count")).cast("INT")).alias("rounds"),
-        mean.alias("mean"),
-        F.when(varies, deviations * _TOLERANCE * F.sqrt(variance)).otherwise(float("inf")).alias("limit"),
+        large = stage(levels.groupBy(ITEM_SIDE).count().where(F.col("count") > levels_per_task))
+        ranges = _ranges_in_one_task(levels.join(large, ITEM_SIDE, "left_anti"), reach)
+        if not large.isEmpty():
+            large_levels = stage(levels.join(large, ITEM_SIDE, "left_semi"))
+            ranges = ranges.unionByName(_ranges_by_aggregation(large_levels, reach, stage))
+        ranges = materialize(ranges)
+
+    def kept(measure):
+        return F.sum(F.when(F.expr("price BETWEEN min_price AND max_price"), measure))
+
+    groups = levels.join(ranges, ITEM_SIDE).groupBy(*_RANGE_COLUMNS)
+    prices = groups.agg(
+        F.sum("order_count").alias("order_count"),
+        kept(F.col("order_count")).alias("kept_count"),
+        unit_price(kept(value_of()), kept(F.col("volume"))).alias("fair_price"),
+    )
+    return prices.selectExpr(
+        *ITEM_SIDE, "order_count", "kept_count", "removals AS rounds", "min_price", "max_price", "fair_price"
+    )
+
+
+def _ranges_in_one_task(levels: DataFrame, reach: float) -> DataFrame:
+    # A nested function is shipped whole, so executors need not have this package.
+    def clip(group: pa.Table) -> pa.Table:
+        group = group.sort_by("price")
+        prices, orders = group["float_price"].to_numpy(), group["order_count"].to_numpy()
+        logs = np.log(prices / prices[len(prices) // 2])
+        kept, removals = np.arange(len(logs)), 0
+        while logs[kept[0]] < logs[kept[-1]]:
+            distances = np.abs(logs[kept] - np.average(logs[kept], weights=orders[kept]))
+            is_near = distances <= reach * np.sqrt(np.average(distances**2, weights=orders[kept]))
+            if is_near.all():
+                break
+            kept, removals = kept[is_near], removals + 1
+        lowest, highest = group.slice(kept[0], 1), group.slice(kept[-1], 1)
+        values = [lowest["type_id"], lowest["bid"], lowest["price"], highest["price"], pa.array([removals], "int32")]
+        return pa.table(values, names=list(_RANGE_COLUMNS))
+
+    return levels.drop("volume").groupBy(ITEM_SIDE).applyInArrow(clip, ddl(_RANGE_COLUMNS))
+
+
+def _ranges_by_aggregation(levels: DataFrame, reach: float, stage: Stage) -> DataFrame:
+    pivots = levels.groupBy(ITEM_SIDE).agg(F.percentile_approx("float_price", 0.5, 100).alias("pivot"))
+    active = stage(pivots.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "removals": F.lit(0)}))
+    as_lookup = broadcast_within(active.count())
+
+    orders, log = F.col("order_count"), F.col("log")
+    mean, lowest, highest = F.sum(orders * log) / F.sum(orders), F.min(log), F.max(log)
+    variance = F.sum(orders * log * log) / F.sum(orders) - mean * mean
+    limit = F.when((lowest < highest) & (variance > 0), reach * F.sqrt(variance))
+    low, high = F.greatest(lowest, mean - limit), F.least(highest, mean + limit)
+    results = [
+        low.alias("low"),
+        high.alias("high"),
+        ((low == lowest) & (high == highest)).alias("settled"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        unit_price(F.sum(value_of()), F.sum("volume")).alias("fair_price"),
-    )
-    return clipped.withColumn("settled", within_limit("min_price") & within_limit("max_price"))
+    ]
+
+    def narrow(ranges: DataFrame) -> DataFrame:
+        logs = null_safe_join(levels, as_lookup(ranges), ITEM_SIDE).selectExpr("*", "ln(float_price / pivot) AS log")
+        groups = logs.where("log BETWEEN low AND high").groupBy(*ITEM_SIDE, "pivot", "removals")
+        return groups.agg(*results).withColumn("removals", F.expr("if(settled, removals, removals + 1)"))
+
+    settled = []
+    while not active.isEmpty():
+        ranges = iterate(active, narrow, _PASSES_BETWEEN_CHECKS, stage)
+        settled.append(ranges.where("settled").select(*_RANGE_COLUMNS))
+        active = ranges.where("NOT settled")
+    return reduce(DataFrame.unionByName, settled)

@@ -2,7 +2,7 @@
 
 The normal log price of an order is its item's median, plus the item's movement on that day across all
 markets, plus the usual premium of its own market side. Each is a median, so the abuse being looked for
-hardly shifts it. Findings are leads for a person to judge:
+hardly shifts it. Findings are leads for a person to follow up:
 
 * ``bait_offer``: an order far too good to be true.
 * ``price_trap``: an order so bad that only a mistaken click would take it.
@@ -75,8 +75,9 @@ def _against_norms(states: DataFrame, thresholds: Thresholds, stage: Stage) -> D
 
     def norms(rows: DataFrame, keys: Sequence[str], value: Column, voters: Sequence[str]) -> DataFrame:
         # Each voter counts once, so that neither an often seen order nor one large market sets a norm.
-        votes = rows.groupBy(*keys, *voters).agg(_median(value).alias("vote"))
-        medians = votes.groupBy(*keys).agg(_median(F.col("vote")).alias("norm"), F.count("*").alias("votes"))
+        votes = rows.groupBy(*keys, *voters).agg(F.avg(value).alias("vote"))
+        median = F.percentile_approx("vote", 0.5, 1_000)
+        medians = votes.groupBy(*keys).agg(median.alias("norm"), F.count("*").alias("votes"))
         return stage(medians.where(F.col("votes") >= thresholds.min_orders).drop("votes"))
 
     residual = F.col("residual")
@@ -100,15 +101,15 @@ def _odd_orders(orders: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def _price_pushes(orders: DataFrame, thresholds: Thresholds) -> DataFrame:
-    days = orders.where("vol_remain > 0").groupBy(*_SIDE, "report_day", "deviation")
-    days = days.agg(
-        _median(F.col("residual")).alias("residual"),
-        _median(F.col("price").cast("DOUBLE")).alias("price"),
-        F.count("*").alias("orders"),
-    )
     score = _price_score(thresholds.push_deviations, thresholds.push_ratio)
-    crowded = days.where(F.col("orders") >= thresholds.min_orders)
-    return _price_findings(crowded, F.lit("price_push"), F.lit(None), score)
+    direction = F.when(score >= 1, F.signum("residual")).alias("direction")
+    camps = orders.where("vol_remain > 0").groupBy(*_SIDE, "report_day", "deviation", direction)
+    camps = camps.agg(
+        F.avg("residual").alias("residual"), F.exp(F.avg(F.log("price"))).alias("price"), F.count("*").alias("orders")
+    )
+    camps = camps.withColumn("all_orders", F.sum("orders").over(Window.partitionBy(*_SIDE, "report_day")))
+    majorities = camps.where((F.col("orders") >= thresholds.min_orders) & (2 * F.col("orders") > F.col("all_orders")))
+    return _price_findings(majorities, F.lit("price_push"), F.lit(None), score)
 
 
 def _cornerings(orders: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -155,7 +156,3 @@ def _as_findings(
         expected.alias("expected"),
         score.alias("score"),
     ).where("score >= 1")
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1_000)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from orderlake.functions import times
 from orderlake.functions.prices import is_buy, is_sound_report, known
 from orderlake.operators.joins import null_safe_join
+from orderlake.operators.ordered import crowded_groups, with_group_values
 from orderlake.schemas import ITEM_SIDE, MARKET, REGIONAL_SIDE
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import Stage, materialize, staging
 
-# The groups of first reports against whose median price an order's own is measured.
-RIVALS = {"market": [*MARKET, "bid"], "region": REGIONAL_SIDE, "week": [*ITEM_SIDE, "week"]}
+# The groups of first reports, beyond those of its item in the same week, that an order competes with.
+RIVALS = {"region": REGIONAL_SIDE, "market": [*MARKET, "bid"]}
 
 # A price further than this from its rivals', on the log scale, attracts or deters no one more.
 LARGEST_EDGE = 0.2
@@ -23,17 +24,19 @@ _DETAILS = [*MARKET, "bid", "price", "vol_remain", "vol_entered", "min_volume",
 def first_reports(reports: DataFrame) -> DataFrame:
     """Each order's first report, with whether it ``traded`` afterwards: null if it was never seen again."""
     usable = reports.where(is_sound_report() & known("order_id", "type_id", "reported_at"))
-    first = F.min(F.struct("reported_at", "report_id", *_DETAILS)).alias("first")
-    firsts = materialize(usable.groupBy("order_id").agg(first).select("order_id", "first.*"))
-    starts = firsts.selectExpr("order_id", "reported_at AS first_seen", "vol_remain AS first_volume")
-    later = null_safe_join(usable, starts, ["order_id"]).where("reported_at > first_seen")
-    labels = later.groupBy("order_id").agg(F.bool_or(F.col("vol_remain") < F.col("first_volume")).alias("traded"))
-    return firsts.join(labels, "order_id", "left")
+    crowded = crowded_groups(reports, ["order_id"])
+    dated = with_group_values(usable, ["order_id"], {"first_seen": F.min("reported_at")}, crowded)
+    orders = dated.groupBy("order_id").agg(
+        F.min(F.struct("reported_at", "report_id", *_DETAILS)).alias("first"),
+        F.expr("min(vol_remain) FILTER (WHERE reported_at > first_seen) AS least_later"),
+    )
+    return orders.selectExpr("order_id", "first.*", "least_later < first.vol_remain AS traded")
 
 
 def fill_probabilities(firsts: DataFrame, to_predict: Column) -> DataFrame:
     """The ``probability`` of a trade for the ``first_reports`` that meet a condition, learned from the rest."""
-    examples = materialize(_with_features(firsts.withColumn("to_predict", to_predict)))
+    with staging(firsts.sparkSession) as stage:
+        examples = materialize(_with_features(firsts.withColumn("to_predict", to_predict), stage))
     examples = examples.withColumn("features", array_to_vector("features"))
     training = examples.where(~F.col("to_predict") & known("traded"))
     wanted = examples.where("to_predict")
@@ -46,16 +49,19 @@ def fill_probabilities(firsts: DataFrame, to_predict: Column) -> DataFrame:
     return scored.select("order_id", "traded", vector_to_array("probability")[1].alias("probability"))
 
 
-def _with_features(firsts: DataFrame) -> DataFrame:
+def _with_features(firsts: DataFrame, stage: Stage) -> DataFrame:
     day = times.time_slot(F.col("reported_at"), times.DAY_SECONDS)
-    orders = firsts.withColumns({"log_price": F.log("price"), "week": times.floor_div(day, 7)})
-    rivals, features = orders.drop("traded"), []
+    orders = stage(firsts.withColumns({"log_price": F.log("price"), "week": times.floor_div(day, 7)}))
+    item_week = [*ITEM_SIDE, "week"]
+    medians = stage(orders.groupBy(item_week).agg(F.percentile_approx("log_price", 0.5).alias("median")))
+    above = F.tanh((F.col("log_price") - F.col("median")) / LARGEST_EDGE)
+    orders = rivals = orders.join(medians, item_week).withColumn("edge", F.when(is_buy(), above).otherwise(-above))
+
+    features = [F.col("edge")]
     for name, keys in RIVALS.items():
-        median = F.percentile_approx("log_price", 0.5).alias(f"{name}_median")
-        orders = null_safe_join(orders, rivals.groupBy(keys).agg(median, F.count("*").alias(f"{name}_orders")), keys)
-        above = F.col("log_price") - F.col(f"{name}_median")
-        edge = F.when(is_buy(), above).otherwise(-above)
-        features += [F.tanh(edge / LARGEST_EDGE), F.log(f"{name}_orders")]
+        field = rivals.groupBy(keys).agg(F.avg("edge").alias(f"{name}_edge"), F.count("*").alias(f"{name}_orders"))
+        orders = null_safe_join(orders, stage(field), keys)
+        features += [F.col(f"{name}_edge"), F.log(f"{name}_orders")]
 
     age_days = times.seconds_between(F.col("issued_at"), F.col("reported_at")) / times.DAY_SECONDS
     features += [

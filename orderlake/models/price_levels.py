@@ -21,13 +21,13 @@ def system_levels(orders: DataFrame, passes: int = 20) -> DataFrame:
         asks = stage(asks.agg(F.log(F.min("price")).alias("log_price")))
         shared_items = asks.groupBy("type_id").count().where("count > 1")
         asks = stage(null_safe_join(asks, shared_items, ["type_id"], "left_semi"))
-        refitted = [F.avg(F.col("log_price") - F.col("effect")).alias("effect"), F.count("*").alias("item_count")]
+        refitted = [F.expr("avg(log_price - effect) AS effect"), F.count("*").alias("item_count")]
 
         def alternate(systems: DataFrame) -> DataFrame:
             items = null_safe_join(asks, systems, ["system_id"]).groupBy("type_id").agg(*refitted)
             return null_safe_join(asks, items, ["type_id"]).groupBy("system_id").agg(*refitted)
 
         start = asks.select("system_id").distinct().withColumn("effect", F.lit(0.0))
-        systems = iterate(start, alternate, passes, stage, stage_every=5)
+        systems = iterate(start, alternate, passes, stage)
         level = F.exp(F.col("effect") - systems.agg(F.avg("effect")).scalar())
         return materialize(systems.select("system_id", "item_count", level.alias("price_level")))

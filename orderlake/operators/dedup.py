@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import known
-from orderlake.operators.joins import null_safe_join
+from orderlake.operators.ordered import crowded_groups, with_group_values
 from orderlake.schemas import CONTENT, REPORT_CONTENT
 
 
@@ -40,8 +40,8 @@ def single_contents(orders: DataFrame) -> DataFrame:
 
 def surviving_ids(orders: DataFrame) -> DataFrame:
     """Each order's ``id`` with the ``kept_id`` under which its content survives deduplication."""
-    kept = deduplicate(orders).withColumnRenamed("id", "kept_id")
-    return null_safe_join(orders, kept, CONTENT).select("id", "kept_id")
+    placed, crowded = orders.where(known("system_id")), crowded_groups(orders, CONTENT)
+    return with_group_values(placed, CONTENT, {"kept_id": F.max("id")}, crowded).select("id", "kept_id")
 
 
 def audit_by_system(orders: DataFrame) -> DataFrame:

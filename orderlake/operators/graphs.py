@@ -7,6 +7,7 @@ from orderlake.functions.prices import best_price, is_buy, is_sell, known
 from orderlake.operators.books import offers
 from orderlake.operators.iteration import iterate
 from orderlake.operators.joins import null_safe_join
+from orderlake.operators.ordered import crowded_groups, with_group_values
 from orderlake.operators.trades import best_systems
 from orderlake.schemas import REPORT_CONTENT
 from orderlake.sources.scratch import materialize, staging
@@ -17,8 +18,8 @@ def relisting_groups(reports: DataFrame) -> DataFrame:
     identified = reports.where(known("order_id"))
     sightings = identified.where(known(*REPORT_CONTENT)).select("order_id", *REPORT_CONTENT).distinct()
     # Linking a content's orders to the lowest of them connects them all with one edge each.
-    shared = sightings.groupBy(REPORT_CONTENT).agg(F.min("order_id").alias("low"), F.count("*").alias("orders"))
-    edges = null_safe_join(sightings, shared.where("orders > 1"), REPORT_CONTENT)
+    crowded = crowded_groups(reports, REPORT_CONTENT)
+    edges = with_group_values(sightings, REPORT_CONTENT, {"low": F.min("order_id")}, crowded)
     members = connected_components(edges.selectExpr("order_id AS high", "low").where("high > low"))
 
     members = members.selectExpr("node AS order_id", "root AS group_id")

@@ -8,7 +8,7 @@ from orderlake.sources.scratch import Stage
 
 
 def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int, stage: Stage, stage_every: int
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int, stage: Stage, stage_every: int = 5
 ) -> DataFrame:
     """Apply a step a fixed number of times, writing the state every few passes and after the last.
 

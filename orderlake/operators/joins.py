@@ -1,16 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
+# About 100 MB in memory for rows of a few numbers.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if its row count allows; otherwise it is shuffled."""
-    return F.broadcast(table) if table.count() <= row_limit else table
+def broadcast_within(row_bound: int) -> Callable[[DataFrame], DataFrame]:
+    """How to join a table of narrow rows that is known to have at most this many.
+
+    The function returned marks the table for broadcast if the bound allows, and otherwise leaves it to be
+    shuffled. Every broadcast that the library asks for goes through here.
+    """
+    return F.broadcast if row_bound <= BROADCAST_ROW_LIMIT else lambda table: table
 
 
 def null_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import HOUR_SECONDS, floor_div, time_slot
+from orderlake.operators.joins import broadcast_within, null_safe_join
 
 # A group smaller than this is never worth splitting.
 SMALLEST_CROWD = 1_000
@@ -25,7 +26,7 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column:
     Group sizes are estimated from a sample of the key columns, so pass rows that are cheap to scan. The
     estimate only decides how a group is processed: no row is left out, and a wrong guess costs only time.
     """
-    most_crowds = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_crowds = _most_crowds(rows)
     crowd_size = max(rows.count() / most_crowds, SMALLEST_CROWD)
     group = f"xxhash64({', '.join(keys)})"
     sample = rows.select(*keys).sample(_SAMPLED_PER_CROWD / crowd_size, seed=0)
@@ -35,6 +36,21 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"{group} IN ({', '.join(crowds)})") if crowds else F.lit(False)
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], crowded: Column
+) -> DataFrame:
+    """Add to each row some aggregates of its whole group.
+
+    The rows of crowded groups are not shuffled at all: ``crowded_groups`` names few enough groups for their
+    aggregates to be broadcast.
+    """
+    in_group = Window.partitionBy(*keys)
+    ordinary = rows.where(~crowded).withColumns({name: value.over(in_group) for name, value in aggregates.items()})
+    crowds = rows.where(crowded)
+    per_crowd = crowds.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return ordinary.unionByName(null_safe_join(crowds, broadcast_within(_most_crowds(rows))(per_crowd), keys))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], crowded: Column
 ) -> DataFrame:
@@ -140,6 +156,10 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, crowded: Col
     return weighted_percentiles(levels, keys, value, "rows", {"median": 50}, crowded)
 
 
+def _most_crowds(rows: DataFrame) -> int:
+    return 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _summed_within(rows: DataFrame, keys: Sequence[str], position: Column, measures: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("position")
     frames = {

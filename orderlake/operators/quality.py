@@ -1,7 +1,5 @@
 """Reports on the quality of a load or of the feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType

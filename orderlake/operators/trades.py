@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.prices import best_first, is_buy, is_sell, value_of
 from orderlake.functions.times import floor_div
-from orderlake.operators.books import best_quotes, offers, price_levels
+from orderlake.operators.books import best_quotes, offers
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.ordered import crowded_groups, running_totals
 from orderlake.schemas import MARKET, MONEY, PRICE, REGIONAL_BOOK, REGIONAL_SIDE

@@ -18,7 +18,7 @@ def load_dumps(transaction: Transaction, path: str) -> None:
     """
     scanned = text_files.scan_lines(transaction.spark, path)
     with staging(transaction.spark) as stage:
-        lines = text_files.number_lines(dumps.drop_accepted_text(dumps.parse_lines(scanned)), stage)
+        lines = text_files.number_lines(stage(dumps.drop_accepted_text(dumps.parse_lines(scanned))), stage)
         transaction.replace_all(
             {
                 catalog.ORDERS: deduplicate(dumps.accepted_orders(lines)),

@@ -19,11 +19,16 @@ StageCheck = Callable[[str, Snapshot], None]
 
 @dataclass(frozen=True)
 class Locations:
-    """Where a refresh reads and writes. ``scripts`` maps regions, systems and types to their paths."""
+    """Where a refresh reads and writes.
+
+    ``scripts`` maps regions, systems and types to their paths. ``orders`` is the name or path of a table for
+    the views stage to summarise instead of the warehouse's own.
+    """
 
     warehouse: str
     dumps: str | None = None
     scripts: Mapping[str, str] = field(default_factory=dict)
+    orders: str | None = None
 
 
 class RefreshError(RuntimeError):
@@ -37,7 +42,7 @@ class RefreshError(RuntimeError):
 STAGES: dict[str, Callable[[Transaction, Locations], None]] = {
     "static": lambda transaction, locations: static.load_scripts(transaction, locations.scripts),
     "market": lambda transaction, locations: market.load_dumps(transaction, locations.dumps),
-    "views": lambda transaction, _: views.build_summary(transaction),
+    "views": lambda transaction, locations: views.build_summary(transaction, locations.orders),
 }
 
 
@@ -86,5 +91,6 @@ def _require_inputs(snapshot: Snapshot, stages: list[str], locations: Locations)
     ]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
-    if "views" in stages and "market" not in stages and not snapshot.exists(catalog.ORDERS):
+    has_orders = locations.orders or "market" in stages or snapshot.exists(catalog.ORDERS)
+    if "views" in stages and not has_orders:
         raise MissingTableError(f"views needs an orders table in {locations.warehouse}: run market first")

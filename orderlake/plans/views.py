@@ -8,13 +8,16 @@ from orderlake.functions.prices import known
 from orderlake.operators import dumps
 from orderlake.operators.dedup import deduplicate
 from orderlake.operators.summary import market_summary
+from orderlake.schemas import ORDER_COLUMNS
+from orderlake.sources.dataset import read_table
 from orderlake.sources.scratch import staging
 from orderlake.sources.warehouse import Snapshot, Transaction
 
 
-def build_summary(transaction: Transaction) -> None:
-    """Replace the summary with that of the stored orders."""
-    transaction.replace(catalog.SUMMARY, market_summary(transaction.read(catalog.ORDERS)))
+def build_summary(transaction: Transaction, source: str | None = None) -> None:
+    """Replace the summary with that of the warehouse's orders, or of the table with the given name or path."""
+    orders = read_table(transaction.spark, source, ORDER_COLUMNS) if source else transaction.read(catalog.ORDERS)
+    transaction.replace(catalog.SUMMARY, market_summary(orders))
 
 
 def refresh_systems(transaction: Transaction, staged: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Estimates and predictions. The predictive ones are made for held-out data, so that they can be scored."""
+"""Estimates and predictions. Most predictions are made for held-out data, so that they can be scored."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def daily_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(forecast.daily_prices(read_input(spark, data_dir, "order_reports")))
 
 
+def price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forecast put to use: each item's sell price on the day after the feed ends."""
+    return forecast.next_day(forecast.daily_prices(read_input(spark, data_dir, "order_reports")))
+
+
 def order_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a held-out fifth of the orders, the predicted chance of a trade and whether one was seen."""
     firsts = order_fill.first_reports(read_input(spark, data_dir, "order_reports"))

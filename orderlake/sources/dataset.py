@@ -1,8 +1,8 @@
-"""A dataset: a folder with one Parquet file or folder for each input table."""
+"""Input tables. A dataset is a folder with one Parquet file or folder for each of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.schemas import DUMP_LINE_COLUMNS, ORDER_COLUMNS, REPORT_COLUMNS, SCRIPT_LINE_COLUMNS, ddl
+from orderlake.schemas import DUMP_LINE_COLUMNS, ORDER_COLUMNS, REPORT_COLUMNS, SCRIPT_LINE_COLUMNS, Columns, ddl
 
 INPUT_TABLES = {
     "dump_lines": DUMP_LINE_COLUMNS,
@@ -16,9 +16,16 @@ INPUT_TABLES = {
 }
 
 
+def read_table(spark: SparkSession, name_or_path: str, columns: Columns) -> DataFrame:
+    """Some columns of the Parquet data at a path or, if there is no slash, of a table in Spark's catalog."""
+    if "/" in name_or_path:
+        return spark.read.schema(ddl(columns)).parquet(name_or_path)
+    return spark.table(name_or_path).select(*columns)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return read_table(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
 def read_upstream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -49,9 +49,11 @@ class Snapshot:
 
     def read_value(self, table: Table, value: object) -> DataFrame:
         """The rows with one value in the column that the table is partitioned on, from their folder alone."""
-        partition, value = table.partition, F.lit(value)
-        wanted = (F.col(partition.name) == partition.derive(value)) & (F.col(partition.source) == value)
-        return self._scan(table, self._folders_of(table)).where(wanted).select(*table.columns)
+        partition, folders = table.partition, self._folders_of(table)
+        if partition.name == partition.source:
+            folders = _with_values(folders, {str(value)})
+        wanted = (F.col(partition.name) == partition.derive(F.lit(value))) & (F.col(partition.source) == value)
+        return self._scan(table, folders).where(wanted).select(*table.columns)
 
     def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
         """All rows of the partitions in which ``keys`` can be. A table not yet built counts as empty."""
@@ -86,8 +88,7 @@ class Snapshot:
             located = null_safe_join(self._scan(table, folders), keys, keys.columns, "left_semi")
         value = F.coalesce(F.col(partition.name).cast("STRING"), F.lit(_NULL_PARTITION))
         # One short row for each partition folder.
-        values = {row[0] for row in located.select(value).distinct().collect()}
-        return [folder for folder in folders if folder.rpartition("=")[2] in values]
+        return _with_values(folders, {row[0] for row in located.select(value).distinct().collect()})
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         columns = dict(table.columns)
@@ -192,3 +193,7 @@ class Warehouse:
             transaction.abandon()
             raise
         transaction.commit()
+
+
+def _with_values(partition_folders: list[str], values: set[str]) -> list[str]:
+    return [folder for folder in partition_folders if folder.rpartition("=")[2] in values]

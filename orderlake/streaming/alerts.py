@@ -10,6 +10,7 @@ from orderlake.functions.prices import is_buy, is_offer, is_sell, known
 from orderlake.functions.times import day_of
 from orderlake.operators import crossing
 from orderlake.operators.books import offers
+from orderlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_within
 from orderlake.operators.trades import best_systems
 from orderlake.schemas import REGIONAL_BOOK
 from orderlake.sources.scratch import materialize, staging
@@ -21,15 +22,20 @@ def bargain_alerts(stored_orders: DataFrame) -> StreamJob:
     """From order reports, alert once per order and price that is below its region's best stored buy price."""
     best_buyers = best_systems(offers(stored_orders).where(is_buy()), REGIONAL_BOOK)
     buyers = materialize(best_buyers.selectExpr(*REGIONAL_BOOK, "price AS best_buy", "system_id AS buyer_system_id"))
-    offer = ["order_id", *REGIONAL_BOOK, "price"]
+    buyer_count, offer = buyers.count(), ["order_id", *REGIONAL_BOOK, "price"]
+
+    def bargains(sells: DataFrame) -> DataFrame:
+        return sells.join(broadcast_within(buyer_count)(buyers), REGIONAL_BOOK).where("price < best_buy")
 
     def changes(reports: DataFrame) -> DataFrame:
-        return first_sightings(reports.where(is_sell() & is_offer("vol_remain") & known(*offer)), offer)
+        sells = reports.where(is_sell() & is_offer("vol_remain") & known(*offer))
+        # Screening keeps the state small, but a stream has no adaptive execution to split a shuffled hot book.
+        if buyer_count <= BROADCAST_ROW_LIMIT:
+            sells = bargains(sells)
+        return first_sightings(sells, offer)
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
-        # Joining here, not in the stream, lets adaptive execution split a hot book.
-        bargains = new.join(buyers, REGIONAL_BOOK).where("price < best_buy")
-        alerts = bargains.withColumn("unit_profit", F.col("best_buy") - F.col("price"))
+        alerts = bargains(new).withColumn("unit_profit", F.col("best_buy") - F.col("price"))
         transaction.append(catalog.BARGAIN_ALERTS, alerts.hint("rebalance"))
 
     return StreamJob("bargain_alerts", [catalog.BARGAIN_ALERTS], changes, apply)

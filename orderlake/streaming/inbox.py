@@ -2,25 +2,32 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlake.sources.files import Files
 from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.text_files import with_split
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.job import StreamJob
 
+BATCH_BYTES = 256 * 2**30
 
-def watch(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = 2**38) -> DataFrame:
+
+def watch(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream of batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    # By default a file is ignored if it was written a week before the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(inbox, recursiveFileLookup=True)
+    return _reader(spark, batch_bytes).schema(schema).parquet(inbox)
+
+
+def watch_text(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of the text files that arrive in a folder, each with its file and split."""
+    return with_split(_reader(spark, batch_bytes).text(inbox))
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, warehouse: Warehouse, batches: int = 3) -> None:
-    """Backfill a job's tables by streaming stored rows to it, in batches ordered by a numeric ``arrival``.
+    """Build a job's tables in a new warehouse by streaming stored rows to it, ordered by a numeric ``arrival``.
 
-    The job is stopped before the last batch and resumed from its checkpoint, as it would be to go live.
+    This rehearses the job on past data. It is stopped before the last batch and resumed from its checkpoint.
     """
     spark = warehouse.spark
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
@@ -33,13 +40,18 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, warehouse: Warehous
         try:
             for delivery in run:
                 files.move(f"{waiting}/{delivery}", f"{inbox}/{delivery.replace('=', '-')}")
+                # A look at the inbox that began before the move can end the first wait early.
+                query.processAllAvailable()
                 query.processAllAvailable()
-            # A scan of the inbox that began before the move can end the first wait early.
-            query.processAllAvailable()
         finally:
             query.stop()
 
 
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default a file is ignored if it was written a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def _with_delivery(rows: DataFrame, arrival: Column, batches: int) -> DataFrame:
     shares = [batch / batches for batch in range(1, batches)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)

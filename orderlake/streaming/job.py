@@ -27,12 +27,17 @@ STATE_STORE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of changes, and how each batch of them is applied to some stored tables."""
+    """A stream of ``changes``, and how to ``apply`` each batch of them to some stored tables.
+
+    A batch is computed and written once before it is applied. ``prepare`` comes before that, for steps that
+    need the batch as it is read but that Spark does not allow on a stream.
+    """
 
     name: str
     tables: Sequence[Table]
     changes: Callable[[DataFrame], DataFrame]
     apply: Callable[[Transaction, DataFrame], None]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, source: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint inside the warehouse.
@@ -55,7 +60,7 @@ class StreamJob:
         """Apply a batch once. Its id is published with its rows, so a replay after a crash is recognised."""
         with staging(warehouse.spark) as stage:
             # Even a replayed batch is computed in full, because that is what saves the stream's state.
-            changes = stage(batch)
+            changes = stage(self.prepare(batch) if self.prepare else batch)
             if batch_id > warehouse.snapshot().stream_batches.get(self.name, -1):
                 with warehouse.transaction() as transaction:
                     self.apply(transaction, changes)

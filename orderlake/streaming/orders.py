@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from orderlake import catalog
 from orderlake.functions.prices import known
 from orderlake.operators import dumps
+from orderlake.operators.dedup import deduplicate
 from orderlake.operators.history import latest_reports
 from orderlake.schemas import CONTENT, DUMP_REJECT_COLUMNS
+from orderlake.sources.scratch import staging
+from orderlake.sources.text_files import number_lines, with_scan_position
 from orderlake.sources.warehouse import Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
 
@@ -30,6 +33,30 @@ def dump_ingest() -> StreamJob:
     return StreamJob("dump_ingest", [catalog.ORDERS, catalog.DUMP_REJECTS], changes, apply)
 
 
+def dump_file_ingest() -> StreamJob:
+    """The same for raw CSV files from ``inbox.watch_text``, which also adds to the audit of lines per file.
+
+    Contents are checked against the stored orders, not against stream state. That costs a scan of the orders
+    for each batch, but lets the job carry on from a table that a refresh has built.
+    """
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return dumps.drop_accepted_text(dumps.parse_lines(with_scan_position(lines)))
+
+    def apply(transaction: Transaction, parsed: DataFrame) -> None:
+        stored = transaction.read(catalog.ORDERS)
+        highest_id = stored.agg(F.max("id")).first()[0] or 0
+        with staging(transaction.spark) as stage:
+            lines = number_lines(parsed, stage)
+            unseen = deduplicate(dumps.accepted_orders(lines)).join(stored, CONTENT, "left_anti")
+            transaction.append(catalog.ORDERS, unseen.withColumn("id", F.col("id") + highest_id))
+            transaction.append(catalog.DUMP_REJECTS, dumps.rejected_lines(lines).hint("rebalance"))
+            transaction.append(catalog.DUMP_AUDIT, dumps.load_audit(lines))
+
+    tables = [catalog.ORDERS, catalog.DUMP_REJECTS, catalog.DUMP_AUDIT]
+    return StreamJob("dump_file_ingest", tables, lambda lines: lines, apply, prepare=parse)
+
+
 def order_upsert() -> StreamJob:
     """From order reports, keep each order's latest report for as long as it has volume left.
 

@@ -48,11 +48,14 @@ def test_clipped_prices_agree_with_clipping_each_group_alone(spark, data_dir):
     groups = grouped(run_sql(data_dir, f"SELECT (type_id, bid), (price, volume) FROM ({shared_sql.OFFERS})"))
     expected = [(*key, *clip_one_group(offers)) for key, offers in groups.items()]
     assert_same_rows(models.clipped_fair_price(spark, data_dir), expected)
+    mostly_by_aggregation = fair_price.clipped_prices(read_input(spark, data_dir, "stored_orders"), levels_per_task=5)
+    assert_same_rows(mostly_by_aggregation, expected)
 
 
-def test_clipping_goes_on_until_nothing_is_removed(spark):
+@pytest.mark.parametrize("levels_per_task", [0, 100])
+def test_clipping_goes_on_until_nothing_is_removed(spark, levels_per_task):
     prices = ["1000000.00"] * 40 + [f"{1_000_000 + 4**step / 100:.2f}" for step in range(11)]
-    found = fair_price.clipped_prices(orders(spark, *({"price": price} for price in prices)))
+    found = fair_price.clipped_prices(orders(spark, *({"price": price} for price in prices)), 2.7, levels_per_task)
     assert rows_of(found, "order_count", "kept_count", "rounds", "fair_price") == [(51, 40, 11, 1e6)]
 
 

@@ -28,6 +28,12 @@ def crowded(request, spark):
     return F.expr(request.param)
 
 
+def test_group_values(rows, crowded):
+    found = ordered.with_group_values(rows, ["key"], {"first": F.min("place")}, crowded)
+    expected = [(row[0], row[1], group[0][1]) for group in GROUPS for row in group]
+    assert rows_of(found, "key", "place", "first") == expected
+
+
 def test_previous_row(rows, crowded):
     found = ordered.with_previous(rows, ["key"], "time", ["place"], crowded)
     expected = [

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_within, null_safe_join
 from orderlake.queries import books, dedup, dumps, history, lookups, quality, summaries, trades
 
 
@@ -69,11 +69,8 @@ def test_a_hot_group_is_spread_over_pieces(spark, awkward_data, query, piece):
     assert re.search(rf"Exchange hashpartitioning\([^)]*{piece}#", final_plan(query(spark, awkward_data)))
 
 
-def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, tmp_path, configure):
-    staged = spark.range(0, 90_000, 1, 8).selectExpr(
-        "id", "1L AS system_id", "if(id % 3 = 0, 0, id % 997) AS type_id"
-    )
-    staged.write.parquet(str(tmp_path / "orders_raw.parquet"))
+def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, configure):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 997), 5) AS key")
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,7 +80,7 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, tmp_path, co
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    assert "skew=true" in final_plan(dedup.survivor_ids(spark, str(tmp_path)))
+    assert "skew=true" in final_plan(null_safe_join(rows, rows.groupBy("key").count(), ["key"]))
 
 
 @pytest.mark.parametrize("query", [quality.orders_reference_check, quality.price_outliers, trades.cross_region_trades])
@@ -94,6 +91,6 @@ def test_joins_need_no_broadcast_and_always_have_keys(spark, small_data, configu
 
 def test_a_broadcast_is_asked_for_only_within_the_row_limit(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for rows, is_broadcast in ((10, True), (11, False)):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(rows), row_limit=10), "id")
+    for bound, is_broadcast in ((BROADCAST_ROW_LIMIT, True), (BROADCAST_ROW_LIMIT + 1, False)):
+        joined = spark.range(100).join(broadcast_within(bound)(spark.range(10)), "id")
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast

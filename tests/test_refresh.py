@@ -102,6 +102,12 @@ def test_views_needs_orders(spark, locations):
         refresh.run(spark, ["views"], locations)
 
 
+def test_views_can_read_orders_from_a_catalog_table(spark, warehouse, locations):
+    orders(spark, {}, {"bid": 1, "price": 4}).write.saveAsTable("default.outside_orders")
+    refresh.run(spark, ["views"], replace(locations, orders="default.outside_orders"))
+    assert rows_of(warehouse.read(catalog.SUMMARY), "max_buy", "min_sell") == [(4.0, 5.0)]
+
+
 def test_a_dump_with_only_a_header_gives_empty_tables(spark, warehouse, locations):
     Path(locations.dumps).write_text(DUMP.splitlines()[1])
     refresh.run(spark, ["market", "views"], locations)

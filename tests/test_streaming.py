@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlake import catalog
+from orderlake.plans import refresh
 from orderlake.queries import dumps, shared_sql, streams
 from orderlake.sources.dataset import read_input
 from orderlake.sources.warehouse import Transaction
 from orderlake.streaming import alerts, orders, summaries
-from orderlake.streaming.inbox import replay, watch
+from orderlake.streaming.inbox import replay, watch, watch_text
 from tests.builders import at, reports, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -48,6 +49,28 @@ def test_lines_delivered_twice_in_any_order_load_and_are_rejected_once(spark, wa
     assert_matches_sql(warehouse.read(catalog.DUMP_REJECTS), awkward_data, dumps.DUMP_REJECTS_SQL)
 
 
+def test_dump_files_are_added_to_the_orders_of_a_refresh(spark, warehouse, tmp_path, configure):
+    def write_dump(path, prices):
+        # The lines are made up for the test; the first is skipped as a header although it could load.
+        path.write_text("".join(f"1,1,10,100,34,0,{price},1,1\n" for price in [999, *prices]))
+
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    write_dump(tmp_path / "first.csv", range(10))
+    refresh.run(spark, ["market"], refresh.Locations(warehouse.root, str(tmp_path / "first.csv")))
+    before = rows_of(warehouse.read(catalog.ORDERS))
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, prices in (("a.csv", [*range(5, 30), "free"]), ("b.csv", [*range(20, 40), 39])):
+        write_dump(inbox / name, prices)
+        orders.dump_file_ingest().start(watch_text(spark, str(inbox)), warehouse, availableNow=True).awaitTermination()
+    after = warehouse.read(catalog.ORDERS)
+    assert rows_of(after, "price") == [(price,) for price in range(40)]
+    assert set(before) <= set(rows_of(after)) and len(set(rows_of(after, "id"))) == 40
+    assert rows_of(warehouse.read(catalog.DUMP_REJECTS), "line_no", "field_name") == [(27, "price")]
+    assert rows_of(warehouse.read(catalog.DUMP_AUDIT), "rows_read") == [(10,), (21,), (26,)]
+
+
 def test_only_a_newer_report_brings_a_filled_order_back(warehouse, deliver):
     def volumes_after(day, volume):
         deliver(orders.order_upsert(), {"reported_at": at(days=day), "vol_remain": volume})

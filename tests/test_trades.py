@@ -1,4 +1,5 @@
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -40,7 +41,7 @@ def test_tiles_give_each_profitable_haul_once(spark, tile_size):
 def test_crossed_quotes_agree_with_comparing_all_pairs(spark):
     rng = random.Random(5)
     # With a one-second range, slots are 2,000,001 microseconds long; these times fall on and beside their ends.
-    first_edge = -round((at() - at(days=-19_783)).total_seconds()) * 10**6 % 2_000_001
+    first_edge = (datetime(1970, 1, 1) - at()) // timedelta(microseconds=1) % 2_000_001
     quotes = [
         {
             "report_id": number,
