@@ -108,6 +108,7 @@ CURRENT_ORDERS = Table(
     by_day("reported_at"),
     sort_by=("order_id",),
 )
+PENDING_ORDER_CHANGES = Table("pending_order_changes", CURRENT_ORDERS.columns)
 HOURLY_PRICES = Table(
     "hourly_prices",
     {"hour_start": "TIMESTAMP_NTZ", **pick(REPORT_COLUMNS, *REGIONAL_SIDE), **TOTALS_COLUMNS, "avg_price": "DOUBLE"},
@@ -141,6 +142,6 @@ CROSSED_QUOTES = Table(
 COVERAGE_SPANS = Table(
     "coverage_spans",
     {"system_id": "BIGINT", "span_start": "TIMESTAMP_NTZ", "span_end": "TIMESTAMP_NTZ", "report_count": "BIGINT"},
-    by_hash("system_id", buckets=8),
+    by_day("span_end"),
     sort_by=("system_id", "span_start"),
 )

@@ -22,6 +22,7 @@ from orderlake.sources.scratch import Stage, materialize, staging
 
 _RANGE_COLUMNS = {"type_id": "BIGINT", "bid": "INT", "min_price": PRICE, "max_price": PRICE, "removals": "INT"}
 
+_LEVELS_PER_BATCH = 25_000
 _PASSES_BETWEEN_CHECKS = 4
 
 # A price exactly at the limit stays, even if floating-point error puts it a hair beyond.
@@ -34,7 +35,8 @@ def clipped_prices(orders: DataFrame, deviations: float = 2.7, levels_per_task:
     levels = materialize(price_levels(orders, ITEM_SIDE).withColumn("float_price", F.col("price").cast("DOUBLE")))
     with staging(orders.sparkSession) as stage:
         large = stage(levels.groupBy(ITEM_SIDE).count().where(F.col("count") > levels_per_task))
-        ranges = _ranges_in_one_task(levels.join(large, ITEM_SIDE, "left_anti"), reach)
+        batches = levels.count() // _LEVELS_PER_BATCH + 1
+        ranges = _ranges_in_one_task(levels.join(large, ITEM_SIDE, "left_anti"), reach, batches)
         if not large.isEmpty():
             large_levels = stage(levels.join(large, ITEM_SIDE, "left_semi"))
             ranges = ranges.unionByName(_ranges_by_aggregation(large_levels, reach, stage))
@@ -54,24 +56,36 @@ def clipped_prices(orders: DataFrame, deviations: float = 2.7, levels_per_task:
     )
 
 
-def _ranges_in_one_task(levels: DataFrame, reach: float) -> DataFrame:
+def _ranges_in_one_task(levels: DataFrame, reach: float, batches: int) -> DataFrame:
+    """Clip whole groups, a batch of them at a time."""
+
     # A nested function is shipped whole, so executors need not have this package.
-    def clip(group: pa.Table) -> pa.Table:
-        group = group.sort_by("price")
-        prices, orders = group["float_price"].to_numpy(), group["order_count"].to_numpy()
-        logs = np.log(prices / prices[len(prices) // 2])
-        kept, removals = np.arange(len(logs)), 0
-        while logs[kept[0]] < logs[kept[-1]]:
-            distances = np.abs(logs[kept] - np.average(logs[kept], weights=orders[kept]))
-            is_near = distances <= reach * np.sqrt(np.average(distances**2, weights=orders[kept]))
-            if is_near.all():
+    def clip(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by([(name, "ascending") for name in (*ITEM_SIDE, "price")])
+        item, side, prices, orders = (batch[name].to_numpy() for name in (*ITEM_SIDE, "float_price", "order_count"))
+        group = np.cumsum(np.r_[False, (item[1:] != item[:-1]) | (side[1:] != side[:-1])])
+        sizes = np.bincount(group)
+        logs = np.log(prices / prices[np.cumsum(sizes) - 1 - sizes // 2][group])
+
+        weights, removals = orders.astype(float), np.zeros(len(sizes), np.int32)
+        while True:
+            totals = np.bincount(group, weights)
+            distances = np.abs(logs - (np.bincount(group, weights * logs) / totals)[group])
+            limits = reach * np.sqrt(np.bincount(group, weights * distances**2) / totals)
+            is_far = (weights > 0) & (distances > limits[group])
+            if not is_far.any():
                 break
-            kept, removals = kept[is_near], removals + 1
-        lowest, highest = group.slice(kept[0], 1), group.slice(kept[-1], 1)
-        values = [lowest["type_id"], lowest["bid"], lowest["price"], highest["price"], pa.array([removals], "int32")]
+            weights[is_far] = 0
+            removals[np.unique(group[is_far])] += 1
+
+        kept = np.flatnonzero(weights)
+        ends = np.cumsum(np.bincount(group[kept]))
+        lowest, highest = batch.take(kept[np.r_[0, ends[:-1]]]), batch.take(kept[ends - 1])
+        values = [lowest["type_id"], lowest["bid"], lowest["price"], highest["price"], removals]
         return pa.table(values, names=list(_RANGE_COLUMNS))
 
-    return levels.drop("volume").groupBy(ITEM_SIDE).applyInArrow(clip, ddl(_RANGE_COLUMNS))
+    batched = levels.drop("volume").withColumn("batch", F.pmod(F.xxhash64(*ITEM_SIDE), F.lit(batches)))
+    return batched.groupBy("batch").applyInArrow(clip, ddl(_RANGE_COLUMNS))
 
 
 def _ranges_by_aggregation(levels: DataFrame, reach: float, stage: Stage) -> DataFrame:

@@ -57,7 +57,9 @@ def next_day(prices: DataFrame) -> DataFrame:
 
 def _forecasts(prices: DataFrame) -> DataFrame:
     candidates = materialize(_trend_lines(prices)).withColumn("share", F.explode(F.lit(TREND_SHARES)))
-    candidates = candidates.withColumn("forecast", F.col("anchor") + F.col("share") * F.col("trend_step"))
+    last, aim = F.log("previous_price"), F.col("anchor") + F.col("share") * F.col("trend_step")
+    # An odd price stays listed often enough that a forecast does not bet everything on its going.
+    candidates = candidates.withColumn("forecast", F.greatest(last - JUMP, F.least(aim, last + JUMP)))
 
     settings = ["share", "discount"]
     errors = candidates.groupBy("price_day", *settings)
@@ -98,8 +100,7 @@ def _trend_lines(prices: DataFrame) -> DataFrame:
     mean_x, mean_y = F.sum(weight * x) / total, F.sum(weight * y) / total
     covariance = F.sum(weight * x * y) - total * mean_x * mean_y
     slope = covariance / (F.sum(weight * x * x) - total * mean_x * mean_x + SLOPE_PENALTY)
-    step = F.greatest(F.least(mean_y - slope * mean_x, F.lit(JUMP)), F.lit(-JUMP))
-    return points.groupBy(*target, "discount").agg(step.alias("trend_step"))
+    return points.groupBy(*target, "discount").agg((mean_y - slope * mean_x).alias("trend_step"))
 
 
 def _anchor(history: Column) -> Column:

@@ -80,15 +80,16 @@ def _against_norms(states: DataFrame, thresholds: Thresholds, stage: Stage) -> D
         medians = votes.groupBy(*keys).agg(median.alias("norm"), F.count("*").alias("votes"))
         return stage(medians.where(F.col("votes") >= thresholds.min_orders).drop("votes"))
 
-    residual = F.col("residual")
+    def without(rows: DataFrame, norm: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return rows.join(norm, keys, how).withColumn("residual", F.expr("residual - coalesce(norm, 0)")).drop("norm")
+
+    residual, item_day = F.col("residual"), ["type_id", "report_day"]
     rows = states.withColumn("residual", F.log("price"))
-    for keys, voters, how in (
-        (["type_id"], ["order_id"], "inner"),
-        (["type_id", "report_day"], ["system_id"], "left"),
-        (_SIDE, ["order_id"], "left"),
-    ):
-        joined = rows.join(norms(rows, keys, residual, voters), keys, how)
-        rows = joined.withColumn("residual", residual - F.coalesce("norm", F.lit(0.0))).drop("norm")
+    rows = without(rows, norms(rows, ["type_id"], residual, ["order_id"]), ["type_id"], "inner")
+    rows = without(rows, norms(rows, item_day, residual, ["system_id"]), item_day, "left")
+    # Scams that outnumber a market's honest orders must not become its norm.
+    premiums = norms(rows, _SIDE, residual, ["order_id"]).where(F.abs("norm") < math.log(thresholds.order_ratio))
+    rows = without(rows, premiums, _SIDE, "left")
     deviation = F.greatest(_MAD_TO_DEVIATION * F.col("norm"), F.lit(thresholds.min_deviation))
     spreads = norms(rows, ["type_id"], F.abs(residual), ["order_id"])
     return rows.join(spreads, "type_id").withColumn("deviation", deviation).drop("norm")

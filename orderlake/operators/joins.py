@@ -19,7 +19,7 @@ def broadcast_within(row_bound: int) -> Callable[[DataFrame], DataFrame]:
 
 
 def null_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, null being equal to null.
+    """Join rows to a table with few rows per key, null being equal to null.
 
     This is also the way to join an aggregate back to its rows. A plain join would reuse the aggregate's
     partitioning, and adaptive execution splits a hot partition only if both sides come straight from a
@@ -28,3 +28,17 @@ def null_safe_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     aliases = {key: f"_right_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that returns far more rows than it reads, run in all shuffle partitions.
+
+    Going by its small inputs, Spark would broadcast one and leave the whole join to a few tasks.
+    """
+    partitions = shuffle_partitions(left)
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), list(keys))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles are sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

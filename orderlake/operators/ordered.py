@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import HOUR_SECONDS, floor_div, time_slot
-from orderlake.operators.joins import broadcast_within, null_safe_join
+from orderlake.operators.joins import broadcast_within, null_safe_join, shuffle_partitions
 
 # A group smaller than this is never worth splitting.
 SMALLEST_CROWD = 1_000
@@ -157,7 +157,7 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, crowded: Col
 
 
 def _most_crowds(rows: DataFrame) -> int:
-    return 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * shuffle_partitions(rows)
 
 
 def _summed_within(rows: DataFrame, keys: Sequence[str], position: Column, measures: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Systems that sell nearly the same range of items, found without comparing every system with every other.
 
 MinHash signatures propose candidates, and the real ranges decide. So every returned value is exact, and a
-pair right at the threshold is missed only with the chosen probability.
+pair right at the threshold is missed only with the chosen probability. Systems with identical ranges form a
+*family*, which takes part in the search once, under the id of its lowest member.
 """
 
 import math
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.prices import is_sell, known
 from orderlake.functions.times import floor_div
-from orderlake.operators.joins import null_safe_join
+from orderlake.operators.joins import null_safe_join, spread_join
 from orderlake.sources.scratch import materialize
 
 HASHES_PER_BAND = 4
@@ -26,48 +27,62 @@ def similar_ranges(
     tile_size: int = 256,
 ) -> DataFrame:
     """Pairs ``system_a < system_b`` whose items for sale have at least the given Jaccard ``similarity``."""
-    sold = orders.where(is_sell() & known("system_id", "type_id")).select("system_id", "type_id").distinct()
-    # A range is held in chunks of item ids, so that no row grows with the catalogue.
-    chunks = sold.groupBy("system_id", floor_div(F.col("type_id"), ITEMS_PER_CHUNK).alias("chunk"))
-    chunks = chunks.agg(F.collect_list("type_id").alias("items"))
-    sizes = sold.groupBy("system_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items)
-    ranges = materialize(null_safe_join(chunks, sizes, ["system_id"]))
+    sold = orders.where(is_sell() & known("system_id", "type_id"))
+    sold = materialize(sold.select("system_id", "type_id").distinct())
+    members = materialize(_families(sold, min_items))
+    ranges = sold.join(members.where("system_id = family"), "system_id").select("family", "size", "type_id")
 
     band_misses = 1 - threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(miss_probability, band_misses)) if band_misses else 1
     candidates = _bucket_mates(materialize(_buckets(ranges, bands)), tile_size)
-    close_in_size = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-    candidates = candidates.where(close_in_size).select("system_a", "system_b").distinct()
+    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    similarity = F.expr("shared_items / (size_a + size_b - shared_items)")
+    pairs = _overlaps(candidates.where(close_in_size).distinct(), ranges).where(similarity >= threshold)
 
-    def side(letter: str) -> DataFrame:
-        return ranges.selectExpr(
-            f"system_id AS system_{letter}", "chunk", f"items AS items_{letter}", f"size AS size_{letter}"
-        )
+    for end in ("a", "b"):
+        relatives = members.selectExpr(f"family AS {end}", "system_id")
+        pairs = pairs.join(relatives, end).withColumn(end, F.col("system_id")).drop("system_id")
+    siblings = _bucket_mates(members.selectExpr("family AS bucket", "system_id AS member", "size"), tile_size)
+    return pairs.unionByName(siblings.withColumn("shared_items", F.col("size_a"))).select(
+        F.least("a", "b").alias("system_a"),
+        F.greatest("a", "b").alias("system_b"),
+        "shared_items",
+        similarity.alias("similarity"),
+    )
 
-    overlaps = candidates.join(side("a"), "system_a").join(side("b"), ["system_b", "chunk"])
-    shared = F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared_items")
-    pairs = overlaps.groupBy("system_a", "system_b", "size_a", "size_b").agg(shared)
-    return pairs.selectExpr(
-        "system_a", "system_b", "shared_items", "shared_items / (size_a + size_b - shared_items) AS similarity"
-    ).where(F.col("similarity") >= threshold)
+
+def _families(sold: DataFrame, min_items: int) -> DataFrame:
+    """Each large enough system with the ``size`` of its range and its ``family``, told by a 128-bit hash."""
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64("type_id", F.lit(seed))) for seed in (0, 1)))
+    systems = sold.groupBy("system_id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    systems = systems.where(F.col("size") >= min_items)
+    families = systems.groupBy("size", "fingerprint").agg(F.min("system_id").alias("family"))
+    return null_safe_join(systems, families, ["size", "fingerprint"]).drop("fingerprint")
 
 
 def _buckets(ranges: DataFrame, bands: int) -> DataFrame:
-    """One ``bucket`` per system and band: a hash of the band's minimum item hashes."""
-    items = ranges.select("system_id", "size", F.explode("items").alias("item"))
-    banded = items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    minimums = [F.min(F.xxhash64("item", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
-    return banded.groupBy("system_id", "size", "band").agg(F.xxhash64(*minimums).alias("bucket")).drop("band")
+    """One ``bucket`` per family and band: a hash of the band's minimum item hashes."""
+    banded = ranges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minimums = [F.min(F.xxhash64("type_id", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
+    buckets = banded.groupBy("family", "size", "band").agg(F.xxhash64(*minimums).alias("bucket"))
+    return buckets.selectExpr("bucket", "family AS member", "size")
 
 
 def _bucket_mates(buckets: DataFrame, tile_size: int) -> DataFrame:
-    """The systems that share a bucket. A crowded bucket is cut into tiles, each joined in its own task."""
+    """Members ``a < b`` that share a bucket. A crowded bucket is cut into tiles that are joined separately."""
     crowds = buckets.groupBy("bucket").count().where("count > 1")
     members = null_safe_join(buckets, crowds, ["bucket"]).withColumn("tiles", F.ceil(F.col("count") / tile_size))
-    homes = members.selectExpr(
-        "bucket", "pmod(xxhash64(system_id), tiles) AS tile", "system_id AS system_a", "size AS size_a"
-    )
-    visitors = members.selectExpr(
-        "bucket", "explode(sequence(0, tiles - 1)) AS tile", "system_id AS system_b", "size AS size_b"
-    )
-    return homes.join(visitors, ["bucket", "tile"]).where("system_a < system_b")
+    homes = members.selectExpr("bucket", "pmod(xxhash64(member), tiles) AS tile", "member AS a", "size AS size_a")
+    visitors = members.selectExpr("bucket", "explode(sequence(0, tiles - 1)) AS tile", "member AS b", "size AS size_b")
+    return spread_join(homes, visitors, ["bucket", "tile"]).where("a < b").drop("bucket", "tile")
+
+
+def _overlaps(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add to pairs of families their number of ``shared_items``."""
+    # A range is held in chunks of item ids, so that no row grows with the catalogue.
+    chunks = ranges.groupBy("family", floor_div(F.col("type_id"), ITEMS_PER_CHUNK).alias("chunk"))
+    chunks = chunks.agg(F.collect_list("type_id").alias("items"))
+    with_a = null_safe_join(candidates, chunks.selectExpr("family AS a", "chunk", "items AS items_a"), ["a"])
+    with_both = null_safe_join(with_a, chunks.selectExpr("family AS b", "chunk", "items AS items_b"), ["b", "chunk"])
+    shared = F.sum(F.size(F.array_intersect("items_a", "items_b")))
+    return with_both.groupBy(candidates.columns).agg(shared.alias("shared_items"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.prices import best_first, is_buy, is_sell, value_of
 from orderlake.functions.times import floor_div
 from orderlake.operators.books import best_quotes, offers
-from orderlake.operators.joins import null_safe_join
+from orderlake.operators.joins import null_safe_join, spread_join
 from orderlake.operators.ordered import crowded_groups, running_totals
 from orderlake.schemas import MARKET, MONEY, PRICE, REGIONAL_BOOK, REGIONAL_SIDE
 from orderlake.sources.scratch import materialize
@@ -57,7 +57,7 @@ def profitable_hauls(quotes: DataFrame, book: Sequence[str], place: str, tile_si
     sellers = ranked.where(is_sell()).select(*book, tiles_above, quote.alias("sell"))
     buyers = ranked.where(is_buy()).select(*book, "tile", quote.alias("buy"))
     margin = F.col("buy.price") - F.col("sell.price")
-    hauls = sellers.join(buyers, [*book, "tile"]).where(margin > 0).where(f"sell.{place} != buy.{place}")
+    hauls = spread_join(sellers, buyers, [*book, "tile"]).where(margin > 0).where(f"sell.{place} != buy.{place}")
     return hauls.select(
         *book,
         F.col(f"sell.{place}").alias(f"from_{place}"),

@@ -36,7 +36,7 @@ STREAM_PROFIT_VIEW_SQL = sql.STAGED_SUMMARY
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current orders after the reports have streamed in."""
-    return _replay_reports(spark, data_dir, orders.order_upsert()).read(catalog.CURRENT_ORDERS)
+    return orders.current_orders(_replay_reports(spark, data_dir, orders.order_upsert()).snapshot())
 
 
 STREAM_ORDER_UPSERT_SQL = f"""

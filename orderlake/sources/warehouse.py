@@ -132,11 +132,24 @@ class Transaction(Snapshot):
             rows = table.conform(kept).unionByName(table.conform(rows))
         self._swap(table, touched, rows)
 
-    def combine(self, table: Table, rows: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that new rows fall in by ``merged`` of their stored rows and the new ones."""
-        touched = self._folders_holding(table, rows)
+    def combine(
+        self, table: Table, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], reach: DataFrame | None = None
+    ) -> None:
+        """Replace the partitions that new rows fall in by ``merged`` of their stored rows and the new ones.
+
+        If the new rows bear on other partitions instead, ``reach`` holds rows that fall in those.
+        """
+        touched = self._folders_holding(table, rows if reach is None else reach)
         self._swap(table, touched, merged(rows.unionByName(self._scan(table, touched).select(rows.columns))))
 
+    def clear(self, table: Table) -> None:
+        """Leave a table without rows."""
+        self._folders[table.name] = []
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        self.replace(table, self.read(table))
+
     def commit(self) -> None:
         """Publish the changes. Fails if another job has committed since this one began."""
         version = self.version + 1

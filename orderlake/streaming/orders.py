@@ -11,7 +11,7 @@ from orderlake.operators.history import latest_reports
 from orderlake.schemas import CONTENT, DUMP_REJECT_COLUMNS
 from orderlake.sources.scratch import staging
 from orderlake.sources.text_files import number_lines, with_scan_position
-from orderlake.sources.warehouse import Transaction
+from orderlake.sources.warehouse import Snapshot, Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
 
 
@@ -57,17 +57,36 @@ def dump_file_ingest() -> StreamJob:
     return StreamJob("dump_file_ingest", tables, lambda lines: lines, apply, prepare=parse)
 
 
-def order_upsert() -> StreamJob:
+def order_upsert(merge_share: float = 0.1) -> StreamJob:
     """From order reports, keep each order's latest report for as long as it has volume left.
 
     The state also remembers the latest report of a deleted order, so an older one cannot bring it back.
+
+    Changed orders lie all over the table, so a merge rewrites much of it. Small batches are therefore stored
+    as pending changes until they come to ``merge_share`` of the table. ``current_orders`` includes them.
     """
-    table = catalog.CURRENT_ORDERS
+    table, pending = catalog.CURRENT_ORDERS, catalog.PENDING_ORDER_CHANGES
 
     def changes(reports: DataFrame) -> DataFrame:
         return latest_reports(reports.where(known("reported_at")).select(*table.columns))
 
     def apply(transaction: Transaction, latest: DataFrame) -> None:
-        transaction.merge(table, latest.where("vol_remain > 0"), replacing=latest.select("order_id"))
+        waiting = transaction.read(pending).unionByName(latest)
+        if waiting.count() < merge_share * transaction.read(table).count():
+            transaction.append(pending, latest)
+        else:
+            transaction.merge(table, _still_open(waiting), replacing=waiting.select("order_id"))
+            transaction.clear(pending)
+
+    return StreamJob("order_upsert", [table, pending], changes, apply)
+
+
+def current_orders(snapshot: Snapshot) -> DataFrame:
+    """The orders that ``order_upsert`` keeps, as of its latest batch."""
+    pending = snapshot.read(catalog.PENDING_ORDER_CHANGES)
+    unchanged = snapshot.read(catalog.CURRENT_ORDERS).join(pending, "order_id", "left_anti")
+    return unchanged.unionByName(_still_open(pending))
+
 
-    return StreamJob("order_upsert", [table], changes, apply)
+def _still_open(reports: DataFrame) -> DataFrame:
+    return latest_reports(reports).where("vol_remain > 0")

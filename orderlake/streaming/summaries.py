@@ -4,6 +4,8 @@ The stream's state only tells new rows from repeats. Each batch of new rows is t
 the stored partitions that it falls in, so nothing is ever summarised twice.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,9 @@ def coverage_spans(gap_seconds: int = HOUR_SECONDS) -> StreamJob:
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
         fragments = history.coverage_fragments(new, gap_seconds)
-        transaction.combine(table, fragments, lambda spans: history.join_spans(spans, gap_seconds))
+        # Spans that ended more than a gap before the batch's earliest report stay as they are.
+        horizon = new.agg(F.min("reported_at") - F.lit(timedelta(seconds=gap_seconds))).scalar()
+        recent = transaction.read(table).where(F.col("span_end") >= horizon)
+        transaction.combine(table, fragments, lambda spans: history.join_spans(spans, gap_seconds), reach=recent)
 
     return StreamJob("coverage_spans", [table], changes, apply)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,8 +68,13 @@ def test_similar_systems_finds_nearly_all_pairs_and_no_others(spark, data_dir):
     assert len(found) == len(set(found)) >= 0.97 * len(qualifying)
 
 
-def test_a_crowd_of_equal_ranges_is_paired_once_across_tiles_and_chunks(spark):
-    crowd = [{"system_id": system, "type_id": item * 10_000} for system in range(25) for item in range(-5, 5)]
-    too_small = [{"system_id": 99, "type_id": item * 10_000} for item in range(-5, 4)]
-    found = similarity.similar_ranges(orders(spark, *crowd, *too_small), tile_size=4)
-    assert rows_of(found) == [(a, b, 10, 1.0) for a in range(25) for b in range(a + 1, 25)]
+def test_crowds_of_equal_and_nearly_equal_ranges_are_paired_once(spark):
+    common = {item * 10_000 for item in range(-5, 5)}
+    ranges = {system: common | ({1 + system % 9} if system % 2 else set()) for system in range(40)}
+    too_small = {99: common - {0}}
+    sold = [{"system_id": system, "type_id": item} for system, items in (ranges | too_small).items() for item in items]
+    expected = [
+        (a, b, len(ranges[a] & ranges[b]), len(ranges[a] & ranges[b]) / len(ranges[a] | ranges[b]))
+        for a, b in combinations(ranges, 2)
+    ]
+    assert rows_of(similarity.similar_ranges(orders(spark, *sold), tile_size=4)) == expected

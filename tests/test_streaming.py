@@ -71,15 +71,17 @@ def test_dump_files_are_added_to_the_orders_of_a_refresh(spark, warehouse, tmp_p
     assert rows_of(warehouse.read(catalog.DUMP_AUDIT), "rows_read") == [(10,), (21,), (26,)]
 
 
-def test_only_a_newer_report_brings_a_filled_order_back(warehouse, deliver):
+@pytest.mark.parametrize("merge_share", [0, 3], ids=["merged at once", "left pending"])
+def test_only_a_newer_report_brings_a_filled_order_back(warehouse, deliver, merge_share):
     def volumes_after(day, volume):
-        deliver(orders.order_upsert(), {"reported_at": at(days=day), "vol_remain": volume})
-        return rows_of(warehouse.read(catalog.CURRENT_ORDERS), "vol_remain")
+        deliver(orders.order_upsert(merge_share), {"reported_at": at(days=day), "vol_remain": volume})
+        return rows_of(orders.current_orders(warehouse.snapshot()), "vol_remain")
 
     assert volumes_after(day=0, volume=9) == [(9,)]
     assert volumes_after(day=2, volume=0) == []
     assert volumes_after(day=1, volume=5) == []
     assert volumes_after(day=3, volume=4) == [(4,)]
+    assert warehouse.read(catalog.PENDING_ORDER_CHANGES).isEmpty()
 
 
 def test_a_late_report_joins_two_spans(warehouse, deliver):

@@ -47,6 +47,16 @@ def test_merge_leaves_the_files_of_other_partitions_alone(spark, warehouse):
     assert "area=2" in kept
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        for key in range(3):
+            transaction.append(BY_AREA, frame(spark, (key, 1, "a")))
+        assert len(transaction.read(BY_AREA).inputFiles()) == 3
+        transaction.compact(BY_AREA)
+    assert len(warehouse.read(BY_AREA).inputFiles()) == 1
+    assert rows_of(warehouse.read(BY_AREA), "key") == [(0,), (1,), (2,)]
+
+
 def test_a_failed_transaction_changes_nothing_and_leaves_nothing(spark, warehouse):
     warehouse.replace(PLAIN, frame(spark, (1, 1, "old")))
     with pytest.raises(Exception, match="broken"), warehouse.transaction() as transaction:
