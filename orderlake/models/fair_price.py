@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import unit_price, value_of
@@ -42,10 +42,10 @@ def clipped_prices(orders: DataFrame, deviations: float = 2.7, levels_per_task:
             ranges = ranges.unionByName(_ranges_by_aggregation(large_levels, reach, stage))
         ranges = materialize(ranges)
 
-    def kept(measure):
+    def kept(measure: Column) -> Column:
         return F.sum(F.when(F.expr("price BETWEEN min_price AND max_price"), measure))
 
-    groups = levels.join(ranges, ITEM_SIDE).groupBy(*_RANGE_COLUMNS)
+    groups = null_safe_join(levels, ranges, ITEM_SIDE).groupBy(*_RANGE_COLUMNS)
     prices = groups.agg(
         F.sum("order_count").alias("order_count"),
         kept(F.col("order_count")).alias("kept_count"),

@@ -22,6 +22,7 @@ from orderlake.functions.prices import is_buy, is_sell, is_sound_report, known
 from orderlake.functions.times import day_of
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.history import SIGHTING
+from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import MARKET
 from orderlake.sources.scratch import Stage, materialize, staging
 
@@ -81,7 +82,8 @@ def _against_norms(states: DataFrame, thresholds: Thresholds, stage: Stage) -> D
         return stage(medians.where(F.col("votes") >= thresholds.min_orders).drop("votes"))
 
     def without(rows: DataFrame, norm: DataFrame, keys: list[str], how: str) -> DataFrame:
-        return rows.join(norm, keys, how).withColumn("residual", F.expr("residual - coalesce(norm, 0)")).drop("norm")
+        joined = null_safe_join(rows, norm, keys, how)
+        return joined.withColumn("residual", F.expr("residual - coalesce(norm, 0)")).drop("norm")
 
     residual, item_day = F.col("residual"), ["type_id", "report_day"]
     rows = states.withColumn("residual", F.log("price"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.ordered import crowded_groups, lower_medians
 from orderlake.schemas import ITEM_SIDE, MARKET, REGIONAL_BOOK
 from orderlake.sources.scratch import materialize, staging
@@ -44,7 +45,7 @@ def fit_prices(offers: DataFrame, prior_orders: float = 2.0, outlier_ratio: floa
     """
     medians = lower_medians(offers, ["type_id"], "price", crowded_groups(offers, ["type_id"]))
     items = materialize(medians.select("type_id", F.log("median").alias("base")))
-    premiums = offers.join(items, "type_id").withColumn("premium", F.log("price") - F.col("base"))
+    premiums = null_safe_join(offers, items, ["type_id"]).withColumn("premium", F.log("price") - F.col("base"))
     plausible = premiums.where(F.abs("premium") <= math.log(outlier_ratio))
     unexplained = F.sum(F.col("orders") * (F.col("premium") - F.col("estimate")))
 
@@ -62,7 +63,7 @@ def fit_prices(offers: DataFrame, prior_orders: float = 2.0, outlier_ratio: floa
 
 def _add_effect(rows: DataFrame, effect: DataFrame, keys: list[str]) -> DataFrame:
     estimate = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
-    return rows.join(effect, keys, "left").withColumn("estimate", estimate).drop("effect")
+    return null_safe_join(rows, effect, keys, "left").withColumn("estimate", estimate).drop("effect")
 
 
 def _size_class() -> Column:

@@ -15,6 +15,7 @@ from orderlake.functions.prices import (
     unit_price,
     value_of,
 )
+from orderlake.operators.joins import null_safe_join
 from orderlake.operators.ordered import crowded_groups, running_totals, weighted_percentiles
 from orderlake.schemas import ITEM_SIDE, MARKET, MONEY, PRICE, REGIONAL_SIDE
 from orderlake.sources.scratch import materialize
@@ -107,7 +108,7 @@ def outlying_prices(orders: DataFrame, deviations: int = 10, min_orders: int = 5
     medians = materialize(medians.where(F.col("total_order_count") >= min_orders))
 
     centred = [*ITEM_SIDE, "median_price"]
-    distances = levels.join(medians, ITEM_SIDE).groupBy(*centred, distance.alias("distance"))
+    distances = null_safe_join(levels, medians, ITEM_SIDE).groupBy(*centred, distance.alias("distance"))
     distances = distances.agg(F.sum("order_count").alias("order_count"))
     spreads = weighted_percentiles(distances, centred, "distance", "order_count", {"median_deviation": 50}, crowded)
     return (

@@ -1,7 +1,7 @@
 """What the feed of order reports tells about orders and prices over time.
 
-Reports are first reduced to one row per key and moment, which also disposes of repeated deliveries. A
-plain window is used only where a group has one row per day or hour, so that the calendar bounds its size.
+Reports are first reduced to one row per key and moment, which also disposes of repeated deliveries. Crowded
+groups are then split, except where a group has one row per day or hour, so that the calendar bounds its size.
 """
 
 from collections.abc import Sequence

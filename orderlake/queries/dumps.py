@@ -7,7 +7,7 @@ from orderlake import catalog
 from orderlake.operators import dumps
 from orderlake.plans import market, refresh
 from orderlake.queries import shared_sql as sql
-from orderlake.sources.archive import restore_dumps
+from orderlake.sources.archive import restored_dumps
 from orderlake.sources.dataset import read_input
 from orderlake.sources.text_files import read_lines
 from orderlake.sources.warehouse import Warehouse
@@ -26,8 +26,8 @@ DUMP_LINE_FIELDS_SQL = f"SELECT line_id, {_NAMED_FIELDS} FROM ({sql.DUMP_FIELDS}
 
 def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same nine fields, read from dump files, each of which has its first line skipped."""
-    folder = restore_dumps(read_input(spark, data_dir, "dump_lines"))
-    return dumps.line_fields(read_lines(spark, folder)).drop("line_id")
+    with restored_dumps(read_input(spark, data_dir, "dump_lines")) as folder:
+        return dumps.line_fields(read_lines(spark, folder)).drop("line_id")
 
 
 DUMP_SCAN_SQL = f"SELECT {_NAMED_FIELDS} FROM ({sql.DUMP_FIELDS})"
@@ -36,8 +36,8 @@ DUMP_SCAN_SQL = f"SELECT {_NAMED_FIELDS} FROM ({sql.DUMP_FIELDS})"
 def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table as the market stage loads it from dump files: one row, with a new id, per content."""
     warehouse = Warehouse.scratch(spark)
-    folder = restore_dumps(read_input(spark, data_dir, "dump_lines"))
-    refresh.run(spark, ["market"], refresh.Locations(warehouse.root, dumps=folder))
+    with restored_dumps(read_input(spark, data_dir, "dump_lines")) as folder:
+        refresh.run(spark, ["market"], refresh.Locations(warehouse.root, dumps=folder))
     return warehouse.read(catalog.ORDERS)
 
 

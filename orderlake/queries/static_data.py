@@ -6,7 +6,7 @@ from orderlake import catalog
 from orderlake.operators import static_data
 from orderlake.plans import refresh, static
 from orderlake.queries import shared_sql as sql
-from orderlake.sources.archive import restore_scripts
+from orderlake.sources.archive import restored_scripts
 from orderlake.sources.dataset import read_input, read_upstream
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.warehouse import Warehouse
@@ -23,7 +23,8 @@ _PRINTABLE = r"NOT regexp_matches(name, '[\r\n]') AND (table_name != 'systems' O
 
 def static_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three static tables as the static stage loads them from INSERT scripts."""
-    warehouse = _loaded(spark, restore_scripts(read_input(spark, data_dir, "script_lines")))
+    with restored_scripts(read_input(spark, data_dir, "script_lines")) as scripts:
+        warehouse = _loaded(spark, scripts)
     return static.read_static(warehouse.snapshot())
 
 
@@ -86,7 +87,8 @@ STATIC_REFRESH_FROM_UPSTREAM_SQL = f"SELECT * FROM ({_UPSTREAM_ROWS}) WHERE {_VA
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The static rows, and what happened to each, after the upstream release is upserted over the scripts."""
-    warehouse = _loaded(spark, restore_scripts(read_input(spark, data_dir, "script_lines")))
+    with restored_scripts(read_input(spark, data_dir, "script_lines")) as scripts:
+        warehouse = _loaded(spark, scripts)
     with warehouse.transaction() as transaction:
         static.upsert_release(transaction, extract_dimensions(spark, data_dir))
     return warehouse.read(catalog.STATIC_CHANGES)

@@ -1,27 +1,32 @@
 """Restoring text files from tables of archived lines, so that they can be loaded again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from orderlake.operators.dumps import DUMP_FIELDS, is_header
 from orderlake.operators.static_data import NAME_LIMITS
 from orderlake.sources import text_files
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.scratch import temporary_folder
 
 
-def restore_dumps(dump_lines: DataFrame) -> str:
-    """Write archived dump lines as CSV files in scratch space, and return their folder.
+@contextmanager
+def restored_dumps(dump_lines: DataFrame) -> Iterator[str]:
+    """A folder that holds archived dump lines as CSV files for the length of the block.
 
     The lines are cut into files as they lie, each file under its own header, so nothing is shuffled and no
     task has to write a whole large dump.
     """
-    folder = scratch_folder(dump_lines.sparkSession, "dumps")
-    text_files.write_with_header(dump_lines.where(~is_header()), folder, ",".join(DUMP_FIELDS))
-    return folder
+    with temporary_folder(dump_lines.sparkSession, "dumps") as folder:
+        text_files.write_with_header(dump_lines.where(~is_header()), folder, ",".join(DUMP_FIELDS))
+        yield folder
 
 
-def restore_scripts(script_lines: DataFrame) -> dict[str, str]:
-    """Write archived script lines, in order, as three scripts in scratch space, and return their paths."""
-    folder = scratch_folder(script_lines.sparkSession, "scripts")
-    paths = {name: f"{folder}/{name}" for name in NAME_LIMITS}
-    text_files.write_scripts(script_lines, paths, order_by=["line_no", "line_id"])
-    return paths
+@contextmanager
+def restored_scripts(script_lines: DataFrame) -> Iterator[dict[str, str]]:
+    """The paths of three scripts that hold archived script lines, in order, for the length of the block."""
+    with temporary_folder(script_lines.sparkSession, "scripts") as folder:
+        paths = {name: f"{folder}/{name}" for name in NAME_LIMITS}
+        text_files.write_scripts(script_lines, paths, order_by=["line_no", "line_id"])
+        yield paths

@@ -25,7 +25,8 @@ class Files:
 
     def subfolders(self, folder: str) -> list[str]:
         """The sorted names of the folders directly inside a folder."""
-        entries = self._fs.listStatus(self._path(folder))
+        path = self._path(folder)
+        entries = self._fs.listStatus(path) if self._fs.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, path: str) -> str:

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Files(spark, root).new_folder(root, f"{label}-")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path that is removed when the block ends or fails."""
+    root = scratch_root(spark)
+    files = Files(spark, root)
+    try:
+        yield files.new_folder(root, f"{label}-")
+    finally:
+        files.remove_own_folders()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and return them as a written table that lasts as long as the application."""
     return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "table"))
@@ -37,12 +49,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Provide a function like ``materialize`` whose tables are removed when the block ends or fails."""
-    root = scratch_root(spark)
-    files = Files(spark, root)
-    try:
-        yield lambda rows: _write_and_read(spark, rows, files.new_folder(root, "staging-"))
-    finally:
-        files.remove_own_folders()
+    numbers = count(1)
+    with temporary_folder(spark, "staging") as folder:
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{next(numbers)}")
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

@@ -66,12 +66,10 @@ class Snapshot:
 
     def superseded_folders(self) -> list[str]:
         """Folders that this snapshot does not use, for a retention policy to expire."""
-        return [
-            f"{self._root}/{name}/{load}"
-            for name, folders in self._folders.items()
-            for load in self._files.subfolders(f"{self._root}/{name}")
-            if not any(folder.startswith(load) for folder in folders)
-        ]
+        used = {f"{self._root}/{name}/{folder}" for name, folders in self._folders.items() for folder in folders}
+        parents = {f"{self._root}/{name}" for name in self._folders} | {path.rpartition("/")[0] for path in used}
+        present = {f"{parent}/{name}" for parent in parents for name in self._files.subfolders(parent)}
+        return sorted(present - used - parents)
 
     def _folders_of(self, table: Table) -> list[str]:
         if not self.exists(table):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlake.sources.files import Files
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.scratch import temporary_folder
 from orderlake.sources.text_files import with_split
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.job import StreamJob
@@ -30,21 +30,21 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, warehouse: Warehous
     This rehearses the job on past data. It is stopped before the last batch and resumed from its checkpoint.
     """
     spark = warehouse.spark
-    waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
-    _with_delivery(rows, arrival, batches).write.partitionBy("delivery").parquet(waiting)
-    files = Files(spark, inbox)
-    files.create_folder(inbox)
-    deliveries = files.subfolders(waiting)
-    for run in (deliveries[:-1], deliveries[-1:]):
-        query = job.start(watch(spark, inbox, rows.schema), warehouse)
-        try:
-            for delivery in run:
-                files.move(f"{waiting}/{delivery}", f"{inbox}/{delivery.replace('=', '-')}")
-                # A look at the inbox that began before the move can end the first wait early.
-                query.processAllAvailable()
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    with temporary_folder(spark, "replay") as folder:
+        waiting, inbox, files = f"{folder}/waiting", f"{folder}/inbox", Files(spark, folder)
+        _with_delivery(rows, arrival, batches).write.partitionBy("delivery").parquet(waiting)
+        files.create_folder(inbox)
+        deliveries = sorted(int(name.partition("=")[2]) for name in files.subfolders(waiting))
+        for run in (deliveries[:-1], deliveries[-1:]):
+            query = job.start(watch(spark, inbox, rows.schema), warehouse)
+            try:
+                for delivery in run:
+                    files.move(f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
+                    # A look at the inbox that began before the move can end the first wait early.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+            finally:
+                query.stop()
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:

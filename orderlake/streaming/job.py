@@ -7,11 +7,13 @@ the number of distinct keys, and is kept on disk in RocksDB unless the session n
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.sources.files import Files
 from orderlake.sources.scratch import staging
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Transaction, Warehouse
@@ -24,6 +26,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Held while a job starts, because that changes the session's settings for a moment.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,16 +49,19 @@ class StreamJob:
 
         ``trigger`` takes the arguments of ``DataStreamWriter.trigger``, such as ``availableNow=True``.
         """
+        checkpoint = f"{warehouse.root}/_streams/{self.name}"
         with warehouse.transaction() as transaction:
+            if self.name in transaction.stream_batches and not Files(warehouse.spark, checkpoint).exists(checkpoint):
+                raise FileNotFoundError(f"{checkpoint} is gone, so {self.name} cannot tell what its tables hold")
             for table in self.tables:
                 transaction.create(table)
         writer = (
             self.changes(source)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: self.commit_batch(warehouse, batch, batch_id))
         )
-        with _state_store_defaults(source.sparkSession):
+        with _STARTING, _state_store_defaults(source.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def commit_batch(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -81,9 +89,12 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     # A query copies the session's settings as it starts, so they need not stay changed.
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

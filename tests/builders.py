@@ -37,4 +37,4 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _with_exact_price(row: dict) -> dict:
-    return {**row, "price": None if row["price"] is None else round(Decimal(str(row["price"])), 2)}
+    return {**row, "price": None if row["price"] is None else Decimal(str(row["price"])).quantize(Decimal("0.01"))}

@@ -31,8 +31,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(actual, expected.fetchall())
+        schema = list(zip(expected.columns, types))
+        assert actual.dtypes == schema, (actual.dtypes, schema)
+        try:
+            assert_same_rows(actual, expected.fetchall())
+        except AssertionError as error:
+            error.add_note(f"on the dataset {data_dir}")
+            raise
 
 
 def assert_same_rows(actual: DataFrame, expected: list[tuple], tolerance: float = 1e-12) -> None:

@@ -9,7 +9,7 @@ from orderlake.operators.summary import market_summary
 from orderlake.plans import market, relational, static, views
 from orderlake.plans.reports import update_order_versions
 from orderlake.schemas import DUMP_LINE_COLUMNS, ddl
-from orderlake.sources.database import embedded_database
+from orderlake.sources.database import Database, embedded_database
 from tests.builders import at, orders, reports, rows_of
 
 
@@ -104,3 +104,23 @@ def test_a_database_refresh_replaces_its_tables_and_drops_staging(spark):
         assert rows_of(database.read(catalog.SUMMARY, split_by="type_id"), "type_id") == [(34,)]
         with pytest.raises(Exception, match="ORDERS_RAW"):
             database.read(catalog.STAGED_ORDERS, split_by="id")
+
+
+def test_a_database_load_is_repeated_if_a_task_inserted_twice(spark, monkeypatch):
+    load, copies = Database._load, iter([2, 1])
+
+    def load_with_a_repeated_task(database, name, rows):
+        load(database, name, rows.unionByName(rows) if next(copies) == 2 else rows)
+
+    monkeypatch.setattr(Database, "_load", load_with_a_repeated_task)
+    with embedded_database(spark) as database:
+        database.replace(catalog.ORDERS, orders(spark, {}), key=["id"])
+        assert rows_of(database.read(catalog.ORDERS, split_by="id"), "id") == [(1,)]
+
+
+def test_a_database_table_outlasts_a_load_that_breaks_its_key(spark):
+    with embedded_database(spark) as database:
+        database.replace(catalog.ORDERS, orders(spark, {}), key=["id"])
+        with pytest.raises(ValueError, match="not unique in id"):
+            database.replace(catalog.ORDERS, orders(spark, {"id": 5}, {"id": 5}), key=["id"])
+        assert rows_of(database.read(catalog.ORDERS, split_by="id"), "id") == [(1,)]

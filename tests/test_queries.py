@@ -8,6 +8,7 @@ import pytest
 
 import orderlake.queries
 from orderlake.queries import dumps, maintenance, shared_sql
+from orderlake.sources.parallel import for_each
 from tests.comparison import assert_matches_sql, run_sql
 
 
@@ -32,8 +33,11 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_its_sql(spark, small_data, awkward_data, empty_data, query, sql):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    for_each(spark, check, [small_data, awkward_data, empty_data])
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

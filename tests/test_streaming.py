@@ -98,6 +98,13 @@ def test_quotes_match_across_midnight_and_batches(warehouse, deliver):
     assert rows_of(warehouse.read(catalog.CROSSED_QUOTES), "report_id", "match_count", "best_buy") == [(2, 2, 9)]
 
 
+def test_a_job_does_not_start_afresh_on_tables_that_it_has_filled(warehouse, deliver):
+    with warehouse.transaction() as transaction:
+        transaction.stream_batches["hourly_prices"] = 3
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        deliver(summaries.hourly_prices(), {})
+
+
 def test_a_batch_that_fails_before_its_commit_is_applied_on_restart(warehouse, deliver):
     job = summaries.hourly_prices()
 

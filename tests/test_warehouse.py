@@ -45,6 +45,8 @@ def test_merge_leaves_the_files_of_other_partitions_alone(spark, warehouse):
         transaction.merge(BY_AREA, frame(spark, (1, 1, "new")), replacing=spark.range(1, 2).toDF("key"))
     (kept,) = before & set(warehouse.read(BY_AREA).inputFiles())
     assert "area=2" in kept
+    (superseded,) = warehouse.snapshot().superseded_folders()
+    assert all(superseded in file for file in before - {kept}) and superseded not in kept
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
