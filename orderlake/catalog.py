@@ -63,8 +63,9 @@ DUMP_AUDIT = Table(
 
 SUMMARY = Table("profit_mv", SUMMARY_COLUMNS, _BY_REGION, sort_by=("system_id", "type_id"))
 
-# The tables that a refresh exists to fill.
+# The tables that a refresh exists to fill, and those in which it accounts for its input.
 MAIN_TABLES = (*STATIC_TABLES, ORDERS, SUMMARY)
+AUDIT_TABLES = (SCRIPT_REJECTS, DUMP_REJECTS, DUMP_AUDIT)
 
 NAMED_SUMMARY = Table(
     "summary_report",

@@ -6,10 +6,11 @@ import os
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from orderlake import catalog
-from orderlake.plans import refresh, relational
+from orderlake.plans import refresh, relational, static
 from orderlake.session import build_session
 from orderlake.sources.database import Database
 from orderlake.sources.warehouse import MissingTableError, Warehouse
@@ -40,15 +41,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderlake").setLevel(logging.INFO)
     try:
         _run(build_session(), options)
-    except (FileNotFoundError, MissingTableError, refresh.RefreshError) as error:
+    except (AnalysisException, FileNotFoundError, MissingTableError, refresh.RefreshError) as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
     return 0
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    # The pattern matches a file such as regions.sql as well as an exported folder named regions.
-    scripts = {table.name: f"{options.scripts}/{table.name}{{.sql,}}" for table in catalog.STATIC_TABLES}
+    scripts = static.find_scripts(spark, options.scripts)
     refresh.run(spark, options.words, refresh.Locations(options.warehouse, options.dumps, scripts, options.orders))
 
     snapshot = Warehouse(spark, options.warehouse).snapshot()
@@ -57,7 +57,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         given = {key: value for key, value in login.items() if value is not None}
         relational.publish(snapshot, Database(spark, options.jdbc_url, given))
     if options.sql:
-        snapshot.create_views(catalog.MAIN_TABLES)
+        snapshot.create_views(catalog.MAIN_TABLES + catalog.AUDIT_TABLES)
         result = spark.sql(options.sql)
         if options.output:
             result.write.parquet(options.output)
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("words", nargs="*", help="the stages to run")
     parser.add_argument("--warehouse", help="folder that holds the tables")
     parser.add_argument("--dumps", default="dump.csv", help="file, folder or pattern (default: %(default)s)")
-    parser.add_argument("--scripts", default=".", help="folder with regions.sql, systems.sql and types.sql")
+    parser.add_argument("--scripts", default=".", help="folder of regions.sql, systems.sql, types.sql or an export")
     parser.add_argument("--orders", help="table name or Parquet path for views to read instead of the warehouse")
     parser.add_argument("--sql", help="then run this query over the tables and show its first rows")
     parser.add_argument("--output", help="write the whole result of --sql to this new Parquet folder instead")

@@ -107,7 +107,7 @@ FROM ({sql.LOADED_SCRIPTS}) older FULL JOIN (FROM ({_UPSTREAM_ROWS}) WHERE {_VAL
 def _exported(spark: SparkSession, data_dir: str) -> dict[str, str]:
     folder = scratch_folder(spark, "export")
     static.export_scripts(extract_dimensions(spark, data_dir), folder)
-    return static.exported_scripts(spark, folder)
+    return static.find_scripts(spark, folder)
 
 
 def _loaded(spark: SparkSession, scripts: dict[str, str]) -> Warehouse:

@@ -12,7 +12,7 @@ from orderlake.operators import crossing
 from orderlake.operators.books import offers
 from orderlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_within
 from orderlake.operators.trades import best_systems
-from orderlake.schemas import REGIONAL_BOOK
+from orderlake.schemas import REGIONAL_BOOK, REPORT_COLUMNS, pick
 from orderlake.sources.scratch import materialize, staging
 from orderlake.sources.warehouse import Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
@@ -38,7 +38,8 @@ def bargain_alerts(stored_orders: DataFrame) -> StreamJob:
         alerts = bargains(new).withColumn("unit_profit", F.col("best_buy") - F.col("price"))
         transaction.append(catalog.BARGAIN_ALERTS, alerts.hint("rebalance"))
 
-    return StreamJob("bargain_alerts", [catalog.BARGAIN_ALERTS], changes, apply)
+    columns = pick(REPORT_COLUMNS, *offer, "bid", "vol_remain")
+    return StreamJob("bargain_alerts", columns, [catalog.BARGAIN_ALERTS], changes, apply)
 
 
 def crossed_quotes(within_seconds: int = 600) -> StreamJob:
@@ -66,4 +67,5 @@ def crossed_quotes(within_seconds: int = 600) -> StreamJob:
             transaction.merge(catalog.CROSSED_QUOTES, matches, replacing=revised)
         transaction.append(catalog.QUOTES, new)
 
-    return StreamJob("crossed_quotes", [catalog.QUOTES, catalog.CROSSED_QUOTES], changes, apply)
+    columns = pick(REPORT_COLUMNS, *crossing.QUOTE, "vol_remain")
+    return StreamJob("crossed_quotes", columns, [catalog.QUOTES, catalog.CROSSED_QUOTES], changes, apply)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
+from orderlake.schemas import Columns, ddl
 from orderlake.sources.files import Files
 from orderlake.sources.scratch import temporary_folder
 from orderlake.sources.text_files import with_split
@@ -14,9 +14,9 @@ from orderlake.streaming.job import StreamJob
 BATCH_BYTES = 256 * 2**30
 
 
-def watch(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, as a stream of batches of bounded size."""
-    return _reader(spark, batch_bytes).schema(schema).parquet(inbox)
+def watch(spark: SparkSession, inbox: str, columns: Columns, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The declared columns of the Parquet files that arrive in a folder, as a stream of batches of bounded size."""
+    return _reader(spark, batch_bytes).schema(ddl(columns)).parquet(inbox)
 
 
 def watch_text(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -32,11 +32,13 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, warehouse: Warehous
     spark = warehouse.spark
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox, files = f"{folder}/waiting", f"{folder}/inbox", Files(spark, folder)
-        _with_delivery(rows, arrival, batches).write.partitionBy("delivery").parquet(waiting)
+        numbered = rows.select(*job.input_columns, _delivery(rows, arrival, batches).alias("delivery"))
+        # Small row groups let many tasks share a delivery that only a few have written.
+        numbered.write.option("parquet.block.size", 4 * 2**20).partitionBy("delivery").parquet(waiting)
         files.create_folder(inbox)
         deliveries = sorted(int(name.partition("=")[2]) for name in files.subfolders(waiting))
         for run in (deliveries[:-1], deliveries[-1:]):
-            query = job.start(watch(spark, inbox, rows.schema), warehouse)
+            query = job.start(watch(spark, inbox, job.input_columns), warehouse)
             try:
                 for delivery in run:
                     files.move(f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
@@ -52,7 +54,7 @@ def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True)
 
 
-def _with_delivery(rows: DataFrame, arrival: Column, batches: int) -> DataFrame:
+def _delivery(rows: DataFrame, arrival: Column, batches: int) -> Column:
     shares = [batch / batches for batch in range(1, batches)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    return rows.withColumn("delivery", sum(((arrival > cut).cast("INT") for cut in cuts), F.lit(0)))
+    return sum(((arrival > cut).cast("INT") for cut in cuts), F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.schemas import Columns
 from orderlake.sources.files import Files
 from orderlake.sources.scratch import staging
 from orderlake.sources.tables import Table
@@ -32,13 +33,14 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``changes``, and how to ``apply`` each batch of them to some stored tables.
+    """How a stream with the ``input_columns`` becomes ``changes``, and how to ``apply`` them to some ``tables``.
 
     A batch is computed and written once before it is applied. ``prepare`` comes before that, for steps that
     need the batch as it is read but that Spark does not allow on a stream.
     """
 
     name: str
+    input_columns: Columns
     tables: Sequence[Table]
     changes: Callable[[DataFrame], DataFrame]
     apply: Callable[[Transaction, DataFrame], None]
@@ -56,7 +58,7 @@ class StreamJob:
             for table in self.tables:
                 transaction.create(table)
         writer = (
-            self.changes(source)
+            self.changes(source.select(*self.input_columns))
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: self.commit_batch(warehouse, batch, batch_id))

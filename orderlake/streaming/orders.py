@@ -8,9 +8,9 @@ from orderlake.functions.prices import known
 from orderlake.operators import dumps
 from orderlake.operators.dedup import deduplicate
 from orderlake.operators.history import latest_reports
-from orderlake.schemas import CONTENT, DUMP_REJECT_COLUMNS
+from orderlake.schemas import CONTENT, DUMP_LINE_COLUMNS, DUMP_REJECT_COLUMNS
 from orderlake.sources.scratch import staging
-from orderlake.sources.text_files import number_lines, with_scan_position
+from orderlake.sources.text_files import SPLIT_LINE_COLUMNS, number_lines, with_scan_position
 from orderlake.sources.warehouse import Snapshot, Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
 
@@ -30,7 +30,7 @@ def dump_ingest() -> StreamJob:
         transaction.append(catalog.ORDERS, new.where(~known("reject")))
         transaction.append(catalog.DUMP_REJECTS, new.where(known("reject")).select("reject.*").hint("rebalance"))
 
-    return StreamJob("dump_ingest", [catalog.ORDERS, catalog.DUMP_REJECTS], changes, apply)
+    return StreamJob("dump_ingest", DUMP_LINE_COLUMNS, [catalog.ORDERS, catalog.DUMP_REJECTS], changes, apply)
 
 
 def dump_file_ingest() -> StreamJob:
@@ -54,7 +54,7 @@ def dump_file_ingest() -> StreamJob:
             transaction.append(catalog.DUMP_AUDIT, dumps.load_audit(lines))
 
     tables = [catalog.ORDERS, catalog.DUMP_REJECTS, catalog.DUMP_AUDIT]
-    return StreamJob("dump_file_ingest", tables, lambda lines: lines, apply, prepare=parse)
+    return StreamJob("dump_file_ingest", SPLIT_LINE_COLUMNS, tables, lambda lines: lines, apply, prepare=parse)
 
 
 def order_upsert(merge_share: float = 0.1) -> StreamJob:
@@ -68,7 +68,7 @@ def order_upsert(merge_share: float = 0.1) -> StreamJob:
     table, pending = catalog.CURRENT_ORDERS, catalog.PENDING_ORDER_CHANGES
 
     def changes(reports: DataFrame) -> DataFrame:
-        return latest_reports(reports.where(known("reported_at")).select(*table.columns))
+        return latest_reports(reports.where(known("reported_at")))
 
     def apply(transaction: Transaction, latest: DataFrame) -> None:
         waiting = transaction.read(pending).unionByName(latest)
@@ -78,7 +78,7 @@ def order_upsert(merge_share: float = 0.1) -> StreamJob:
             transaction.merge(table, _still_open(waiting), replacing=waiting.select("order_id"))
             transaction.clear(pending)
 
-    return StreamJob("order_upsert", [table, pending], changes, apply)
+    return StreamJob("order_upsert", table.columns, [table, pending], changes, apply)
 
 
 def current_orders(snapshot: Snapshot) -> DataFrame:

@@ -14,7 +14,7 @@ from orderlake.functions.prices import has_side, is_offer, known
 from orderlake.functions.times import HOUR_SECONDS, hour_start
 from orderlake.operators import history, summary
 from orderlake.operators.joins import null_safe_join
-from orderlake.schemas import CONTENT, MARKET, REGIONAL_SIDE
+from orderlake.schemas import CONTENT, CONTENT_COLUMNS, MARKET, REGIONAL_SIDE, REPORT_COLUMNS, pick
 from orderlake.sources.warehouse import Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
 
@@ -35,7 +35,7 @@ def market_summary() -> StreamJob:
         changed = null_safe_join(sides, regions, ["region_id"], "left_semi")
         transaction.merge(catalog.SUMMARY, summary.summary_of_sides(changed), replacing=regions)
 
-    return StreamJob("market_summary", [catalog.SUMMARY, catalog.SIDE_TOTALS], changes, apply)
+    return StreamJob("market_summary", CONTENT_COLUMNS, [catalog.SUMMARY, catalog.SIDE_TOTALS], changes, apply)
 
 
 def hourly_prices() -> StreamJob:
@@ -52,15 +52,15 @@ def hourly_prices() -> StreamJob:
             table, summary.totals(new, key), lambda hours: summary.with_average(summary.combine_totals(hours, key))
         )
 
-    return StreamJob("hourly_prices", [table], changes, apply)
+    columns = pick(REPORT_COLUMNS, "report_id", *REGIONAL_SIDE, "price", "vol_remain", "reported_at")
+    return StreamJob("hourly_prices", columns, [table], changes, apply)
 
 
 def coverage_spans(gap_seconds: int = HOUR_SECONDS) -> StreamJob:
     """From order reports, keep the spans in which each system was reported without a longer gap."""
-    table = catalog.COVERAGE_SPANS
+    table, sighting = catalog.COVERAGE_SPANS, ["report_id", "system_id", "reported_at"]
 
     def changes(reports: DataFrame) -> DataFrame:
-        sighting = ["report_id", "system_id", "reported_at"]
         return first_sightings(reports.where(known(*sighting)), sighting)
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
@@ -70,4 +70,4 @@ def coverage_spans(gap_seconds: int = HOUR_SECONDS) -> StreamJob:
         recent = transaction.read(table).where(F.col("span_end") >= horizon)
         transaction.combine(table, fragments, lambda spans: history.join_spans(spans, gap_seconds), reach=recent)
 
-    return StreamJob("coverage_spans", [table], changes, apply)
+    return StreamJob("coverage_spans", pick(REPORT_COLUMNS, *sighting), [table], changes, apply)

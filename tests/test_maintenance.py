@@ -76,7 +76,7 @@ def test_an_export_replaces_the_one_before_and_keeps_the_lowest_ids(spark, tmp_p
     regions = [("regions", key, None, "R") for key in (900, -3, 40, 7)]
     release = static_rows(spark, *regions, ("regions", 1, None, None), ("types", 2, None, "a'\\"))
     static.export_scripts(release, str(tmp_path), limits={"regions": 2, "systems": 2, "types": 9})
-    assert rows_of(static.scan_scripts(spark, static.exported_scripts(spark, str(tmp_path))), "line") == [
+    assert rows_of(static.scan_scripts(spark, static.find_scripts(spark, str(tmp_path))), "line") == [
         ("INSERT INTO regions VALUES(-3,'R')",),
         ("INSERT INTO regions VALUES(7,'R')",),
         (r"INSERT INTO types VALUES(2,'a\'\\')",),
@@ -85,7 +85,7 @@ def test_an_export_replaces_the_one_before_and_keeps_the_lowest_ids(spark, tmp_p
 
 def test_an_upsert_reaches_the_stored_tables_and_sets_invalid_rows_aside(spark, warehouse, tmp_path):
     static.export_scripts(static_rows(spark, ("regions", 1, None, "Retired"), ("systems", 2, 1, "S")), str(tmp_path))
-    apply(warehouse, static.load_scripts, static.exported_scripts(spark, str(tmp_path)))
+    apply(warehouse, static.load_scripts, static.find_scripts(spark, str(tmp_path)))
     release = static_rows(spark, ("systems", 2, None, "S"), ("types", 3, None, "New"), ("types", 2**31, None, ""))
     apply(warehouse, static.upsert_release, release)
     assert rows_of(static.read_static(warehouse.snapshot())) == [

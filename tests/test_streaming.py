@@ -26,7 +26,7 @@ def deliver(spark, warehouse, tmp_path):
     def run(job, *batch):
         rows = reports(spark, *({"report_id": next(report_ids), **row} for row in batch))
         rows.coalesce(1).write.mode("append").parquet(inbox)
-        job.start(watch(spark, inbox, rows.schema), warehouse, availableNow=True).awaitTermination()
+        job.start(watch(spark, inbox, job.input_columns), warehouse, availableNow=True).awaitTermination()
 
     return run
 
