@@ -40,6 +40,12 @@ def is_data() -> Column:
     return ~is_header() & ~text.is_blank(F.col("line"))
 
 
+def split_off_latest_day(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of all days before the latest ``dump_day``, and those of that day."""
+    latest_day = lines.agg(F.max("dump_day")).first()[0]
+    return lines.where(F.col("dump_day") < latest_day), lines.where(F.col("dump_day") == latest_day)
+
+
 def line_fields(lines: DataFrame) -> DataFrame:
     """The nine fields of each data line as unchecked text, null if empty. An open quote leaves none."""
     line, count = F.col("line"), len(DUMP_FIELDS)

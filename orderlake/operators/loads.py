@@ -7,7 +7,7 @@ from orderlake.functions.prices import best_price, known
 from orderlake.operators.books import offers
 from orderlake.schemas import CONTENT, MARKET
 
-_LARGEST_ID = 2**63 - 1
+_ID_LIMIT = 2**63
 
 
 def match_contents(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -51,6 +51,10 @@ def compare_loads(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _unused_id(stored: DataFrame, number: Column) -> Column:
-    """An id that many above the stored ones, or below them if room above is running out."""
-    low, high = (bound or 0 for bound in stored.agg(F.min("id"), F.max("id")).first())
-    return high + number if high < max(_LARGEST_ID // 2, -low) else low - number
+    """An id that many above the stored ones or, if room above is running out, into a wide gap among them."""
+    # The top byte of an id makes at most 256 groups.
+    stretches = stored.groupBy(F.shiftright("id", 56)).agg(F.min("id"), F.max("id")).collect()
+    _, starts, ends = zip(*sorted(stretches or [(0, 0, 0)]))
+    gaps = list(zip([-_ID_LIMIT, *ends], [*starts, _ID_LIMIT - 1]))
+    after, before = gaps[-1] if gaps[-1][0] < _ID_LIMIT // 2 else max(gaps, key=lambda gap: gap[1] - gap[0])
+    return F.when(after + number < before, after + number).otherwise(F.raise_error("no unused order ids are left"))

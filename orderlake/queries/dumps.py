@@ -1,7 +1,6 @@
 """Reading CSV order dumps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.operators import dumps
@@ -43,12 +42,10 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the earlier days' lines, and then the latest day's, have been appended."""
-    lines = read_input(spark, data_dir, "dump_lines")
-    is_latest = F.col("dump_day") == lines.agg(F.max("dump_day")).first()[0]
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
         transaction.create(catalog.STAGED_ORDERS)
-    for load in (lines.where(~is_latest), lines.where(is_latest)):
+    for load in dumps.split_off_latest_day(read_input(spark, data_dir, "dump_lines")):
         with warehouse.transaction() as transaction:
             market.stage_lines(transaction, load)
     return warehouse.read(catalog.STAGED_ORDERS)

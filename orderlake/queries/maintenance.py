@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import catalog
+from orderlake.operators.dumps import split_off_latest_day
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.summary import market_summary
 from orderlake.plans import market, reports, views
@@ -54,9 +55,9 @@ UNION ALL SELECT *, false FROM ({sql.STORED_SUMMARY}) ANTI JOIN orders_raw USING
 def daily_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of each dump day, after all days are loaded and the latest is loaded again."""
     lines = read_input(spark, data_dir, "dump_lines")
-    latest_day = lines.agg(F.max("dump_day")).first()[0]
+    _, latest_day = split_off_latest_day(lines)
     warehouse = Warehouse.scratch(spark)
-    for load in (lines, lines.where(F.col("dump_day") == latest_day)):
+    for load in (lines, latest_day):
         with warehouse.transaction() as transaction:
             views.load_days(transaction, load)
     return warehouse.read(catalog.DAILY_SUMMARY)

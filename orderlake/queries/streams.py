@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.functions.times import epoch_micros
+from orderlake.operators.dumps import split_off_latest_day
 from orderlake.queries import shared_sql as sql
+from orderlake.sources.archive import restore_dumps
 from orderlake.sources.dataset import read_input
+from orderlake.sources.scratch import temporary_folder
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import alerts, orders, summaries
-from orderlake.streaming.inbox import replay
+from orderlake.streaming.inbox import replay, watch_text
 from orderlake.streaming.job import StreamJob
 
 
@@ -24,6 +27,16 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DUMP_INGEST_SQL = f"SELECT min(id) AS id, {sql.CONTENT} FROM ({sql.ACCEPTED_DUMP}) GROUP BY ALL"
 
 
+def stream_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same contents from raw CSV files: first those of the earlier days, and after a restart the latest day's."""
+    warehouse = Warehouse.scratch(spark)
+    with temporary_folder(spark, "inbox") as inbox:
+        for number, lines in enumerate(split_off_latest_day(read_input(spark, data_dir, "dump_lines"))):
+            restore_dumps(lines, f"{inbox}/{number}")
+            orders.dump_file_ingest().start(watch_text(spark, inbox), warehouse, availableNow=True).awaitTermination()
+    return warehouse.read(catalog.ORDERS)
+
+
 def stream_profit_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after the staged orders have streamed in."""
     warehouse = Warehouse.scratch(spark)

@@ -11,15 +11,20 @@ from orderlake.sources import text_files
 from orderlake.sources.scratch import temporary_folder
 
 
-@contextmanager
-def restored_dumps(dump_lines: DataFrame) -> Iterator[str]:
-    """A folder that holds archived dump lines as CSV files for the length of the block.
+def restore_dumps(dump_lines: DataFrame, folder: str) -> None:
+    """Write archived dump lines as CSV files in a new folder.
 
     The lines are cut into files as they lie, each file under its own header, so nothing is shuffled and no
     task has to write a whole large dump.
     """
+    text_files.write_with_header(dump_lines.where(~is_header()), folder, ",".join(DUMP_FIELDS))
+
+
+@contextmanager
+def restored_dumps(dump_lines: DataFrame) -> Iterator[str]:
+    """A folder that holds archived dump lines as CSV files for the length of the block."""
     with temporary_folder(dump_lines.sparkSession, "dumps") as folder:
-        text_files.write_with_header(dump_lines.where(~is_header()), folder, ",".join(DUMP_FIELDS))
+        restore_dumps(dump_lines, folder)
         yield folder
 
 

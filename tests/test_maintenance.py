@@ -22,13 +22,13 @@ def static_rows(spark, *rows):
     return spark.createDataFrame(list(rows), "table_name STRING, id BIGINT, region_id BIGINT, name STRING")
 
 
-@pytest.mark.parametrize("stored_id", [5, 2**63 - 1, -(2**63)])
-def test_merging_a_load_again_adds_no_row_and_changes_no_id(spark, warehouse, stored_id):
-    warehouse.replace(catalog.ORDERS, orders(spark, {"id": stored_id}))
+@pytest.mark.parametrize("stored_ids", [[5], [2**63 - 1], [-(2**63)], [-(2**63), 7, 2**63 - 1]])
+def test_merging_a_load_again_adds_no_row_and_changes_no_id(spark, warehouse, stored_ids):
+    warehouse.replace(catalog.ORDERS, orders(spark, *({"id": stored_id} for stored_id in stored_ids)))
     load = orders(spark, {}, {"price": 6}, {"price": 6}, {"price": None})
     apply(warehouse, market.merge_load, load)
     merged = rows_of(warehouse.read(catalog.ORDERS))
-    assert len({row[0] for row in merged} - {stored_id}) == 2
+    assert len({row[0] for row in merged} - set(stored_ids)) == 2
     apply(warehouse, market.merge_load, load)
     assert rows_of(warehouse.read(catalog.ORDERS)) == merged
 

@@ -7,7 +7,7 @@ import pkgutil
 import pytest
 
 import orderlake.queries
-from orderlake.queries import dumps, maintenance, shared_sql
+from orderlake.queries import dumps, maintenance, shared_sql, streams
 from orderlake.sources.parallel import for_each
 from tests.comparison import assert_matches_sql, run_sql
 
@@ -45,8 +45,9 @@ def test_empty_tables_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
 
 
-def test_market_load_gives_each_accepted_content_one_id(spark, data_dir):
-    orders = dumps.market_load(spark, data_dir)
+@pytest.mark.parametrize("query", [dumps.market_load, streams.stream_dump_files])
+def test_loading_files_gives_each_accepted_content_one_id(spark, data_dir, query):
+    orders = query(spark, data_dir)
     assert_matches_sql(orders.drop("id"), data_dir, shared_sql.DUMP_CONTENTS)
     ids = [row.id for row in orders.collect()]
     assert None not in ids and len(set(ids)) == len(ids)
