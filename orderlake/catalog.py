@@ -47,7 +47,7 @@ MERGED_ORDERS = Table(
     ORDERS.partition,
     ORDERS.sort_by,
 )
-DUMP_REJECTS = Table("dump_rejects", DUMP_REJECT_COLUMNS)
+DUMP_REJECTS = Table("dump_rejects", DUMP_REJECT_COLUMNS, sparse=True)
 DUMP_AUDIT = Table(
     "dump_audit",
     {
@@ -124,6 +124,7 @@ BARGAIN_ALERTS = Table(
         "buyer_system_id": "BIGINT",
         "unit_profit": PRICE,
     },
+    sparse=True,
 )
 QUOTES = Table(
     "quotes",

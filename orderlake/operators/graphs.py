@@ -65,19 +65,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, passes: int, damping: float) -
     row, with a null node, so that a pass is a single join and sum and needs no total from the pass before.
     """
     with staging(nodes.sparkSession) as stage:
-        outgoing = links.groupBy(F.col("source").alias("node"))
-        outgoing = outgoing.agg(F.count("*").alias("out_links"), F.sum("weight").alias("out_weight"))
-        incoming = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_links"))
-        nodes = stage(nodes.join(incoming, "node", "left").join(outgoing, "node", "left").fillna(0))
+        nodes = stage(_with_degrees(nodes, links))
         even_share = 1 / max(nodes.count(), 1)
-
-        sources = nodes.withColumnRenamed("node", "source")
-        along_links = links.join(sources, "source").selectExpr("source", "target", "weight / out_weight AS share")
-        to_all = sources.select("source", F.when(F.col("out_links") == 0, even_share).otherwise(0.0).alias("share"))
-        moves = along_links.unionByName(to_all, allowMissingColumns=True)
-        from_all = moves.groupBy("target").agg(F.sum("share").alias("share"))
-        moves = stage(moves.unionByName(from_all, allowMissingColumns=True))
-
+        moves = stage(_moves(nodes, links, even_share))
         restart = F.when(F.col("target").isNull(), (1 - damping) * even_share).otherwise(0.0)
         received = (restart + damping * F.sum(F.col("amount") * F.col("share"))).alias("amount")
 
@@ -93,6 +83,23 @@ def page_rank(nodes: DataFrame, links: DataFrame, passes: int, damping: float) -
         return materialize(scored.select("node", "in_links", "out_links", score))
 
 
+def _with_degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    outgoing = links.groupBy(F.col("source").alias("node"))
+    outgoing = outgoing.agg(F.count("*").alias("out_links"), F.sum("weight").alias("out_weight"))
+    incoming = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_links"))
+    return nodes.join(incoming, "node", "left").join(outgoing, "node", "left").fillna(0)
+
+
+def _moves(nodes: DataFrame, links: DataFrame, even_share: float) -> DataFrame:
+    """The ``share`` of its amount that each ``source`` passes to each ``target``. Null stands for every node."""
+    sources = nodes.withColumnRenamed("node", "source")
+    along_links = links.join(sources, "source").selectExpr("source", "target", "weight / out_weight AS share")
+    to_all = sources.select("source", F.when(F.col("out_links") == 0, even_share).otherwise(0.0).alias("share"))
+    from_one = along_links.unionByName(to_all, allowMissingColumns=True)
+    from_all = from_one.groupBy("target").agg(F.sum("share").alias("share"))
+    return from_one.unionByName(from_all, allowMissingColumns=True)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's own lowest neighbour."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")

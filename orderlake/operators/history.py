@@ -134,7 +134,7 @@ def lifecycles(reports: DataFrame, run_length: int = 4096) -> DataFrame:
     """Each order's life in one row: when it was seen, how often it was repriced and how it ended.
 
     The reports of a crowded order are summed up in runs of at most ``run_length``, the runs are joined into
-    hours and the hours into a life, so that no task gets all of them.
+    minutes and the minutes into a life, so that no task gets all of them.
     """
     usable = reports.where(known("order_id", "reported_at", "price", "vol_remain"))
     report = F.struct("reported_at", "report_id", "price", "vol_remain", times.expiry_micros().alias("expiry"))
@@ -143,11 +143,11 @@ def lifecycles(reports: DataFrame, run_length: int = 4096) -> DataFrame:
     )
     crowded = crowded_groups(reports, ["order_id"])
     pieces = {
-        "hour": times.time_slot(F.col("first.reported_at"), times.HOUR_SECONDS),
+        "minute": times.time_slot(F.col("first.reported_at"), times.MINUTE_SECONDS),
         "run": F.struct("first.reported_at", times.floor_div(F.col("first.report_id"), run_length)),
     }
     split = runs.where(crowded).withColumns(pieces)
-    for keys in (["order_id", "hour", "run"], ["order_id", "hour"], ["order_id"]):
+    for keys in (["order_id", "minute", "run"], ["order_id", "minute"], ["order_id"]):
         split = _join_runs(split, keys)
     lives = _join_runs(runs.where(~crowded), ["order_id"]).unionByName(split)
 

@@ -41,4 +41,6 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session's shuffles are sized for."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))

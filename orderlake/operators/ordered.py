@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import HOUR_SECONDS, floor_div, time_slot
+from orderlake.functions.times import MINUTE_SECONDS, floor_div, time_slot
 from orderlake.operators.joins import broadcast_within, null_safe_join, shuffle_partitions
 
 # A group smaller than this is never worth splitting.
@@ -56,32 +56,32 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` of the group's row before in time, null for the first.
 
-    A group must have at most one row per time. Each hour of a crowded group is handled on its own, and only
-    the first and last rows of its hours meet in one task.
+    A group must have at most one row per time. Each minute of a crowded group is handled on its own, and only
+    the first and last rows of its minutes meet in one task.
     """
     lagged = F.lag(F.struct(*values))
     in_group = lagged.over(Window.partitionBy(*keys).orderBy(time))
     ordinary = rows.where(~crowded).withColumn("previous", in_group)
 
-    in_hour = Window.partitionBy(*keys, "hour").orderBy(time)
-    hours = rows.where(crowded).withColumn("hour", time_slot(F.col(time), HOUR_SECONDS))
-    hours = hours.select(
-        *rows.columns, lagged.over(in_hour).alias("previous"), F.lead(time).over(in_hour).alias("next_time")
+    in_minute = Window.partitionBy(*keys, "minute").orderBy(time)
+    minutes = rows.where(crowded).withColumn("minute", time_slot(F.col(time), MINUTE_SECONDS))
+    minutes = minutes.select(
+        *rows.columns, lagged.over(in_minute).alias("previous"), F.lead(time).over(in_minute).alias("next_time")
     )
-    within_hours = hours.where("previous IS NOT NULL").drop("next_time")
-    across_hours = (
-        hours.where("previous IS NULL OR next_time IS NULL")
+    within_minutes = minutes.where("previous IS NOT NULL").drop("next_time")
+    across_minutes = (
+        minutes.where("previous IS NULL OR next_time IS NULL")
         .withColumn("carried", in_group)
         .where("previous IS NULL")
         .selectExpr(*rows.columns, "carried AS previous")
     )
-    return ordinary.unionByName(within_hours).unionByName(across_hours)
+    return ordinary.unionByName(within_minutes).unionByName(across_minutes)
 
 
 def with_number_and_end(rows: DataFrame, keys: Sequence[str], time: str, crowded: Column) -> DataFrame:
     """Add each row's ``number`` in its group, from 1 in time order, and ``end``, the time of the next row.
 
-    A group must have at most one row per time. The hours of a crowded group are numbered on their own, and
+    A group must have at most one row per time. The minutes of a crowded group are numbered on their own, and
     exchange only their row counts and first times.
     """
     in_group = Window.partitionBy(*keys).orderBy(time)
@@ -89,19 +89,19 @@ def with_number_and_end(rows: DataFrame, keys: Sequence[str], time: str, crowded
         {"number": F.row_number().over(in_group), "end": F.lead(time).over(in_group)}
     )
 
-    hour = [*keys, "hour"]
-    by_hour, in_hour = Window.partitionBy(*keys).orderBy("hour"), Window.partitionBy(hour).orderBy(time)
-    hourly = rows.where(crowded).withColumn("hour", time_slot(F.col(time), HOUR_SECONDS))
-    hours = hourly.groupBy(hour).agg(F.count("*").alias("rows"), F.min(time).alias("first_time"))
-    hours = hours.select(
-        *hour,
-        (F.sum("rows").over(by_hour) - F.col("rows")).alias("earlier_rows"),
-        F.lead("first_time").over(by_hour).alias("next_hour_time"),
+    minute = [*keys, "minute"]
+    by_minute, in_minute = Window.partitionBy(*keys).orderBy("minute"), Window.partitionBy(minute).orderBy(time)
+    timed = rows.where(crowded).withColumn("minute", time_slot(F.col(time), MINUTE_SECONDS))
+    minutes = timed.groupBy(minute).agg(F.count("*").alias("rows"), F.min(time).alias("first_time"))
+    minutes = minutes.select(
+        *minute,
+        (F.sum("rows").over(by_minute) - F.col("rows")).alias("earlier_rows"),
+        F.lead("first_time").over(by_minute).alias("next_minute_time"),
     )
-    split = hourly.join(hours, hour).select(
+    split = timed.join(minutes, minute).select(
         *rows.columns,
-        (F.col("earlier_rows") + F.row_number().over(in_hour)).alias("number"),
-        F.coalesce(F.lead(time).over(in_hour), "next_hour_time").alias("end"),
+        (F.col("earlier_rows") + F.row_number().over(in_minute)).alias("number"),
+        F.coalesce(F.lead(time).over(in_minute), "next_minute_time").alias("end"),
     )
     return ordinary.unionByName(split)
 

@@ -22,7 +22,7 @@ def load_dumps(transaction: Transaction, path: str) -> None:
         transaction.replace_all(
             {
                 catalog.ORDERS: deduplicate(dumps.accepted_orders(lines)),
-                catalog.DUMP_REJECTS: dumps.rejected_lines(lines).hint("rebalance"),
+                catalog.DUMP_REJECTS: dumps.rejected_lines(lines),
                 catalog.DUMP_AUDIT: dumps.load_audit(lines),
             }
         )

@@ -58,7 +58,7 @@ def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of lines that cannot be loaded, each with its reason."""
     rejects = dumps.rejected_lines(dumps.parse_lines(read_input(spark, data_dir, "dump_lines")))
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(catalog.DUMP_REJECTS, rejects.hint("rebalance"))
+    warehouse.replace(catalog.DUMP_REJECTS, rejects)
     return warehouse.read(catalog.DUMP_REJECTS)
 
 

@@ -137,9 +137,23 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.price_quantiles(read_input(spark, data_dir, "order_reports"))
 
 
+SORTED_PRICES_SQL = f"SELECT (type_id, bid), list(price ORDER BY price) FROM ({sql.REPORTED_OFFERS}) GROUP BY ALL"
+
+
 def approx_rolling_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per region over each day and week, estimated from stored daily sketches alone."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
         update_order_sketches(transaction, read_input(spark, data_dir, "order_reports"))
     return sketches.rolling_order_counts(warehouse.read(catalog.ORDER_SKETCHES))
+
+
+EXACT_ACTIVE_ORDERS_SQL = """
+WITH seen AS (
+    SELECT DISTINCT region_id, order_id, reported_at::DATE AS day FROM order_reports WHERE order_id IS NOT NULL
+)
+SELECT days.region_id, days.day, count(*) FILTER (seen.day = days.day), count(DISTINCT order_id)
+FROM (SELECT DISTINCT region_id, day FROM seen) days
+JOIN seen ON seen.region_id = days.region_id AND seen.day BETWEEN days.day - 6 AND days.day
+GROUP BY ALL ORDER BY ALL
+"""

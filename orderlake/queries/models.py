@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.prices import known
 from orderlake.models import fair_price, forecast, manipulation, order_fill, order_price, price_levels
 from orderlake.operators.books import offers
+from orderlake.queries import shared_sql as sql
 from orderlake.sources.dataset import read_input
 
 HOLD_OUT_ONE_IN = 5
@@ -33,6 +34,15 @@ def daily_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(forecast.daily_prices(read_input(spark, data_dir, "order_reports")))
 
 
+# Everything but the forecast itself.
+LAST_WEEK_PRICES_SQL = f"""
+SELECT type_id, reported_at::DATE AS price_day, quantile_disc(price, 0.5) AS actual_price,
+       lag(actual_price) OVER (PARTITION BY type_id ORDER BY price_day) AS previous_price
+FROM ({sql.REPORTED_OFFERS}) WHERE bid = 0 AND reported_at IS NOT NULL GROUP BY type_id, price_day
+QUALIFY previous_price IS NOT NULL AND price_day >= max(price_day) OVER () - 6
+"""
+
+
 def price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forecast put to use: each item's sell price on the day after the feed ends."""
     return forecast.next_day(forecast.daily_prices(read_input(spark, data_dir, "order_reports")))
@@ -44,6 +54,17 @@ def order_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_fill.fill_probabilities(firsts, _is_held_out("order_id")).where(known("traded"))
 
 
+# Everything but the probability.
+HELD_OUT_TRADES_SQL = f"""
+WITH used AS (
+    FROM order_reports WHERE bid IN (0, 1) AND price > 0 AND vol_remain >= 0 AND type_id IS NOT NULL
+        AND reported_at IS NOT NULL AND order_id % {HOLD_OUT_ONE_IN} = 0
+), firsts AS (FROM used QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY reported_at, report_id) = 1)
+SELECT order_id, bool_or(used.vol_remain < firsts.vol_remain) AS traded
+FROM firsts JOIN used USING (order_id) WHERE used.reported_at > firsts.reported_at GROUP BY order_id
+"""
+
+
 def manipulation_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that look like bait or traps, and market days that look like price pushes or cornering."""
     return manipulation.findings(read_input(spark, data_dir, "order_reports"))

@@ -49,12 +49,16 @@ def by_hash(id_column: str, buckets: int) -> Partition:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. Folders and sorted files do for Parquet what indexes do in a database."""
+    """A stored table. Folders and sorted files do for Parquet what indexes do in a database.
+
+    A ``sparse`` table keeps few of the rows that are read to fill it, so they are gathered into fewer files.
+    """
 
     name: str
     columns: Columns
     partition: Partition | None = None
     sort_by: tuple[str, ...] = ()
+    sparse: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, matched by name and cast to their declared types."""
@@ -68,6 +72,8 @@ class Table:
             # Unlike a plain repartition, a rebalance spreads a hot value over several tasks.
             rows = self.partition.add_to(rows).hint("rebalance", self.partition.cluster_by)
             folders = [self.partition.name]
+        elif self.sparse:
+            rows = rows.hint("rebalance")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         rows.write.partitionBy(*folders).parquet(folder)

@@ -36,7 +36,7 @@ def bargain_alerts(stored_orders: DataFrame) -> StreamJob:
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
         alerts = bargains(new).withColumn("unit_profit", F.col("best_buy") - F.col("price"))
-        transaction.append(catalog.BARGAIN_ALERTS, alerts.hint("rebalance"))
+        transaction.append(catalog.BARGAIN_ALERTS, alerts)
 
     columns = pick(REPORT_COLUMNS, *offer, "bid", "vol_remain")
     return StreamJob("bargain_alerts", columns, [catalog.BARGAIN_ALERTS], changes, apply)

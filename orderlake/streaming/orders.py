@@ -28,7 +28,7 @@ def dump_ingest() -> StreamJob:
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
         transaction.append(catalog.ORDERS, new.where(~known("reject")))
-        transaction.append(catalog.DUMP_REJECTS, new.where(known("reject")).select("reject.*").hint("rebalance"))
+        transaction.append(catalog.DUMP_REJECTS, new.where(known("reject")).select("reject.*"))
 
     return StreamJob("dump_ingest", DUMP_LINE_COLUMNS, [catalog.ORDERS, catalog.DUMP_REJECTS], changes, apply)
 
@@ -50,7 +50,7 @@ def dump_file_ingest() -> StreamJob:
             lines = number_lines(parsed, stage)
             unseen = deduplicate(dumps.accepted_orders(lines)).join(stored, CONTENT, "left_anti")
             transaction.append(catalog.ORDERS, unseen.withColumn("id", F.col("id") + highest_id))
-            transaction.append(catalog.DUMP_REJECTS, dumps.rejected_lines(lines).hint("rebalance"))
+            transaction.append(catalog.DUMP_REJECTS, dumps.rejected_lines(lines))
             transaction.append(catalog.DUMP_AUDIT, dumps.load_audit(lines))
 
     tables = [catalog.ORDERS, catalog.DUMP_REJECTS, catalog.DUMP_AUDIT]

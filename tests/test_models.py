@@ -96,13 +96,7 @@ def test_price_model_prices_unseen_items_and_ignores_asking_prices(spark):
 
 def test_forecast_covers_the_last_week_with_positive_prices(spark, data_dir):
     found = models.daily_price_forecast(spark, data_dir)
-    sql = f"""
-    SELECT type_id, reported_at::DATE AS price_day, quantile_disc(price, 0.5) AS actual_price,
-           lag(actual_price) OVER (PARTITION BY type_id ORDER BY price_day) AS previous_price
-    FROM ({shared_sql.REPORTED_OFFERS}) WHERE bid = 0 AND reported_at IS NOT NULL GROUP BY type_id, price_day
-    QUALIFY previous_price IS NOT NULL AND price_day >= max(price_day) OVER () - 6
-    """
-    assert_matches_sql(found.drop("forecast_price"), data_dir, sql)
+    assert_matches_sql(found.drop("forecast_price"), data_dir, models.LAST_WEEK_PRICES_SQL)
     assert all(0 < row.forecast_price < math.inf for row in found.collect())
 
 
@@ -123,15 +117,7 @@ def test_forecast_is_the_same_without_its_own_and_later_days(spark, medium_data)
 
 def test_fill_model_labels_every_held_out_order_that_was_seen_again(spark, data_dir):
     found = models.order_fill_model(spark, data_dir)
-    sql = """
-    WITH used AS (
-        FROM order_reports WHERE bid IN (0, 1) AND price > 0 AND vol_remain >= 0 AND type_id IS NOT NULL
-            AND reported_at IS NOT NULL AND order_id % 5 = 0
-    ), firsts AS (FROM used QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY reported_at, report_id) = 1)
-    SELECT order_id, bool_or(used.vol_remain < firsts.vol_remain) AS traded
-    FROM firsts JOIN used USING (order_id) WHERE used.reported_at > firsts.reported_at GROUP BY order_id
-    """
-    assert_matches_sql(found.drop("probability"), data_dir, sql)
+    assert_matches_sql(found.drop("probability"), data_dir, models.HELD_OUT_TRADES_SQL)
     assert all(0 <= row.probability <= 1 for row in found.collect())
 
 

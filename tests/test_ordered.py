@@ -11,7 +11,7 @@ from tests.builders import at, rows_of
 
 _rng = random.Random(3)
 ROWS = sorted(
-    (key, position, at(seconds=30 * position), _rng.randint(1, 9))
+    (key, position, at(seconds=3 * position), _rng.randint(1, 9))
     for key, size in enumerate([1, 2, 40, 400])
     for position in _rng.sample(range(-500, 1_500), size)
 )

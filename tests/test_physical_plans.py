@@ -10,7 +10,7 @@ from orderlake.queries import books, dedup, dumps, history, lookups, quality, su
 
 def final_plan(frame):
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize(
@@ -61,8 +61,9 @@ def test_lookups_read_one_partition(spark, small_data, query, column):
         (books.fill_cost, "band"),
         (books.weighted_price_percentiles, "band"),
         (trades.executable_arbitrage, "band"),
-        (history.inferred_trades, "hour"),
-        (history.undercut_events, "hour"),
+        (history.inferred_trades, "minute"),
+        (history.undercut_events, "minute"),
+        (history.order_lifecycles, "minute"),
     ],
 )
 def test_a_hot_group_is_spread_over_pieces(spark, awkward_data, query, piece):

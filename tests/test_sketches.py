@@ -6,7 +6,7 @@ import pytest
 from orderlake import catalog
 from orderlake.operators import sketches
 from orderlake.plans.reports import update_order_sketches
-from orderlake.queries import history, shared_sql
+from orderlake.queries import history
 from tests.builders import at, reports, rows_of
 from tests.comparison import run_sql
 
@@ -17,8 +17,7 @@ def data_dir(request):
 
 
 def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark, data_dir):
-    sql = f"SELECT (type_id, bid), list(price ORDER BY price) FROM ({shared_sql.REPORTED_OFFERS}) GROUP BY ALL"
-    groups = dict(run_sql(data_dir, sql))
+    groups = dict(run_sql(data_dir, history.SORTED_PRICES_SQL))
     found = history.approx_price_quantiles(spark, data_dir).collect()
     assert sorted((row.type_id, row.bid) for row in found) == sorted(groups)
     for row in found:
@@ -42,17 +41,8 @@ def test_quantiles_stay_accurate_for_a_large_group_of_large_prices(spark):
 
 
 def test_rolling_counts_are_within_five_percent(spark, data_dir):
-    exact = """
-    WITH seen AS (
-        SELECT DISTINCT region_id, order_id, reported_at::DATE AS day FROM order_reports WHERE order_id IS NOT NULL
-    )
-    SELECT days.region_id, days.day, count(*) FILTER (seen.day = days.day), count(DISTINCT order_id)
-    FROM (SELECT DISTINCT region_id, day FROM seen) days
-    JOIN seen ON seen.region_id = days.region_id AND seen.day BETWEEN days.day - 6 AND days.day
-    GROUP BY ALL ORDER BY ALL
-    """
     found = rows_of(history.approx_rolling_active_orders(spark, data_dir))
-    for row, wanted in zip(found, run_sql(data_dir, exact), strict=True):
+    for row, wanted in zip(found, run_sql(data_dir, history.EXACT_ACTIVE_ORDERS_SQL), strict=True):
         assert row[:2] == wanted[:2]
         assert row[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
 
