@@ -49,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     scripts = static.find_scripts(spark, options.scripts)
-    refresh.run(spark, options.words, refresh.Locations(options.warehouse, options.dumps, scripts, options.orders))
+    locations = refresh.Locations(options.warehouse, options.dumps, scripts, options.orders)
+    refresh.run(spark, options.words, locations, refresh.reject_limit(options.max_rejects))
 
     snapshot = Warehouse(spark, options.warehouse).snapshot()
     if options.jdbc_url:
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("words", nargs="*", help="the stages to run")
     parser.add_argument("--warehouse", help="folder that holds the tables")
     parser.add_argument("--dumps", default="dump.csv", help="file, folder or pattern (default: %(default)s)")
+    parser.add_argument("--max-rejects", type=float, default=1, help="stop if a larger share of lines is bad")
     parser.add_argument("--scripts", default=".", help="folder of regions.sql, systems.sql, types.sql or an export")
     parser.add_argument("--orders", help="table name or Parquet path for views to read instead of the warehouse")
     parser.add_argument("--sql", help="then run this query over the tables and show its first rows")

@@ -1,7 +1,7 @@
 """Fields and numbers in lines of comma-separated text.
 
 Fields are separated by the commas outside double quotes. A field enclosed in double quotes loses that
-pair, and a doubled quote inside it stands for one. All patterns use possessive quantifiers, which keep
+pair, and a doubled quote inside it stands for one. No pattern backtracks over an unbounded run, which keeps
 matching linear in time and flat in stack depth however long a line is.
 """
 
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from orderlake.schemas import PRICE
 
 # Fields that need no unescaping, and numbers that need no rounding or range check.
-PLAIN_TEXT = r'[^",]*+'
-PLAIN_INT = r"[0-9]{1,9}+"
-PLAIN_PRICE = r"[0-9]{1,16}+(?:\.[0-9]{1,2}+)?+"
+PLAIN_TEXT = r'(?>[^",]*)'
+PLAIN_INT = r"\d{1,9}"
+PLAIN_PRICE = r"\d{1,16}(?:\.\d{1,2})?"
 
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
-_BALANCED_REST = r'(?:,(?:[^"]*+"[^"]*+")*+[^"]*+)?+\z'
+_BALANCED_REST = r'(?:,(?>[^"]*)(?:"(?>[^"]*)"(?>[^"]*))*+)?+\z'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 

@@ -78,6 +78,18 @@ def run(
     return stages
 
 
+def reject_limit(share: float) -> StageCheck:
+    """A check that keeps the old orders if more than this share of the dumps' data lines cannot be loaded."""
+
+    def check(stage: str, tables: Snapshot) -> None:
+        if stage == "market":
+            read, rejected = tables.read(catalog.DUMP_AUDIT).groupBy().sum("rows_read", "rows_rejected").first()
+            if rejected and rejected > share * read:
+                raise ValueError(f"{rejected} of {read} lines were rejected")
+
+    return check
+
+
 def _require_inputs(snapshot: Snapshot, stages: list[str], locations: Locations) -> None:
     inputs = {}
     if "static" in stages:

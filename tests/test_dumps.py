@@ -26,6 +26,7 @@ INTEGERS = {
     "1e99999999999": "out_of_range",
     "": "not_a_number",
     "NaN": "not_a_number",
+    "\N{ARABIC-INDIC DIGIT THREE}": "not_a_number",
     "7f": "not_a_number",
     "7\N{LINE SEPARATOR}": "not_a_number",
 }

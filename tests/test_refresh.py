@@ -130,6 +130,14 @@ def test_a_failed_stage_stops_the_refresh_and_a_second_run_completes_it(spark, w
     assert list(Path(scratch_root(spark)).glob("staging-*")) == []
 
 
+def test_a_dump_with_too_many_bad_lines_is_not_published(spark, warehouse, locations):
+    with pytest.raises(refresh.RefreshError, match="2 of 12 lines were rejected"):
+        refresh.run(spark, ["market"], locations, refresh.reject_limit(0.1))
+    assert not warehouse.snapshot().exists(catalog.ORDERS)
+    refresh.run(spark, ["market"], locations, refresh.reject_limit(0.2))
+    assert warehouse.snapshot().exists(catalog.ORDERS)
+
+
 def test_the_command_line_refreshes_publishes_and_queries(spark, warehouse, locations, tmp_path, capsys):
     places = ["--warehouse", warehouse.root, "--dumps", locations.dumps, "--scripts", str(tmp_path)]
     assert cli.main(["all", "help", *places]) == 0
