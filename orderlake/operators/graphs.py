@@ -76,7 +76,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, passes: int, damping: float) -
             return arrivals.withColumnRenamed("target", "source")
 
         start = moves.where("source IS NULL AND target IS NULL").select("source", F.lit(even_share).alias("amount"))
-        amounts = iterate(start, spread, passes, stage, stage_every=10)
+        amounts = iterate(start, spread, passes, stage)
         common = amounts.where("source IS NULL").select("amount").scalar()
         score = (common + F.coalesce("amount", F.lit(0.0))).alias("score")
         scored = nodes.join(amounts.withColumnRenamed("source", "node"), "node", "left")

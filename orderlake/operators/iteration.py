@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 
 from orderlake.sources.scratch import Stage
 
+# Longer chains cost more to plan than their writes would.
+_PASSES_PER_WRITE = 5
 
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int, stage: Stage, stage_every: int = 5
-) -> DataFrame:
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int, stage: Stage) -> DataFrame:
     """Apply a step a fixed number of times, writing the state every few passes and after the last.
 
     The step should use its argument once, so that the passes between two writes form a simple chain.
     """
     for done in range(1, passes + 1):
         state = step(state)
-        if done == passes or done % stage_every == 0:
+        if done == passes or done % _PASSES_PER_WRITE == 0:
             state = stage(state)
     return state

@@ -14,7 +14,8 @@ from orderlake.schemas import Columns
 class Partition:
     """One folder per value of the column ``name``, which ``derive`` computes from the column ``source``.
 
-    Rows that agree in ``cluster_by`` are written to the same files, as far as file sizes allow.
+    Rows that agree in ``cluster_by`` are written by at most ``writers`` tasks, unless there are so many that
+    Spark splits them further.
     """
 
     name: str
@@ -22,11 +23,19 @@ class Partition:
     source: str
     derive: Callable[[Column], Column]
     cluster_by: str
+    writers: int = 1
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Rows with the partition column."""
         return rows.withColumn(self.name, self.derive(F.col(self.source)))
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Rows with the partition column, shuffled for writing."""
+        writer = F.expr(f"pmod(xxhash64(*), {self.writers})") if self.writers > 1 else F.lit(0)
+        salted = self.add_to(rows).withColumn("writer", writer)
+        # Unlike a plain repartition, a rebalance splits a partition that turns out too large.
+        return salted.hint("rebalance", self.cluster_by, "writer").drop("writer")
+
 
 def by_value(column: str, data_type: str) -> Partition:
     """A folder for each value of a column that has few."""
@@ -44,7 +53,7 @@ def by_hash(id_column: str, buckets: int) -> Partition:
     def bucket(value: Column) -> Column:
         return F.pmod(F.hash(value.cast("BIGINT")), F.lit(buckets))
 
-    return Partition(f"{id_column}_bucket", "INT", id_column, bucket, cluster_by=id_column)
+    return Partition(f"{id_column}_bucket", "INT", id_column, bucket, cluster_by=id_column, writers=16)
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,8 +78,7 @@ class Table:
         rows = self.conform(rows)
         folders = []
         if self.partition:
-            # Unlike a plain repartition, a rebalance spreads a hot value over several tasks.
-            rows = self.partition.add_to(rows).hint("rebalance", self.partition.cluster_by)
+            rows = self.partition.distribute(rows)
             folders = [self.partition.name]
         elif self.sparse:
             rows = rows.hint("rebalance")

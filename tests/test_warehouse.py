@@ -1,6 +1,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderlake.sources import scratch
@@ -49,6 +50,15 @@ def test_merge_leaves_the_files_of_other_partitions_alone(spark, warehouse):
     assert all(superseded in file for file in before - {kept}) and superseded not in kept
 
 
+def test_a_hot_key_is_written_by_several_tasks_as_sorted_files(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 50, id % 100) AS key", "id AS area", "'' AS note")
+    warehouse.replace(BY_KEY, rows)
+    files = [pq.read_table(urlparse(file).path)["key"].to_pylist() for file in warehouse.read(BY_KEY).inputFiles()]
+    assert all(keys == sorted(keys) and keys.count(50) < 1_500 for keys in files)
+    assert warehouse.snapshot().read_value(BY_KEY, 50).count() == 3_060
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     with warehouse.transaction() as transaction:
         for key in range(3):
