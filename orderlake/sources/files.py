@@ -37,13 +37,17 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+    def uri(self, path: str) -> str:
+        """A path as an absolute URI that names its file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def create_file(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)

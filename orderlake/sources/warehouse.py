@@ -152,7 +152,7 @@ class Transaction(Snapshot):
         """Publish the changes. Fails if another job has committed since this one began."""
         version = self.version + 1
         commit = {"version": version, "stream_batches": self.stream_batches, "folders": self._folders}
-        self._files.create_text(f"{self._root}/_commits/{version:012d}.json", json.dumps(commit, indent=1))
+        self._files.create_file(f"{self._root}/_commits/{version:012d}.json", json.dumps(commit, indent=1).encode())
 
     def abandon(self) -> None:
         """Remove the unpublished folders that this transaction wrote."""
