@@ -26,9 +26,8 @@ from orderlake.llm.words import Words
 from orderlake.operators.joins import broadcast_within, null_safe_join
 from orderlake.sources.scratch import Stage
 
-# Each word is a term, and so is its beginning, which lets inflected forms count together in any language.
-_STEM_BYTES = (4, 5)
-_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
+# Each word is a term, and so are its beginnings, which let inflected forms and compounds count together.
+_STEM_BYTES = range(4, 9)
 
 # A term must be in this many examples and multiply the odds of toxicity by this much.
 _FEWEST_EXAMPLES, _LEAST_ODDS_RATIO = 3, 4.0
@@ -45,10 +44,10 @@ class Vocabulary:
 
     def find(self, words: Words) -> tuple[Ragged, np.ndarray]:
         """For each text, the dimension of each occurrence of a term; and the word in which each occurs."""
-        terms = _terms(words)
+        terms, sources = words.with_stems(_STEM_BYTES)
         dimensions = self._lookup.get_indexer(terms.values)
         hits = np.flatnonzero(dimensions >= 0)
-        return Ragged(dimensions, terms.offsets).keep(hits), hits // _TERMS_PER_WORD
+        return Ragged(dimensions, terms.offsets).keep(hits), sources[hits]
 
     def count(self, texts: pa.Array) -> pa.Array:
         """Each text's distinct ``dimensions`` and their ``counts``."""
@@ -161,14 +160,8 @@ def unit_vectors(dimensions: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.
     return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
 
-def _terms(words: Words) -> Ragged:
-    whole = words.hashes()
-    forms = [whole.values, *(words.stem_hashes(size).values for size in _STEM_BYTES)]
-    return Ragged(np.column_stack(forms).ravel().view(np.int64), whole.offsets * _TERMS_PER_WORD)
-
-
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    return _terms(Words.without_punctuation(texts)).tally()[0].to_arrow()
+    return Words.without_punctuation(texts).with_stems(_STEM_BYTES)[0].tally()[0].to_arrow()
 
 
 def _evidence(docs: DataFrame, search: Broadcast, k: int) -> Column:

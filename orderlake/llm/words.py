@@ -1,6 +1,7 @@
 """Finding and hashing the words and shingles of many texts at once, without a Python object for any word."""
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,9 +65,16 @@ class Words:
         hashes[long] = mix(hashes[long] + tails.sums())
         return Ragged(hashes, self._offsets)
 
-    def stem_hashes(self, size: int) -> Ragged:
-        """A hash of the first bytes, at most eight, of each word. It differs from that of a word so spelled."""
-        return Ragged(mix(self._load(self._starts, np.minimum(self._sizes, size))), self._offsets)
+    def with_stems(self, stem_sizes: Sequence[int]) -> tuple[Ragged, np.ndarray]:
+        """Each text's word hashes and, as numbers, the stems of those words; and the word that each comes from.
+
+        A stem is the first bytes, at most eight, of a word that goes on after them.
+        """
+        sizes = np.array([0, *stem_sizes])
+        forms = self._chunks[self._starts][:, None] & _LOW_BYTES[sizes]
+        forms[:, 0] = self.hashes().values
+        present = np.flatnonzero(self._sizes[:, None] > sizes)
+        return Ragged(forms.ravel().view(np.int64), self._offsets * len(sizes)).keep(present), present // len(sizes)
 
     def spell(self, position: int) -> str:
         """The word at a position among all words of the batch."""
