@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.search import count_reached, integers
 from orderlake.llm.tasks import lean_staging, unused_name
 from orderlake.operators.joins import broadcast_within, shuffle_partitions
 from orderlake.sources.scratch import Stage, materialize
@@ -45,7 +46,7 @@ def assign_shards(
         raise ValueError(f"give 1 to {_MOST_DIMENSIONS} dimensions, at most 62 bits in all, and at least one shard")
     number, before, amount = (unused_name(rows, stem) for stem in ("number", "before", "amount"))
     with lean_staging(rows.sparkSession) as stage:
-        cells = [cell_of(F.col(name), _cut_points(rows, name, 1 << bits, stage)) for name in dimensions]
+        cells = [count_reached(F.col(name), _cut_points(rows, name, 1 << bits, stage)) for name in dimensions]
         placed = rows.withColumn(amount, F.lit(1) if weight is None else F.greatest(weight, F.lit(1)))
         placed = placed.withColumn("curve_index", hilbert_index(cells, bits))
         placed, total = _running_totals(placed, ["curve_index", *ties], amount, number, before, stage)
@@ -68,21 +69,10 @@ def shard_bounds(assigned: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return assigned.groupBy("shard").agg(F.count("*").alias("row_count"), *corners)
 
 
-def cell_of(value: Column, cuts: Column) -> Column:
-    """How many of the ascending ``cuts`` a value reaches, found by bisection. Null reaches none."""
-    levels = F.sequence(F.floor(F.log2(F.greatest(F.size(cuts), F.lit(1)))).cast("INT"), F.lit(0))
-
-    def advance(reached: Column, level: Column) -> Column:
-        further = reached + F.call_function("shiftleft", F.lit(1), level)
-        return F.when(F.get(cuts, further - 1) <= value, further).otherwise(reached)
-
-    return F.aggregate(levels, F.lit(0), advance)
-
-
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     """The position on the Hilbert curve of a point whose coordinates have ``bits`` bits each."""
     corners = 1 << len(cells)
-    moves = F.expr(f"array({', '.join(map(str, _curve_moves(len(cells))))})")
+    moves = integers(_curve_moves(len(cells))).cast("ARRAY<INT>")
 
     def walk(point: Column) -> Column:
         def descend(at: Column, level: Column) -> Column:
@@ -153,7 +143,7 @@ def _running_totals(
     counts, sums = zip(*(totals.get(position, (0, 0)) for position in range(max(totals, default=0) + 1)))
 
     def earlier(values: Sequence[int]) -> Column:
-        return F.expr(f"array({', '.join(f'{value}L' for value in accumulate(values, initial=0))})[{piece}]")
+        return F.get(integers(accumulate(values, initial=0)), F.col(piece))
 
     in_order = Window.partitionBy(piece).orderBy(*order, serial).rowsBetween(Window.unboundedPreceding, 0)
     running = {
