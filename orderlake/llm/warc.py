@@ -146,7 +146,7 @@ def _page_member(page_id: int | None, url: str, payload: bytes, original_id: int
 
 
 def _read_range(path: str, length: int, start: int, end: int, skip_corrupt: bool) -> Iterator[pa.RecordBatch]:
-    files, name = FileSystem.from_uri(quote(path, safe="%/:@"))
+    files, name = FileSystem.from_uri(quote(path, safe="/:@"))
     rows, size = [], 0
     with files.open_input_file(name) as file:
         try:

@@ -46,18 +46,18 @@ class Archive:
     def records(self, start: int, end: int, skip_corrupt: bool = False) -> Iterator[Record]:
         """The records whose member begins in a range, read to their end wherever that is.
 
-        Damage is an error for the range in which it begins, unless it is to be skipped.
+        Unless it is to be skipped, damage is an error for the range that has the record before it, since a
+        range that begins amid damage cannot tell it from the inside of a record.
         """
-        position, end = self._anchor(start, end), min(end, self._size)
-        while position < end:
+        position, answers_for_position = self._anchor(start, end), start == 0
+        while position < self._size:
             record = self._record_at(position)
-            if record is None:
-                if position >= start and not skip_corrupt:
-                    raise CorruptArchiveError(f"no valid record at byte {position}")
-                record = self._next_record(position + 1, end)
-            if record is None:
+            if record is None and answers_for_position and not skip_corrupt:
+                raise CorruptArchiveError(f"no valid record at byte {position}")
+            record = record or self._next_record(position + 1, end)
+            if record is None or record.start >= end:
                 return
-            if record.start >= start:
+            if answers_for_position := record.start >= start:
                 yield record
             position = record.end
 
