@@ -98,12 +98,12 @@ class UrlModel:
         return scored.withColumn("block_chance", self.calibration.probability(F.col("log_ratio")))
 
 
-def fit(urls: DataFrame, is_rejected: Column, order: int = 5, max_grams: int = 300_000) -> UrlModel:
+def fit(urls: DataFrame, is_rejected: Column, order: int = 5, min_count: int = 20, max_grams: int = 300_000) -> UrlModel:
     """Count both models over all rows of ``url`` for which ``is_rejected`` is not null.
 
-    The models keep the ``max_grams`` most frequent strings, which bounds what every executor gets; a rarer
-    context falls back on a shorter one. The calibration sees one fifth of the URLs, through models counted
-    without them. If no URL was rejected, every chance is all but zero.
+    The models keep the ``max_grams`` most frequent strings, which bounds what every executor gets. A context
+    seen fewer than ``min_count`` times falls back on a shorter one. The calibration sees one fifth of the URLs,
+    through models counted without them. If none of these was rejected, every chance is all but zero.
     """
     spark = urls.sparkSession
     prepare_workers(spark)
@@ -118,8 +118,9 @@ def fit(urls: DataFrame, is_rejected: Column, order: int = 5, max_grams: int = 3
     counts = grams.groupBy("gram").agg(
         F.sum("count").alias("total"), *(F.expr(f"sum(if({part}, count, 0))").alias(part) for part in parts)
     )
-    counts = counts.orderBy(F.desc("total"), F.length("gram"), "gram").limit(max_grams).toArrow().to_pydict()
-    models = [MarkovModel(dict(zip(counts["gram"], counts[part]))) for part in parts]
+    kept = counts.orderBy(F.desc("total"), F.length("gram"), "gram").limit(max_grams).toArrow().to_pandas()
+    kept = kept[kept["total"].groupby(kept["gram"].str[:-1]).transform("sum") >= min_count]
+    models = [MarkovModel(dict(zip(kept["gram"], kept[part]))) for part in parts]
     final, trial = (spark.sparkContext.broadcast(ModelPair(*pair, order)) for pair in (models[:2], models[2:]))
     return UrlModel(final, Calibration.fit(labelled.where("held_out"), _log_ratio(urls, trial), F.col("rejected")))
 
