@@ -44,15 +44,17 @@ def assign_shards(
     """
     if not 1 <= len(dimensions) <= _MOST_DIMENSIONS or bits * len(dimensions) > 62 or shards < 1:
         raise ValueError(f"give 1 to {_MOST_DIMENSIONS} dimensions, at most 62 bits in all, and at least one shard")
-    number, before, amount = (unused_name(rows, stem) for stem in ("number", "before", "amount"))
+    serial, number, before, amount = (unused_name(rows, stem) for stem in ("serial", "number", "before", "amount"))
     with lean_staging(rows.sparkSession) as stage:
         cells = [count_reached(F.col(name), _cut_points(rows, name, 1 << bits, stage)) for name in dimensions]
         placed = rows.withColumn(amount, F.lit(1) if weight is None else F.greatest(weight, F.lit(1)))
         placed = placed.withColumn("curve_index", hilbert_index(cells, bits))
-        placed, total = _running_totals(placed, ["curve_index", *ties], amount, number, before, stage)
+        # A serial number, fixed by writing it, lets even a run of identical rows be divided between tasks.
+        placed = stage(placed.withColumn(serial, F.monotonically_increasing_id()))
+        placed, total = _running_totals(placed, ["curve_index", *ties, serial], amount, number, before, stage)
         # A row goes to the shard in which its middle lies.
         middle = f"(2 * CAST({before} AS DECIMAL(20)) + {amount}) * {shards:d} DIV {2 * max(total, 1)}"
-        placed = placed.withColumn("shard", F.expr(middle).cast("INT")).drop("slot")
+        placed = placed.withColumn("shard", F.expr(middle).cast("INT")).drop("slot", serial)
         firsts = placed.groupBy("shard").agg(F.min(number).alias("slot"))
         slotted = placed.join(broadcast_within(shards)(firsts), "shard")
         return materialize(slotted.withColumn("slot", F.col(number) - F.col("slot")).drop(number, before, amount))
@@ -132,12 +134,10 @@ def _running_totals(
 ) -> tuple[DataFrame, int]:
     """Rows with their ``number`` in one order over all of them and the sum of ``amount`` before; and the total.
 
-    Ranges of the order are summed side by side and pass on only their totals. A serial number, fixed by
-    writing it, lets even a run of identical rows be divided between ranges.
+    The order must have no ties. Its ranges are summed side by side and pass on only their totals.
     """
-    serial, piece = unused_name(rows, "serial"), unused_name(rows, "piece")
-    rows = stage(rows.withColumn(serial, F.monotonically_increasing_id()))
-    pieces = rows.repartitionByRange(shuffle_partitions(rows), *order, serial)
+    piece = unused_name(rows, "piece")
+    pieces = rows.repartitionByRange(shuffle_partitions(rows), *order)
     pieces = stage(pieces.withColumn(piece, F.spark_partition_id()))
     totals = {row[0]: row[1:] for row in pieces.groupBy(piece).agg(F.count("*"), F.sum(amount)).collect()}
     counts, sums = zip(*(totals.get(position, (0, 0)) for position in range(max(totals, default=0) + 1)))
@@ -145,9 +145,9 @@ def _running_totals(
     def earlier(values: Sequence[int]) -> Column:
         return F.get(integers(accumulate(values, initial=0)), F.col(piece))
 
-    in_order = Window.partitionBy(piece).orderBy(*order, serial).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         number: earlier(counts) + F.row_number().over(in_order) - 1,
         before: earlier(sums) + F.sum(amount).over(in_order) - F.col(amount),
     }
-    return pieces.withColumns(running).drop(serial, piece), sum(sums)
+    return pieces.withColumns(running).drop(piece), sum(sums)
