@@ -18,7 +18,8 @@ from orderlake.llm.transducer import Merges, Transducer, Utf8Stream
 from orderlake.llm.word_memo import WordMemo
 from orderlake.llm.words import SPACE, utf8_bytes
 
-# The pieces of a text that are encoded separately, as the public rank files expect.
+# The pieces of a text that are encoded separately, as the public rank files expect. Which of the newest
+# characters are letters or numbers depends on the release of Unicode that the regex package follows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECES = regex.compile(SPLIT_PATTERN)
