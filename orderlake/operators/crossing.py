@@ -9,20 +9,26 @@ off running totals instead, which takes n log n work for a book that has n repor
 2. Prices are ranked within a walk. A buy outbids a sell exactly if, at the highest bit in which their ranks
    differ, the buy has the one. Grouping by that bit and the bits above it gives groups in which every buy
    outbids every sell, and each matching pair meets in exactly one of them.
+
+A walk that is too large for one task is ranked in bands of prices and totalled in legs of time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import is_buy, is_sell
 from orderlake.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div, time_slot
 from orderlake.operators.joins import null_safe_join
+from orderlake.operators.ordered import crowded_groups, running_totals
 from orderlake.schemas import REGIONAL_BOOK
 
 QUOTE = ["report_id", *REGIONAL_BOOK, "bid", "price", "reported_at"]
 
 _LEVEL = [*REGIONAL_BOOK, "price", "reported_at"]
 _WALK = [*REGIONAL_BOOK, "slot", "direction"]
+_GROUP = [*_WALK, "bit", "higher_bits"]
+
+_LEGS_PER_WALK = 1_000
 
 
 def crossing_candidates(quotes: DataFrame, within_seconds: int, is_new: Column) -> DataFrame:
@@ -55,17 +61,16 @@ def crossed_quotes(quotes: DataFrame, within_seconds: int) -> DataFrame:
     """
     levels = quotes.groupBy(*_LEVEL, "bid")
     levels = levels.agg(F.count("*").alias("reports"), F.min("report_id").alias("first_id"))
-    groups = _outbidding_groups(_walks(levels, within_seconds * MICROS_PER_SECOND))
-    passed = (
-        Window.partitionBy(*_WALK, "bit", "higher_bits")
-        .orderBy("position", F.desc("bid"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    buy = F.when(is_buy(), F.struct((-F.col("price")).alias("negated"), "first_id", "price"))
-    counted = groups.withColumns(
-        {"buys": F.sum(F.when(is_buy(), F.col("reports"))).over(passed), "best": F.min(buy).over(passed)}
+    levels = levels.withColumns(
+        {
+            "buys": F.when(is_buy(), F.col("reports")),
+            "best": F.when(is_buy(), F.struct((-F.col("price")).alias("negated"), "first_id", "price")),
+        }
     )
-    matches = counted.where(is_sell() & (F.col("buys") > 0)).groupBy(_LEVEL)
+    reach = within_seconds * MICROS_PER_SECOND
+    walks, crowded = _walks(levels, reach), crowded_groups(_walks(quotes.select(QUOTE), reach), _WALK)
+    passed = _walk_whole(walks.where(~crowded)).unionByName(_walk_in_legs(walks.where(crowded), reach))
+    matches = passed.where("buys > 0").groupBy(_LEVEL)
     matches = matches.agg(F.sum("buys").alias("match_count"), F.min("best").alias("best"))
     return null_safe_join(quotes.where(is_sell()), matches, _LEVEL).selectExpr(
         "report_id", *_LEVEL, "match_count", "best.price AS best_buy", "best.first_id AS buy_report_id"
@@ -85,13 +90,42 @@ def _walks(levels: DataFrame, reach: int) -> DataFrame:
     return timed.select(*levels.columns, F.inline(F.array(stop(1), stop(-1))))
 
 
-def _outbidding_groups(walks: DataFrame) -> DataFrame:
-    """Copy each level into its groups: a buy for each one bit of its rank, a sell for each zero."""
+def _walk_whole(walks: DataFrame) -> DataFrame:
+    """For each sell level and each of its groups, the ``buys`` passed before it and the ``best`` of them."""
     walk = Window.partitionBy(_WALK)
     ranked = walks.withColumn("rank", F.dense_rank().over(walk.orderBy("price")) - 1)
-    ranked = ranked.withColumn("rank_bits", F.length(F.bin(F.max("rank").over(walk))))
+    groups = _outbidding_groups(ranked.withColumn("top_rank", F.max("rank").over(walk)))
+    passed = Window.partitionBy(_GROUP).orderBy("position", F.desc("bid")).rowsBetween(Window.unboundedPreceding, 0)
+    return groups.withColumns(_totals_over(passed)).where(is_sell()).select(*_LEVEL, "buys", "best")
+
+
+def _walk_in_legs(walks: DataFrame, reach: int) -> DataFrame:
+    """The same, where no window sees more than one band of prices, one leg, or one row for each of those."""
+    prices = walks.select(*_WALK, "price").distinct().withColumn("prices", F.lit(1))
+    ranks = running_totals(prices, _WALK, F.col("price"), ["prices"], crowded=F.lit(True))
+    ranks = ranks.selectExpr(*_WALK, "price", "cum_prices - 1 AS rank", "group_prices - 1 AS top_rank")
+    groups = _outbidding_groups(null_safe_join(walks, ranks, [*_WALK, "price"]))
+
+    totals, leg = (F.sum("buys").alias("buys"), F.min("best").alias("best")), [*_GROUP, "leg"]
+    stops = groups.groupBy(*_GROUP, "position").agg(*totals)
+    stops = stops.withColumn("leg", floor_div(F.col("position"), 2 * reach // _LEGS_PER_WALK + 1))
+    earlier_legs = Window.partitionBy(_GROUP).orderBy("leg").rowsBetween(Window.unboundedPreceding, -1)
+    # What the earlier legs hold enters each leg as a stop without a position, which sorts first.
+    carried = stops.groupBy(leg).agg(*totals).withColumns(_totals_over(earlier_legs))
+    passed = Window.partitionBy(leg).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    stops = stops.unionByName(carried, allowMissingColumns=True).withColumns(_totals_over(passed))
+    sells = groups.where(is_sell()).drop("buys", "best")
+    return null_safe_join(sells, stops, [*_GROUP, "position"]).select(*_LEVEL, "buys", "best")
+
+
+def _totals_over(frame: WindowSpec) -> dict[str, Column]:
+    return {"buys": F.sum("buys").over(frame), "best": F.min("best").over(frame)}
+
+
+def _outbidding_groups(ranked: DataFrame) -> DataFrame:
+    """Copy each level into its groups: a buy for each one bit of its rank, a sell for each zero."""
     return (
-        ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("rank_bits") - 1)))
+        ranked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("top_rank")) - 1)))
         .where((F.getbit("rank", "bit") == 1) == is_buy())
         .withColumn("higher_bits", F.expr("shiftright(rank, bit + 1)"))
     )

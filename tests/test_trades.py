@@ -38,18 +38,21 @@ def test_tiles_give_each_profitable_haul_once(spark, tile_size):
     assert rows_of(found, "from_system_id", "to_system_id", "profit") == [m for m in margins if m[2] > 0]
 
 
-def test_crossed_quotes_agree_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [0, 1_600], ids=["even", "half in one slot"])
+def test_crossed_quotes_agree_with_comparing_all_pairs(spark, crowd):
     rng = random.Random(5)
     # With a one-second range, slots are 2,000,001 microseconds long; these times fall on and beside their ends.
     first_edge = (datetime(1970, 1, 1) - at()) // timedelta(microseconds=1) % 2_000_001
+    offsets = [rng.randrange(8) * 10**6 + rng.randint(-2, 5) for _ in range(max(crowd, 600))]
+    offsets += [2_000_001 + 500 * rng.randrange(4_000) for _ in range(crowd)]
     quotes = [
         {
             "report_id": number,
             "bid": rng.randint(0, 1),
             "price": rng.randint(1, 70),
-            "reported_at": at(microseconds=first_edge + rng.randrange(8) * 10**6 + rng.randint(-2, 5)),
+            "reported_at": at(microseconds=first_edge + offset),
         }
-        for number in range(600)
+        for number, offset in enumerate(offsets)
     ]
     expected = []
     for sell in (quote for quote in quotes if quote["bid"] == 0):
@@ -62,5 +65,5 @@ def test_crossed_quotes_agree_with_comparing_all_pairs(spark):
         )
         if matches:
             expected.append((sell["report_id"], len(matches), -matches[0][0], matches[0][1]))
-    found = crossing.crossed_quotes(reports(spark, *quotes), within_seconds=1)
+    found = crossing.crossed_quotes(reports(spark, *quotes).checkpoint(), within_seconds=1)
     assert rows_of(found, "report_id", "match_count", "best_buy", "buy_report_id") == expected
