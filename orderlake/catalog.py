@@ -14,10 +14,11 @@ from orderlake.schemas import (
     TOTALS_COLUMNS,
     pick,
 )
-from orderlake.sources.tables import Table, by_day, by_hash, by_value
+from orderlake.sources.tables import Table, by_day, by_range, by_value
 
-_BY_SYSTEM = by_hash("system_id", buckets=16)
-_BY_REGION = by_value("region_id", "BIGINT")
+# A table is stored by the key that it is looked up or merged by.
+_BY_MARKET = by_range(*MARKET)
+_BY_ORDER = by_range("order_id")
 _BY_DUMP_DAY = by_value("dump_day", "DATE")
 
 # Static data
@@ -39,13 +40,12 @@ STATIC_CHANGES = Table("static_changes", {**_STATIC_ROW, "old_name": "STRING", "
 # Orders
 
 STAGED_ORDERS = Table("orders_raw", ORDER_COLUMNS)
-ORDERS = Table("orders", ORDER_COLUMNS, _BY_SYSTEM, sort_by=("system_id", "type_id"))
+ORDERS = Table("orders", ORDER_COLUMNS, by_range("system_id", "type_id", "id"))
 # The orders table as a merge leaves it. Readers of ORDERS simply do not see the added columns.
 MERGED_ORDERS = Table(
     ORDERS.name,
     {**ORDER_COLUMNS, "stored_id": "BIGINT", "staged_id": "BIGINT", "merge_action": "STRING"},
-    ORDERS.partition,
-    ORDERS.sort_by,
+    ORDERS.layout,
 )
 DUMP_REJECTS = Table("dump_rejects", DUMP_REJECT_COLUMNS, sparse=True)
 DUMP_AUDIT = Table(
@@ -61,7 +61,7 @@ DUMP_AUDIT = Table(
 
 # Summaries
 
-SUMMARY = Table("profit_mv", SUMMARY_COLUMNS, _BY_REGION, sort_by=("system_id", "type_id"))
+SUMMARY = Table("profit_mv", SUMMARY_COLUMNS, _BY_MARKET)
 
 # The tables that a refresh exists to fill, and those in which it accounts for its input.
 MAIN_TABLES = (*STATIC_TABLES, ORDERS, SUMMARY)
@@ -74,16 +74,14 @@ NAMED_SUMMARY = Table(
 )
 DAILY_SUMMARY = Table("daily_summary", {"dump_day": "DATE", **SUMMARY_COLUMNS}, _BY_DUMP_DAY, tuple(MARKET))
 DAILY_REJECTS = Table("daily_rejects", {**DUMP_REJECT_COLUMNS, **pick(DUMP_LINE_COLUMNS, "dump_day")}, _BY_DUMP_DAY)
-SIDE_TOTALS = Table(
-    "side_totals", {**pick(ORDER_COLUMNS, *MARKET, "bid"), **TOTALS_COLUMNS}, by_hash("region_id", buckets=8)
-)
+SIDE_TOTALS = Table("side_totals", {**pick(ORDER_COLUMNS, *MARKET, "bid"), **TOTALS_COLUMNS}, _BY_MARKET)
 
 # Tables built from the report feed
 
 ORDER_SIGHTINGS = Table(
     "order_sightings",
     pick(REPORT_COLUMNS, "order_id", "reported_at", "report_id", "price", "vol_remain"),
-    sort_by=("order_id",),
+    by_range("order_id", "report_id"),
 )
 ORDER_VERSIONS = Table(
     "order_versions",
@@ -95,8 +93,7 @@ ORDER_VERSIONS = Table(
         "valid_from": "TIMESTAMP_NTZ",
         "valid_to": "TIMESTAMP_NTZ",
     },
-    by_day("valid_from"),
-    sort_by=("order_id", "version_no"),
+    by_range("order_id", "version_no"),
 )
 ORDER_SKETCHES = Table(
     "order_sketches",
@@ -106,10 +103,8 @@ ORDER_SKETCHES = Table(
 CURRENT_ORDERS = Table(
     "current_orders",
     pick(REPORT_COLUMNS, "order_id", "report_id", *REPORT_CONTENT, "reported_at"),
-    by_day("reported_at"),
-    sort_by=("order_id",),
+    _BY_ORDER,
 )
-PENDING_ORDER_CHANGES = Table("pending_order_changes", CURRENT_ORDERS.columns)
 HOURLY_PRICES = Table(
     "hourly_prices",
     {"hour_start": "TIMESTAMP_NTZ", **pick(REPORT_COLUMNS, *REGIONAL_SIDE), **TOTALS_COLUMNS, "avg_price": "DOUBLE"},
@@ -124,12 +119,12 @@ BARGAIN_ALERTS = Table(
         "buyer_system_id": "BIGINT",
         "unit_profit": PRICE,
     },
-    sparse=True,
+    _BY_ORDER,
 )
 QUOTES = Table(
     "quotes",
-    pick(REPORT_COLUMNS, "report_id", *REGIONAL_SIDE, "price", "reported_at"),
-    by_day("reported_at"),
+    {"hour": "BIGINT", **pick(REPORT_COLUMNS, "report_id", *REGIONAL_SIDE, "price", "reported_at")},
+    by_range("hour", *REGIONAL_BOOK, "report_id"),
 )
 CROSSED_QUOTES = Table(
     "crossed_quotes",
@@ -139,7 +134,7 @@ CROSSED_QUOTES = Table(
         "best_buy": PRICE,
         "buy_report_id": "BIGINT",
     },
-    by_day("reported_at"),
+    by_range("report_id"),
 )
 COVERAGE_SPANS = Table(
     "coverage_spans",

@@ -104,6 +104,36 @@ def load_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
+def split_tallies() -> list[Column]:
+    """For parsed lines that are not numbered: how many of a split are of each sort, and the first id of each."""
+    is_accepted = F.col("reason").isNull()
+    sorts = {"accepted": is_accepted, "rejected": ~is_accepted & ~text.is_blank(F.col("line"))}
+    counts = [F.count_if(is_of_sort).alias(sort) for sort, is_of_sort in sorts.items()]
+    firsts = [F.min(F.when(is_of_sort, F.col("line_id"))).alias(f"first_{sort}") for sort, is_of_sort in sorts.items()]
+    return counts + firsts
+
+
+def audit_of_splits(splits: DataFrame) -> DataFrame:
+    """The ``load_audit`` of files, from their described splits and ``split_tallies``."""
+
+    def but_header(count: str, first: str) -> Column:
+        return F.expr(f"sum({count} - int(first_no = 1 AND {first} <=> first_id))")
+
+    accepted, rejected = but_header("accepted", "first_accepted"), but_header("rejected", "first_rejected")
+    return splits.groupBy("file_name").agg(
+        (accepted + rejected).alias("rows_read"),
+        accepted.alias("rows_accepted"),
+        rejected.alias("rows_rejected"),
+        (but_header("lines", "first_id") - accepted - rejected).alias("blank_lines"),
+    )
+
+
+def orders_of_splits(parsed: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``accepted_orders`` of lines that are not numbered. Only a header that looks like an order is joined."""
+    headers = splits.where("first_no = 1 AND first_accepted = first_id").selectExpr("first_id AS id")
+    return parsed.where("reason IS NULL").selectExpr("line_id AS id", *CONTENT).join(headers, "id", "left_anti")
+
+
 def _plain_number(field: Column, index: Column) -> Column:
     is_checked = index.isin([_STORED_AS.index(name) for name in CONTENT])
     price, integer = text.to_price(field).cast("STRING"), text.to_int(field).cast("STRING")

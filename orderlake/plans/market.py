@@ -1,31 +1,60 @@
 """Jobs for the orders table: load dumps, stage lines, merge a load, look a system up."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake import catalog
+from orderlake.functions.prices import known
 from orderlake.operators import dumps
 from orderlake.operators.dedup import deduplicate
 from orderlake.operators.loads import merge_loads
+from orderlake.schemas import CONTENT
 from orderlake.sources import text_files
-from orderlake.sources.scratch import staging
+from orderlake.sources.scratch import Stage, staging
+from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Snapshot, Transaction
 
+_ID_LIMIT = 2**63
+
 
 def load_dumps(transaction: Transaction, path: str) -> None:
     """Replace the orders with the distinct contents of the CSV dumps at a path.
 
     The dumps are read and parsed once. Rejected lines and counts per file go to tables of their own.
     """
-    scanned = text_files.scan_lines(transaction.spark, path)
+    parsed = dumps.drop_accepted_text(dumps.parse_lines(text_files.scan_lines(transaction.spark, path)))
+    with staging(transaction.spark) as stage:
+        transaction.replace_all(sort_out(stage(parsed), stage))
+
+
+def sort_out(parsed: DataFrame, stage: Stage) -> dict[Table, DataFrame]:
+    """The distinct orders, the rejects and the audit of a written table of scanned and parsed lines."""
+    splits = stage(text_files.describe_splits(parsed, *dumps.split_tallies()))
+    return {
+        catalog.ORDERS: deduplicate(dumps.orders_of_splits(parsed, splits)),
+        catalog.DUMP_REJECTS: dumps.rejected_lines(text_files.number_lines(parsed.where(known("reason")), splits)),
+        catalog.DUMP_AUDIT: dumps.audit_of_splits(splits),
+    }
+
+
+def add_unseen(transaction: Transaction, orders: DataFrame) -> None:
+    """Append those of some distinct orders whose content the orders table lacks.
+
+    Only the ranges of the table that these orders fall in are read. Their ids are kept if they are all above
+    the stored ones, and otherwise moved together to just above them or, failing room there, below.
+    """
     with staging(transaction.spark) as stage:
-        lines = text_files.number_lines(stage(dumps.drop_accepted_text(dumps.parse_lines(scanned))), stage)
-        transaction.replace_all(
-            {
-                catalog.ORDERS: deduplicate(dumps.accepted_orders(lines)),
-                catalog.DUMP_REJECTS: dumps.rejected_lines(lines),
-                catalog.DUMP_AUDIT: dumps.load_audit(lines),
-            }
-        )
+        orders = stage(orders)
+        (first, last), stored = orders.agg(F.min("id"), F.max("id")).first(), transaction.extent(catalog.ORDERS, "id")
+        if first is None:
+            return
+        unseen = transaction.absent(catalog.ORDERS, orders, CONTENT)
+        if stored and first <= stored[1]:
+            start = stored[1] + 1 if stored[1] + 1 + last - first < _ID_LIMIT else stored[0] - 1 - (last - first)
+            if start < -_ID_LIMIT:
+                raise OverflowError("the stored order ids leave no room above or below them")
+            unseen = unseen.withColumn("id", F.col("id") - first + start)
+        transaction.append(catalog.ORDERS, unseen)
 
 
 def stage_lines(transaction: Transaction, lines: DataFrame) -> None:
@@ -39,5 +68,5 @@ def merge_load(transaction: Transaction, staged: DataFrame) -> None:
 
 
 def system_orders(snapshot: Snapshot, system_id: int) -> DataFrame:
-    """One system's stored orders, read from its bucket's folder and there only from pages that hold it."""
-    return snapshot.read_value(catalog.ORDERS, system_id)
+    """One system's stored orders, read from the ranges that it falls in and there only from pages that hold it."""
+    return snapshot.look_up(catalog.ORDERS, system_id=system_id)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from orderlake import catalog
 from orderlake.operators import history
-from orderlake.operators.joins import null_safe_join
 from orderlake.operators.sketches import daily_order_sketches, merge_order_sketches
 from orderlake.sources.scratch import staging
 from orderlake.sources.warehouse import Transaction
@@ -20,11 +19,12 @@ def update_order_versions(transaction: Transaction, reports: DataFrame) -> None:
     is_first_load = not transaction.exists(catalog.ORDER_SIGHTINGS)
     transaction.append(catalog.ORDER_SIGHTINGS, history.sightings(reports))
 
-    orders = reports.select("order_id").distinct()
-    known_reports = transaction.read(catalog.ORDER_SIGHTINGS)
+    if is_first_load:
+        transaction.replace(catalog.ORDER_VERSIONS, history.order_versions(transaction.read(catalog.ORDER_SIGHTINGS)))
+        return
     with staging(transaction.spark) as stage:
-        if not is_first_load:
-            known_reports = stage(null_safe_join(known_reports, orders, ["order_id"], "left_semi"))
+        orders = stage(reports.select("order_id").distinct())
+        known_reports = stage(transaction.read_matching(catalog.ORDER_SIGHTINGS, orders))
         transaction.merge(catalog.ORDER_VERSIONS, history.order_versions(known_reports), replacing=orders)
 
 

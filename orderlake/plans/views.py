@@ -1,14 +1,13 @@
 """Jobs for the stored summary: build it, refresh part of it, keep its history, look rows up."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import catalog
 from orderlake.functions.prices import known
 from orderlake.operators import dumps
 from orderlake.operators.dedup import deduplicate
 from orderlake.operators.summary import market_summary
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import MARKET, ORDER_COLUMNS
 from orderlake.sources.dataset import read_table
 from orderlake.sources.scratch import staging
 from orderlake.sources.warehouse import Snapshot, Transaction
@@ -16,10 +15,19 @@ from orderlake.sources.warehouse import Snapshot, Transaction
 
 def build_summary(transaction: Transaction, source: str | None = None) -> None:
     """Replace the summary with that of the warehouse's orders, or of the table with the given name or path."""
-    orders = read_table(transaction.spark, source, ORDER_COLUMNS) if source else transaction.read(catalog.ORDERS)
+    orders = read_orders(transaction.spark, source) if source else transaction.read(catalog.ORDERS)
     transaction.replace(catalog.SUMMARY, market_summary(orders))
 
 
+def read_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The orders in a catalog table or at a path. A path into a warehouse gives that table's published rows."""
+    root, _, name = source.rstrip("/").rpartition("/")
+    for table in (catalog.ORDERS, catalog.STAGED_ORDERS):
+        if root and name == table.name and (snapshot := Snapshot(spark, root)).exists(table):
+            return snapshot.read(table)
+    return read_table(spark, source, ORDER_COLUMNS)
+
+
 def refresh_systems(transaction: Transaction, staged: DataFrame) -> None:
     """Replace the summary rows of the systems that a staged load covers. No other system is recomputed."""
     with staging(transaction.spark) as stage:
@@ -45,9 +53,6 @@ def load_days(transaction: Transaction, lines: DataFrame) -> None:
 def lookup(
     snapshot: Snapshot, region_id: int, system_id: int | None = None, type_id: int | None = None
 ) -> DataFrame:
-    """A region's summary rows, optionally for one system, one item or both. Other regions are not read."""
-    rows = snapshot.read_value(catalog.SUMMARY, region_id)
-    for column, value in (("system_id", system_id), ("type_id", type_id)):
-        if value is not None:
-            rows = rows.where(F.col(column) == value)
-    return rows
+    """A region's summary rows, optionally for one system, one item or both, from the ranges that hold them."""
+    values = dict(zip(MARKET, (region_id, system_id, type_id)))
+    return snapshot.look_up(catalog.SUMMARY, **{name: value for name, value in values.items() if value is not None})

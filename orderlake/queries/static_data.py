@@ -11,6 +11,9 @@ from orderlake.sources.dataset import read_input, read_upstream
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.warehouse import Warehouse
 
+# The most lines that a script may hold when it is handed out. A refresh from upstream has no such limit.
+HANDOUT_LINE_LIMITS = {"regions": 10_000_000, "systems": 10_000_000, "types": 1_000_000_000}
+
 _UPSTREAM_ROWS = """
 SELECT 'regions' AS table_name, region_id AS id, NULL::BIGINT AS region_id, region_name AS name FROM upstream_regions
 UNION ALL SELECT 'systems', system_id, region_id, system_name FROM upstream_systems
@@ -33,8 +36,8 @@ STATIC_LOAD_SQL = sql.LOADED_SCRIPTS
 
 def static_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The script lines that break the statement form, a key or a name's length."""
-    checked = static_data.check_scripts(read_input(spark, data_dir, "script_lines"))
-    return checked.where("problem IS NOT NULL").select("script_name", "line_no", "problem", "id")
+    parsed = static_data.parse_statements(read_input(spark, data_dir, "script_lines"))
+    return static_data.refused_lines(parsed).select("script_name", "line_no", "problem", "id")
 
 
 STATIC_CONSTRAINT_REPORT_SQL = f"""
@@ -63,7 +66,7 @@ SELECT *, if({_IDS_FIT}, 'name_too_long', 'out_of_range') AS problem FROM ({_UPS
 
 def static_script_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the INSERT scripts exported from the upstream tables, read back from their files."""
-    written = static.scan_scripts(spark, _exported(spark, data_dir))
+    written = static.scan_scripts(spark, _exported(spark, data_dir, HANDOUT_LINE_LIMITS))
     return written.selectExpr("script_name", "CAST(regexp_substr(line, '-?[0-9]+') AS BIGINT) AS id", "line")
 
 
@@ -104,9 +107,9 @@ FROM ({sql.LOADED_SCRIPTS}) older FULL JOIN (FROM ({_UPSTREAM_ROWS}) WHERE {_VAL
 """
 
 
-def _exported(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def _exported(spark: SparkSession, data_dir: str, limits: dict[str, int] | None = None) -> dict[str, str]:
     folder = scratch_folder(spark, "export")
-    static.export_scripts(extract_dimensions(spark, data_dir), folder)
+    static.export_scripts(extract_dimensions(spark, data_dir), folder, limits)
     return static.find_scripts(spark, folder)
 
 

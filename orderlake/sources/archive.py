@@ -5,19 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.dumps import DUMP_FIELDS, is_header
+from orderlake.functions.prices import known
+from orderlake.operators.dumps import DUMP_FIELDS
 from orderlake.operators.static_data import NAME_LIMITS
 from orderlake.sources import text_files
+from orderlake.sources.files import Files
 from orderlake.sources.scratch import temporary_folder
 
 
 def restore_dumps(dump_lines: DataFrame, folder: str) -> None:
-    """Write archived dump lines as CSV files in a new folder.
-
-    The lines are cut into files as they lie, each file under its own header, so nothing is shuffled and no
-    task has to write a whole large dump.
-    """
-    text_files.write_with_header(dump_lines.where(~is_header()), folder, ",".join(DUMP_FIELDS))
+    """Write archived dump lines as CSV files in a new folder, each under its own name and with its own first line."""
+    text_files.write_numbered(dump_lines.where(known("line_no")), folder, "file_name", ",".join(DUMP_FIELDS))
 
 
 @contextmanager
@@ -32,6 +30,9 @@ def restored_dumps(dump_lines: DataFrame) -> Iterator[str]:
 def restored_scripts(script_lines: DataFrame) -> Iterator[dict[str, str]]:
     """The paths of three scripts that hold archived script lines, in order, for the length of the block."""
     with temporary_folder(script_lines.sparkSession, "scripts") as folder:
-        paths = {name: f"{folder}/{name}" for name in NAME_LIMITS}
-        text_files.write_scripts(script_lines, paths, order_by=["line_no", "line_id"])
+        text_files.write_numbered(script_lines, folder, "script_name")
+        paths = {name: f"{folder}/script_name={name}" for name in NAME_LIMITS}
+        # A script without lines is empty, not missing.
+        for path in paths.values():
+            Files(script_lines.sparkSession, folder).create_folder(path)
         yield paths

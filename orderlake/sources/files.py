@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``location``. It can remove only the folders that it named itself."""
+    """The file system that holds ``location``. It can remove only what it named itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
@@ -50,7 +50,11 @@ class Files:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        self.move(draft, path)
+        try:
+            self.move(draft, path)
+        except FileExistsError:
+            self._fs.delete(self._path(draft), False)
+            raise
 
     def create_folder(self, folder: str) -> None:
         """Create a folder and its parents."""

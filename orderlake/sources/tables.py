@@ -1,59 +1,115 @@
 """How a stored table is declared: its columns and how its files are laid out."""
 
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.search import count_reached, integers
 from orderlake.functions.times import day_of
 from orderlake.schemas import Columns
 
+# The lowest and highest value of some columns in a folder, and those of each folder of a table.
+Bounds = dict[str, list[int]]
+Folders = dict[str, Bounds]
 
-@dataclass(frozen=True)
-class Partition:
-    """One folder per value of the column ``name``, which ``derive`` computes from the column ``source``.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-    Rows that agree in ``cluster_by`` are written by at most ``writers`` tasks, unless there are so many that
-    Spark splits them further.
-    """
+# In bounds, null counts as the lowest integer.
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """One folder per value of the column ``name``, which ``derive`` computes from the column ``source``."""
 
     name: str
     data_type: str
     source: str
     derive: Callable[[Column], Column]
-    cluster_by: str
-    writers: int = 1
-
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """Rows with the partition column."""
-        return rows.withColumn(self.name, self.derive(F.col(self.source)))
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Rows with the partition column, shuffled for writing."""
-        writer = F.expr(f"pmod(xxhash64(*), {self.writers})") if self.writers > 1 else F.lit(0)
-        salted = self.add_to(rows).withColumn("writer", writer)
+        """Rows with the column that names their folder, shuffled for writing."""
         # Unlike a plain repartition, a rebalance splits a partition that turns out too large.
-        return salted.hint("rebalance", self.cluster_by, "writer").drop("writer")
+        return rows.withColumn(self.name, self.derive(F.col(self.source))).hint("rebalance", self.name)
+
+    def measure(self, written: Callable[[], DataFrame]) -> Folders:
+        """The names of these folders say all that is needed, so they have no bounds."""
+        return {}
+
+    def holding(self, folders: Folders, keys: DataFrame) -> list[str]:
+        """The folders in which rows with these keys can be."""
+        if self.source not in keys.columns:
+            return list(folders)
+        value = F.coalesce(self.derive(F.col(self.source)).cast("STRING"), F.lit(_NULL_FOLDER))
+        # One short row for each folder.
+        values = {row[0] for row in keys.select(value).distinct().collect()}
+        return [folder for folder in folders if folder.rpartition("=")[2] in values]
 
 
-def by_value(column: str, data_type: str) -> Partition:
+@dataclass(frozen=True)
+class Ranges:
+    """One folder for each range of some integer ``columns``, with the bounds of those columns in it.
+
+    Spark sizes the ranges as it does shuffle partitions, so there are more of them the larger the table is. An
+    ordinary value of the first column lies in one or two, and a frequent one is divided by the next columns.
+    """
+
+    columns: tuple[str, ...]
+    name: ClassVar[str] = "range"
+    data_type: ClassVar[str] = "INT"
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Rows with the column that names their folder, shuffled for writing."""
+        return rows.repartitionByRange(*self.columns).withColumn(self.name, F.spark_partition_id())
+
+    def measure(self, written: Callable[[], DataFrame]) -> Folders:
+        """The bounds of each folder that was just written."""
+        bounds = (F.array(F.min(_ordinal(name)), F.max(_ordinal(name))) for name in self.columns)
+        ranges = written().groupBy(self.name).agg(*bounds).collect()
+        return {f"{self.name}={number}": dict(zip(self.columns, ends)) for number, *ends in ranges}
+
+    def holding(self, folders: Folders, keys: DataFrame) -> list[str]:
+        """The folders whose bounds hold a key's value in each bounded column that the keys have."""
+        cuts = {
+            name: sorted({cut for bounds in folders.values() for cut in (bounds[name][0], bounds[name][1] + 1)})
+            for name in self.columns
+            if name in keys.columns
+        }
+        if not cuts:
+            return list(folders)
+        # The stretches between cuts that hold a key: at most two numbers for each folder and column.
+        places = (count_reached(_ordinal(name), integers(filter(_HIGHEST.__ge__, cuts[name]))) for name in cuts)
+        taken = dict(zip(cuts, map(sorted, keys.agg(*map(F.collect_set, places)).first())))
+
+        def has_key(name: str, ends: list[int]) -> bool:
+            first, last = (bisect_right(cuts[name], end) for end in ends)
+            return bisect_left(taken[name], first) < bisect_right(taken[name], last)
+
+        return [folder for folder, bounds in folders.items() if all(has_key(name, bounds[name]) for name in cuts)]
+
+
+def by_value(column: str, data_type: str) -> Partitions:
     """A folder for each value of a column that has few."""
-    return Partition(column, data_type, column, lambda value: value, cluster_by=column)
+    return Partitions(column, data_type, column, lambda value: value)
 
 
-def by_day(time: str) -> Partition:
+def by_day(time: str) -> Partitions:
     """A folder for each date of a timestamp, so that recent changes leave older folders alone."""
-    return Partition(f"{time}_day", "DATE", time, day_of, cluster_by=f"{time}_day")
+    return Partitions(f"{time}_day", "DATE", time, day_of)
 
 
-def by_hash(id_column: str, buckets: int) -> Partition:
-    """A fixed number of folders for an id that has too many values to give each its own."""
+def by_range(*columns: str) -> Ranges:
+    """Folders of consecutive keys, so that a lookup or a merge by key touches few of them."""
+    return Ranges(columns)
 
-    def bucket(value: Column) -> Column:
-        return F.pmod(F.hash(value.cast("BIGINT")), F.lit(buckets))
 
-    return Partition(f"{id_column}_bucket", "INT", id_column, bucket, cluster_by=id_column, writers=16)
+def may_hold(bounds: Bounds, values: Mapping[str, int]) -> bool:
+    """Whether a folder with these bounds can have a row with these values."""
+    return all(low <= values.get(name, low) <= high for name, (low, high) in bounds.items())
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,7 +121,7 @@ class Table:
 
     name: str
     columns: Columns
-    partition: Partition | None = None
+    layout: Partitions | Ranges | None = None
     sort_by: tuple[str, ...] = ()
     sparse: bool = False
 
@@ -74,14 +130,16 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write rows to a new folder in this table's layout."""
-        rows = self.conform(rows)
-        folders = []
-        if self.partition:
-            rows = self.partition.distribute(rows)
-            folders = [self.partition.name]
+        """Write rows to a new folder in this table's layout. Ranges are sorted by their columns first."""
+        rows, folders = self.conform(rows), []
+        if self.layout:
+            rows, folders = self.layout.distribute(rows), [self.layout.name]
         elif self.sparse:
             rows = rows.hint("rebalance")
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+        if order := (self.layout.columns if isinstance(self.layout, Ranges) else ()) + self.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *order)
         rows.write.partitionBy(*folders).parquet(folder)
+
+
+def _ordinal(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("BIGINT"), F.lit(_LOWEST))

@@ -3,10 +3,12 @@
 Published files are never changed. Every write goes to a new folder, and then a small numbered commit file
 lists the folders that make up each table. A job that stops before its commit has changed nothing, and a
 reader that started before a commit keeps its old files. One job writes to a warehouse at a time.
+
+A plain Parquet read of a table's folder fails, rather than adding up its old and current versions.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,11 @@ from orderlake.schemas import ddl
 from orderlake.sources.files import Files
 from orderlake.sources.parallel import for_each
 from orderlake.sources.scratch import scratch_folder
-from orderlake.sources.tables import Table
+from orderlake.sources.tables import Folders, Table, may_hold
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers skip a folder whose name begins with an underscore, and stumble over the notice beside it.
+_VERSIONS = "_versions"
+_NOTICE = "READ-THIS-TABLE-THROUGH-ITS-WAREHOUSE.txt"
 
 
 class MissingTableError(LookupError):
@@ -37,7 +41,7 @@ class Snapshot:
         commit = json.loads(self._files.read_text(latest)) if latest else {}
         self.version: int = commit.get("version", 0)
         self.stream_batches: dict[str, int] = commit.get("stream_batches", {})
-        self._folders: dict[str, list[str]] = commit.get("folders", {})
+        self._folders: dict[str, Folders] = commit.get("folders", {})
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been built, even if it is empty."""
@@ -47,17 +51,29 @@ class Snapshot:
         """All rows of a table."""
         return self._scan(table, self._folders_of(table)).select(*table.columns)
 
-    def read_value(self, table: Table, value: object) -> DataFrame:
-        """The rows with one value in the column that the table is partitioned on, from their folder alone."""
-        partition, folders = table.partition, self._folders_of(table)
-        if partition.name == partition.source:
-            folders = _with_values(folders, {str(value)})
-        wanted = (F.col(partition.name) == partition.derive(F.lit(value))) & (F.col(partition.source) == value)
-        return self._scan(table, folders).where(wanted).select(*table.columns)
+    def look_up(self, table: Table, **values: int) -> DataFrame:
+        """The rows with given values in some columns, from just the folders whose bounds allow them."""
+        rows = self._scan(table, [name for name, bounds in self._folders_of(table).items() if may_hold(bounds, values)])
+        for column, value in values.items():
+            rows = rows.where(F.col(column) == value)
+        return rows.select(*table.columns)
+
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that equal one of ``keys`` in its columns, from just the folders in which they can be.
+
+        Null equals null, and a table not yet built counts as empty. ``keys`` is used twice, so stage it.
+        """
+        rows = self._scan(table, self._folders_holding(table, keys)).select(*table.columns)
+        return null_safe_join(rows, keys, keys.columns, "left_semi")
+
+    def absent(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of some staged rows whose keys no row of the table has."""
+        return null_safe_join(rows, self.read_matching(table, rows.select(*keys)).select(*keys), keys, "left_anti")
 
-    def read_partitions(self, table: Table, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions in which ``keys`` can be. A table not yet built counts as empty."""
-        return self._scan(table, self._folders_holding(table, keys)).select(*table.columns)
+    def extent(self, table: Table, column: str) -> tuple[int, int] | None:
+        """The lowest and highest value of a column that bounds a table's ranges, or None without rows."""
+        ends = [end for bounds in self._folders_of(table).values() for end in bounds[column]]
+        return (min(ends), max(ends)) if ends else None
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Let Spark SQL read, by name, those of the tables that exist."""
@@ -66,35 +82,31 @@ class Snapshot:
 
     def superseded_folders(self) -> list[str]:
         """Folders that this snapshot does not use, for a retention policy to expire."""
-        used = {f"{self._root}/{name}/{folder}" for name, folders in self._folders.items() for folder in folders}
-        parents = {f"{self._root}/{name}" for name in self._folders} | {path.rpartition("/")[0] for path in used}
+        bases = {self._base(name): folders for name, folders in self._folders.items()}
+        used = {f"{base}/{folder}" for base, folders in bases.items() for folder in folders}
+        parents = {*bases, *(path.rpartition("/")[0] for path in used)}
         present = {f"{parent}/{name}" for parent in parents for name in self._files.subfolders(parent)}
         return sorted(present - used - parents)
 
-    def _folders_of(self, table: Table) -> list[str]:
+    def _base(self, table_name: str) -> str:
+        return f"{self._root}/{table_name}/{_VERSIONS}"
+
+    def _folders_of(self, table: Table) -> Folders:
         if not self.exists(table):
             raise MissingTableError(f"there is no {table.name} table in {self._root}")
         return self._folders[table.name]
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        folders, partition = self._folders.get(table.name, []), table.partition
-        if not folders or not partition:
-            return folders
-        if partition.source in keys.columns:
-            located = partition.add_to(keys)
-        else:
-            located = null_safe_join(self._scan(table, folders), keys, keys.columns, "left_semi")
-        value = F.coalesce(F.col(partition.name).cast("STRING"), F.lit(_NULL_PARTITION))
-        # One short row for each partition folder.
-        return _with_values(folders, {row[0] for row in located.select(value).distinct().collect()})
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        folders = self._folders.get(table.name, {})
+        return table.layout.holding(folders, keys) if folders and table.layout else list(folders)
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         columns = dict(table.columns)
-        if table.partition:
-            columns[table.partition.name] = table.partition.data_type
+        if table.layout:
+            columns[table.layout.name] = table.layout.data_type
         if not folders:
             return self.spark.createDataFrame([], ddl(columns)).limit(0)
-        base = f"{self._root}/{table.name}"
+        base = self._base(table.name)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
@@ -104,7 +116,7 @@ class Transaction(Snapshot):
 
     def create(self, table: Table) -> None:
         """Create a table without rows, unless it exists."""
-        self._folders.setdefault(table.name, [])
+        self._folders.setdefault(table.name, {})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Create a table or replace all its rows."""
@@ -121,10 +133,10 @@ class Transaction(Snapshot):
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame) -> None:
         """Delete the stored rows that equal a row of ``replacing`` in its columns, then add ``rows``.
 
-        Only the partitions in which something is deleted are rewritten.
+        Only the folders that can hold a row to delete are read and rewritten.
         """
         touched = self._folders_holding(table, replacing)
-        whole_partitions = table.partition is not None and replacing.columns == [table.partition.name]
+        whole_partitions = table.layout is not None and replacing.columns == [table.layout.name]
         if touched and not whole_partitions:
             kept = null_safe_join(self._scan(table, touched), replacing, replacing.columns, "left_anti")
             rows = table.conform(kept).unionByName(table.conform(rows))
@@ -140,10 +152,6 @@ class Transaction(Snapshot):
         touched = self._folders_holding(table, rows if reach is None else reach)
         self._swap(table, touched, merged(rows.unionByName(self._scan(table, touched).select(rows.columns))))
 
-    def clear(self, table: Table) -> None:
-        """Leave a table without rows."""
-        self._folders[table.name] = []
-
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have left in small files."""
         self.replace(table, self.read(table))
@@ -152,21 +160,33 @@ class Transaction(Snapshot):
         """Publish the changes. Fails if another job has committed since this one began."""
         version = self.version + 1
         commit = {"version": version, "stream_batches": self.stream_batches, "folders": self._folders}
-        self._files.create_file(f"{self._root}/_commits/{version:012d}.json", json.dumps(commit, indent=1).encode())
+        try:
+            self._files.create_file(f"{self._root}/_commits/{version:012d}.json", json.dumps(commit).encode())
+        except FileExistsError:
+            # After any other failure the commit may have gone through, so its folders must stay.
+            self.abandon()
+            raise
 
     def abandon(self) -> None:
         """Remove the unpublished folders that this transaction wrote."""
         self._files.remove_own_folders()
 
     def _swap(self, table: Table, old_folders: list[str], rows: DataFrame) -> None:
-        kept = sorted(set(self._folders.get(table.name, [])) - set(old_folders))
-        self._folders[table.name] = kept + self._write(table, rows)
+        folders = self._folders.get(table.name, {})
+        kept = {name: folders[name] for name in sorted(folders.keys() - old_folders)}
+        self._folders[table.name] = kept | self._write(table, rows)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self._files.new_folder(f"{self._root}/{table.name}", "load=v")
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
+        folder = self._files.new_folder(self._base(table.name), "load=v")
         table.write(rows, folder)
+        if not self._files.exists(notice := f"{self._root}/{table.name}/{_NOTICE}"):
+            self._files.create_file(notice, b"The files in _commits beside this folder say which version is current.\n")
         load = folder.rpartition("/")[2]
-        return [f"{load}/{name}" for name in self._files.subfolders(folder)] if table.partition else [load]
+        if not table.layout:
+            return {load: {}}
+        names = self._files.subfolders(folder)
+        bounds = table.layout.measure(lambda: self._scan(table, [load])) if names else {}
+        return {f"{load}/{name}": bounds.get(name, {}) for name in names}
 
 
 class Warehouse:
@@ -204,7 +224,3 @@ class Warehouse:
             transaction.abandon()
             raise
         transaction.commit()
-
-
-def _with_values(partition_folders: list[str], values: set[str]) -> list[str]:
-    return [folder for folder in partition_folders if folder.rpartition("=")[2] in values]

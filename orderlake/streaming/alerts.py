@@ -1,4 +1,4 @@
-"""Streaming jobs that spot sell orders which a buyer outbids."""
+"""Streaming jobs that spot sell orders which a buyer outbids. Their stored tables are their only state."""
 
 from datetime import timedelta
 
@@ -7,64 +7,62 @@ from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.functions.prices import is_buy, is_offer, is_sell, known
-from orderlake.functions.times import day_of
+from orderlake.functions.times import HOUR_SECONDS, time_slot
 from orderlake.operators import crossing
 from orderlake.operators.books import offers
-from orderlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_within
 from orderlake.operators.trades import best_systems
 from orderlake.schemas import REGIONAL_BOOK, REPORT_COLUMNS, pick
 from orderlake.sources.scratch import materialize, staging
 from orderlake.sources.warehouse import Transaction
-from orderlake.streaming.job import StreamJob, first_sightings
+from orderlake.streaming.job import StreamJob
 
 
 def bargain_alerts(stored_orders: DataFrame) -> StreamJob:
-    """From order reports, alert once per order and price that is below its region's best stored buy price."""
+    """From order reports, alert once per order and price that is below its region's best stored buy price.
+
+    A report is judged against the buyers that the job has when the report arrives. So after a restart with
+    other buyers, an offer that was no bargain before raises an alert when it is next reported.
+    """
     best_buyers = best_systems(offers(stored_orders).where(is_buy()), REGIONAL_BOOK)
     buyers = materialize(best_buyers.selectExpr(*REGIONAL_BOOK, "price AS best_buy", "system_id AS buyer_system_id"))
-    buyer_count, offer = buyers.count(), ["order_id", *REGIONAL_BOOK, "price"]
-
-    def bargains(sells: DataFrame) -> DataFrame:
-        return sells.join(broadcast_within(buyer_count)(buyers), REGIONAL_BOOK).where("price < best_buy")
+    table, offer = catalog.BARGAIN_ALERTS, ["order_id", *REGIONAL_BOOK, "price"]
 
     def changes(reports: DataFrame) -> DataFrame:
-        sells = reports.where(is_sell() & is_offer("vol_remain") & known(*offer))
-        # Screening keeps the state small, but a stream has no adaptive execution to split a shuffled hot book.
-        if buyer_count <= BROADCAST_ROW_LIMIT:
-            sells = bargains(sells)
-        return first_sightings(sells, offer)
+        return reports.where(is_sell() & is_offer("vol_remain") & known(*offer)).select(offer)
 
-    def apply(transaction: Transaction, new: DataFrame) -> None:
-        alerts = bargains(new).withColumn("unit_profit", F.col("best_buy") - F.col("price"))
-        transaction.append(catalog.BARGAIN_ALERTS, alerts)
+    def bargains(sells: DataFrame) -> DataFrame:
+        return sells.distinct().join(buyers, REGIONAL_BOOK).where("price < best_buy")
+
+    def apply(transaction: Transaction, sells: DataFrame) -> None:
+        with staging(transaction.spark) as stage:
+            alerts = transaction.absent(table, stage(bargains(sells)), offer)
+            transaction.append(table, alerts.withColumn("unit_profit", F.col("best_buy") - F.col("price")))
 
-    columns = pick(REPORT_COLUMNS, *offer, "bid", "vol_remain")
-    return StreamJob("bargain_alerts", columns, [catalog.BARGAIN_ALERTS], changes, apply)
+    return StreamJob("bargain_alerts", pick(REPORT_COLUMNS, *offer, "bid", "vol_remain"), [table], changes, apply)
 
 
 def crossed_quotes(within_seconds: int = 600) -> StreamJob:
     """From order reports, keep for each sell report the dearer buy reports seen at about the same time.
 
     Each batch works out again the matches of just the sells near a new quote, from the stored quotes of the
-    days concerned. Those quotes are the only state that the job needs.
+    hours and books concerned.
     """
-    reach = F.lit(timedelta(seconds=3 * within_seconds))
+    time, reach = F.col("reported_at"), F.lit(timedelta(seconds=3 * within_seconds))
 
     def changes(reports: DataFrame) -> DataFrame:
-        return reports.where(is_offer("vol_remain") & known(*crossing.QUOTE)).select(crossing.QUOTE)
+        quotes = reports.where(is_offer("vol_remain") & known(*crossing.QUOTE))
+        return quotes.select(time_slot(time, HOUR_SECONDS).alias("hour"), *crossing.QUOTE)
 
     def apply(transaction: Transaction, new: DataFrame) -> None:
         # A sell in the slot beside a new quote is up to two slots from it, and its buys one slot further.
-        time = F.col("reported_at")
-        spans = new.select(day_of(time - reach).alias("first"), day_of(time + reach).alias("last")).distinct()
-        days = spans.selectExpr("explode(sequence(first, last)) AS reported_at")
-        earlier = transaction.read_partitions(catalog.QUOTES, days).withColumn("is_new", F.lit(False))
-        quotes = earlier.unionByName(new.withColumn("is_new", F.lit(True)))
+        hours = F.sequence(time_slot(time - reach, HOUR_SECONDS), time_slot(time + reach, HOUR_SECONDS))
         with staging(transaction.spark) as stage:
+            touched = stage(new.select(F.explode(hours).alias("hour"), *REGIONAL_BOOK).distinct())
+            earlier = transaction.read_matching(catalog.QUOTES, touched).withColumn("is_new", F.lit(False))
+            quotes = earlier.unionByName(new.withColumn("is_new", F.lit(True)))
             candidates = stage(crossing.crossing_candidates(quotes, within_seconds, F.col("is_new")))
             matches = stage(crossing.crossed_quotes(candidates, within_seconds))
-            revised = matches.select("report_id", "reported_at")
-            transaction.merge(catalog.CROSSED_QUOTES, matches, replacing=revised)
+            transaction.merge(catalog.CROSSED_QUOTES, matches, replacing=matches.select("report_id"))
         transaction.append(catalog.QUOTES, new)
 
     columns = pick(REPORT_COLUMNS, *crossing.QUOTE, "vol_remain")

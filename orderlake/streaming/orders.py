@@ -1,4 +1,8 @@
-"""Streaming jobs that keep tables of orders current."""
+"""Streaming jobs that keep tables of orders current.
+
+Both dump jobs check contents against the stored orders, not against stream state, so either can carry on from
+a table that a refresh or the other has filled.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,87 +10,62 @@ from pyspark.sql import functions as F
 from orderlake import catalog
 from orderlake.functions.prices import known
 from orderlake.operators import dumps
-from orderlake.operators.dedup import deduplicate
 from orderlake.operators.history import latest_reports
-from orderlake.schemas import CONTENT, DUMP_LINE_COLUMNS, DUMP_REJECT_COLUMNS
+from orderlake.plans import market
+from orderlake.schemas import CONTENT, DUMP_LINE_COLUMNS
+from orderlake.sources.parallel import for_each
 from orderlake.sources.scratch import staging
-from orderlake.sources.text_files import SPLIT_LINE_COLUMNS, number_lines, with_scan_position
-from orderlake.sources.warehouse import Snapshot, Transaction
-from orderlake.streaming.job import StreamJob, first_sightings
+from orderlake.sources.text_files import SPLIT_LINE_COLUMNS, with_line_ids
+from orderlake.sources.warehouse import Transaction
+from orderlake.streaming.job import StreamJob
 
 
 def dump_ingest() -> StreamJob:
-    """From numbered dump lines, add each unseen content to the orders and each bad line to the rejects.
+    """From numbered dump lines, add each unseen content to the orders and each bad line once to the rejects.
 
-    An order's id is that of the line that brought its content first.
+    An order's id is that of the line that brought its content first, unless the table has ids as high as that.
     """
 
     def changes(lines: DataFrame) -> DataFrame:
-        reject = F.when(known("reason"), F.struct(*DUMP_REJECT_COLUMNS))
-        parsed = dumps.parse_lines(lines.where(dumps.is_data())).withColumn("reject", reject)
-        return first_sightings(parsed, [*CONTENT, "reject"], F.min("line_id").alias("id"))
+        return dumps.drop_accepted_text(dumps.parse_lines(lines))
 
-    def apply(transaction: Transaction, new: DataFrame) -> None:
-        transaction.append(catalog.ORDERS, new.where(~known("reject")))
-        transaction.append(catalog.DUMP_REJECTS, new.where(known("reject")).select("reject.*"))
+    def apply(transaction: Transaction, parsed: DataFrame) -> None:
+        market.add_unseen(transaction, dumps.accepted_orders(parsed).groupBy(CONTENT).agg(F.min("id").alias("id")))
+        with staging(transaction.spark) as stage:
+            rejects = stage(dumps.rejected_lines(parsed).distinct())
+            transaction.append(catalog.DUMP_REJECTS, transaction.absent(catalog.DUMP_REJECTS, rejects, rejects.columns))
 
     return StreamJob("dump_ingest", DUMP_LINE_COLUMNS, [catalog.ORDERS, catalog.DUMP_REJECTS], changes, apply)
 
 
 def dump_file_ingest() -> StreamJob:
-    """The same for raw CSV files from ``inbox.watch_text``, which also adds to the audit of lines per file.
-
-    Contents are checked against the stored orders, not against stream state. That costs a scan of the orders
-    for each batch, but lets the job carry on from a table that a refresh has built.
-    """
+    """The same for raw CSV files from ``inbox.watch_text``, which also adds to the audit of lines per file."""
 
     def parse(lines: DataFrame) -> DataFrame:
-        return dumps.drop_accepted_text(dumps.parse_lines(with_scan_position(lines)))
+        return dumps.drop_accepted_text(dumps.parse_lines(with_line_ids(lines)))
 
     def apply(transaction: Transaction, parsed: DataFrame) -> None:
-        stored = transaction.read(catalog.ORDERS)
-        highest_id = stored.agg(F.max("id")).first()[0] or 0
         with staging(transaction.spark) as stage:
-            lines = number_lines(parsed, stage)
-            unseen = deduplicate(dumps.accepted_orders(lines)).join(stored, CONTENT, "left_anti")
-            transaction.append(catalog.ORDERS, unseen.withColumn("id", F.col("id") + highest_id))
-            transaction.append(catalog.DUMP_REJECTS, dumps.rejected_lines(lines))
-            transaction.append(catalog.DUMP_AUDIT, dumps.load_audit(lines))
+            additions = market.sort_out(parsed, stage)
+            market.add_unseen(transaction, additions.pop(catalog.ORDERS))
+            for_each(transaction.spark, transaction.append, additions.keys(), additions.values())
 
     tables = [catalog.ORDERS, catalog.DUMP_REJECTS, catalog.DUMP_AUDIT]
     return StreamJob("dump_file_ingest", SPLIT_LINE_COLUMNS, tables, lambda lines: lines, apply, prepare=parse)
 
 
-def order_upsert(merge_share: float = 0.1) -> StreamJob:
+def order_upsert() -> StreamJob:
     """From order reports, keep each order's latest report for as long as it has volume left.
 
-    The state also remembers the latest report of a deleted order, so an older one cannot bring it back.
-
-    Changed orders lie all over the table, so a merge rewrites much of it. Small batches are therefore stored
-    as pending changes until they come to ``merge_share`` of the table. ``current_orders`` includes them.
+    Every batch is merged at once into the ranges of orders that it touches. The state also remembers the latest
+    report of a deleted order, so an older one cannot bring it back.
     """
-    table, pending = catalog.CURRENT_ORDERS, catalog.PENDING_ORDER_CHANGES
+    table = catalog.CURRENT_ORDERS
 
     def changes(reports: DataFrame) -> DataFrame:
         return latest_reports(reports.where(known("reported_at")))
 
     def apply(transaction: Transaction, latest: DataFrame) -> None:
-        waiting = transaction.read(pending).unionByName(latest)
-        if waiting.count() < merge_share * transaction.read(table).count():
-            transaction.append(pending, latest)
-        else:
-            transaction.merge(table, _still_open(waiting), replacing=waiting.select("order_id"))
-            transaction.clear(pending)
-
-    return StreamJob("order_upsert", table.columns, [table, pending], changes, apply)
-
-
-def current_orders(snapshot: Snapshot) -> DataFrame:
-    """The orders that ``order_upsert`` keeps, as of its latest batch."""
-    pending = snapshot.read(catalog.PENDING_ORDER_CHANGES)
-    unchanged = snapshot.read(catalog.CURRENT_ORDERS).join(pending, "order_id", "left_anti")
-    return unchanged.unionByName(_still_open(pending))
-
+        transaction.merge(table, latest.where("vol_remain > 0"), replacing=latest.select("order_id"))
 
-def _still_open(reports: DataFrame) -> DataFrame:
-    return latest_reports(reports).where("vol_remain > 0")
+    return StreamJob("order_upsert", table.columns, [table], changes, apply)

@@ -1,10 +1,11 @@
 """Streaming jobs that keep summaries current.
 
 The stream's state only tells new rows from repeats. Each batch of new rows is totalled and combined with
-the stored partitions that it falls in, so nothing is ever summarised twice.
+the stored totals that it adds to, so nothing is ever summarised twice.
 """
 
 from datetime import timedelta
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from orderlake import catalog
 from orderlake.functions.prices import has_side, is_offer, known
 from orderlake.functions.times import HOUR_SECONDS, hour_start
 from orderlake.operators import history, summary
-from orderlake.operators.joins import null_safe_join
 from orderlake.schemas import CONTENT, CONTENT_COLUMNS, MARKET, REGIONAL_SIDE, REPORT_COLUMNS, pick
+from orderlake.sources.parallel import for_each
+from orderlake.sources.scratch import staging
 from orderlake.sources.warehouse import Transaction
 from orderlake.streaming.job import StreamJob, first_sightings
 
@@ -25,15 +27,12 @@ def market_summary() -> StreamJob:
     def changes(orders: DataFrame) -> DataFrame:
         return first_sightings(orders.where(known(*MARKET) & has_side()), CONTENT)
 
-    def add_up(sides: DataFrame) -> DataFrame:
-        return summary.combine_totals(sides, [*MARKET, "bid"])
-
     def apply(transaction: Transaction, new: DataFrame) -> None:
-        transaction.combine(catalog.SIDE_TOTALS, summary.side_totals(new), add_up)
-        regions = new.select("region_id").distinct()
-        sides = transaction.read_partitions(catalog.SIDE_TOTALS, regions)
-        changed = null_safe_join(sides, regions, ["region_id"], "left_semi")
-        transaction.merge(catalog.SUMMARY, summary.summary_of_sides(changed), replacing=regions)
+        stored = transaction.read_matching(catalog.SIDE_TOTALS, new.select(MARKET).distinct())
+        with staging(transaction.spark) as stage:
+            sides = stage(summary.combine_totals(summary.side_totals(new).unionByName(stored), [*MARKET, "bid"]))
+            revised = {catalog.SIDE_TOTALS: sides, catalog.SUMMARY: summary.summary_of_sides(sides)}
+            for_each(transaction.spark, transaction.merge, revised, revised.values(), repeat(sides.select(MARKET)))
 
     return StreamJob("market_summary", CONTENT_COLUMNS, [catalog.SUMMARY, catalog.SIDE_TOTALS], changes, apply)
 

@@ -1,11 +1,16 @@
 """The plans keep the properties that matter at scale."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from orderlake.operators import crossing
 from orderlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_within, null_safe_join
 from orderlake.queries import books, dedup, dumps, history, lookups, quality, summaries, trades
+from tests.builders import at, reports
 
 
 def final_plan(frame):
@@ -48,10 +53,22 @@ def test_filters_and_columns_reach_the_scan(spark, small_data, configure):
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    [(lookups.system_orders_lookup, "system_id_bucket"), (lookups.summary_lookup_region_item, "region_id")],
+    [(lookups.system_orders_lookup, "system_id"), (lookups.summary_lookup_region_item, "region_id")],
 )
-def test_lookups_read_one_partition(spark, small_data, query, column):
-    assert re.search(rf"PartitionFilters: \[[^\]]*\({column}#\d+L? = \d+\)", final_plan(query(spark, small_data)))
+def test_lookups_read_few_of_the_ranges_and_filter_in_the_scan(spark, medium_data, configure, query, column):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    found = query(spark, medium_data)
+    assert f"EqualTo({column}," in final_plan(found)
+    files = [Path(urlparse(file).path) for file in found.inputFiles()]
+    (wanted,) = {row[column] for row in found.collect()}
+    assert all(wanted in pq.ParquetFile(file).read()[column].to_pylist() for file in files)
+    assert len(files) < len(list(files[0].parents[1].glob("range=*")))
+
+
+def test_a_hot_books_time_slot_is_spread_over_price_bands_and_legs(spark):
+    quotes = ({"bid": n % 2, "price": 1 + n % 701, "reported_at": at(seconds=n % 300)} for n in range(3_000))
+    plan = final_plan(crossing.crossed_quotes(reports(spark, *quotes).checkpoint(), within_seconds=600))
+    assert all(re.search(rf"Exchange hashpartitioning\([^)]*{piece}#", plan) for piece in ("band", "leg"))
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Streaming results do not depend on batch cuts, arrival order or restarts."""
 
+from collections import defaultdict
 from dataclasses import replace
 from itertools import count
 
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from orderlake import catalog
 from orderlake.plans import refresh
 from orderlake.queries import dumps, shared_sql, streams
+from orderlake.schemas import DUMP_LINE_COLUMNS, ddl
 from orderlake.sources.dataset import read_input
-from orderlake.sources.warehouse import Transaction
+from orderlake.sources.warehouse import Snapshot, Transaction
 from orderlake.streaming import alerts, orders, summaries
 from orderlake.streaming.inbox import replay, watch, watch_text
+from tests import builders
 from tests.builders import at, reports, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -31,6 +34,33 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+@pytest.fixture
+def scanned_ranges(configure, monkeypatch):
+    """Have even small tables written in eight ranges, and note which ranges of each table are read."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scanned, scan = defaultdict(set), Snapshot._scan
+
+    def noting(snapshot, table, folders):
+        scanned[table].update(folder for folder in folders if "range=" in folder)
+        return scan(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "_scan", noting)
+    return scanned
+
+
+def run_batch(job, warehouse, rows, batch_id=0):
+    job.commit_batch(warehouse, job.changes(rows), batch_id)
+
+
+def dump_lines(spark, *systems_and_prices):
+    # The lines are made up for the test.
+    rows = [
+        (number, "dump.csv", None, number, f"1,1,{system},100,34,0,{price},1,1")
+        for number, (system, price) in enumerate(systems_and_prices, start=2)
+    ]
+    return spark.createDataFrame(rows, ddl(DUMP_LINE_COLUMNS))
+
+
 @pytest.mark.parametrize(
     "name", ["profit_view", "order_upsert", "hourly_prices", "bargain_alerts", "crossed_quotes", "coverage_spans"]
 )
@@ -71,17 +101,58 @@ def test_dump_files_are_added_to_the_orders_of_a_refresh(spark, warehouse, tmp_p
     assert rows_of(warehouse.read(catalog.DUMP_AUDIT), "rows_read") == [(10,), (21,), (26,)]
 
 
-@pytest.mark.parametrize("merge_share", [0, 3], ids=["merged at once", "left pending"])
-def test_only_a_newer_report_brings_a_filled_order_back(warehouse, deliver, merge_share):
+@pytest.mark.parametrize("stored_id", [2, 2**63 - 1])
+def test_dump_lines_are_added_to_stored_orders_under_unused_ids(spark, warehouse, stored_id):
+    warehouse.replace(catalog.ORDERS, builders.orders(spark, {"id": stored_id}, {"id": 3, "price": 6}))
+    run_batch(orders.dump_ingest(), warehouse, dump_lines(spark, *((10, price) for price in (7, 8, 5, 8))))
+    stored = rows_of(warehouse.read(catalog.ORDERS), "price", "id")
+    assert stored[:2] == [(5, stored_id), (6, 3)] and [price for price, _ in stored] == [5, 6, 7, 8]
+    assert len({order_id for _, order_id in stored}) == 4
+
+
+def test_a_small_batch_of_lines_reads_one_range_of_the_orders(spark, warehouse, scanned_ranges):
+    warehouse.replace(catalog.ORDERS, builders.orders(spark, *({"system_id": system} for system in range(80))))
+    run_batch(orders.dump_ingest(), warehouse, dump_lines(spark, (33, 5), (33, 6)))
+    assert len(scanned_ranges[catalog.ORDERS]) == 1
+    assert warehouse.read(catalog.ORDERS).count() == 81 and warehouse.snapshot().superseded_folders() == []
+
+
+def test_a_small_batch_of_reports_shows_at_once_and_rewrites_one_range(warehouse, deliver, scanned_ranges):
+    deliver(orders.order_upsert(), *({"order_id": order} for order in range(80)))
+    deliver(orders.order_upsert(), {"order_id": 33, "vol_remain": 0}, {"order_id": 500})
+    assert len(scanned_ranges[catalog.CURRENT_ORDERS]) == len(warehouse.snapshot().superseded_folders()) == 1
+    stored = rows_of(warehouse.read(catalog.CURRENT_ORDERS), "order_id")
+    assert stored == [(order,) for order in [*range(80), 500] if order != 33]
+
+
+def test_one_new_order_rewrites_one_range_of_the_summary(spark, warehouse, scanned_ranges):
+    markets = ({"system_id": system, "bid": bid} for system in range(80) for bid in (0, 1))
+    run_batch(summaries.market_summary(), warehouse, builders.orders(spark, *markets))
+    run_batch(summaries.market_summary(), warehouse, builders.orders(spark, {"system_id": 33, "volume": 4}), 1)
+    assert len(scanned_ranges[catalog.SUMMARY]) == len(scanned_ranges[catalog.SIDE_TOTALS]) == 1
+    assert len(warehouse.snapshot().superseded_folders()) == 2
+    volumes = rows_of(warehouse.read(catalog.SUMMARY), "system_id", "sell_volume")
+    assert volumes == [(system, 5 if system == 33 else 1) for system in range(80)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["buyers broadcast", "buyers shuffled"])
+def test_an_offer_alerts_once_when_it_first_is_a_bargain(spark, warehouse, deliver, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    for best_buy in (5, 6, 7):
+        job = alerts.bargain_alerts(builders.orders(spark, {"bid": 1, "price": best_buy}))
+        deliver(job, {"price": 4}, {"price": 5}, {"price": 5})
+    assert rows_of(warehouse.read(catalog.BARGAIN_ALERTS), "price", "best_buy") == [(4, 5), (5, 6)]
+
+
+def test_only_a_newer_report_brings_a_filled_order_back(warehouse, deliver):
     def volumes_after(day, volume):
-        deliver(orders.order_upsert(merge_share), {"reported_at": at(days=day), "vol_remain": volume})
-        return rows_of(orders.current_orders(warehouse.snapshot()), "vol_remain")
+        deliver(orders.order_upsert(), {"reported_at": at(days=day), "vol_remain": volume})
+        return rows_of(warehouse.read(catalog.CURRENT_ORDERS), "vol_remain")
 
     assert volumes_after(day=0, volume=9) == [(9,)]
     assert volumes_after(day=2, volume=0) == []
     assert volumes_after(day=1, volume=5) == []
     assert volumes_after(day=3, volume=4) == [(4,)]
-    assert warehouse.read(catalog.PENDING_ORDER_CHANGES).isEmpty()
 
 
 def test_a_late_report_joins_two_spans(warehouse, deliver):

@@ -4,15 +4,16 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from orderlake.schemas import ddl
 from orderlake.sources import scratch
-from orderlake.sources.tables import Table, by_hash, by_value
+from orderlake.sources.tables import Table, by_range, by_value
 from orderlake.sources.warehouse import MissingTableError
 from tests.builders import rows_of
 
 COLUMNS = {"key": "BIGINT", "area": "BIGINT", "note": "STRING"}
 PLAIN = Table("plain", COLUMNS)
 BY_AREA = Table("by_area", COLUMNS, by_value("area", "BIGINT"))
-BY_KEY = Table("by_key", COLUMNS, by_hash("key", buckets=4), sort_by=("key",))
+BY_KEY = Table("by_key", COLUMNS, by_range("key", "area"))
 
 each_layout = pytest.mark.parametrize("table", [PLAIN, BY_AREA, BY_KEY], ids=lambda table: table.name)
 
@@ -43,7 +44,7 @@ def test_merge_leaves_the_files_of_other_partitions_alone(spark, warehouse):
     warehouse.replace(BY_AREA, frame(spark, (1, 1, "old"), (2, 2, "old")))
     before = set(warehouse.read(BY_AREA).inputFiles())
     with warehouse.transaction() as transaction:
-        transaction.merge(BY_AREA, frame(spark, (1, 1, "new")), replacing=spark.range(1, 2).toDF("key"))
+        transaction.merge(BY_AREA, frame(spark, (1, 1, "new")), replacing=frame(spark, (1, 1, "old")))
     (kept,) = before & set(warehouse.read(BY_AREA).inputFiles())
     assert "area=2" in kept
     (superseded,) = warehouse.snapshot().superseded_folders()
@@ -56,7 +57,38 @@ def test_a_hot_key_is_written_by_several_tasks_as_sorted_files(spark, warehouse,
     warehouse.replace(BY_KEY, rows)
     files = [pq.read_table(urlparse(file).path)["key"].to_pylist() for file in warehouse.read(BY_KEY).inputFiles()]
     assert all(keys == sorted(keys) and keys.count(50) < 1_500 for keys in files)
-    assert warehouse.snapshot().read_value(BY_KEY, 50).count() == 3_060
+    assert warehouse.snapshot().look_up(BY_KEY, key=50).count() == 3_060
+    assert all(1 <= len(warehouse.snapshot().look_up(BY_KEY, key=key).inputFiles()) <= 2 for key in range(0, 100, 7))
+
+
+def test_a_larger_table_has_more_ranges(spark, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": "40"})
+
+    def ranges_for(rows):
+        warehouse.replace(BY_KEY, spark.range(rows).selectExpr("id AS key", "xxhash64(id) AS area", "'' AS note"))
+        return len(warehouse.read(BY_KEY).inputFiles())
+
+    assert 1 == ranges_for(100) < ranges_for(20_000) < ranges_for(100_000)
+
+
+def test_keys_are_found_at_the_ends_of_ranges_and_of_the_integers(spark, warehouse):
+    ranges = [[None, 3], [7, 7], [10, 20], [2**63 - 1]]
+    with warehouse.transaction() as transaction:
+        for keys in ranges:
+            transaction.append(BY_KEY, spark.createDataFrame([(key, 1, "") for key in keys], ddl(COLUMNS)))
+    for keys, folders in (([None], 1), ([3, 10], 2), ([4, 6, 8, 21], 0), ([7, 15], 2), ([20, 2**63 - 1], 2)):
+        found = warehouse.snapshot().read_matching(BY_KEY, spark.createDataFrame(zip(keys), "key BIGINT"))
+        assert rows_of(found, "key") == [(key,) for stored in ranges for key in stored if key in keys]
+        assert len(found.inputFiles()) == folders
+
+
+@each_layout
+def test_a_plain_read_fails_rather_than_adding_up_versions(spark, warehouse, table):
+    for note in ("old", "new"):
+        warehouse.replace(table, frame(spark, (1, 1, note)))
+    for reader in (spark.read, spark.read.schema(ddl(COLUMNS)), spark.read.option("recursiveFileLookup", True)):
+        with pytest.raises(Exception, match="THROUGH-ITS-WAREHOUSE"):
+            reader.parquet(f"{warehouse.root}/{table.name}").collect()
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
@@ -92,6 +124,7 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
         slower.replace(PLAIN, frame(spark, (1, 1, "slower")))
         warehouse.replace(PLAIN, frame(spark, (1, 1, "faster")))
     assert rows_of(warehouse.read(PLAIN), "note") == [("faster",)]
+    assert warehouse.snapshot().superseded_folders() == []
 
 
 def test_reading_an_unbuilt_table_fails_clearly(warehouse):
