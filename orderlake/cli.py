@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, query it with SQL, or copy it to a database."""
+"""The command line: refresh a warehouse or a database, query or copy the tables, or export scripts."""
 
 import argparse
 import logging
@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from orderlake import catalog
-from orderlake.plans import refresh, relational, static
+from orderlake.operators.static_data import upstream_rows
+from orderlake.plans import refresh, relational, static, views
 from orderlake.session import build_session
 from orderlake.sources.database import Database
+from orderlake.sources.dataset import read_upstream
 from orderlake.sources.warehouse import MissingTableError, Warehouse
 
 PASSWORD_VARIABLE = "ORDERLAKE_JDBC_PASSWORD"
@@ -30,12 +32,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
     parser = _parser()
     options = parser.parse_intermixed_args(argv)
-    has_work = refresh.select_stages(options.words) or options.sql or options.jdbc_url
-    if "help" in options.words or not has_work:
+    uses_warehouse = refresh.select_stages(options.words) or options.sql
+    if "help" in options.words or not (uses_warehouse or options.jdbc_url or options.export or _uses_database(options)):
         parser.print_help()
         return 0
-    if not options.warehouse:
+    if not options.warehouse and (uses_warehouse or options.jdbc_url and not _uses_database(options)):
         parser.error("--warehouse is required")
+    if _uses_database(options) and not options.jdbc_url:
+        parser.error("--jdbc-url is required")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orderlake").setLevel(logging.INFO)
@@ -47,16 +51,36 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _uses_database(options: argparse.Namespace) -> bool:
+    """Whether the database is to be worked in or read from, rather than filled from the warehouse."""
+    return bool(options.jdbc_load or options.jdbc_views or options.export and not options.upstream)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    login = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    database = Database(spark, options.jdbc_url, {key: value for key, value in login.items() if value is not None})
+    if options.export:
+        if options.upstream:
+            upstream = read_upstream(spark, options.upstream)
+        else:
+            upstream = relational.read_upstream(database, options.upstream_schema)
+        static.export_scripts(upstream_rows(*upstream), options.export)
+    if options.warehouse:
+        _run_in_warehouse(spark, options, database)
+    if options.jdbc_load:
+        relational.refresh_database(database, views.read_orders(spark, options.jdbc_load))
+    elif options.jdbc_views:
+        relational.build_summary(database)
+
+
+def _run_in_warehouse(spark: SparkSession, options: argparse.Namespace, database: Database) -> None:
     scripts = static.find_scripts(spark, options.scripts)
     locations = refresh.Locations(options.warehouse, options.dumps, scripts, options.orders)
     refresh.run(spark, options.words, locations, refresh.reject_limit(options.max_rejects))
 
     snapshot = Warehouse(spark, options.warehouse).snapshot()
-    if options.jdbc_url:
-        login = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-        given = {key: value for key, value in login.items() if value is not None}
-        relational.publish(snapshot, Database(spark, options.jdbc_url, given))
+    if options.jdbc_url and not _uses_database(options):
+        relational.publish(snapshot, database)
     if options.sql:
         snapshot.create_views(catalog.MAIN_TABLES + catalog.AUDIT_TABLES)
         result = spark.sql(options.sql)
@@ -78,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--orders", help="table name or Parquet path for views to read instead of the warehouse")
     parser.add_argument("--sql", help="then run this query over the tables and show its first rows")
     parser.add_argument("--output", help="write the whole result of --sql to this new Parquet folder instead")
-    parser.add_argument("--jdbc-url", help="then copy the tables to this database and index them")
+    parser.add_argument("--export", help="first write the upstream tables as INSERT scripts to this folder")
+    parser.add_argument("--upstream", help="dataset folder for --export to read instead of the database")
+    parser.add_argument("--upstream-schema", help="database schema that holds the upstream tables")
+    parser.add_argument("--jdbc-url", help="a database; the tables are copied to it unless another option uses it")
+    parser.add_argument("--jdbc-load", help="rebuild the database's orders and summary from this table or path")
+    parser.add_argument("--jdbc-views", action="store_true", help="rebuild the database's summary from its orders")
     parser.add_argument("--jdbc-user", help=f"database user; the password is read from {PASSWORD_VARIABLE}")
     return parser

@@ -1,5 +1,6 @@
 """Jobs that update stored tables can be repeated, and touch only what they should."""
 
+from contextlib import closing
 from datetime import date
 
 import pytest
@@ -8,9 +9,11 @@ from orderlake import catalog
 from orderlake.operators.summary import market_summary
 from orderlake.plans import market, relational, static, views
 from orderlake.plans.reports import update_order_versions
+from orderlake.queries import static_data
 from orderlake.schemas import DUMP_LINE_COLUMNS, ddl
 from orderlake.sources.database import Database, embedded_database
 from tests.builders import at, orders, reports, rows_of
+from tests.comparison import assert_matches_sql
 
 
 def apply(warehouse, job, *arguments):
@@ -71,6 +74,24 @@ def test_late_reports_split_and_correct_versions(spark, warehouse):
     assert versions_after({"report_id": 4, "reported_at": at(days=1)}) == [(1, 5, None)]
 
 
+def test_a_late_report_rewrites_one_range_of_the_versions(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    apply(warehouse, update_order_versions, reports(spark, *({"order_id": order} for order in range(80))))
+    before = set(warehouse.read(catalog.ORDER_VERSIONS).inputFiles())
+    late = reports(spark, {"report_id": 99, "order_id": 33, "price": 4, "reported_at": at(days=-9)})
+    assert len(warehouse.snapshot().read_matching(catalog.ORDER_SIGHTINGS, late.select("order_id")).inputFiles()) == 1
+    apply(warehouse, update_order_versions, late)
+    versions = warehouse.read(catalog.ORDER_VERSIONS)
+    assert len(before) == 8 and len(before - set(versions.inputFiles())) == 1 and versions.count() == 81
+
+
+def test_a_refresh_from_upstream_ignores_the_limits_of_handed_out_scripts(spark, small_data, monkeypatch):
+    monkeypatch.setattr(static_data, "HANDOUT_LINE_LIMITS", {"regions": 2, "systems": 2, "types": 2})
+    assert static_data.static_script_export(spark, small_data).count() == 6
+    refreshed = static_data.static_refresh_from_upstream(spark, small_data)
+    assert_matches_sql(refreshed, small_data, static_data.STATIC_REFRESH_FROM_UPSTREAM_SQL)
+
+
 def test_an_export_replaces_the_one_before_and_keeps_the_lowest_ids(spark, tmp_path):
     static.export_scripts(static_rows(spark, ("systems", 1, 1, "Old")), str(tmp_path))
     regions = [("regions", key, None, "R") for key in (900, -3, 40, 7)]
@@ -124,3 +145,37 @@ def test_a_database_table_outlasts_a_load_that_breaks_its_key(spark):
         with pytest.raises(ValueError, match="not unique in id"):
             database.replace(catalog.ORDERS, orders(spark, {"id": 5}, {"id": 5}), key=["id"])
         assert rows_of(database.read(catalog.ORDERS, split_by="id"), "id") == [(1,)]
+
+
+def test_a_database_table_comes_back_if_its_replacement_cannot_be_renamed(spark, monkeypatch):
+    rename, renamed = Database._rename, []
+
+    def fail_the_second(database, name, new_name):
+        renamed.append(name)
+        if len(renamed) == 2:
+            raise OSError("connection lost")
+        rename(database, name, new_name)
+
+    with embedded_database(spark) as database:
+        database.replace(catalog.ORDERS, orders(spark, {}))
+        monkeypatch.setattr(Database, "_rename", fail_the_second)
+        with pytest.raises(OSError, match="connection lost"):
+            database.replace(catalog.ORDERS, orders(spark, {"id": 5}))
+        assert rows_of(database.read(catalog.ORDERS, split_by="id"), "id") == [(1,)]
+
+
+def test_database_tables_have_declared_types_keys_and_indexes(spark, warehouse):
+    def listed(results, column):
+        return [results.getString(column) for _ in iter(results.next, False)]
+
+    names = [(1, "😀" * 64), (2, None)]
+    warehouse.replace(catalog.REGIONS, spark.createDataFrame(names, "id BIGINT, name STRING"))
+    with embedded_database(spark) as database, closing(database.connect()) as connection:
+        relational.publish(warehouse.snapshot(), database)
+        schema = connection.getMetaData()
+        assert listed(schema.getColumns(None, None, "REGIONS", None), "TYPE_NAME") == ["BIGINT", "VARCHAR"]
+        assert listed(schema.getPrimaryKeys(None, None, "REGIONS"), "COLUMN_NAME") == ["id"]
+        assert rows_of(database.read(catalog.REGIONS, split_by="id")) == names
+        with database.staged(catalog.STAGED_ORDERS, orders(spark, {}, {"id": 1}), split_by="id") as staged:
+            assert listed(schema.getIndexInfo(None, None, "ORDERS_RAW", False, True), "COLUMN_NAME") == ["id"]
+            assert staged.count() == 2

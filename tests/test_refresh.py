@@ -4,10 +4,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import catalog, cli
+from orderlake.operators import dumps
 from orderlake.plans import market, refresh, static, views
+from orderlake.sources.archive import restored_dumps
 from orderlake.sources.database import embedded_database
+from orderlake.sources.dataset import read_input
 from orderlake.sources.scratch import scratch_root
 from orderlake.sources.warehouse import MissingTableError
 from tests.builders import orders, rows_of
@@ -108,6 +112,23 @@ def test_views_can_read_orders_from_a_catalog_table(spark, warehouse, locations)
     assert rows_of(warehouse.read(catalog.SUMMARY), "max_buy", "min_sell") == [(4.0, 5.0)]
 
 
+def test_views_reads_only_the_published_orders_at_a_warehouse_path(spark, warehouse, locations):
+    places = ["--warehouse", warehouse.root, "--dumps", locations.dumps]
+    assert cli.main(["market", *places]) == cli.main(["market", *places]) == 0
+    assert cli.main(["views", *places, "--orders", f"{warehouse.root}/orders/"]) == 0
+    assert rows_of(warehouse.read(catalog.SUMMARY)) == SUMMARY
+
+
+def test_rejects_and_audit_of_restored_dumps_cite_the_source_files(spark, warehouse, small_data):
+    lines = read_input(spark, small_data, "dump_lines")
+    with restored_dumps(lines) as folder:
+        refresh.run(spark, ["market"], refresh.Locations(warehouse.root, folder))
+    source = F.url_decode(F.url_decode(F.regexp_extract("file_name", "file_name=([^/]*)", 1)))
+    for table, expected in ((catalog.DUMP_REJECTS, dumps.rejected_lines), (catalog.DUMP_AUDIT, dumps.load_audit)):
+        stored = warehouse.read(table).withColumn("file_name", source).drop("line_id")
+        assert rows_of(stored) == rows_of(expected(dumps.parse_lines(lines)).drop("line_id"))
+
+
 def test_a_dump_with_only_a_header_gives_empty_tables(spark, warehouse, locations):
     Path(locations.dumps).write_text(DUMP.splitlines()[1])
     refresh.run(spark, ["market", "views"], locations)
@@ -150,3 +171,32 @@ def test_the_command_line_refreshes_publishes_and_queries(spark, warehouse, loca
         assert rows_of(database.read(catalog.SUMMARY, split_by="region_id")) == SUMMARY
         assert rows_of(database.read(catalog.REGIONS, split_by="id")) == [(1, "North Reach"), (2, None)]
     assert "|North Reach|150" in capsys.readouterr().out
+
+
+def test_the_command_line_refreshes_and_summarises_orders_in_a_database(spark, tmp_path):
+    orders(spark, {}, {}, {"bid": 1, "price": 4}).write.parquet(str(tmp_path / "load"))
+    with embedded_database(spark) as database:
+        assert cli.main(["--jdbc-url", database.url, "--jdbc-load", str(tmp_path / "load")]) == 0
+        assert rows_of(database.read(catalog.SUMMARY, split_by="type_id"), "max_buy", "sell_volume") == [(4.0, 1)]
+        database._execute('UPDATE orders SET "volume" = 8')
+        assert cli.main(["--jdbc-url", database.url, "--jdbc-views"]) == 0
+        assert rows_of(database.read(catalog.SUMMARY, split_by="type_id"), "max_buy", "sell_volume") == [(4.0, 8)]
+
+
+def test_the_command_line_exports_and_loads_the_upstream_tables_of_a_database(spark, warehouse, tmp_path):
+    tables = {
+        "mapRegions (regionID INT, regionName VARCHAR(99))": "(1, 'North')",
+        "mapSolarSystems (regionID INT, solarSystemID INT, solarSystemName VARCHAR(99))": "(1, 10, 'Hub')",
+        "invTypes (typeID INT, typeName VARCHAR(99), marketGroupID INT)": "(35, 'Miner''s', 2), (36, 'Wreck', NULL)",
+    }
+    export = ["--export", str(tmp_path / "export"), "--scripts", str(tmp_path / "export"), "--upstream-schema", "up"]
+    with embedded_database(spark) as database:
+        for definition, rows in tables.items():
+            database._execute(f"CREATE TABLE up.{definition}")
+            database._execute(f"INSERT INTO up.{definition.split()[0]} VALUES {rows}")
+        assert cli.main(["static", "--warehouse", warehouse.root, "--jdbc-url", database.url, *export]) == 0
+    assert rows_of(static.read_static(warehouse.snapshot())) == [
+        ("regions", 1, None, "North"),
+        ("systems", 10, 1, "Hub"),
+        ("types", 35, None, "Miner's"),
+    ]
