@@ -149,7 +149,7 @@ class JaccardJoin:
 
         ``reach`` is the size of the largest set that the shingles from this one on could still link with.
         """
-        heads = sets.selectExpr("set_id", "size", "head", "size(shingles) AS shared", "size - size(shingles) AS oddness")
+        heads = sets.selectExpr("*", "size(shingles) AS shared", "size - size(shingles) AS oddness")
         common = ("set_id", "size", "oddness")
 
         def reach(overlap: str) -> str:

@@ -218,7 +218,8 @@ def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     if len(probes) and len(entries):
         entries = entries.sort_by("cell")
         ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"], -1)
-        for query_id, query, wanted in zip(probes["query_id"].to_numpy(), _matrix(probes["query"], -1), probes["cells"]):
+        queries = _matrix(probes["query"], -1)
+        for query_id, query, wanted in zip(probes["query_id"].to_numpy(), queries, probes["cells"]):
             starts, ends = (np.searchsorted(cells, wanted.values.to_numpy(), side) for side in ("left", "right"))
             rows = ranges(starts, ends - starts)
             rows = rows[ids[rows] != query_id]

@@ -18,8 +18,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running sums or maxima of an array of numbers from zero up, found by doubling the distance covered."""
 
     def widen(partial: Column, level: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - distance), F.lit(0))))
+        back = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - back), F.lit(0))))
 
     def scan(numbers: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1)).cast("INT")), numbers, widen)

@@ -98,7 +98,9 @@ class UrlModel:
         return scored.withColumn("block_chance", self.calibration.probability(F.col("log_ratio")))
 
 
-def fit(urls: DataFrame, is_rejected: Column, order: int = 5, min_count: int = 20, max_grams: int = 300_000) -> UrlModel:
+def fit(
+    urls: DataFrame, is_rejected: Column, order: int = 5, min_count: int = 20, max_grams: int = 300_000
+) -> UrlModel:
     """Count both models over all rows of ``url`` for which ``is_rejected`` is not null.
 
     The models keep the ``max_grams`` most frequent strings, which bounds what every executor gets. A context
@@ -134,7 +136,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"unknown verdicts: {sorted(unknown)}")
     host, path = _host_and_path()
-    ruling = F.lit(None).cast("STRUCT<rule: STRING, verdict: STRING>")
+    no_ruling = F.lit(None).cast("STRUCT<rule: STRING, verdict: STRING>")
     rulings = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
@@ -142,7 +144,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return with_fields(pages.withColumns({"host": host, "path": path}), F.coalesce(*rulings, ruling), ["rule", "verdict"])
+    located = pages.withColumns({"host": host, "path": path})
+    return with_fields(located, F.coalesce(*rulings, no_ruling), ["rule", "verdict"])
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
