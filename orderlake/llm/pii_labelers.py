@@ -39,7 +39,7 @@ CALLING_CODES = "1|3[1-49]|4[13-9]|5[2-7]|61|7|8[126]|91"
 KEY_PREFIXES = "AKIA|AIza|gh[pousr]_|[ps]k[_-]|xox[abp]-"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Finder:
     """Candidates of one kind, and the labelers that speak for or against each.
 
@@ -114,6 +114,7 @@ _DIGIT = "[0-9]"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _SPELLED_AT, _SPELLED_DOT = r"[\[(](?i:at)[\])]", r"(?: ?[\[(](?i:dot)[\])] ?|\.)"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_NO_TITLE = f"(?!(?iu:{_any_of(TITLES)}) )"
 
 _MAIL_VOTES = {
     "gazetteer: mail domain": _looks_like(rf"(?i)\b{_any_of(MAIL_ENDINGS)}\z"),
@@ -192,7 +193,7 @@ FINDERS = (
     Finder(
         "secret",
         _DIGIT,
-        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+",
+        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{12,}+",
         {
             "gazetteer: key prefix": _looks_like(f"^(?:{KEY_PREFIXES})"),
             "context: secret word": _follows("apikey bearer key passwd password secret token", 1),
@@ -220,7 +221,7 @@ FINDERS = (
     Finder(
         "name",
         " ",
-        rf"(?={_CAPITALISED} \p{{Lu}})(?<!\p{{L}})(?!(?iu:{_any_of(TITLES)}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
+        rf"(?={_CAPITALISED} \p{{Lu}})(?<!\p{{L}}){_NO_TITLE}{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+",
         {
             "gazetteer: given name": _holds(GIVEN_NAMES),
             "gazetteer: surname": _holds(SURNAMES),
