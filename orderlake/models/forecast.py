@@ -1,13 +1,14 @@
 """Each item's next daily sell price.
 
-A forecast blends the last price with a trend line through the recent log prices. How fast the line forgets,
+A forecast blends the last price with a trend line through all earlier log prices. How fast the line forgets,
 and how much weight it gets, are learned afresh for every day from the errors on all days before it. So a
 forecast depends on nothing from its own day or later.
 """
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import is_offer, is_sell, known
@@ -20,7 +21,6 @@ from orderlake.sources.scratch import materialize
 DAILY_DISCOUNTS = [0.6, 0.8, 0.9, 1.0]
 TREND_SHARES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
-HISTORY_LENGTH = 21
 # A day with this many reports counts half as much as one with very many.
 HALF_WEIGHT_REPORTS = 3
 # Ridge penalty, in squared days, that flattens a line through few or close points.
@@ -28,6 +28,11 @@ SLOPE_PENALTY = 40.0
 # Prices further apart than this, on the log scale, are taken for a typing error or a scam.
 JUMP = math.log(4.5)
 
+# Log prices are sorted into bands this many to a jump. A line is fitted to the bands within a jump of its anchor.
+_BANDS_PER_JUMP = 2
+# Discounted sums are scaled anew after this many days, before the weights can overflow.
+_EPOCH_DAYS = 365
+
 
 def daily_prices(reports: DataFrame) -> DataFrame:
     """Per item and ``price_day``, the median ``price`` of its distinct sell reports, and their number."""
@@ -74,45 +79,63 @@ def _forecasts(prices: DataFrame) -> DataFrame:
 
 def _trend_lines(prices: DataFrame) -> DataFrame:
     """Per item, day and discount, the ``anchor`` log price and the ``trend_step`` from it to the line."""
-    day = F.unix_date("price_day")
-    point = F.struct(day.alias("day"), F.log("price").alias("level"), "reports")
-    by_day = Window.partitionBy("type_id").orderBy("price_day")
-    target = ["type_id", "price_day", "price", "previous_price", "anchor"]
-    points = (
-        prices.withColumns(
-            {
-                "history": F.collect_list(point).over(by_day.rowsBetween(-HISTORY_LENGTH, -1)),
-                "previous_price": F.lag("price").over(by_day),
-                "previous_day": F.lag(day).over(by_day),
-            }
-        )
-        .where(known("previous_price"))
-        .withColumn("anchor", _anchor(F.col("history")))
-        .select(*target, "previous_day", F.inline("history"))
-        .where(F.abs(F.col("level") - F.col("anchor")) < JUMP)
-        .withColumn("discount", F.explode(F.lit(DAILY_DISCOUNTS)))
+    by_day, day = Window.partitionBy("type_id").orderBy("price_day"), F.unix_date("price_day")
+    days = prices.withColumns(
+        {
+            "x": (day - F.min(day).over(by_day)).cast("DOUBLE"),
+            "y": F.log("price"),
+            "previous_price": F.lag("price").over(by_day),
+            "previous_day": F.lag(day).over(by_day),
+            "anchor": _anchor(by_day),
+        }
     )
-    # Ages are bounded so that weights never underflow to zero.
-    age = F.least(F.col("previous_day") - F.col("day"), F.lit(365))
-    weight = F.pow("discount", age) * F.col("reports") / (F.col("reports") + HALF_WEIGHT_REPORTS)
-    x, y = (F.col("day") - day).cast("DOUBLE"), F.col("level") - F.col("anchor")
-    total = F.sum(weight)
-    mean_x, mean_y = F.sum(weight * x) / total, F.sum(weight * y) / total
-    covariance = F.sum(weight * x * y) - total * mean_x * mean_y
-    slope = covariance / (F.sum(weight * x * x) - total * mean_x * mean_x + SLOPE_PENALTY)
-    return points.groupBy(*target, "discount").agg((mean_y - slope * mean_x).alias("trend_step"))
-
-
-def _anchor(history: Column) -> Column:
-    """The last log price, or the history's weighted median if the last price is a lone jump away from it."""
-
-    def reports_in(points: Column) -> Column:
-        return F.aggregate(points, F.lit(0).cast("BIGINT"), lambda total, point: total + point["reports"])
-
-    def reaches_half(level: Column) -> Column:
-        return 2 * reports_in(F.filter(history, lambda point: point["level"] <= level)) >= reports_in(history)
-
-    levels = history["level"]
-    last, before_last = F.try_element_at(levels, F.lit(-1)), F.try_element_at(levels, F.lit(-2))
-    median = F.array_min(F.filter(levels, reaches_half))
+    # A day is a point for the lines of the bands near its price, and asks for the line of its anchor's band.
+    own, asked = (F.floor(F.col(level) * _BANDS_PER_JUMP / JUMP) for level in ("y", "anchor"))
+    near = F.array(*(own + step for step in range(-_BANDS_PER_JUMP, _BANDS_PER_JUMP + 1)))
+    series = days.withColumn("band", F.explode(F.array_union(near, F.array(asked))))
+    series = series.withColumn("discount", F.explode(F.lit(DAILY_DISCOUNTS)))
+
+    x, y = F.col("x"), F.col("y")
+    weight = F.when(F.array_contains(near, F.col("band")), F.col("reports") / (F.col("reports") + HALF_WEIGHT_REPORTS))
+    factors = {"total": 1, "sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_xy": x * y}
+    terms = {name: weight * factor for name, factor in factors.items()}
+    total, sum_x, sum_y, sum_xx, sum_xy = map(F.col, terms)
+    mean_x, mean_y = F.try_divide(sum_x, total), F.try_divide(sum_y, total)
+    slope = (sum_xy - sum_x * mean_y) / (sum_xx - sum_x * mean_x + SLOPE_PENALTY)
+    step = F.coalesce(mean_y + slope * (x - mean_x) - F.col("anchor"), F.lit(0.0)).alias("trend_step")
+    lines = _discounted_sums(series, ["type_id", "band", "discount"], terms).where(F.col("band") == asked)
+    return lines.select("type_id", "price_day", "price", "previous_price", "anchor", "discount", step)
+
+
+def _discounted_sums(series: DataFrame, keys: list[str], terms: Mapping[str, Column]) -> DataFrame:
+    """Add the sum of each term over all earlier days, discounted to the row's ``previous_day``.
+
+    These are running sums of terms that are scaled to the start of their epoch, plus a total for each past epoch.
+    """
+    day = F.unix_date("price_day")
+    series = series.withColumn("epoch", day - F.pmod(day, F.lit(_EPOCH_DAYS)))
+    sums = {name: F.sum(term * F.pow("discount", F.col("epoch") - day)) for name, term in terms.items()}
+    epoch = Window.partitionBy(*keys, "epoch")
+    earlier_days = epoch.orderBy("price_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_epochs = Window.partitionBy(keys).orderBy("epoch").rangeBetween(Window.unboundedPreceding, -1)
+
+    def summed(frame: WindowSpec) -> Column:
+        return F.struct("epoch", *(total.over(frame).alias(name) for name, total in sums.items()))
+
+    def discounted(name: str) -> Column:
+        scaled = f"part.{name} * pow(discount, previous_day - part.epoch)"
+        return F.expr(f"aggregate(parts, 0D, (so_far, part) -> so_far + coalesce({scaled}, 0))")
+
+    series = series.withColumns({"running": summed(earlier_days), "whole": summed(epoch)})
+    series = series.withColumn("parts", F.array_append(F.collect_set("whole").over(earlier_epochs), F.col("running")))
+    return series.withColumns({name: discounted(name) for name in terms})
+
+
+def _anchor(by_day: WindowSpec) -> Column:
+    """The last log price, or the weighted median of all earlier ones if the last is a lone jump away from it."""
+    level, earlier = F.log("price"), by_day.rowsBetween(Window.unboundedPreceding, -1)
+    last, before_last = F.lag(level).over(by_day), F.lag(level, 2).over(by_day)
+    # An odd total weight keeps the median from falling between two prices.
+    weight = 2 * F.coalesce("reports", F.lit(0)) + (F.row_number().over(by_day) == 1).cast("INT")
+    median = F.percentile(level, 0.5, weight).over(earlier)
     return F.when((F.abs(last - before_last) > JUMP) & (F.abs(last - median) > JUMP), median).otherwise(last)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import fmean, median_low, pstdev
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,28 @@ def test_forecast_beats_the_previous_price(spark, large_data):
     assert log_error((row.forecast_price, row.actual_price) for row in found) < baseline
 
 
+def test_forecast_is_close_to_the_previous_price_on_little_data(spark, medium_data):
+    found = models.daily_price_forecast(spark, medium_data).collect()
+    baseline = log_error((row.previous_price, row.actual_price) for row in found)
+    assert log_error((row.forecast_price, row.actual_price) for row in found) <= 1.05 * baseline
+
+
+def test_trend_lines_are_fitted_to_all_earlier_prices_over_many_years(spark):
+    days = np.array([*range(0, 3_000, 11), *range(3_000, 3_400)])
+    levels, counts = 3 + days / 9_000 + 0.1 * np.sin(days), 1 + days % 5
+    rows = [(1, at(days=int(day)).date(), math.exp(y), int(n)) for day, y, n in zip(days, levels, counts)]
+    prices = spark.createDataFrame(rows, "type_id BIGINT, price_day DATE, price DOUBLE, reports BIGINT")
+    lines = rows_of(forecast._trend_lines(prices), "price_day", "discount", "trend_step")
+    assert len(lines) == (len(days) - 1) * len(forecast.DAILY_DISCOUNTS)
+    for price_day, discount, step in lines:
+        x = days - (price_day - at().date()).days
+        x, y, n = x[x < 0], levels[x < 0], counts[x < 0]
+        weights = discount ** (x[-1] - x) * n / (n + forecast.HALF_WEIGHT_REPORTS)
+        mean_x, mean_y = np.average(x, weights=weights), np.average(y, weights=weights)
+        slope = weights @ ((x - mean_x) * y) / (weights @ (x - mean_x) ** 2 + forecast.SLOPE_PENALTY)
+        assert step == pytest.approx(mean_y - slope * mean_x - y[-1], abs=1e-8)
+
+
 def test_forecast_is_the_same_without_its_own_and_later_days(spark, medium_data):
     prices = forecast.daily_prices(read_input(spark, medium_data, "order_reports"))
     day = prices.agg(F.max("price_day")).first()[0] - timedelta(days=3)
