@@ -8,6 +8,7 @@ expression. No text is ever shuffled.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
 from operator import attrgetter
 
@@ -64,7 +65,7 @@ class PiiModel:
         return docs.withColumn("text", masked)
 
     def _spans(self) -> Column:
-        finders = [classifier.finder for classifier in self.classifiers]
+        finders = tuple(classifier.finder for classifier in self.classifiers)
         kinds = F.lit([finder.kind for finder in finders])
         weights = F.lit([classifier.weights.tolist() for classifier in self.classifiers])
 
@@ -85,7 +86,7 @@ class PiiModel:
 
 def fit(docs: DataFrame, finders: Sequence[Finder] = FINDERS) -> PiiModel:
     """Learn from all candidates in ``text``; no labels are needed. Without any, the prior beliefs decide."""
-    candidates = docs.select(F.inline(_candidates(finders)))
+    candidates = docs.select(F.inline(_candidates(tuple(finders))))
     # At most one row for each finder and each combination of its dozen or so flags.
     patterns = sorted(candidates.groupBy("finder", "evidence", "certain").count().collect())
     return PiiModel(
@@ -93,7 +94,8 @@ def fit(docs: DataFrame, finders: Sequence[Finder] = FINDERS) -> PiiModel:
     )
 
 
-def _candidates(finders: Sequence[Finder]) -> Column:
+@cache
+def _candidates(finders: tuple[Finder, ...]) -> Column:
     """The candidates of a text. Bit 0 of ``evidence`` is always set; the votes and the shape features follow."""
     text = F.col("text")
 
