@@ -6,12 +6,9 @@ The unused documents that score best fill the window, and the rest of the one th
 so only the last window of a shard has padding.
 """
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import groupby, pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from orderlake.llm.ragged import Ragged, offsets_of, ranges
 from orderlake.llm.tasks import prepare_workers, text_slices, whole_text
-from orderlake.llm.word_memo import WordMemo
+from orderlake.llm.word_tokenizer import WordTokenizer
 from orderlake.llm.words import Words
 
 ID_BYTES = 4
@@ -65,42 +61,6 @@ class CorpusStatistics:
     total_bytes: int
 
 
-@dataclass(frozen=True)
-class WordTokenizer:
-    """A ``tokenizers`` definition that drops white space, and so can be applied a word at a time."""
-
-    definition: str
-
-    @classmethod
-    def from_file(cls, path: str) -> "WordTokenizer":
-        """Load a definition, and refuse one whose ids depend on the space between words."""
-        tokenizer = cls(Path(path).read_text(encoding="utf-8"))
-        whole, *words = cls(tokenizer.definition)._encode(["One two,\n\t3  four", "One", "two,", "3", "four"])
-        if whole != [token for word in words for token in word]:
-            raise ValueError(f"{path} encodes white space; packing needs a tokenizer that drops it")
-        return tokenizer
-
-    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
-        """The ids of each text, followed by ``end_id``."""
-        words = pc.ascii_split_whitespace(texts)
-        ids = self._memo.join_ids(words.values, words.offsets.to_numpy())
-        offsets = ids.offsets.to_numpy()
-        return Ragged(np.insert(ids.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self.definition)
-
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-
 class Bm25Index:
     """The inverted index of one shard, which scores all its documents for the words of any one of them."""
 

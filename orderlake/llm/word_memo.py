@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _ID_LISTS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 4_096
 
 
 class WordMemo:
@@ -23,8 +23,7 @@ class WordMemo:
             self._forget()
         coded = words.cast(pa.string()).dictionary_encode()
         slots = self._slots(coded.dictionary)
-        ids = self._ids.take(slots).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+        return join_lists(self._ids.take(slots), coded.indices, offsets)
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:
         places = pc.index_in(self._words, value_set=distinct)
@@ -33,10 +32,17 @@ class WordMemo:
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._words) + np.arange(len(missing))
         new = distinct.take(missing)
-        calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(words), _ID_LISTS) for words in calls)])
         self._words = pa.concat_arrays([self._words, new])
         return slots
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+
+def join_lists(lists: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """Join the lists picked, from each offset into the picks to the next."""
+    picked = lists.take(picks)
+    return pa.ListArray.from_arrays(picked.offsets.take(offsets), picked.values)
