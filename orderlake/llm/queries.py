@@ -129,7 +129,7 @@ FROM referred
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed: by its rule, or else by how much it resembles the ruled URLs."""
-    judged = url_filter.judge(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    judged = url_filter.decide(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_chance")
 
 

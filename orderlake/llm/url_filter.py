@@ -148,7 +148,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_fields(located, F.coalesce(*rulings, no_ruling), ["rule", "verdict"])
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
+def decide(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5) -> DataFrame:
     """Give every row a ``verdict``: that of its rule, or else that of models learnt from the ruled URLs.
 
     The columns of ``apply_rules`` and ``UrlModel.score`` are added. A chance above the threshold blocks. Null

@@ -79,12 +79,12 @@ def test_unseen_urls_get_calibrated_chances_from_noisy_labels(spark, max_grams):
 
 def test_every_odd_url_gets_a_verdict_and_rules_come_first(spark):
     urls = [*RULED, *RULED, "http://a.org/" + "x" * 200_000]
-    judged = rows_of(url_filter.judge(pages_of(spark, urls), queries.URL_RULES), "page_id", "verdict", "block_chance")
+    judged = rows_of(url_filter.decide(pages_of(spark, urls), queries.URL_RULES), "page_id", "verdict", "block_chance")
     assert len(judged) == len(urls) and all(0 <= chance <= 1 for *_, chance in judged)
     for (_, verdict, chance), url in zip(judged, urls):
         assert verdict == (RULED.get(url, [None])[-1] or ("block" if chance > 0.5 else "allow"))
-    assert set(rows_of(url_filter.judge(pages_of(spark, RULED), []), "verdict")) == {("allow",)}
-    assert url_filter.judge(pages_of(spark, []), queries.URL_RULES).collect() == []
+    assert set(rows_of(url_filter.decide(pages_of(spark, RULED), []), "verdict")) == {("allow",)}
+    assert url_filter.decide(pages_of(spark, []), queries.URL_RULES).collect() == []
 
 
 def test_the_models_agree_with_the_rules_that_taught_them(spark, large_data):
