@@ -116,9 +116,7 @@ class JaccardJoin:
         If two similar sets each show ``m`` hashes more than they can afford to have alone, their ``m`` lowest
         common hashes show on both sides. The margin of the smallest possible partner counts.
         """
-        holders = outlines.select("set_id", F.explode("lowest").alias("shingle")).groupBy("shingle")
-        holders = holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_id"))
-        unshared = holders.where("set_id = last_id").select("set_id", F.lit(1).alias("unshared"))
+        unshared = linking.unshared_shingles(outlines, "lowest").withColumn("unshared", F.lit(1))
         shown = outlines.where("size > 0").select("set_id", "row_key", "size", F.size("lowest").alias("shown"))
         sets = shown.unionByName(unshared, allowMissingColumns=True).groupBy("set_id")
         sets = sets.agg(

@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.components import component_roots
 from orderlake.llm.tasks import map_texts
 from orderlake.llm.words import shingle_sets
-from orderlake.operators.graphs import connected_components
 from orderlake.operators.joins import broadcast_within, null_safe_join, spread_join
 from orderlake.sources.scratch import Stage, materialize
 
@@ -38,6 +38,13 @@ def load_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("set_id", shingles.alias("shingles"))
 
 
+def unshared_shingles(sets: DataFrame, column: str) -> DataFrame:
+    """A row with its ``set_id`` for each shingle in an array column that no other set has there."""
+    holders = sets.select("set_id", F.explode(column).alias("shingle")).groupBy("shingle")
+    holders = holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_id"))
+    return holders.where("set_id = last_id").select("set_id")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``high, low`` whose exact ``jaccard`` similarity reaches a percentage.
 
@@ -66,18 +73,23 @@ def linked_groups(entries: DataFrame, sets: DataFrame, percent: int, support: Co
     for the pair. A pair is verified if its support over all buckets adds up to 1.
     """
     entries = entries.withColumn("root", F.col("set_id"))
-    allowance = _PAIRS_PER_ENTRY * entries.count()
+    entry_count = entries.count()
     preference = F.shiftleft(F.col("oddness").cast("BIGINT"), 32) + F.shiftrightunsigned("set_id", 32)
-    groups, backlog = None, []
+    groups, backlog = entries.select("set_id", "root").limit(0), []
+
+    def merged(pairs: DataFrame, pair_bound: int) -> DataFrame:
+        edges = verified(pairs, sets, percent).select("high", "low").union(groups)
+        return component_roots(edges, pair_bound + groups.count(), stage).toDF("set_id", "root")
+
     for attempt in count():
-        groups = _merged(groups, verified(_pivot_pairs(entries, preference), sets, percent))
+        groups = merged(_pivot_pairs(entries, preference), entry_count)
         entries = stage(_in_mixed_buckets(_with_roots(entries.drop("root", "majority", "members"), groups)))
         backlog.append(entries.where("root != majority").agg(F.sum("members")).first()[0] or 0)
         has_stalled = len(backlog) > 2 and 2 * backlog[-1] > backlog[-3]
-        if backlog[-1] <= allowance or has_stalled:
+        if backlog[-1] <= _PAIRS_PER_ENTRY * entry_count or has_stalled:
             break
         preference = F.xxhash64("set_id", F.lit(attempt))
-    return _merged(groups, verified(_open_pairs(entries, support), sets, percent)) if backlog[-1] else groups
+    return merged(_open_pairs(entries, support), backlog[-1]) if backlog[-1] else groups
 
 
 def with_lowest_ids(members: DataFrame, groups: DataFrame, name: str) -> DataFrame:
@@ -112,13 +124,6 @@ def _pivot_pairs(entries: DataFrame, preference: Column) -> DataFrame:
     return strangers.selectExpr("pivot AS high", "set_id AS low").distinct()
 
 
-def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    edges = links.selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
-    if groups is not None:
-        edges = edges.unionByName(groups.toDF("high", "low"))
-    return connected_components(edges).toDF("set_id", "root")
-
-
 def _with_roots(rows: DataFrame, groups: DataFrame) -> DataFrame:
     groups = broadcast_within(groups.count())(groups)
     return rows.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -127,9 +132,9 @@ def _with_roots(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
     """The entries of buckets with several groups, with the bucket's ``members`` and its ``majority`` group."""
     shares = entries.groupBy("bucket", "root").count()
-    buckets = shares.groupBy("bucket").agg(
-        F.max_by("root", "count").alias("majority"), F.sum("count").alias("members"), F.count("*").alias("groups")
-    )
+    # Ties are decided by the root, so that a task that runs again names the same majority.
+    majority = F.expr("max_by(root, shiftleft(count, 24) + shiftrightunsigned(root, 40)) AS majority")
+    buckets = shares.groupBy("bucket").agg(majority, F.sum("count").alias("members"), F.count("*").alias("groups"))
     return null_safe_join(entries, buckets.where("groups > 1").drop("groups"), ["bucket"])
 
 

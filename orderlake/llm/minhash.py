@@ -102,13 +102,16 @@ class MinHash:
         shared = bands.groupBy("bucket").agg(F.expr("min(set_id) < max(set_id) AS is_shared")).where("is_shared")
         meeting = null_safe_join(bands, shared, ["bucket"], "left_semi")
         meeting = meeting.groupBy("set_id").agg(F.collect_set("bucket").alias("buckets"))
-        traits = filled.groupBy("set_id").agg(*(F.min(name).alias(name) for name in ("row_key", "front", "back")))
-        candidates = stage(meeting.join(traits, "set_id"))
+        traits = (F.min(name).alias(name) for name in ("row_key", "size", "front", "back"))
+        candidates = stage(meeting.join(filled.groupBy("set_id").agg(*traits), "set_id"))
 
         sets = stage(linking.load_sets(docs, candidates, self.width)).withColumn("size", F.size("shingles"))
-        # The most typical member of a group shares the most bands.
-        oddness = (self.permutations - F.size("buckets")).alias("oddness")
-        entries = candidates.select(F.explode("buckets").alias("bucket"), "set_id", "front", "back", oddness)
+        # A set with too many shingles of its own links with nothing. Ruling it out first keeps documents that
+        # only share a passage from being paired with each other.
+        alone = linking.unshared_shingles(sets, "shingles").groupBy("set_id").agg(F.count("*").alias("oddness"))
+        possible = candidates.join(alone, "set_id", "left").fillna({"oddness": 0})
+        possible = stage(possible.where(f"100 * (size - oddness) >= {self.percent:d} * size"))
+        entries = possible.select(F.explode("buckets").alias("bucket"), "set_id", "front", "back", "oddness")
         return signed.select("doc_id", "set_id", "size"), sets, entries
 
     def _support(self) -> Column:
