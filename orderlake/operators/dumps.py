@@ -113,14 +113,15 @@ def split_tallies() -> list[Column]:
     return counts + firsts
 
 
-def audit_of_splits(splits: DataFrame) -> DataFrame:
-    """The ``load_audit`` of files, from their described splits and ``split_tallies``."""
+def with_file_audit(splits: DataFrame) -> DataFrame:
+    """Add to described splits that have the ``split_tallies`` the ``load_audit`` of their whole file."""
 
     def but_header(count: str, first: str) -> Column:
-        return F.expr(f"sum({count} - int(first_no = 1 AND {first} <=> first_id))")
+        return F.expr(f"sum({count} - int(first_no = 1 AND {first} <=> first_id)) OVER (PARTITION BY file_name)")
 
     accepted, rejected = but_header("accepted", "first_accepted"), but_header("rejected", "first_rejected")
-    return splits.groupBy("file_name").agg(
+    return splits.select(
+        "*",
         (accepted + rejected).alias("rows_read"),
         accepted.alias("rows_accepted"),
         rejected.alias("rows_rejected"),

@@ -29,11 +29,11 @@ def load_dumps(transaction: Transaction, path: str) -> None:
 
 def sort_out(parsed: DataFrame, stage: Stage) -> dict[Table, DataFrame]:
     """The distinct orders, the rejects and the audit of a written table of scanned and parsed lines."""
-    splits = stage(text_files.describe_splits(parsed, *dumps.split_tallies()))
+    splits = stage(dumps.with_file_audit(text_files.describe_splits(parsed, *dumps.split_tallies())))
     return {
         catalog.ORDERS: deduplicate(dumps.orders_of_splits(parsed, splits)),
         catalog.DUMP_REJECTS: dumps.rejected_lines(text_files.number_lines(parsed.where(known("reason")), splits)),
-        catalog.DUMP_AUDIT: dumps.audit_of_splits(splits),
+        catalog.DUMP_AUDIT: splits.where("first_no = 1"),
     }
 
 
