@@ -106,7 +106,7 @@ class MultiIndex:
 
     def _best(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
         cells, shard_rows, tile = self.cells, self.shard_rows, ("shard", "block")
-        probes = queries.repartition(shuffle_partitions(queries), "vec_id").mapInArrow(
+        probes = queries.repartition(shuffle_partitions(queries)).mapInArrow(
             lambda batches: _probes(batches, cells.value, shard_rows, max(budget, k + 1)),
             "query_id BIGINT, query ARRAY<DOUBLE>, shard BIGINT, cells ARRAY<BIGINT>",
         )
