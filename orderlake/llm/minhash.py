@@ -21,6 +21,9 @@ _NO_MINIMUM = (1 << _VALUE_BITS) - 1
 # Candidates are first compared by the lowest bits of this many values, and pass within this many deviations.
 _SKETCH_BITS, _SKETCH_DEVIATIONS = 128, 4
 
+# They are also compared by a bitmap of this many 64-bit words, in which each shingle flips one bit.
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -108,17 +111,22 @@ class MinHash:
         sets = stage(linking.load_sets(docs, candidates, self.width)).withColumn("size", F.size("shingles"))
         # A set with too many shingles of its own links with nothing. Ruling it out first keeps documents that
         # only share a passage from being paired with each other.
-        alone = linking.unshared_shingles(sets, "shingles").groupBy("set_id").agg(F.count("*").alias("oddness"))
-        possible = candidates.join(alone, "set_id", "left").fillna({"oddness": 0})
+        possible = candidates.join(_profiles(sets), "set_id")
         possible = stage(possible.where(f"100 * (size - oddness) >= {self.percent:d} * size"))
-        entries = possible.select(F.explode("buckets").alias("bucket"), "set_id", "front", "back", "oddness")
+        entries = possible.withColumn("bucket", F.explode("buckets")).drop("buckets", "row_key")
         return signed.select("doc_id", "set_id", "size"), sets, entries
 
     def _support(self) -> Column:
-        """One shared band proposes a pair, unless the rest of the signatures plainly speak against it."""
+        """One shared band proposes a pair, unless the rest of the signatures or the parity bits speak against it.
+
+        Each parity bit that differs proves a shingle which only one of the two has, so that test loses no link.
+        """
         bits, chance = min(self.permutations, _SKETCH_BITS), (100 - self.percent) / 200
         most = bits * chance + _SKETCH_DEVIATIONS * (bits * chance * (1 - chance)) ** 0.5
-        return F.when(F.expr("bit_count(one.front ^ other.front) + bit_count(one.back ^ other.back)") <= most, 1)
+        sketches_agree = F.expr("bit_count(one.front ^ other.front) + bit_count(one.back ^ other.back)") <= most
+        proven = " + ".join(f"bit_count(one.parity[{word}] ^ other.parity[{word}])" for word in range(_PARITY_WORDS))
+        are_close = F.expr(f"({proven}) * {100 + self.percent} <= (one.size + other.size) * {100 - self.percent}")
+        return F.when(sketches_agree & are_close, 1)
 
 
 def likeness(signature: Column, other: Column) -> Column:
@@ -131,5 +139,14 @@ def as_text(signature: Column) -> Column:
     return F.lower(F.array_join(F.transform(signature, lambda value: F.lpad(F.hex(value), 8, "0")), ""))
 
 
+def _profiles(sets: DataFrame) -> DataFrame:
+    """Each set's ``parity`` bitmap, and as ``oddness`` how many of its shingles no other set has."""
+    flips = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    flips = flips.selectExpr("set_id", f"pmod(shingle >> 6, {_PARITY_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
+    words = (F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(_PARITY_WORDS))
+    both = flips.unionByName(linking.unshared_shingles(sets, "shingles"), allowMissingColumns=True)
+    return both.groupBy("set_id").agg(F.array(*words).alias("parity"), F.expr("count_if(word IS NULL) AS oddness"))
+
+
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
