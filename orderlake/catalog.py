@@ -3,6 +3,7 @@
 from orderlake.schemas import (
     DUMP_LINE_COLUMNS,
     DUMP_REJECT_COLUMNS,
+    DUMPED_REPORT,
     MARKET,
     ORDER_COLUMNS,
     PRICE,
@@ -78,6 +79,15 @@ SIDE_TOTALS = Table("side_totals", {**pick(ORDER_COLUMNS, *MARKET, "bid"), **TOT
 
 # Tables built from the report feed
 
+REPORT_HISTORY = Table("report_history", REPORT_COLUMNS, by_range("order_id", "report_id"))
+LATEST_REPORTS = Table("latest_reports", REPORT_COLUMNS, _BY_ORDER)
+# Copies of a report share its time, so a new dump is checked against only the days that it reports on.
+DUMP_HISTORY = Table(
+    "dump_history",
+    {**pick(REPORT_COLUMNS, "report_id", *DUMPED_REPORT), "dump_day": "DATE"},
+    by_day("reported_at"),
+    sort_by=("order_id",),
+)
 ORDER_SIGHTINGS = Table(
     "order_sightings",
     pick(REPORT_COLUMNS, "order_id", "reported_at", "report_id", "price", "vol_remain"),

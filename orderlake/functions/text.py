@@ -20,6 +20,8 @@ PLAIN_PRICE = r"\d{1,16}(?:\.\d{1,2})?"
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
 _BALANCED_REST = r'(?:,(?>[^"]*)(?:"(?>[^"]*)"(?>[^"]*))*+)?+\z'
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_TIME = r"\A(?:19|[2-9]\d)\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_DURATION = r"\A(\d{1,9}) d, 0 h\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -59,11 +61,32 @@ def to_int(text: Column) -> Column:
     return _to_decimal(text, "DECIMAL(18,0)").try_cast("INT")
 
 
+def to_long(text: Column) -> Column:
+    """A number as a 64-bit integer, halves going away from zero. Null if it is none or does not fit."""
+    rounded = _to_decimal(text, "DECIMAL(20,0)").try_cast("BIGINT")
+    return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("BIGINT")).otherwise(rounded)
+
+
 def to_price(text: Column) -> Column:
     """A number as a price in whole cents, halves going away from zero. Null if it is none or does not fit."""
     return _to_decimal(text, PRICE)
 
 
+def to_time(text: Column) -> Column:
+    """A valid time from 1900 on, written exactly like ``2024-03-09 18:21:00``. Null for any other text."""
+    return F.when(text.rlike(_TIME), text.try_cast("TIMESTAMP_NTZ"))
+
+
+def to_days(text: Column) -> Column:
+    """The days of a duration written exactly like ``90 d, 0 h``. Null for any other text."""
+    return F.regexp_extract(text, _DURATION, 1).try_cast("INT")
+
+
+def utf16_length(text: Column) -> Column:
+    """The length of text in UTF-16 units, in which a character beyond U+FFFF counts twice."""
+    return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import text
-from orderlake.schemas import CONTENT, CONTENT_COLUMNS, DUMP_REJECT_COLUMNS
+from orderlake.schemas import CONTENT, CONTENT_COLUMNS, DUMP_REJECT_COLUMNS, DUMPED_REPORT
 
-# A dump's fields by position. Any further fields are ignored.
+# A dump's fields by position. Only the report history reads any further fields.
 DUMP_FIELDS = [
     "order_id",
     "region_id",
@@ -89,6 +89,33 @@ def accepted_orders(parsed: DataFrame, *keep: str) -> DataFrame:
     return accepted.select(F.col("line_id").alias("id"), *CONTENT, *keep)
 
 
+def distinct_reports(parsed: DataFrame) -> DataFrame:
+    """The reports of accepted lines, with all fourteen fields. One that loads ignore is null if it is unusable.
+
+    Lines with equal values are one report, which takes ``dump_day`` and ``report_id`` from the first of them.
+    """
+    accepted = parsed.where(is_data() & F.col("reason").isNull())
+    fields = accepted.withColumn("fields", text.leading_fields(F.col("line"), len(DUMPED_REPORT)))
+
+    def field(position: int) -> Column:
+        return F.get("fields", position - 1)
+
+    reports = fields.withColumns(
+        {
+            "order_id": text.to_long(field(1)),
+            "min_volume": text.to_long(field(8)).try_cast("INT"),
+            "vol_remain": F.col("volume"),
+            "vol_entered": text.to_long(field(10)).try_cast("INT"),
+            "issued_at": text.to_time(field(11)),
+            "duration_days": text.to_days(field(12)),
+            "reporter_id": text.to_long(field(13)),
+            "reported_at": text.to_time(field(14)),
+        }
+    )
+    firsts = reports.groupBy(DUMPED_REPORT).agg(F.min(F.struct("dump_day", "line_id")).alias("first"))
+    return firsts.selectExpr("first.line_id AS report_id", *DUMPED_REPORT, "first.dump_day")
+
+
 def rejected_lines(parsed: DataFrame, *keep: str) -> DataFrame:
     """The data lines that cannot load, with their place, reason and any columns named in ``keep``."""
     return parsed.where(is_data() & F.col("reason").isNotNull()).select(*DUMP_REJECT_COLUMNS, *keep)

@@ -34,6 +34,13 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports.where(known("order_id")), ["order_id"], ["reported_at", "report_id"])
 
 
+def fast_clock_uploaders(reports: DataFrame) -> DataFrame:
+    """Each ``reporter_id`` more than half of whose distinct reports arrived before the time that they claim."""
+    early = F.count_if(F.col("received_at") < F.col("reported_at"))
+    uploaders = reports.where(known("reporter_id")).groupBy("reporter_id")
+    return uploaders.agg((2 * early > F.count("*")).alias("is_fast")).where("is_fast").select("reporter_id")
+
+
 def sightings(reports: DataFrame) -> DataFrame:
     """One report per order and moment: the one with the highest id, which corrects any others."""
     moment = ["order_id", "reported_at"]

@@ -1,12 +1,14 @@
 """Jobs that fold batches of order reports into stored tables, in whatever order the batches come."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake import catalog
-from orderlake.operators import history
+from orderlake.operators import dumps, history
 from orderlake.operators.sketches import daily_order_sketches, merge_order_sketches
+from orderlake.schemas import DUMPED_REPORT
 from orderlake.sources.scratch import staging
-from orderlake.sources.warehouse import Transaction
+from orderlake.sources.warehouse import Snapshot, Transaction
 
 
 def update_order_versions(transaction: Transaction, reports: DataFrame) -> None:
@@ -31,3 +33,62 @@ def update_order_versions(transaction: Transaction, reports: DataFrame) -> None:
 def update_order_sketches(transaction: Transaction, reports: DataFrame) -> None:
     """Add reports to the daily sketches of active orders. Adding a report twice changes nothing."""
     transaction.combine(catalog.ORDER_SKETCHES, daily_order_sketches(reports), merge_order_sketches)
+
+
+def add_dump_days(transaction: Transaction, lines: DataFrame) -> None:
+    """Append the unseen reports of some whole days of dump lines to the dump history, and set bad lines aside.
+
+    Stored reports stay as they are, so load days in their order. Loading a day again changes nothing.
+    """
+    with staging(transaction.spark) as stage:
+        parsed = stage(dumps.parse_lines(lines))
+        reports = dumps.distinct_reports(parsed)
+        if transaction.exists(catalog.DUMP_HISTORY):
+            reports = transaction.absent(catalog.DUMP_HISTORY, stage(reports), DUMPED_REPORT)
+        transaction.append(catalog.DUMP_HISTORY, reports)
+        rejects = dumps.rejected_lines(parsed, "dump_day")
+        transaction.merge(catalog.DAILY_REJECTS, rejects, replacing=parsed.select("dump_day"))
+
+
+def store_history(transaction: Transaction, reports: DataFrame) -> None:
+    """Replace the report history, in which a repeated delivery counts once, and each order's latest report."""
+    with staging(transaction.spark) as stage:
+        transaction.replace(catalog.REPORT_HISTORY, stage(reports.distinct()))
+        latest = stage(history.latest_reports(transaction.read(catalog.REPORT_HISTORY)))
+        transaction.replace(catalog.LATEST_REPORTS, latest)
+
+
+def withdraw_uploaders(transaction: Transaction, uploaders: DataFrame) -> None:
+    """Leave the history and the latest reports as if no ``reporter_id`` of ``uploaders`` had ever reported.
+
+    Only the ranges that can hold their reports are rewritten, and only the orders that lose their latest report
+    are worked out again. Reports without an uploader stay. Withdrawing the same uploaders again changes nothing.
+    """
+    with staging(transaction.spark) as stage:
+        stored = transaction.read(catalog.REPORT_HISTORY)
+        withdrawn = stage(stored.join(uploaders, "reporter_id", "left_semi").select("order_id", "report_id"))
+        if withdrawn.isEmpty():
+            return
+        transaction.merge(catalog.REPORT_HISTORY, stored.limit(0), replacing=withdrawn)
+        orders = stage(transaction.read_matching(catalog.LATEST_REPORTS, withdrawn).select("order_id"))
+        repaired = stage(history.latest_reports(transaction.read_matching(catalog.REPORT_HISTORY, orders)))
+        transaction.merge(catalog.LATEST_REPORTS, repaired, replacing=orders)
+
+
+def withdrawal_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per order stored before a withdrawal: whether it was kept, reverted or deleted, and what is left of it."""
+
+    def orders_of(snapshot: Snapshot) -> DataFrame:
+        counts = snapshot.read(catalog.REPORT_HISTORY).groupBy("order_id").count()
+        return snapshot.read(catalog.LATEST_REPORTS).join(counts, "order_id")
+
+    old = orders_of(before).selectExpr("order_id", "report_id AS old_report_id", "count AS old_count")
+    left = F.coalesce("count", F.lit(0))
+    outcome = F.when(left == 0, "deleted").when(F.col("report_id") != F.col("old_report_id"), "reverted")
+    return old.join(orders_of(after), "order_id", "left").select(
+        "order_id",
+        outcome.otherwise("kept").alias("outcome"),
+        *["old_report_id", "report_id", "price", "vol_remain", "reported_at"],
+        (F.col("old_count") - left).alias("reports_removed"),
+        left.alias("reports_left"),
+    )

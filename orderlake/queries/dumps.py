@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import catalog
 from orderlake.operators import dumps
-from orderlake.plans import market, refresh
+from orderlake.plans import market, refresh, reports
 from orderlake.queries import shared_sql as sql
+from orderlake.schemas import DUMPED_REPORT
 from orderlake.sources.archive import restored_dumps
 from orderlake.sources.dataset import read_input
 from orderlake.sources.text_files import read_lines
@@ -32,7 +33,7 @@ def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 DUMP_SCAN_SQL = f"SELECT {_NAMED_FIELDS} FROM ({sql.DUMP_FIELDS})"
 
 
-def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table as the market stage loads it from dump files: one row, with a new id, per content."""
     warehouse = Warehouse.scratch(spark)
     with restored_dumps(read_input(spark, data_dir, "dump_lines")) as folder:
@@ -40,6 +41,39 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(catalog.ORDERS)
 
 
+# The same query under the word that selects its stage.
+market_load = orders_load
+
+
+def dump_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of the reports in the dumps, after the earlier days and then the latest have been added."""
+    warehouse = Warehouse.scratch(spark)
+    for load in dumps.split_off_latest_day(read_input(spark, data_dir, "dump_lines")):
+        with warehouse.transaction() as transaction:
+            reports.add_dump_days(transaction, load)
+    return warehouse.read(catalog.DUMP_HISTORY)
+
+
+def _field_sql(position: int, pattern: str, data_type: str) -> str:
+    field = f"fields[{position}]"
+    return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN try_cast(trim({field}) AS {data_type}) END"
+
+
+_TIME = r"(19|[2-9]\d)\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+DUMP_HISTORY_LOAD_SQL = f"""
+FROM (
+    SELECT line_id AS report_id, {_field_sql(1, sql.NUMBER, "BIGINT")} AS order_id,
+           region_id, system_id, station_id, type_id, bid, price, {_field_sql(8, sql.NUMBER, "INT")} AS min_volume,
+           volume AS vol_remain, {_field_sql(10, sql.NUMBER, "INT")} AS vol_entered,
+           {_field_sql(11, _TIME, "TIMESTAMP")} AS issued_at,
+           try_cast(regexp_extract(fields[12], '^([0-9]{{1,9}}) d, 0 h$', 1) AS INT) AS duration_days,
+           {_field_sql(13, sql.NUMBER, "BIGINT")} AS reporter_id, {_field_sql(14, _TIME, "TIMESTAMP")} AS reported_at,
+           dump_day
+    FROM ({sql.PARSED_DUMP}) WHERE fault IS NULL
+) QUALIFY row_number() OVER (PARTITION BY {", ".join(DUMPED_REPORT)} ORDER BY dump_day, report_id) = 1
+"""
+
+
 def dump_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the earlier days' lines, and then the latest day's, have been appended."""
     warehouse = Warehouse.scratch(spark)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.operators.dumps import split_off_latest_day
+from orderlake.operators.history import fast_clock_uploaders
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.summary import market_summary
 from orderlake.plans import market, reports, views
 from orderlake.queries import shared_sql as sql
 from orderlake.sources.dataset import read_input
+from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
 
 
@@ -90,3 +92,32 @@ SELECT order_id, (row_number() OVER versions)::INT AS version_no, price, vol_rem
        reported_at AS valid_from, lead(reported_at) OVER versions AS valid_to
 FROM changes WINDOW versions AS (PARTITION BY order_id ORDER BY reported_at)
 """
+
+
+def uploader_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stored order when the uploaders whose clocks run fast are withdrawn."""
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.transaction() as transaction:
+        reports.store_history(transaction, read_input(spark, data_dir, "order_reports"))
+    before = warehouse.snapshot()
+    with warehouse.transaction() as transaction:
+        reports.withdraw_uploaders(transaction, materialize(fast_clock_uploaders(before.read(catalog.REPORT_HISTORY))))
+    return reports.withdrawal_outcomes(before, warehouse.snapshot())
+
+
+UPLOADER_RETRACTION_SQL = f"""
+WITH judged AS (
+    SELECT *, reporter_id IS NOT NULL
+        AND avg(if(received_at < reported_at, 1, 0)) OVER (PARTITION BY reporter_id) > 0.5 AS withdrawn,
+        row_number() OVER (PARTITION BY order_id ORDER BY reported_at NULLS FIRST, report_id) AS place
+    FROM ({sql.DISTINCT_REPORTS})
+), counted AS (
+    SELECT order_id, arg_max(report_id, place) AS old_report_id, max(place) FILTER (NOT withdrawn) AS place,
+           count(*) FILTER (withdrawn) AS reports_removed, count(*) FILTER (NOT withdrawn) AS reports_left
+    FROM judged WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT order_id,
+       CASE WHEN reports_left = 0 THEN 'deleted' WHEN report_id = old_report_id THEN 'kept' ELSE 'reverted' END
+       AS outcome, old_report_id, report_id, price, vol_remain, reported_at, reports_removed, reports_left
+FROM counted LEFT JOIN judged USING (order_id, place)
+"""

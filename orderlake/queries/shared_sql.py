@@ -30,17 +30,17 @@ SELECT *, [
 FROM (SELECT *, string_split(line, '"') AS pieces FROM dump_lines WHERE line_no != 1 AND trim(line, ' ') != '')
 """
 
-_NUMBER = "[ ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ ]*"
+NUMBER = "[ ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ ]*"
 _POSITIONS = {"region_id": 2, "system_id": 3, "station_id": 4, "type_id": 5, "bid": 6, "price": 7, "volume": 9}
 _VALUES = ", ".join(
-    f"""CASE WHEN regexp_full_match(fields[{position}], '{_NUMBER}')
+    f"""CASE WHEN regexp_full_match(fields[{position}], '{NUMBER}')
         THEN try_cast(trim(fields[{position}]) AS {"DECIMAL(18,2)" if name == "price" else "INT"})
     END{"::BIGINT" if name.endswith("_id") else ""} AS {name}"""
     for name, position in _POSITIONS.items()
 )
 _FAULTS = " ".join(
     f"""WHEN {name} IS NULL THEN
-        [if(regexp_full_match(fields[{position}], '{_NUMBER}'), 'out_of_range', 'not_a_number'), '{name}']"""
+        [if(regexp_full_match(fields[{position}], '{NUMBER}'), 'out_of_range', 'not_a_number'), '{name}']"""
     for name, position in _POSITIONS.items()
 )
 

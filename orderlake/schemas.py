@@ -74,6 +74,9 @@ REPORT_COLUMNS = {
     "received_at": "TIMESTAMP_NTZ",
 }
 
+# What a dump line can tell of a report: everything but its id and its time of arrival.
+DUMPED_REPORT = [name for name in REPORT_COLUMNS if name not in ("report_id", "received_at")]
+
 DUMP_LINE_COLUMNS = {
     "line_id": "BIGINT",
     "file_name": "STRING",

@@ -18,7 +18,7 @@ def _all_queries() -> list[tuple]:
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_query = "data_dir" in inspect.signature(function).parameters and not name.startswith("_")
-            if is_query and function.__module__ == module.__name__:
+            if is_query and (function.__module__, function.__name__) == (module.__name__, name):
                 found.append((function, getattr(module, f"{name.upper()}_SQL", None)))
     return found
 
@@ -45,7 +45,7 @@ def test_empty_tables_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
 
 
-@pytest.mark.parametrize("query", [dumps.market_load, streams.stream_dump_files])
+@pytest.mark.parametrize("query", [dumps.orders_load, streams.stream_dump_files])
 def test_loading_files_gives_each_accepted_content_one_id(spark, data_dir, query):
     orders = query(spark, data_dir)
     assert_matches_sql(orders.drop("id"), data_dir, shared_sql.DUMP_CONTENTS)
