@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import catalog
-from orderlake.operators import graphs, history, sketches
+from orderlake.operators import graphs, history, price_series, sketches
 from orderlake.plans.reports import update_order_sketches
 from orderlake.queries import shared_sql as sql
 from orderlake.sources.dataset import read_input
@@ -157,3 +157,56 @@ FROM (SELECT DISTINCT region_id, day FROM seen) days
 JOIN seen ON seen.region_id = days.region_id AND seen.day BETWEEN days.day - 6 AND days.day
 GROUP BY ALL ORDER BY ALL
 """
+
+
+def group_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A chained daily price index for each item group and, under a null group, for all of them together."""
+    groups = read_input(spark, data_dir, "upstream_types").selectExpr("type_id", "market_group_id AS group_id")
+    return price_series.chained_index(price_series.daily_prices(read_input(spark, data_dir, "order_reports")), groups)
+
+
+_DAILY_PRICES = f"""
+SELECT type_id, reported_at::DATE AS day, quantile_disc(price, 0.5)::DECIMAL(38,2) AS price
+FROM ({sql.REPORTED_OFFERS}) WHERE bid = 0 AND reported_at IS NOT NULL GROUP BY ALL
+"""
+GROUP_PRICE_INDEX_SQL = f"""
+WITH prices AS (
+    SELECT unnest([market_group_id, NULL]) AS group_id, type_id, day, price
+    FROM ({_DAILY_PRICES}) JOIN upstream_types USING (type_id) WHERE market_group_id IS NOT NULL
+), calendar AS (
+    SELECT group_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS index_day
+    FROM prices GROUP BY group_id
+), ratios AS (
+    SELECT later.group_id AS basket, later.day, later.price::DOUBLE / earlier.price::DOUBLE AS ratio
+    FROM prices later JOIN prices earlier ON later.group_id IS NOT DISTINCT FROM earlier.group_id
+        AND later.type_id = earlier.type_id AND later.day = earlier.day + 1
+    WHERE later.price <= 3 * earlier.price AND earlier.price <= 3 * later.price
+), factors AS (
+    SELECT group_id, index_day, count(ratio) AS matched_items, coalesce(geomean(ratio), 1) AS day_factor
+    FROM calendar LEFT JOIN ratios ON basket IS NOT DISTINCT FROM group_id AND day = index_day
+    GROUP BY group_id, index_day
+)
+SELECT *, 100 * product(day_factor) OVER (PARTITION BY group_id ORDER BY index_day) AS price_index FROM factors
+"""
+
+
+def price_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the five items whose daily price changes follow its own most closely."""
+    return price_series.closest_movers(price_series.daily_prices(read_input(spark, data_dir, "order_reports")))
+
+
+PRICE_COMOVEMENT_SQL = f"""
+WITH prices AS ({_DAILY_PRICES}), changes AS (
+    SELECT later.type_id, later.day, ln(later.price::DOUBLE / earlier.price::DOUBLE) AS change
+    FROM prices later JOIN prices earlier ON later.type_id = earlier.type_id AND later.day = earlier.day + 1
+), pairs AS (
+    SELECT own.type_id, other.type_id AS other_type_id, count(*) AS shared_days,
+           corr(own.change, other.change) AS correlation
+    FROM changes own JOIN changes other ON own.day = other.day AND own.type_id != other.type_id GROUP BY ALL
+    HAVING shared_days >= 7 AND least(stddev_pop(own.change), stddev_pop(other.change)) > 1e-6
+)
+SELECT type_id,
+       (row_number() OVER (PARTITION BY type_id ORDER BY round(correlation, 9) DESC, other_type_id))::INT AS rank_no,
+       other_type_id, shared_days, correlation
+FROM pairs QUALIFY rank_no <= 5
+"""

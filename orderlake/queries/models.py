@@ -4,10 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.prices import known
-from orderlake.models import fair_price, forecast, manipulation, order_fill, order_price, price_levels
+from orderlake.models import (
+    assortment,
+    fair_price,
+    forecast,
+    manipulation,
+    order_fill,
+    order_price,
+    price_levels,
+    waiting_times,
+)
 from orderlake.operators.books import offers
 from orderlake.queries import shared_sql as sql
 from orderlake.sources.dataset import read_input
+from orderlake.sources.scratch import materialize
 
 HOLD_OUT_ONE_IN = 5
 
@@ -70,5 +80,41 @@ def manipulation_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return manipulation.findings(read_input(spark, data_dir, "order_reports"))
 
 
+def time_to_first_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and side, the share of orders still untraded after each wait, allowing for those that vanish."""
+    return waiting_times.survival_curves(waiting_times.order_waits(read_input(spark, data_dir, "order_reports")))
+
+
+TIME_TO_FIRST_TRADE_SQL = """
+WITH used AS (
+    FROM order_reports WHERE bid IN (0, 1) AND vol_remain >= 0
+        AND order_id IS NOT NULL AND region_id IS NOT NULL AND reported_at IS NOT NULL
+), firsts AS (
+    FROM used QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY reported_at, report_id) = 1
+), waits AS (
+    SELECT firsts.region_id, firsts.bid, min(used.reported_at) FILTER (used.vol_remain < firsts.vol_remain) AS trade,
+           epoch_us(coalesce(trade, max(used.reported_at))) - epoch_us(firsts.reported_at) AS micros
+    FROM firsts JOIN used USING (order_id) WHERE used.reported_at > firsts.reported_at AND firsts.vol_remain > 0
+    GROUP BY order_id, firsts.region_id, firsts.bid, firsts.reported_at
+), steps AS (
+    SELECT region_id, bid, wait_hours,
+           (sum(count(*)) OVER (PARTITION BY region_id, bid ORDER BY wait_hours DESC))::BIGINT AS at_risk,
+           count(trade) AS traded, count(*) - count(trade) AS censored
+    FROM (SELECT *, (micros + 3599999999) // 3600000000 AS wait_hours FROM waits) GROUP BY region_id, bid, wait_hours
+)
+SELECT *, product(1 - traded / at_risk) OVER (PARTITION BY region_id, bid ORDER BY wait_hours) AS untraded_share
+FROM steps
+"""
+
+
+def stock_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten items for each system to add, learned without the held-out listings; ``hit`` marks one of those."""
+    listings = materialize(assortment.listings(read_input(spark, data_dir, "stored_orders")))
+    is_held_out = _is_held_out("first_id")
+    suggested = assortment.recommend(listings.where(~is_held_out))
+    scored = suggested.join(listings.where(is_held_out), assortment.LISTING, "left")
+    return scored.select(*suggested.columns, known("first_id").alias("hit"))
+
+
 def _is_held_out(id_column: str) -> Column:
     return F.col(id_column) % HOLD_OUT_ONE_IN == 0
