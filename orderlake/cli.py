@@ -53,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _uses_database(options: argparse.Namespace) -> bool:
     """Whether the database is to be worked in or read from, rather than filled from the warehouse."""
-    return bool(options.jdbc_load or options.jdbc_views or options.export and not options.upstream)
+    builds = options.jdbc_build or options.jdbc_load or options.jdbc_views
+    return bool(builds or options.export and not options.upstream)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,7 +70,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         _run_in_warehouse(spark, options, database)
     if options.jdbc_load:
         relational.refresh_database(database, views.read_orders(spark, options.jdbc_load))
-    elif options.jdbc_views:
+    if options.jdbc_build:
+        relational.build(database, options.jdbc_build, options.upstream_schema)
+    elif options.jdbc_views and not options.jdbc_load:
         relational.build_summary(database)
 
 
@@ -106,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--upstream", help="dataset folder for --export to read instead of the database")
     parser.add_argument("--upstream-schema", help="database schema that holds the upstream tables")
     parser.add_argument("--jdbc-url", help="a database; the tables are copied to it unless another option uses it")
+    parser.add_argument("--jdbc-build", help="rebuild the database's static tables and summary, with scripts kept here")
     parser.add_argument("--jdbc-load", help="rebuild the database's orders and summary from this table or path")
     parser.add_argument("--jdbc-views", action="store_true", help="rebuild the database's summary from its orders")
     parser.add_argument("--jdbc-user", help=f"database user; the password is read from {PASSWORD_VARIABLE}")
