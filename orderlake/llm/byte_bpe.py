@@ -2,27 +2,22 @@
 
 import base64
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm import pieces
 from orderlake.llm.tasks import map_values, prepare_workers, struct_of, whole_text, with_fields
 from orderlake.llm.transducer import Merges, Transducer, Utf8Stream
 from orderlake.llm.word_memo import WordMemo
 from orderlake.llm.words import SPACE, utf8_bytes
 
-# The pieces of a text that are encoded separately, as the public rank files expect. Which of the newest
-# characters are letters or numbers depends on the release of Unicode that the regex package follows.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_PIECES = regex.compile(SPLIT_PATTERN)
 _IDS_PER_STEP = 4_096
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -32,6 +27,7 @@ class Codec:
     """What a task needs to encode and decode. Its transducer and memo grow as it is used."""
 
     merges: Merges
+    symbols: frozenset[str] = field(default_factory=pieces.newer_characters)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts without nulls."""
@@ -68,7 +64,7 @@ class Codec:
 
         def encode_word(word: str) -> list[int]:
             ids = []
-            for piece in map(str.encode, _PIECES.findall(word)):
+            for piece in map(str.encode, pieces.split(word, self.symbols)):
                 ids.extend((ranks[piece],) if piece in ranks else transducer.encode(piece))
             return ids
 

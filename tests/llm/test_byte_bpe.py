@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
-from orderlake.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Codec, read_ranks
+from orderlake.llm.byte_bpe import ByteBpe, Codec, read_ranks
+from orderlake.llm.pieces import SPLIT_PATTERN, newer_characters
 from orderlake.llm.transducer import Merges, Transducer, Utf8Stream
 from orderlake.llm.word_memo import WordMemo
 from tests.builders import rows_of
@@ -45,10 +46,9 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(codecs, texts):
 
 def test_characters_of_every_script_split_as_in_the_library(codecs):
     codec, library = codecs
-    codes = [*range(0x3100), *range(0x3100, sys.maxunicode, 23)]
-    # The two regex engines may follow different releases of Unicode, so the newest characters are left out.
-    settled = (chr(code) for code in codes if unicodedata.category(chr(code)) not in ("Cs", "Cn"))
-    text = "".join(f"{character}'s {character}  " for character in settled)
+    codes = [*range(0x3100), *range(0x3100, sys.maxunicode, 23), *sorted(map(ord, newer_characters()))]
+    characters = (chr(code) for code in codes if unicodedata.category(chr(code)) != "Cs")
+    text = "".join(f"{character}'s {character}  " for character in characters)
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
