@@ -106,13 +106,14 @@ class ToxicityModel:
         """
         evidence = _evidence(docs, self.search, self.neighbours)
         docs = with_fields(docs, evidence, ["neighbours", "telling_words"])
-        return docs.withColumn("score", self.calibration.probability(vote(F.col("neighbours"))))
+        return docs.withColumn("score", self.calibration.probability(vote(F.col("neighbours"), F.col("telling_words"))))
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below a threshold, unchanged."""
         name = unused_name(docs, "evidence")
         judged = docs.withColumn(name, _evidence(docs, self.search, self.neighbours))
-        return judged.where(self.calibration.probability(vote(F.col(name)["neighbours"])) < threshold).drop(name)
+        share = vote(F.col(name)["neighbours"], F.col(name)["telling_words"])
+        return judged.where(self.calibration.probability(share) < threshold).drop(name)
 
 
 def fit(
@@ -142,16 +143,22 @@ def fit(
         # Each example is voted on by the others, as a new text would be.
         nearest = examples.select("doc_id", "toxic", _evidence(examples, search, neighbours + 1).alias("found"))
         others = F.slice(F.filter("found.neighbours", lambda near: near["doc_id"] != F.col("doc_id")), 1, neighbours)
-        return ToxicityModel(search, neighbours, Calibration.fit(nearest, vote(others), F.col("toxic")))
+        share = vote(others, F.col("found.telling_words"))
+        return ToxicityModel(search, neighbours, Calibration.fit(nearest, share, F.col("toxic")))
 
 
-def vote(neighbours: Column) -> Column:
-    """The toxic share of the votes. Each weighs its squared cosine, and one full vote is always for clean."""
+def vote(neighbours: Column, telling_words: Column) -> Column:
+    """The toxic share of the votes. Each weighs its squared cosine, and one full vote is always for clean.
+
+    A cosine cannot tell one stray word from several with the same stem, so toxic votes count once for each
+    distinct telling word.
+    """
 
     def total(voters: Column) -> Column:
         return F.aggregate(voters, F.lit(0.0), lambda sum_so_far, near: sum_so_far + near["cosine"] * near["cosine"])
 
-    return total(F.filter(neighbours, lambda near: near["toxic"])) / (1 + total(neighbours))
+    toxic = F.size(telling_words) * total(F.filter(neighbours, lambda near: near["toxic"]))
+    return toxic / (1 + toxic + total(F.filter(neighbours, lambda near: ~near["toxic"])))
 
 
 def unit_vectors(dimensions: Ragged, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -85,6 +85,14 @@ def test_neighbours_are_the_nearest_by_tf_idf_cosine_over_the_whole_corpus(spark
         assert [cosine(row.doc_id, near.doc_id) for near in row.neighbours] == pytest.approx(best)
 
 
+def test_the_same_neighbours_weigh_more_when_several_words_led_to_them(spark):
+    near = [(True, 0.5), (False, 1.0)]
+    rows = [([], []), (near, INSULTS[:1]), (near, INSULTS[:4])]
+    found = spark.createDataFrame(rows, "near ARRAY<STRUCT<toxic: BOOLEAN, cosine: DOUBLE>>, words ARRAY<STRING>")
+    shares = rows_of(found.select(toxicity.vote(F.col("near"), F.col("words"))))
+    assert [share for (share,) in shares] == pytest.approx([0, 1 / 9, 1 / 3])
+
+
 def test_odd_texts_get_scores_and_only_toxic_rows_go(spark, model):
     late_insult = prose(random.Random(6), 200_000) + " ZORGLES!!"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "harmless bystander"), (99, late_insult)] * 2)
