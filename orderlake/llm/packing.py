@@ -1,14 +1,18 @@
 """Packing documents into training windows beside their lexical neighbours.
 
-Documents are dealt into shards of a bounded size, and each shard gets a BM25 inverted index whose term
-statistics come from the whole corpus. A seed document opens a window and queries the index with all its words.
-The unused documents that score best fill the window, and the rest of the one that overflows seeds the next,
-so only the last window of a shard has padding.
+A seed document opens a window and queries a BM25 index of the whole corpus with all its words. The unused
+documents that score best fill the window, and the rest of the one that overflows is first in line to seed
+another, so only the very last window has padding.
+
+The index lies in shards. In each pass a block of seeds queries all of them, and the merged rankings are settled
+one seed after the other. A seed whose ranking was used up by others asks again in a later pass, so no window
+takes a document while a better one is unused.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.ragged import Ragged, offsets_of, ranges
-from orderlake.llm.tasks import prepare_workers, text_slices, whole_text
+from orderlake.llm.tasks import lean_staging, map_texts, map_values, prepare_workers, text_slices, whole_text
 from orderlake.llm.word_tokenizer import WordTokenizer
 from orderlake.llm.words import Words
+from orderlake.operators.joins import broadcast_within, shuffle_partitions
+from orderlake.sources.scratch import materialize
 
 ID_BYTES = 4
 
@@ -34,6 +40,18 @@ _TERM_SLOTS = 1 << 18
 # The postings of a term that is in over this share of a shard are kept as one dense row.
 _DENSE_SHARE = 1 / 12
 
+# Weights are multiples of this, so their sums are exact and do not depend on how the shards are cut.
+_WEIGHT_STEP = 2.0**-24
+
+# A pass ranks about this many candidates in all, for seeds of about this many tokens. Others wait for the next.
+_PASS_CANDIDATES, _PASS_TOKENS = 1 << 22, 1 << 23
+_LEAST_DEPTH = 256
+
+# Scores are computed for about this many pairs at once, which stay in the processor's cache.
+_TILE_PAIRS = 1 << 15
+
+_LOW_HALF = 0xFFFFFFFF
+
 _PIECE_COLUMNS = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT,
     seed_id BIGINT, relevance DOUBLE, ids BINARY
@@ -54,44 +72,96 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What BM25 needs to know of the whole corpus, and its size."""
+    """What BM25 needs to know of the whole corpus."""
 
     idf: np.ndarray
     mean_words: float
-    total_bytes: int
 
 
 class Bm25Index:
-    """The inverted index of one shard, which scores all its documents for the words of any one of them."""
+    """The inverted index of one shard over some distinct term hashes. A query lists positions among those."""
 
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics, vocabulary: pd.Index):
         hashes, weights, sizes = map(np.concatenate, zip(*(_weigh(part, statistics) for part in text_slices(texts))))
-        terms = Ragged(pd.factorize(hashes)[0], offsets_of(sizes))
-        holders, owners = np.bincount(terms.values), terms.owners
+        terms = Ragged(vocabulary.get_indexer(hashes.view(np.int64)), offsets_of(sizes))
+        known = np.flatnonzero(terms.values >= 0)
+        terms, weights = terms.keep(known), np.ceil(weights[known] / _WEIGHT_STEP) * _WEIGHT_STEP
+        holders, owners = np.bincount(terms.values, minlength=len(vocabulary)), terms.owners
         is_dense = holders > max(_DENSE_SHARE * len(texts), 1)
-        is_sparse = ~is_dense & (holders > 1)
 
         dense = np.flatnonzero(is_dense[terms.values])
-        self._dense_queries = Ragged((np.cumsum(is_dense) - 1)[terms.values], terms.offsets).keep(dense)
-        self._dense = np.zeros((is_dense.sum(), len(texts)), np.float32)
-        self._dense[self._dense_queries.values, owners[dense]] = weights[dense]
+        self._dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
+        self._dense = np.zeros((is_dense.sum(), len(texts)))
+        self._dense[self._dense_rows[terms.values[dense]], owners[dense]] = weights[dense]
 
-        sparse = np.flatnonzero(is_sparse[terms.values])
-        self._sparse_queries = terms.keep(sparse)
-        postings = np.sort(self._sparse_queries.values << 32 | sparse) & 0xFFFFFFFF
+        sparse = np.flatnonzero(~is_dense[terms.values])
+        postings = np.sort(terms.values[sparse] << 32 | sparse) & _LOW_HALF
         self._docs, self._weights = owners[postings], weights[postings]
-        self._list_lengths = holders * is_sparse
+        self._list_lengths = (holders * ~is_dense).astype(np.int32)
         self._list_starts = offsets_of(self._list_lengths)
 
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every other document for the distinct words of one."""
-        dense, sparse = (
-            queries.values[queries.offsets[seed] : queries.offsets[seed + 1]]
-            for queries in (self._dense_queries, self._sparse_queries)
-        )
-        postings = ranges(self._list_starts[sparse], self._list_lengths[sparse])
-        scores = self._dense[dense].sum(axis=0, dtype=np.float32)
-        return scores + np.bincount(self._docs[postings], self._weights[postings], len(scores))
+    def scores(self, queries: Ragged) -> np.ndarray:
+        """The BM25 score of every document, in a row for each query."""
+        rows, owners, count = self._dense_rows[queries.values], queries.owners, self._dense.shape[1]
+        asked = np.zeros((len(queries), len(self._dense)))
+        asked[owners[rows >= 0], rows[rows >= 0]] = 1
+        scores = asked @ self._dense
+        lengths = self._list_lengths[queries.values]
+        postings = ranges(self._list_starts[queries.values], lengths)
+        np.add.at(scores.reshape(-1), self._docs[postings] + (owners * count).repeat(lengths), self._weights[postings])
+        return scores
+
+
+class Layout:
+    """Lays numbered documents of given sizes into windows, and knows how many tokens of each are ``left``."""
+
+    def __init__(self, sizes: np.ndarray, window: int):
+        self.left = sizes.copy()
+        self._sizes, self._window = sizes, window
+        self._laid, self._depth = 0, _LEAST_DEPTH
+
+    def next_seeds(self) -> tuple[np.ndarray, int]:
+        """The seeds of the next pass, begun documents first, and how many candidates to rank for each."""
+        unused = np.flatnonzero(self.left)
+        seeds = unused[np.argsort(self.left[unused] == self._sizes[unused], kind="stable")]
+        seeds = seeds[: max(_PASS_CANDIDATES // self._depth, 1)]
+        seeds = seeds[: np.searchsorted(self._sizes[seeds].cumsum(), _PASS_TOKENS) + 1]
+        self._depth = min(max(self._depth, _PASS_CANDIDATES // len(seeds)), len(unused))
+        return seeds, self._depth
+
+    def fill(self, rankings: dict[int, np.ndarray]) -> Iterator[Piece]:
+        """Give a window to each seed that is still unused and whose ranking holds enough unused tokens for one."""
+        unused, served, starved = np.count_nonzero(self.left), 0, 0
+        waiting = dict(rankings)
+        for seed in rankings:
+            while seed in waiting and self.left[seed]:
+                docs, scores = _from_keys(waiting.pop(seed), seed, len(self.left))
+                free = np.flatnonzero((self.left[docs] > 0) & (docs != seed))
+                before, room = offsets_of(self.left[docs[free]]), -self.left[seed] % self._window
+                if before[-1] < room and len(docs) < unused:
+                    starved += 1
+                    break
+                served += 1
+                while self.left[seed]:
+                    yield self._lay(seed, seed, None)
+                taken, last = free[before[:-1] < room], seed
+                for last, score in zip(docs[taken].tolist(), scores[taken].tolist()):
+                    yield self._lay(last, seed, score)
+                seed = last
+                while self.left[seed] >= self._window:
+                    yield self._lay(seed, seed, None)
+        if starved > served:
+            self._depth *= 2
+        elif 8 * starved < served:
+            self._depth = max(self._depth // 2, _LEAST_DEPTH)
+
+    def _lay(self, doc: int, seed: int, relevance: float | None) -> Piece:
+        number, offset = divmod(self._laid, self._window)
+        left = self.left.item(doc)
+        length = min(left, self._window - offset)
+        self.left[doc] -= length
+        self._laid += length
+        return Piece(doc, self._sizes.item(doc) - left, length, number, offset, seed, relevance)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, shard_bytes: int = 4 << 20) -> DataFrame:
@@ -101,30 +171,42 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, shard_b
     ``sequence_id``. ``ids`` holds them as little-endian 32-bit integers. ``relevance`` is the BM25 score for the
     window's ``seed_id``, and null for the seed. Every id lies in exactly one piece.
 
-    A null text is empty and has only the end id; a long one fills whole windows and then seeds one. Repeated
+    A null text is empty and has only the end id; a long one fills whole windows before its rest is packed. Repeated
     rows and rows without an id are packed like any other. Equal scores are decided by a hash of the row, so the
     result does not depend on the order of the input. Other columns are ignored; no rows give no pieces.
+
+    ``shard_bytes`` bounds the text that a task indexes at once and does not change the result. The search is exact,
+    so its work grows with the square of the corpus. The calling process holds a few numbers for each document.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
     spark = docs.sparkSession
-    prepare_workers(spark)
+    tokenizer = spark.sparkContext.broadcast(WordTokenizer.from_file(tokenizer_file))
     texts = docs.select(F.col("doc_id").cast("BIGINT"), whole_text().alias("text"))
+    tokens = map_values(spark, F.col("text"), lambda batch: _count_tokens(batch, tokenizer.value), "BIGINT")
+    texts = texts.repartition(shuffle_partitions(docs)).withColumn("doc_tokens", tokens)
+    with lean_staging(spark):
+        texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
     statistics = corpus_statistics(texts)
-    shared = spark.sparkContext.broadcast((WordTokenizer.from_file(tokenizer_file), statistics))
 
-    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, parts in groupby(_cut_between_shards(batches), lambda part: part["shard"][0].as_py()):
-            first_window = shard << 32
-            for rows in _gather(parts, 2 * shard_bytes):
-                pieces = _pack_rows(rows, *shared.value, window, end_id, first_window)
-                first_window = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
+    # A document's number is its position in this table.
+    outline = texts.select("row", "doc_id", "doc_tokens", F.xxhash64("doc_id", "text").alias("draw")).toArrow()
+    outline = outline.sort_by("draw").drop_columns("draw")
+    rows, layout = outline["row"].to_numpy(), Layout(outline["doc_tokens"].to_numpy(), window)
+    places = []
+    while layout.left.any():
+        seeds, depth = layout.next_seeds()
+        rankings = _search(texts, statistics, rows, np.flatnonzero(layout.left), seeds, depth, shard_bytes)
+        if pieces := list(layout.fill(rankings)):
+            places.append(materialize(spark.createDataFrame(_places(pieces, outline)).coalesce(1)))
+    if not places:
+        return spark.createDataFrame([], _PIECE_COLUMNS)
 
-    draw = F.xxhash64("doc_id", "text")
-    dealt = texts.withColumn("shard", F.pmod(draw, F.lit(statistics.total_bytes // shard_bytes + 1)))
-    dealt = dealt.withColumn("draw", draw).repartition("shard").sortWithinPartitions("shard", "draw")
-    return dealt.mapInArrow(pack_shards, _PIECE_COLUMNS)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut_pieces(shard, tokenizer.value, end_id) for shard in _shards(batches, shard_bytes))
+
+    by_row = reduce(DataFrame.union, places).groupBy("row").agg(F.collect_list(F.struct("*")).alias("places"))
+    return texts.join(by_row, "row").mapInArrow(cut, _PIECE_COLUMNS)
 
 
 def sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -143,50 +225,26 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     prepare_workers(docs.sparkSession)
     partial = docs.select(whole_text().alias("text")).mapInArrow(_count_terms, "slot BIGINT, count BIGINT")
     summed = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(_TERM_SLOTS + 3, np.int64)
+    counts = np.zeros(_TERM_SLOTS + 2, np.int64)
     counts[summed["slot"].to_numpy()] = summed["count"].to_numpy()
-    documents, words, size = counts[_TERM_SLOTS:].tolist()
+    documents, words = counts[_TERM_SLOTS:].tolist()
     holders = np.minimum(counts[:_TERM_SLOTS], documents)
     idf = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-    return CorpusStatistics(idf, max(words, 1) / max(documents, 1), size)
-
-
-def fill_windows(index: Bm25Index, sizes: list[int], window: int) -> Iterator[Piece]:
-    """Lay documents of these sizes into windows, each followed by the best unused ones for its window's seed."""
-    used, scores = np.zeros(len(sizes), bool), np.zeros(len(sizes))
-    number = filled = seed = 0
-    for _ in sizes:
-        doc = int(scores.argmax())
-        relevance, start = scores.item(doc), 0
-        used[doc], scores[doc] = True, -1
-        while start < sizes[doc]:
-            if filled == 0:
-                seed, relevance = doc, None
-            length = min(sizes[doc] - start, window - filled)
-            yield Piece(doc, start, length, number, filled, seed, relevance)
-            start += length
-            number, filled = divmod(number * window + filled + length, window)
-        if seed == doc:
-            scores = np.where(used, -1, index.scores(seed))
+    return CorpusStatistics(idf, max(words, 1) / max(documents, 1))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's document frequencies, then its numbers of documents, words and bytes."""
-    counts = np.zeros(_TERM_SLOTS + 3, np.int64)
+    """One task's document frequencies, then its numbers of documents and words."""
+    counts = np.zeros(_TERM_SLOTS + 2, np.int64)
     for batch in batches:
         for texts in text_slices(batch["text"]):
             words = Words.without_punctuation(texts).hashes()
             np.add.at(counts, _slots(words.tally()[0].values), 1)
-            counts[_TERM_SLOTS:] += len(texts), len(words.values), _weight_in_shard(texts)
+            counts[_TERM_SLOTS:] += len(texts), len(words.values)
     slots = np.flatnonzero(counts)
     yield pa.record_batch([slots, counts[slots]], names=["slot", "count"])
 
 
-def _weight_in_shard(texts: pa.Array) -> int:
-    """Bytes of text, with an allowance for each row that keeps shards of tiny documents small as well."""
-    return pc.sum(pc.binary_length(texts), min_count=0).as_py() + 256 * len(texts)
-
-
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (_TERM_SLOTS - 1)
 
@@ -200,42 +258,136 @@ def _weigh(texts: pa.Array, statistics: CorpusStatistics) -> tuple[np.ndarray, n
     return terms.values, weights / (counts + damping.repeat(terms.lengths)), terms.lengths
 
 
-def _cut_between_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        firsts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
-        yield from (batch[start:end] for start, end in pairwise([*firsts, len(batch)]))
-
-
-def _gather(parts: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A shard as one batch, or as several where repeated rows have made it far larger than planned."""
+def _count_tokens(texts: pa.Array, tokenizer: WordTokenizer) -> pa.Array:
+    return pa.array(tokenizer.encode(texts, end_id=0).lengths, pa.int64())
+
+
+def _search(
+    texts: DataFrame,
+    statistics: CorpusStatistics,
+    rows: np.ndarray,
+    unused: np.ndarray,
+    seeds: np.ndarray,
+    depth: int,
+    shard_bytes: int,
+) -> dict[int, np.ndarray]:
+    """For each seed, the keys of its ``depth`` best among the unused documents of all shards, best first."""
+    spark, count = texts.sparkSession, len(rows)
+    shared = spark.sparkContext.broadcast((statistics, rows[unused], unused, seeds, *_queries(texts, rows[seeds])))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _rank(batches, *shared.value, count, depth, shard_bytes)
+
+    def merge(found: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(found["keys"].to_pylist()), np.int64))
+        return pa.table({"seed": found["seed"][:1], "keys": [keys[::-1][:depth].tobytes()]})
+
+    columns = "seed BIGINT, keys BINARY"
+    ranked = texts.select("row", "text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(rank, columns)
+    with lean_staging(spark) as stage:
+        merged = stage(ranked.groupBy("seed").applyInArrow(merge, columns))
+        rankings = {seed: np.frombuffer(keys, np.int64) for seed, keys in merged.collect()}
+    shared.destroy()
+    return {seed: rankings[seed] for seed in seeds.tolist()}
+
+
+def _queries(texts: DataFrame, rows: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The hashes of all terms of some rows, and each row's distinct terms as positions among them."""
+    spark = texts.sparkSession
+    wanted = broadcast_within(len(rows))(spark.createDataFrame(pa.table({"row": rows})))
+    terms = map_texts(spark, F.col("text"), _distinct_terms, "ARRAY<BIGINT>")
+    found = texts.join(wanted, "row").select("row", terms.alias("terms")).toArrow()
+    lists = found["terms"].take(pc.index_in(rows, found["row"]))
+    positions, hashes = pd.factorize(pc.list_flatten(lists).to_numpy())
+    return hashes, Ragged(positions.astype(np.int32), offsets_of(pc.list_value_length(lists).to_numpy()))
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    terms = Words.without_punctuation(texts).hashes().tally()[0]
+    return Ragged(terms.values.view(np.int64), terms.offsets).to_arrow()
+
+
+def _rank(
+    batches: Iterator[pa.RecordBatch],
+    statistics: CorpusStatistics,
+    unused_rows: np.ndarray,
+    unused: np.ndarray,
+    seeds: np.ndarray,
+    hashes: np.ndarray,
+    queries: Ragged,
+    count: int,
+    depth: int,
+    shard_bytes: int,
+) -> Iterator[pa.RecordBatch]:
+    """For each seed, the keys of its ``depth`` best among the unused documents of one task."""
+    pool, vocabulary = pd.Index(unused_rows), pd.Index(hashes)
+    best = np.full((len(seeds), depth), -1)
+    candidates = (batch.filter(pool.get_indexer(batch["row"].to_numpy()) >= 0) for batch in batches)
+    for shard in _shards(candidates, shard_bytes):
+        index = Bm25Index(shard["text"], statistics, vocabulary)
+        docs = unused[pool.get_indexer(shard["row"].to_numpy())]
+        for start, end in pairwise([*range(0, len(seeds), _TILE_PAIRS // len(docs) + 1), len(seeds)]):
+            offsets = queries.offsets[start : end + 1]
+            scores = index.scores(Ragged(queries.values[offsets[0] : offsets[-1]], offsets - offsets[0]))
+            keys = np.hstack([best[start:end], _to_keys(docs, scores, seeds[start:end], count)])
+            keys.partition(len(docs), axis=1)
+            best[start:end] = keys[:, len(docs) :]
+    yield pa.record_batch({"seed": seeds, "keys": [keys[keys >= 0].tobytes() for keys in best]})
+
+
+def _to_keys(docs: np.ndarray, scores: np.ndarray, seeds: np.ndarray, count: int) -> np.ndarray:
+    """Numbers that order as the scores do. Ties go to the next after the seed, so copies do not all want the same."""
+    nearness = seeds[:, None] - docs
+    nearness += count * (nearness < 0)
+    return scores.astype(np.float32).view(np.int32).astype(np.int64) << 32 | nearness
+
+
+def _from_keys(keys: np.ndarray, seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    return (seed - (keys & _LOW_HALF)) % count, (keys >> 32).astype(np.int32).view(np.float32)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of about so many bytes of text, with an allowance for each row that keeps those of tiny texts small too."""
     held, size = [], 0
-    for part in parts:
-        if size > most_bytes:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-        held.append(part)
-        size += _weight_in_shard(part["text"])
-    yield pa.concat_batches(held)
-
-
-def _pack_rows(
-    rows: pa.RecordBatch, tokenizer: WordTokenizer, statistics: CorpusStatistics, window: int, end_id: int, first: int
-) -> pa.RecordBatch:
-    ids = tokenizer.encode(rows["text"], end_id)
-    *numbers, relevance = zip(*fill_windows(Bm25Index(rows["text"], statistics), ids.lengths.tolist(), window))
+    for batch in filter(len, batches):
+        sizes = size + offsets_of(pc.binary_length(batch["text"]).to_numpy() + 256)
+        start, size = 0, sizes[-1]
+        for end in np.flatnonzero(np.diff(sizes // shard_bytes)) + 1:
+            yield pa.concat_batches([*held, batch[start:end]])
+            held, start = [], end
+        if start < len(batch):
+            held.append(batch[start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _places(pieces: list[Piece], outline: pa.Table) -> pa.Table:
+    *numbers, relevance = zip(*pieces)
     doc, start, length, number, offset, seed = np.array(numbers, np.int64)
-    begins = (ids.offsets[doc] + start).tolist()
-    values = ids.values.astype("<u4")
-    return pa.record_batch(
+    return pa.table(
         {
-            "doc_id": rows["doc_id"].take(doc),
+            "row": outline["row"].take(doc),
             "start": start,
             "length": length,
-            "doc_tokens": ids.lengths[doc],
-            "sequence_id": first + number,
+            "sequence_id": number,
             "offset": offset,
-            "seed_id": rows["doc_id"].take(seed),
+            "seed_id": outline["doc_id"].take(seed),
             "relevance": pa.array(relevance, pa.float64()),
-            "ids": pa.array([values[at : at + size].tobytes() for at, size in zip(begins, length.tolist())]),
+        }
+    )
+
+
+def _cut_pieces(rows: pa.RecordBatch, tokenizer: WordTokenizer, end_id: int) -> pa.RecordBatch:
+    ids, places = tokenizer.encode(rows["text"], end_id), pc.list_flatten(rows["places"])
+    doc = pc.list_parent_indices(rows["places"]).to_numpy()
+    begins = (ids.offsets[doc] + places.field("start").to_numpy()).tolist()
+    values, lengths = ids.values.astype("<u4"), places.field("length").to_pylist()
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"].take(doc),
+            **{name: places.field(name) for name in ("start", "length")},
+            "doc_tokens": ids.lengths[doc],
+            **{name: places.field(name) for name in ("sequence_id", "offset", "seed_id", "relevance")},
+            "ids": pa.array([values[at : at + size].tobytes() for at, size in zip(begins, lengths)]),
         }
     )

@@ -5,12 +5,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from orderlake.llm import packing, queries
+from orderlake.llm.ragged import Ragged
 from orderlake.llm.word_tokenizer import WordTokenizer
+from orderlake.llm.words import Words
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -39,14 +42,14 @@ def assert_whole_and_gapless(pieces, rows, vocabulary, window):
     return list(filled.values())
 
 
-def test_every_id_lies_in_one_piece_and_only_a_shards_last_window_is_short(spark, vocabulary):
+def test_every_id_lies_in_one_piece_and_only_the_last_window_is_short(spark, vocabulary):
     rng = random.Random(7)
     tricky = ["It's <|endoftext|>x ΟΔΟΣ e\u0301 \u0301 İ 1234\u2028'll\x85a", prose(rng, 20_000)]
     rows = [*enumerate([*ODD_TEXTS, *tricky, *(prose(rng, rng.randint(1, 90)) for _ in range(300))]), (None, "no id")]
     docs = documents(spark, [*rows, *rows[:5]])
     pieces = packing.pack(docs, vocabulary, window=128, end_id=1, shard_bytes=100_000).checkpoint()
     filled = assert_whole_and_gapless(pieces, [*rows, *rows[:5]], vocabulary, 128)
-    assert 1 < sum(length < 128 for length in filled) <= 4
+    assert sum(length < 128 for length in filled) == 1
     assert rows_of(packing.pack(docs.repartition(5), vocabulary, 128, 1, shard_bytes=100_000)) == rows_of(pieces)
 
 
@@ -54,24 +57,64 @@ def test_a_flood_of_one_row_is_packed_in_bounded_runs(spark, vocabulary, configu
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     rows = [(1, "the same row")] * 500
     pieces = packing.pack(documents(spark, rows), vocabulary, window=4_096, end_id=1, shard_bytes=10_000)
-    assert len(assert_whole_and_gapless(pieces, rows, vocabulary, 4_096)) > 4
+    assert assert_whole_and_gapless(pieces, rows, vocabulary, 4_096) == [2_000]
+    batches = pa.table({"text": [text for _, text in rows]}).to_batches(20)
+    runs = [len(shard) for shard in packing._shards(iter(batches), 10_000)]
+    assert sum(runs) == 500 and max(runs) < 40
 
 
-def test_the_index_scores_as_the_formula_does_with_statistics_of_the_whole_corpus(spark):
-    rng = random.Random(8)
-    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randint(0, 40))) for _ in range(200)]
+def plain_bm25(texts):
+    """The score of every text, in a row for the words of each."""
     counts = [Counter(text.split()) for text in texts]
-    holders, mean = Counter(word for count in counts for word in count), sum(map(Counter.total, counts)) / 200
+    holders = Counter(word for count in counts for word in count)
+    mean = sum(map(Counter.total, counts)) / len(texts)
 
     def bm25(query, doc):
         damping = 1.2 * (0.25 + 0.75 * doc.total() / mean)
-        idf = {word: math.log(1 + (200.5 - holders[word]) / (holders[word] + 0.5)) for word in query}
+        idf = {word: math.log(1 + (len(texts) + 0.5 - holders[word]) / (holders[word] + 0.5)) for word in query}
         return sum(idf[word] * 2.2 * doc[word] / (doc[word] + damping) for word in query)
 
-    index = packing.Bm25Index(pa.array(texts[:80]), packing.corpus_statistics(documents(spark, enumerate(texts))))
-    for seed in range(80):
-        others = [at for at in range(80) if at != seed]
-        assert index.scores(seed)[others] == pytest.approx([bm25(counts[seed], counts[at]) for at in others], rel=1e-4)
+    return np.array([[bm25(query, doc) for doc in counts] for query in counts])
+
+
+@pytest.fixture(scope="module")
+def texts():
+    rng = random.Random(8)
+    return [" ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randint(0, 40))) for _ in range(200)]
+
+
+def test_the_index_scores_as_the_formula_does_with_statistics_of_the_whole_corpus(spark, texts):
+    terms = Words.without_punctuation(pa.array(texts)).hashes().tally()[0]
+    positions, hashes = pd.factorize(terms.values.view(np.int64))
+    statistics = packing.corpus_statistics(documents(spark, enumerate(texts)))
+    index = packing.Bm25Index(pa.array(texts[:80]), statistics, pd.Index(hashes))
+    assert index.scores(Ragged(positions, terms.offsets)) == pytest.approx(plain_bm25(texts)[:, :80], rel=1e-4)
+
+
+def assert_followers_are_the_best_unused(pieces, texts):
+    scores, unused = plain_bm25(texts), np.ones(len(texts), bool)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        if piece.offset:
+            best = pytest.approx(scores[piece.seed_id, unused].max(), rel=1e-5)
+            assert scores[piece.seed_id, piece.doc_id] == best and piece.relevance == best
+        unused[piece.doc_id] = piece.start + piece.length < piece.doc_tokens
+    assert not unused.any()
+
+
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, vocabulary, texts):
+    docs = documents(spark, enumerate(texts))
+    pieces = packing.pack(docs, vocabulary, window=128, end_id=1, shard_bytes=2_000).checkpoint()
+    assert_followers_are_the_best_unused(pieces, texts)
+    assert rows_of(packing.pack(docs, vocabulary, window=128, end_id=1)) == rows_of(pieces)
+
+
+def test_a_seed_whose_candidates_were_taken_asks_again(spark, vocabulary, texts, monkeypatch):
+    monkeypatch.setattr(packing, "_PASS_CANDIDATES", 200)
+    monkeypatch.setattr(packing, "_LEAST_DEPTH", 2)
+    rows = list(enumerate(texts[:40]))
+    pieces = packing.pack(documents(spark, rows), vocabulary, window=256, end_id=1, shard_bytes=1_000).checkpoint()
+    assert_followers_are_the_best_unused(pieces, texts[:40])
+    assert sum(length < 256 for length in assert_whole_and_gapless(pieces, rows, vocabulary, 256)) == 1
 
 
 def test_windows_are_filled_with_documents_on_the_seeds_topic(spark, vocabulary):
