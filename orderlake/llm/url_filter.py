@@ -2,24 +2,21 @@
 
 One Markov model is counted from accepted URLs and one from rejected ones. A URL's evidence is the difference of
 its log likelihoods under them, divided by its length, and a curve fitted on held-out URLs turns that into the
-chance that it would be rejected.
+chance that it would be rejected. The counts stay in Spark tables, so the models grow with the input.
 """
 
-import math
 import string
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.logistic import Calibration
-from orderlake.llm.tasks import map_values, prepare_workers, whole_text, with_fields
+from orderlake.llm.tasks import lean_staging, unused_name, whole_text, with_fields
+from orderlake.operators.joins import broadcast_within, null_safe_join
+from orderlake.sources.scratch import Stage, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -33,6 +30,17 @@ _BLIND_GUESS = 1 / 256
 
 _CALIBRATION_FOLDS = 5
 
+# The URLs that each model is counted from. The trial models serve the calibration.
+_MODELS = {
+    "accepted": "NOT is_rejected",
+    "rejected": "is_rejected",
+    "trial_accepted": "NOT is_rejected AND NOT held_out",
+    "trial_rejected": "is_rejected AND NOT held_out",
+}
+
+# In a broadcast, a row with a string for its key takes the memory of about this many narrow ones.
+_ROW_WIDTH = 4
+
 
 class Rule(NamedTuple):
     """A verdict on a host and its subdomains, for the paths that begin with ``path``."""
@@ -42,89 +50,82 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-class MarkovModel:
-    """A variable-order model with Witten-Bell smoothing: each context uses as much history as was counted."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        self._counts = {gram: count for gram, count in counts.items() if count}
-        self._totals, self._followers = Counter(), Counter()
-        for gram, count in self._counts.items():
-            self._totals[gram[:-1]] += count
-            self._followers[gram[:-1]] += 1
-
-    def probability(self, gram: str) -> float:
-        """The chance of a string's last character after the others."""
-        chance = _BLIND_GUESS
-        for start in reversed(range(len(gram))):
-            context = gram[start:-1]
-            if not (followers := self._followers[context]):
-                break
-            chance = (self._counts.get(gram[start:], 0) + followers * chance) / (self._totals[context] + followers)
-        return chance
-
-
 @dataclass(frozen=True)
-class ModelPair:
-    """The models of accepted and rejected URLs, which look ``order`` characters back."""
+class MarkovModels:
+    """Variable-order models with Witten-Bell smoothing, which look up to ``order`` characters back.
+
+    ``grams`` has each model's count of every string, and ``contexts`` its total and number of distinct followers.
+    """
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    grams: DataFrame
+    contexts: DataFrame
     order: int
 
-    def log_ratios(self, padded_urls: pa.Array) -> pa.Array:
-        """How much likelier each URL is among rejected than among accepted ones, in nats for each character."""
+    def log_ratios(self, urls: DataFrame, accepted: str, rejected: str, stage: Stage) -> DataFrame:
+        """By ``url_key``, how much likelier a URL is to the second model than to the first, in nats a character."""
+        padded = urls.select(_url_key().alias("url_key"), _padded(self.order).alias("padded")).distinct()
+        steps = stage(padded).select("url_key", _longest_grams(F.col("padded"), self.order).alias("longest"))
+        ratios = stage(self._gram_ratios(steps.select("longest").distinct(), accepted, rejected))
+        # Decimals add up alike in any order, so the way of joining cannot change a result.
+        mean = F.expr("double(sum(CAST(ratio AS DECIMAL(28, 18)))) / count(*) AS log_ratio")
+        return _look_up(steps, ratios, "longest").groupBy("url_key").agg(mean)
 
-        @cache
-        def log_ratio(gram: str) -> float:
-            return math.log(self.rejected.probability(gram) / self.accepted.probability(gram))
+    def _gram_ratios(self, longest: DataFrame, accepted: str, rejected: str) -> DataFrame:
+        endings = longest.withColumn("gram", _endings("longest", self.order)).withColumn("context", _context())
+        sums = [f"{model}_{kind}" for model in (accepted, rejected) for kind in ("total", "followers")]
+        endings = _look_up(endings, self.contexts.select("context", *sums), "context")
+        endings = _look_up(endings, self.grams.select("gram", accepted, rejected), "gram").fillna(0)
+        shortest_first = F.sort_array(F.collect_list(F.struct(F.length("gram"), accepted, rejected, *sums)))
 
-        def mean(url: str) -> float:
-            steps = len(url) - self.order
-            return sum(log_ratio(url[at : at + self.order + 1]) for at in range(steps)) / steps
+        def chance(model: str) -> Column:
+            def refine(so_far: Column, level: Column) -> Column:
+                total, followers = level[f"{model}_total"], level[f"{model}_followers"]
+                smoothed = (level[model] + followers * so_far) / (total + followers)
+                return F.when(followers > 0, smoothed).otherwise(so_far)
 
-        return pa.array([mean(url) for url in padded_urls.to_pylist()], pa.float64())
+            return F.aggregate("levels", F.lit(_BLIND_GUESS), refine)
+
+        levels = endings.groupBy("longest").agg(shortest_first.alias("levels"))
+        return levels.select("longest", F.log(chance(rejected) / chance(accepted)).alias("ratio"))
 
 
 @dataclass(frozen=True)
 class UrlModel:
     """Scores URLs by their host and path. Make one with ``fit``."""
 
-    models: Broadcast
+    models: MarkovModels
     calibration: Calibration
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add the ``log_ratio`` of ``url`` and its ``block_chance``, in place of columns with those names."""
-        scored = pages.withColumn("log_ratio", _log_ratio(pages, self.models))
+        with lean_staging(pages.sparkSession) as stage:
+            ratios = materialize(self.models.log_ratios(pages, "accepted", "rejected", stage))
+        scored = _with_log_ratio(pages, ratios)
         return scored.withColumn("block_chance", self.calibration.probability(F.col("log_ratio")))
 
 
-def fit(
-    urls: DataFrame, is_rejected: Column, order: int = 5, min_count: int = 20, max_grams: int = 300_000
-) -> UrlModel:
+def fit(urls: DataFrame, is_rejected: Column, order: int = 5, min_count: int = 20) -> UrlModel:
     """Count both models over all rows of ``url`` for which ``is_rejected`` is not null.
 
-    The models keep the ``max_grams`` most frequent strings, which bounds what every executor gets. A context
-    seen fewer than ``min_count`` times falls back on a shorter one. The calibration sees one fifth of the URLs,
-    through models counted without them. If none of these was rejected, every chance is all but zero.
+    The models keep every string. A context seen fewer than ``min_count`` times falls back on a shorter one. The
+    calibration sees one fifth of the URLs, through models counted without them. If none of these was rejected,
+    every chance is all but zero.
     """
-    spark = urls.sparkSession
-    prepare_workers(spark)
-    labelled = urls.select("url", is_rejected.alias("rejected")).where("rejected IS NOT NULL")
+    labelled = urls.select("url", is_rejected.alias("is_rejected")).where("is_rejected IS NOT NULL")
     labelled = labelled.withColumn("held_out", F.xxhash64(_padded(order)) % _CALIBRATION_FOLDS == 0)
-    longest = F.regexp_extract_all(_padded(order), F.lit(f"(?s)(?=(.{{{order + 1}}}))."))
-    grams = labelled.select("rejected", "held_out", F.explode(longest).alias("gram"))
+    seen = labelled.select("is_rejected", "held_out", _longest_grams(_padded(order), order).alias("gram"))
     # The shorter strings are the endings of the longest, so they are counted from its totals.
-    grams = grams.groupBy("rejected", "held_out", "gram").count()
-    grams = grams.withColumn("gram", F.expr(f"explode(transform(sequence(1, {order + 1}), n -> right(gram, n)))"))
-    parts = ["NOT rejected", "rejected", "NOT rejected AND NOT held_out", "rejected AND NOT held_out"]
-    counts = grams.groupBy("gram").agg(
-        F.sum("count").alias("total"), *(F.expr(f"sum(if({part}, count, 0))").alias(part) for part in parts)
-    )
-    kept = counts.orderBy(F.desc("total"), F.length("gram"), "gram").limit(max_grams).toArrow().to_pandas()
-    kept = kept[kept["total"].groupby(kept["gram"].str[:-1]).transform("sum") >= min_count]
-    models = [MarkovModel(dict(zip(kept["gram"], kept[part]))) for part in parts]
-    final, trial = (spark.sparkContext.broadcast(ModelPair(*pair, order)) for pair in (models[:2], models[2:]))
-    return UrlModel(final, Calibration.fit(labelled.where("held_out"), _log_ratio(urls, trial), F.col("rejected")))
+    seen = seen.groupBy("is_rejected", "held_out", "gram").count().withColumn("gram", _endings("gram", order))
+    counts = [F.expr(f"sum(if({part}, count, 0))").alias(model) for model, part in _MODELS.items()]
+    totals = [F.sum(model).alias(f"{model}_total") for model in _MODELS]
+    followers = [F.count_if(F.col(model) > 0).alias(f"{model}_followers") for model in _MODELS]
+    with lean_staging(urls.sparkSession) as stage:
+        grams = materialize(seen.groupBy("gram").agg(*counts))
+        contexts = grams.groupBy(_context().alias("context")).agg(*totals, *followers)
+        contexts = materialize(contexts.where(F.col("accepted_total") + F.col("rejected_total") >= min_count))
+        models, held_out = MarkovModels(grams, contexts, order), labelled.where("held_out")
+        tried = _with_log_ratio(held_out, stage(models.log_ratios(held_out, "trial_accepted", "trial_rejected", stage)))
+        return UrlModel(models, Calibration.fit(tried, F.col("log_ratio"), F.col("is_rejected")))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -169,6 +170,29 @@ def _padded(order: int) -> Column:
     return F.concat(F.lit(_START * order), *_host_and_path(), F.lit(_END))
 
 
-def _log_ratio(rows: DataFrame, models: Broadcast) -> Column:
-    padded = _padded(models.value.order)
-    return map_values(rows.sparkSession, padded, lambda urls: models.value.log_ratios(urls), "DOUBLE")
+def _url_key() -> Column:
+    """A digest of host and path, which stands for a URL of any length beside each of its strings."""
+    return F.unhex(F.sha2(F.concat(*_host_and_path()), 256))
+
+
+def _longest_grams(padded: Column, order: int) -> Column:
+    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}})).")))
+
+
+def _endings(name: str, order: int) -> Column:
+    return F.explode(F.array(*(F.right(name, F.lit(length)) for length in range(1, order + 2))))
+
+
+def _context() -> Column:
+    return F.expr("left(gram, length(gram) - 1)")
+
+
+def _look_up(rows: DataFrame, written: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a written table that has one row for each key. It is broadcast if its count allows."""
+    return null_safe_join(rows, broadcast_within(_ROW_WIDTH * written.count())(written), [key], "left")
+
+
+def _with_log_ratio(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    key, ratio = unused_name(rows, "url_key"), unused_name(rows, "ratio")
+    found = _look_up(rows.withColumn(key, _url_key()), ratios.toDF(key, ratio), key)
+    return found.withColumn("log_ratio", F.col(ratio)).drop(key, ratio)

@@ -1,15 +1,38 @@
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries, url_filter
-from orderlake.llm.url_filter import MarkovModel, Rule
+from orderlake.llm.url_filter import Rule
+from orderlake.operators import joins
 from tests.builders import rows_of
 
 
+class MarkovModel:
+    """A variable-order model with Witten-Bell smoothing: each context uses as much history as was counted."""
+
+    def __init__(self, counts):
+        self._counts = {gram: count for gram, count in counts.items() if count}
+        self._totals, self._followers = Counter(), Counter()
+        for gram, count in self._counts.items():
+            self._totals[gram[:-1]] += count
+            self._followers[gram[:-1]] += 1
+
+    def probability(self, gram):
+        """The chance of a string's last character after the others."""
+        chance = 1 / 256
+        for start in reversed(range(len(gram))):
+            context = gram[start:-1]
+            if not (followers := self._followers[context]):
+                break
+            chance = (self._counts.get(gram[start:], 0) + followers * chance) / (self._totals[context] + followers)
+        return chance
+
+
 def pages_of(spark, urls):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id BIGINT, url STRING").coalesce(2)
     return pages.selectExpr("*", "0 AS host", "0 AS verdict", "0 AS gram", "0 AS log_ratio").checkpoint()
@@ -51,26 +74,42 @@ def test_smoothed_chances_add_up_to_one_after_any_context():
         assert sum(model.probability(context + chr(code)) for code in range(256)) == pytest.approx(1)
 
 
-def test_the_ratio_is_that_of_models_counted_plainly(spark):
-    urls = [*made_up_urls(60), "x://😀é/😀"]
-    padded = [f"??{url.partition('://')[2]}#" for url in urls]
+def assert_ratios_of_plain_models(spark, urls, order):
+    """Require what plainly counted models say when every second URL is rejected, and return the ratios."""
+    padded = [f"{'?' * order}{url.partition('://')[2]}#" for url in urls]
+    steps = [[url[at : at + order + 1] for at in range(len(url) - order)] for url in padded]
     accepted, rejected = (
-        MarkovModel(Counter(url[at - back : at + 1] for url in part for at in range(2, len(url)) for back in range(3)))
-        for part in (padded[::2], padded[1::2])
+        MarkovModel(Counter(gram[start:] for grams in part for gram in grams for start in range(order + 1)))
+        for part in (steps[::2], steps[1::2])
     )
     pages = pages_of(spark, urls)
-    scored = url_filter.fit(pages, F.col("page_id") % 2 == 1, order=2, min_count=1).score(pages)
-    for url, (_, ratio) in zip(padded, rows_of(scored, "page_id", "log_ratio")):
-        grams = [url[at : at + 3] for at in range(len(url) - 2)]
+    scored = url_filter.fit(pages, F.col("page_id") % 2 == 1, order=order, min_count=1).score(pages)
+    ratios = rows_of(scored, "page_id", "log_ratio")
+    for grams, (_, ratio) in zip(steps, ratios, strict=True):
         total = sum(math.log(rejected.probability(gram) / accepted.probability(gram)) for gram in grams)
         assert ratio == pytest.approx(total / len(grams))
+    return ratios
+
+
+def test_the_ratio_is_that_of_models_counted_plainly_with_or_without_broadcasts(spark, configure, monkeypatch):
+    urls = [*made_up_urls(60), "x://😀é/😀"]
+    ratios = assert_ratios_of_plain_models(spark, urls, order=2)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert assert_ratios_of_plain_models(spark, urls, order=2) == ratios
+
+
+def test_rare_strings_count_however_many_there_are(spark):
+    rng = random.Random(19)
+    hosts = ["".join(rng.choices(string.ascii_lowercase + string.digits, k=100)) for _ in range(1_100)]
+    assert len({host[at : at + size] for host in hosts for at in range(100) for size in range(1, 7)}) > 330_000
+    assert_ratios_of_plain_models(spark, [f"http://{host}.test/" for host in hosts], order=5)
 
 
-@pytest.mark.parametrize("max_grams", [150, 300_000])
-def test_unseen_urls_get_calibrated_chances_from_noisy_labels(spark, max_grams):
+def test_unseen_urls_get_calibrated_chances_from_noisy_labels(spark):
     pages, is_gambling = pages_of(spark, made_up_urls(6_000)), F.col("page_id") % 2 == 1
     noisy = is_gambling != (F.pmod(F.xxhash64("page_id"), F.lit(10)) == 0)
-    model = url_filter.fit(pages.where("page_id % 12 >= 2"), noisy, max_grams=max_grams)
+    model = url_filter.fit(pages.where("page_id % 12 >= 2"), noisy)
     scored = model.score(pages.where("page_id % 12 < 2"))
     assert scored.where((F.col("block_chance") > 0.5) != is_gambling).count() <= 25
     chances = dict(scored.groupBy(is_gambling).avg("block_chance").collect())
