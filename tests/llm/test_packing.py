@@ -3,11 +3,13 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlake.llm import packing, queries
@@ -117,6 +119,54 @@ def test_a_seed_whose_candidates_were_taken_asks_again(spark, vocabulary, texts,
     assert sum(length < 256 for length in assert_whole_and_gapless(pieces, rows, vocabulary, 256)) == 1
 
 
+def test_passes_neither_index_the_texts_again_nor_collect_their_rankings_whole(spark, vocabulary, texts, monkeypatch):
+    monkeypatch.setattr(packing, "_PASS_TOKENS", 200)
+    docs = documents(spark, enumerate(texts[:20]))
+    frame = type(docs)
+    with (
+        patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as mapped,
+        patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collected,
+        patch.object(packing.Layout, "fill", autospec=True, side_effect=packing.Layout.fill) as passes,
+    ):
+        pieces = packing.pack(docs, vocabulary, window=64, end_id=1)
+    assert passes.call_count > 1 and not collected.called
+    # Once each for the statistics, the index and the pieces.
+    assert sum("text" in call.args[0].columns for call in mapped.call_args_list) == 3
+    assert_followers_are_the_best_unused(pieces, texts[:20])
+
+
+def test_a_task_that_holds_all_the_best_neighbours_loses_none(spark, texts):
+    texts = [*(f"{text} x y z" + " x" * at for at, text in enumerate(texts[:50])), *texts[50:], *texts]
+    docs = spark.range(400, numPartitions=8).select(F.col("id").alias("row"), F.lit(texts)[F.col("id")].alias("text"))
+    seeds, statistics = np.array([70, 3, 120, 9]), packing.corpus_statistics(docs)
+    index, asked = packing._index(docs, np.arange(400), 4_000), packing._queries(docs, seeds)
+    with patch.object(packing, "_gather", side_effect=packing._gather) as gathered:
+        rankings = packing._search(index, statistics, np.ones(400, bool), seeds, *asked, depth=50)
+    assert [call.args[-1] for call in gathered.call_args_list] == [28, 50]
+    for seed, expected in zip(seeds, plain_bm25(texts)[seeds]):
+        found, scores = packing._from_keys(rankings[seed], seed, 400)
+        assert scores == pytest.approx(np.sort(expected)[::-1][:50], rel=1e-5)
+        assert scores == pytest.approx(expected[found], rel=1e-5) and len(set(found)) == 50
+
+
+def test_passing_over_low_scores_keeps_what_a_full_sort_keeps():
+    rng = np.random.default_rng(3)
+    seeds, docs = np.arange(0, 900, 30), rng.permutation(900)
+    # Many of these differ only before they are rounded.
+    scores = rng.integers(0, 6, (900, 30)) * (1 + rng.uniform(-1e-9, 1e-9, (900, 30)))
+    leaders = packing.Leaders(seeds, 900, depth=20)
+    for at in range(0, 900, 25):
+        leaders.add(docs[at : at + 25], scores[at : at + 25])
+    expected = np.sort(packing._to_keys(docs[:, None], scores, seeds, 900).T)[:, -20:]
+    assert np.sort(leaders.keys()).tolist() == expected.tolist()
+
+
+def test_a_corpus_without_words_is_packed(spark, vocabulary):
+    rows = [(1, None), (2, ""), (3, " ?! ")]
+    pieces = packing.pack(documents(spark, rows), vocabulary, window=16, end_id=1)
+    assert len(assert_whole_and_gapless(pieces, rows, vocabulary, 16)) == 1
+
+
 def test_windows_are_filled_with_documents_on_the_seeds_topic(spark, vocabulary):
     rng = random.Random(9)
     topics = ["cat dog bird fish", "red blue green pink", "one two three four", "car bus van ship"]
