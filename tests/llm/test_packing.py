@@ -161,6 +161,14 @@ def test_passing_over_low_scores_keeps_what_a_full_sort_keeps():
     assert np.sort(leaders.keys()).tolist() == expected.tolist()
 
 
+def test_a_search_task_gives_back_the_memory_that_earlier_tasks_freed():
+    statistics = packing.CorpusStatistics(np.ones(packing._TERM_SLOTS, np.float32), 1.0)
+    asked = np.array([7]), Ragged(np.array([0]), np.array([0, 1]))
+    with patch.object(pa, "default_memory_pool") as pool:
+        keys = packing._rank(iter([]), statistics, np.ones(2, bool), np.array([0]), *asked, depth=2)
+    assert pool.return_value.release_unused.called and keys.tolist() == [[-1, -1]]
+
+
 def test_a_corpus_without_words_is_packed(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, " ?! ")]
     pieces = packing.pack(documents(spark, rows), vocabulary, window=16, end_id=1)
