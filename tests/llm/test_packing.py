@@ -1,6 +1,7 @@
 import json
 import math
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from unittest.mock import patch
@@ -93,6 +94,24 @@ def test_the_index_scores_as_the_formula_does_with_statistics_of_the_whole_corpu
     assert index.scores(Ragged(positions, terms.offsets)) == pytest.approx(plain_bm25(texts)[:, :80], rel=1e-4)
 
 
+def test_texts_of_unlike_vocabularies_are_scored_exactly_with_few_multiplications(spark):
+    rng = random.Random(10)
+    vocabularies = [[f"{letter}{number}" for number in range(150)] for letter in "xyz"]
+    texts = [" ".join(["shared", *rng.choices(vocabularies[at % 3], k=rng.randint(1, 400))]) for at in range(90)]
+    texts += [f"{texts[0]} {texts[1]}", "alone", ""]
+    terms = Words.without_punctuation(pa.array(texts)).hashes().tally()[0]
+    positions, hashes = pd.factorize(terms.values.view(np.int64))
+    statistics = packing.corpus_statistics(documents(spark, enumerate(texts)))
+    index, asked = packing.Bm25Index(pa.array(texts), statistics, pd.Index(hashes)), Ragged(positions, terms.offsets)
+    with patch.object(np, "matmul", side_effect=np.matmul) as products:
+        scores = index.scores(asked)
+    assert scores == pytest.approx(plain_bm25(texts), rel=1e-5)
+    multiplications = sum(call.args[0].size * call.args[1].shape[1] for call in products.call_args_list)
+    assert 0 < multiplications < scores.size * len(hashes) / 4
+    with patch.multiple(packing, _DENSE_TERMS=20, _TILE_PAIRS=200, _KIND_VOCABULARIES=2):
+        assert index.scores(asked).tolist() == scores.tolist()
+
+
 def assert_followers_are_the_best_unused(pieces, texts):
     scores, unused = plain_bm25(texts), np.ones(len(texts), bool)
     for piece in pieces.orderBy("sequence_id", "offset").collect():
@@ -169,6 +188,14 @@ def test_a_search_task_gives_back_the_memory_that_earlier_tasks_freed():
     assert pool.return_value.release_unused.called and keys.tolist() == [[-1, -1]]
 
 
+def test_a_tokenizer_and_its_remembered_words_go_as_soon_as_it_is_dropped(vocabulary):
+    tokenizer = WordTokenizer.from_file(vocabulary)
+    tokenizer.encode(pa.array(["some words"]), end_id=1)
+    held = weakref.ref(tokenizer)
+    del tokenizer
+    assert held() is None
+
+
 def test_a_corpus_without_words_is_packed(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, " ?! ")]
     pieces = packing.pack(documents(spark, rows), vocabulary, window=16, end_id=1)
